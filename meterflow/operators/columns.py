@@ -5,7 +5,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType, UserDefinedType
 
 
 def quoted(name: str) -> str:
@@ -20,17 +20,17 @@ def as_struct(schema: StructType | str) -> StructType:
 
 def conform(rows: DataFrame, schema: StructType | str) -> DataFrame:
     """Project onto a schema: its columns, order, types and comments. Absent columns are null, others are dropped."""
-    schema = as_struct(schema)
-    present = {name.lower() for name in rows.columns}
-    casts = [
-        f"cast({quoted(field.name) if field.name.lower() in present else 'null'} as {field.dataType.simpleString()})"
-        f" as {quoted(field.name)}"
-        for field in schema
-    ]
-    projected = rows.selectExpr(*casts)
-    if not any(field.metadata for field in schema):
-        return projected
-    return projected.select(*(F.col(quoted(field.name)).alias(field.name, metadata=field.metadata) for field in schema))
+    present = {field.name.lower(): field for field in rows.schema}
+
+    def fitted(wanted: StructField) -> Column:
+        name, found = quoted(wanted.name), present.get(wanted.name.lower())
+        source = name if found else "null"
+        if wanted.metadata or isinstance(wanted.dataType, (UserDefinedType, StructType)):
+            return F.expr(source).cast(wanted.dataType).alias(wanted.name, metadata=wanted.metadata)
+        # One parsed expression is several times quicker to build than a chain of calls, which counts in wide tables.
+        return F.expr(f"cast({source} as {wanted.dataType.simpleString()}) as {name}")
+
+    return rows.select(*map(fitted, as_struct(schema)))
 
 
 def select_available(rows: DataFrame, names: Iterable[str]) -> DataFrame:

@@ -47,14 +47,18 @@ def with_neighbours(
     inside = Window.partitionBy(*key, "_slice").orderBy(time, *ties)
     across = Window.partitionBy(*key).orderBy("_slice")
 
-    near, far = {}, {}
+    # Each result has a near part, from the row's own slice, and a far part, from the other slices.
+    near, far, stitched = {}, {}, []
     for name in previous:
         near[f"previous_{name}"] = F.last(name, ignorenulls=True).over(inside.rowsBetween(*_BEFORE))
         far[f"previous_{name}"] = F.last(f"_last_{name}", ignorenulls=True).over(across.rowsBetween(*_BEFORE))
+        stitched.append(F.coalesce(f"previous_{name}", f"_far_previous_{name}").alias(f"previous_{name}"))
     for name in following:
+        near["_ends_slice"] = F.lead(time).over(inside).isNull()
         near[f"next_{name}"] = F.lead(name).over(inside)
         far[f"next_{name}"] = F.lead(f"_first_{name}").over(across)
-    stitched = [F.coalesce(name, f"_far_{name}").alias(name) for name in near]
+        beyond_slice = F.when(F.col("_ends_slice"), F.col(f"_far_next_{name}"))
+        stitched.append(beyond_slice.otherwise(F.col(f"next_{name}")).alias(f"next_{name}"))
     if position:
         near[position] = F.row_number().over(inside)
         far[position] = F.sum("_rows").over(across.rowsBetween(*_SO_FAR)) - F.col("_rows")
