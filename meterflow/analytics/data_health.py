@@ -5,12 +5,13 @@ from pyspark.sql import functions as F
 
 from meterflow.analytics.supply_quality import PERCENTILE_ACCURACY
 from meterflow.analytics.timeline import GATEWAY, MAX_STEP, local_time, minutes, timeline
-from meterflow.functions.clock import LOCAL_ZONE, MICROS, wall_clock
-from meterflow.functions.numbers import magnitude
+from meterflow.functions.clock import HOUR, LOCAL_ZONE, MICROS, MINUTE, utc_date, wall_clock
+from meterflow.functions.numbers import finite, magnitude
 from meterflow.functions.power import has_all_voltages, is_dead, magnitudes
 from meterflow.operators.dedupe import has_key
 from meterflow.operators.series import find_runs, with_neighbours
-from meterflow.schemas import LAKE_KEY, SERVING_KEY, VOLTAGES
+from meterflow.schemas import ACTIVE_POWERS, LAKE_KEY, PHASES, SERVING_KEY, VOLTAGES
+from meterflow.session import checkpointed
 from meterflow.sources.tables import BatchTable
 
 # How long a reading may take from device to lake before a backfill could miss it.
@@ -51,6 +52,61 @@ def find_stuck_meters(serving: DataFrame, min_readings: int = 4) -> DataFrame:
     return runs.select(*GATEWAY, local_time("start", "start_ts"), local_time("end", "end_ts"), "readings", "state.*")
 
 
+def find_silent_sites(lake: DataFrame, sites: DataFrame, patience_seconds: int = HOUR) -> DataFrame:
+    """The enabled sites that have sent nothing for a while before the lake's newest arrival, or nothing at all.
+
+    A gateway that has stopped raises no threshold alarm, since its windows have no samples.
+    """
+    arrival = F.max(F.unix_micros("timestamp_extracted"))
+    heard = checkpointed(lake.groupBy(*GATEWAY).agg(arrival.alias("heard")))
+    (now,) = heard.agg(F.max("heard")).first()
+    silence = F.lit(now).cast("bigint") - F.col("heard")
+    return (
+        sites.where("enabled is not false")
+        .join(heard, GATEWAY, "left")
+        .where(silence.isNull() | (silence > patience_seconds * MICROS))
+        .select(*GATEWAY, "tier", F.timestamp_micros("heard").alias("last_heard"), minutes(silence).alias("silent_minutes"))
+    )
+
+
+def find_reversed_sensors(lake: DataFrame) -> DataFrame:
+    """The days on which a phase mostly showed negative active power, the sign of a current sensor fitted backwards.
+
+    Enrichment takes absolute values, so the serving table hides these; the meter's own totals stay wrong.
+    """
+    phases = [
+        F.struct(
+            F.lit(phase).alias("phase"),
+            F.count_if(magnitude(name) > 0).alias("readings"),
+            F.count_if(finite(name) < 0).alias("negative_readings"),
+        )
+        for phase, name in zip(PHASES, ACTIVE_POWERS)
+    ]
+    days = lake.where(has_key(LAKE_KEY)).groupBy(*GATEWAY, utc_date(F.col("ts")).alias("reading_date"))
+    counted = days.agg(F.array(*phases).alias("phases")).select(*GATEWAY, "reading_date", F.inline("phases"))
+    return counted.where("2 * negative_readings > readings")
+
+
+def usual_intervals(serving: DataFrame) -> DataFrame:
+    """Each gateway's most common whole number of seconds between readings, the shortest among equals.
+
+    The stored ``energy`` assumes ten minutes between readings, and ``energy_factor`` is what would correct it.
+    """
+    steps = with_neighbours(timeline(serving), GATEWAY, "t", previous=["t"]).where("previous_t is not null")
+    seconds = F.floor((F.col("t") - F.col("previous_t")) / MICROS + 0.5)
+    gateways = (
+        steps.groupBy(*GATEWAY, seconds.alias("seconds"))
+        .count()
+        .groupBy(*GATEWAY)
+        .agg(
+            F.min_by("seconds", F.struct(-F.col("count"), "seconds")).alias("interval_seconds"),
+            F.sum("count").alias("steps"),
+            F.max("count").alias("regular_steps"),
+        )
+    )
+    return gateways.withColumn("energy_factor", F.col("interval_seconds") / (10 * MINUTE))
+
+
 def reconcile(lake: DataFrame, serving: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
     """Per gateway and day: the readings that only one table has, and whether the others agree in their voltages."""
     first_copies = (

@@ -1,12 +1,16 @@
 """Between JSON documents of unknown shape and flat records, which map each leaf's path to its kind and text.
 
-These two functions are the only row-wise Python in the data path. Spark's variant type sorts member names and its
-expressions can't recurse, whereas a flat record needs any depth, and document order to settle colliding keys.
+These two functions are the only row-wise Python on the way from message to table. Spark's variant type sorts member
+names and its expressions can't recurse, whereas a flat record needs any depth, and document order to settle
+colliding keys.
 """
 
 import json
 import sys
-from collections.abc import Callable, Iterable
+from collections.abc import Iterable
+from functools import lru_cache
+from itertools import pairwise
+from json.encoder import encode_basestring
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -18,6 +22,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 LEAF = "struct<kind: string, text: string>"
 
+# A document may have thousands of leaves, so only this many documents are held as Python objects at a time.
+_CHUNK_ROWS = 256
+
 _KINDS = {
     str: "string",
     bytes: "number",
@@ -29,51 +36,13 @@ _KINDS = {
 _TEXTLESS_JSON = {"null": "null", "empty_array": "[]", "empty_object": "{}"}
 
 
-def _refuse_constant(name: str):
-    raise ValueError(f"{name} is not standard JSON")
-
-
-def _walk(root: dict, separator: str, rename: Callable[[str], str] | None) -> dict:
-    """Return the leaves by path, in document order. A repeated path takes the later leaf's place and value."""
-    leaves = {}
-    open_containers = [("", iter(root.items()))]
-    while open_containers:
-        prefix, children = open_containers[-1]
-        for name, value in children:
-            path = f"{prefix}{rename(str(name)) if rename else name}"
-            kind = type(value)
-            if (kind is dict or kind is list) and value:
-                open_containers.append((path + separator, iter(value.items()) if kind is dict else enumerate(value)))
-                break
-            if path in leaves:
-                del leaves[path]
-            leaves[path] = value
-        else:
-            open_containers.pop()
-    return leaves
-
-
-def _leaf_text(value) -> str | bytes | None:
-    if type(value) is bool:
-        return "true" if value else "false"
-    return value if isinstance(value, (str, bytes)) else None
-
-
-def _strings(values: list) -> pa.Array:
-    try:
-        return pa.array(values, pa.string())
-    except UnicodeEncodeError:
-        # JSON can escape half a surrogate pair, which UTF-8 can't hold.
-        return pa.array([v.encode(errors="replace") if isinstance(v, str) else v for v in values], pa.string())
-
-
 def flatten_json(
     text: Column,
     *,
     separator: str = "_",
     skip_root: Iterable[str] = (),
     replacement: str | None = None,
-    erase: str | None = None,
+    erase: str = "",
     keep: Iterable[str] | None = None,
 ) -> Column:
     """Flatten JSON text to ``struct<is_json, key_count, leaves>``; the last two are null unless it is an object.
@@ -87,84 +56,128 @@ def flatten_json(
     :param keep: return only these keys. ``key_count`` still counts all of them.
     """
     skipped = frozenset(skip_root)
-    wanted = None if keep is None else frozenset(keep)
-    rename = None if replacement is None else lambda name: name.replace(separator, replacement)
+    wanted = None if keep is None else sorted(keep)
 
-    @F.arrow_udf(f"struct<is_json: boolean, key_count: int, leaves: map<string, {LEAF}>>")
-    def flatten(texts: pa.Array) -> pa.Array:
+    def flatten_chunk(documents: list[str | None]) -> pa.Array:
         # Numbers are decoded to bytes, which keeps their spelling and tells them from strings.
         decoder = json.JSONDecoder(parse_int=str.encode, parse_float=str.encode, parse_constant=_refuse_constant)
         is_json, counts, offsets, keys, values = [], [], [0], [], []
-        for document in texts.to_pylist():
+        for document in documents:
             try:
                 root, parsed = decoder.decode(document or ""), True
             except (ValueError, RecursionError):
                 root, parsed = None, False
             leaves = None
             if type(root) is dict:
-                leaves = _walk({k: v for k, v in root.items() if k not in skipped}, separator, rename)
-                if erase:
-                    leaves = {key.replace(erase, ""): value for key, value in leaves.items()}
-                chosen = list(leaves if wanted is None else filter(wanted.__contains__, leaves))
+                leaves = _walk([pair for pair in root.items() if pair[0] not in skipped], separator, replacement, erase)
+                chosen = list(leaves if wanted is None else filter(leaves.__contains__, wanted))
                 keys += chosen
                 values += map(leaves.__getitem__, chosen)
             is_json.append(parsed)
             counts.append(None if leaves is None else len(leaves))
             offsets.append(len(keys))
         key_count = pa.array(counts, pa.int32())
-        kinds, spelt = [_KINDS[type(value)] for value in values], [_leaf_text(value) for value in values]
-        cells = pa.StructArray.from_arrays([_strings(kinds), _strings(spelt)], ["kind", "text"])
-        maps = pa.MapArray.from_arrays(offsets, _strings(keys), cells, mask=key_count.is_null())
-        return pa.StructArray.from_arrays(
-            [pa.array(is_json, pa.bool_()), key_count, maps], ["is_json", "key_count", "leaves"]
-        )
+        records = pa.MapArray.from_arrays(offsets, _strings(keys), _leaf_structs(values), mask=key_count.is_null())
+        return pa.StructArray.from_arrays([pa.array(is_json), key_count, records], ["is_json", "key_count", "leaves"])
+
+    @F.arrow_udf(f"struct<is_json: boolean, key_count: int, leaves: map<string, {LEAF}>>")
+    def flatten(texts: pa.Array) -> pa.Array:
+        starts = range(0, len(texts), _CHUNK_ROWS)
+        return pa.concat_arrays([flatten_chunk(texts.slice(start, _CHUNK_ROWS).to_pylist()) for start in starts])
 
     return flatten(text)
 
 
-def _nest(leaves: Iterable[tuple[str, str]], separator: str) -> tuple[str, int, int, int]:
-    """Return the JSON text for ``(key, JSON value)`` pairs, with its numbers of leaves, arrays and objects."""
+def nest_json(leaves: Column, *, separator: str = "_") -> Column:
+    """Nest a flat record to ``struct<document, leaf_count, array_count, object_count>``.
+
+    Keys are split on every separator, and a key that is an ancestor of another is dropped. Below the root, children
+    named exactly 0 to n-1 become an array. Only containers that hold something are counted.
+
+    :param leaves: a map of leaves, or the whole result of ``flatten_json``, in which case both run in one Python step.
+    """
+
+    @F.arrow_udf("struct<document: string, leaf_count: int, array_count: int, object_count: int>")
+    def nest(records: pa.Array) -> pa.Array:
+        if pa.types.is_struct(records.type):
+            records = records.field("leaves")
+        # Most records have the same keys as many others, so their nesting is worked out once.
+        layout_of = lru_cache(_CHUNK_ROWS)(_layout)
+        columns, nested = (records.keys, *records.items.flatten()), []
+        for start, end in pairwise(records.offsets.to_pylist()):
+            keys, kinds, texts = (column[start:end].to_numpy(zero_copy_only=False).tolist() for column in columns)
+            template, *counts = layout_of(tuple(keys), separator)
+            values = [
+                encode_basestring(text) if kind == "string" else text or _TEXTLESS_JSON[kind]
+                for kind, text in zip(kinds, texts)
+            ]
+            nested.append((template.format(*values), *counts))
+        sizes = [(name, pa.int32()) for name in ("leaf_count", "array_count", "object_count")]
+        absent = records.is_null().to_numpy(zero_copy_only=False)
+        return pa.array(nested, pa.struct([("document", pa.string()), *sizes]), mask=absent)
+
+    return nest(leaves)
+
+
+def _refuse_constant(name: str):
+    raise ValueError(f"{name} is not standard JSON")
+
+
+def _walk(members: list[tuple], separator: str, replacement: str | None, erase: str) -> dict:
+    """The leaves under a root's members, by key. They are visited in document order, so a later one overwrites."""
+    leaves = {}
+    open_containers = [("", iter(members))]
+    while open_containers:
+        prefix, children = open_containers[-1]
+        for name, value in children:
+            path = f"{prefix}{name if replacement is None else str(name).replace(separator, replacement)}"
+            kind = type(value)
+            if (kind is dict or kind is list) and value:
+                open_containers.append((path + separator, iter(value.items()) if kind is dict else enumerate(value)))
+                break
+            leaves[path.replace(erase, "")] = value
+        else:
+            open_containers.pop()
+    return leaves
+
+
+def _leaf_structs(values: list) -> pa.Array:
+    kinds = [_KINDS[type(value)] for value in values]
+    texts = [
+        value if kind in ("string", "number") else str(value).lower() if kind == "boolean" else None
+        for kind, value in zip(kinds, values)
+    ]
+    return pa.StructArray.from_arrays([_strings(kinds), _strings(texts)], ["kind", "text"])
+
+
+def _strings(values: list) -> pa.Array:
+    try:
+        return pa.array(values, pa.string())
+    except UnicodeEncodeError:
+        # JSON can escape half a surrogate pair, which UTF-8 can't hold.
+        return pa.array([v.encode(errors="replace") if isinstance(v, str) else v for v in values], pa.string())
+
+
+def _layout(keys: tuple[str, ...], separator: str) -> tuple[str, int, int, int]:
+    """The nested JSON as a template with a numbered gap per key, and its numbers of leaves, arrays and objects."""
     holder, root = {}, {}
     containers = [(holder, "", root)]
-    for key, value in leaves:
-        *ancestors, name = key.split(separator)
+    for number, key in enumerate(keys):
+        *ancestors, name = (step.replace("{", "{{").replace("}", "}}") for step in key.split(separator))
         node = root
         for step in ancestors:
             if type(node.get(step)) is not dict:
                 node[step] = {}
                 containers.append((node, step, node[step]))
             node = node[step]
-        node.setdefault(name, value)
+        node.setdefault(name, f"{{{number}}}")
     leaf_count = sum(len(node) for _, _, node in containers) - (len(containers) - 1)
     arrays = 0
     # Children were listed after their parents, so going backwards finds each container's content already spelt.
     for parent, name, node in reversed(containers):
         if node is not root and all(str(index) in node for index in range(len(node))):
             arrays += 1
-            parent[name] = "[" + ",".join([node[str(index)] for index in range(len(node))]) + "]"
+            parent[name] = "[" + ",".join(node[str(index)] for index in range(len(node))) + "]"
         else:
-            parent[name] = "{" + ",".join([f"{json.encoder.encode_basestring(k)}:{v}" for k, v in node.items()]) + "}"
+            parent[name] = "{{" + ",".join(f"{encode_basestring(key)}:{text}" for key, text in node.items()) + "}}"
     return holder[""], leaf_count, arrays, len(containers) - arrays if root else 0
-
-
-def nest_json(leaves: Column, *, separator: str = "_") -> Column:
-    """Nest a flat record to ``struct<document, leaf_count, array_count, object_count>``.
-
-    Keys are split on every separator, and a key that is an ancestor of another is dropped. Below the root, children
-    named exactly 0 to n-1 become an array. Only containers that hold something are counted.
-    """
-
-    @F.arrow_udf("struct<document: string, leaf_count: int, array_count: int, object_count: int>")
-    def nest(records: pa.Array) -> pa.Array:
-        keys, kinds, texts = (part.to_numpy(zero_copy_only=False) for part in (records.keys, *records.items.flatten()))
-        values = [
-            json.encoder.encode_basestring(text) if kind == "string" else _TEXTLESS_JSON.get(kind, text)
-            for kind, text in zip(kinds, texts)
-        ]
-        bounds = records.offsets.to_pylist()
-        nested = [_nest(zip(keys[start:end], values[start:end]), separator) for start, end in zip(bounds, bounds[1:])]
-        counts = [(name, pa.int32()) for name in ("leaf_count", "array_count", "object_count")]
-        absent = records.is_null().to_numpy(zero_copy_only=False)
-        return pa.array(nested, pa.struct([("document", pa.string()), *counts]), mask=absent)
-
-    return nest(leaves)

@@ -5,6 +5,8 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from meterflow.functions.expressions import let
+
 # A number such as -12, 230.5 or 2.3e1, with optional spaces around it. A plain cast would also take "1d" or "0x1p3".
 _DECIMAL_TEXT = r"\A *+[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+ *+\z"
 
@@ -30,21 +32,23 @@ def magnitude(value: Column | str) -> Column:
     return F.when(size < math.inf, size).otherwise(0.0)
 
 
-def decimal_text(text: Column) -> Column:
-    """The text if it spells a decimal number, otherwise null."""
-    return F.when(text.rlike(_DECIMAL_TEXT), text)
+def _decimal_number(text: Column) -> Column:
+    return F.when(text.rlike(_DECIMAL_TEXT), text.cast("double"))
 
 
 def parse_double(text: Column) -> Column:
     """The finite number that a text spells, otherwise null."""
-    number = text.try_cast("double")
-    return F.when(text.rlike(_DECIMAL_TEXT) & is_finite(number), number)
+    return let(_decimal_number(text), finite)
+
+
+def parse_doubles(texts: Column) -> Column:
+    """``parse_double`` for every text of an array."""
+    return F.transform(F.transform(texts, _decimal_number), finite)
 
 
 def parse_int(text: Column) -> Column:
     """The number that a text spells if it is whole and fits 32 bits, otherwise null."""
-    number = parse_double(text)
-    return F.when(number % 1 == 0, number.try_cast("int"))
+    return let(parse_double(text), lambda number: F.when(number % 1 == 0, number.try_cast("int")))
 
 
 def comparable(value: Column) -> Column:

@@ -32,12 +32,17 @@ def parse_json(text: Column) -> Column:
     Spark stops reading after the first value and ignores what follows. The text is therefore parsed as the first
     item of an array whose second item is its own hash, which the parser reaches only if nothing lies between.
     """
-    seal = F.xxhash64(text)
 
-    def unsealed(pair: Column) -> Column:
-        return F.when(F.try_variant_get(pair, "$[1]", "bigint") == seal, F.try_variant_get(pair, "$[0]", "variant"))
+    def parse_sealed(source: Column) -> Column:
+        seal = F.xxhash64(source)
+        return let(
+            F.try_parse_json(F.concat(F.lit("["), source, F.lit(","), seal.cast("string"), F.lit("]"))),
+            lambda pair: F.when(
+                F.try_variant_get(pair, "$[1]", "bigint") == seal, F.try_variant_get(pair, "$[0]", "variant")
+            ),
+        )
 
-    return let(F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]"))), unsealed)
+    return let(text, parse_sealed)
 
 
 def members(value: Column) -> Column:

@@ -5,7 +5,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType, UserDefinedType
+from pyspark.sql.types import AtomicType, StructType
 
 
 def quoted(name: str) -> str:
@@ -20,17 +20,16 @@ def as_struct(schema: StructType | str) -> StructType:
 
 def conform(rows: DataFrame, schema: StructType | str) -> DataFrame:
     """Project onto a schema: its columns, order, types and comments. Absent columns are null, others are dropped."""
-    present = {field.name.lower(): field for field in rows.schema}
-
-    def fitted(wanted: StructField) -> Column:
-        name, found = quoted(wanted.name), present.get(wanted.name.lower())
-        source = name if found else "null"
-        if wanted.metadata or isinstance(wanted.dataType, (UserDefinedType, StructType)):
-            return F.expr(source).cast(wanted.dataType).alias(wanted.name, metadata=wanted.metadata)
-        # One parsed expression is several times quicker to build than a chain of calls, which counts in wide tables.
-        return F.expr(f"cast({source} as {wanted.dataType.simpleString()}) as {name}")
-
-    return rows.select(*map(fitted, as_struct(schema)))
+    schema, present = as_struct(schema), {name.lower() for name in rows.columns}
+    fields = [(quoted(field.name) if field.name.lower() in present else "null", field) for field in schema]
+    if any(field.metadata or not isinstance(field.dataType, AtomicType) for field in schema):
+        return rows.select(
+            *(F.expr(source).cast(field.dataType).alias(field.name, metadata=field.metadata) for source, field in fields)
+        )
+    # SQL text is several times quicker to hand to Spark than chains of calls, which counts in wide tables.
+    return rows.selectExpr(
+        *(f"cast({source} as {field.dataType.simpleString()}) as {quoted(field.name)}" for source, field in fields)
+    )
 
 
 def select_available(rows: DataFrame, names: Iterable[str]) -> DataFrame:

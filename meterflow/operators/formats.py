@@ -17,13 +17,15 @@ COLUMN_TYPES = {"timestamp": TimestampType(), "string": StringType(), "integer":
 TIME_UNITS = ("s", "ms")
 MAX_FORMATS = 10_000
 
-# Every lake table starts with these.
-AUDIT_SCHEMA = "timestamp_extracted timestamp, date_extracted string, reading_date date, seq bigint, format_name string"
+# Every lake table starts with these. A row's id is the sequence number of its message.
+AUDIT_SCHEMA = (
+    "timestamp_extracted timestamp, date_extracted string, reading_date date, reading_id bigint, format_name string"
+)
 
 _FIXED_TYPES = {TIME_COLUMN: "timestamp", "gateway_serial": "string"}
 _RESERVED_COLUMNS = frozenset(
-    "timestamp_extracted date_extracted reading_date seq format_name target_table topic stream_key arrived_at payload "
-    "outcome reject_reason key_count leaves format_no batch".split()
+    "timestamp_extracted date_extracted reading_date reading_id format_name target_table batch "
+    "seq topic stream_key arrived_at payload reject_reason key_count".split()
 )
 
 
@@ -82,7 +84,7 @@ class Registry:
         if len(rows) > MAX_FORMATS:
             raise RegistryError(f"more than {MAX_FORMATS} formats")
         for row in rows:
-            row["has_columns"] = tuple(row["has_columns"] or ())
+            row["has_columns"] = tuple(key for key in row["has_columns"] or () if key is not None)
             row["field_map"] = tuple(Field(**field.asDict()) for field in row["field_map"] if field is not None)
         return cls(Format(**row) for row in rows)
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from meterflow.functions.clock import from_epoch_millis
 from meterflow.functions.expressions import let, literal
-from meterflow.functions.numbers import finite, parse_double
+from meterflow.functions.numbers import finite, parse_doubles
 from meterflow.functions.payloads import encode_payload, json_integer, json_string, parse_json, payload_bytes, utf8_text
 from meterflow.operators.columns import quoted, unpack, with_computed
 from meterflow.schemas import CORE_MEASURES, INPUT_SCHEMAS
@@ -61,14 +61,14 @@ def decode_frames(messages: DataFrame, measures: Sequence[str] = CORE_MEASURES)
         def cell(column: str) -> Column:
             return F.try_element_at(F.col("_variants")[column], number)
 
-        def measure(column: Column) -> Column:
-            return let(F.try_element_at(F.try_element_at("_texts", column), number), parse_double)
+        def text(column: Column) -> Column:
+            return F.try_element_at(F.try_element_at("_texts", column), number)
 
         return F.struct(
             number.cast("int").alias("row_no"),
             let(json_integer(cell("timestamp")), from_epoch_millis).alias("ts"),
             *(json_string(cell(name)).alias(name) for name in _TEXT_COLUMNS),
-            F.transform(literal(measures, "array<string>"), measure).alias("_measures"),
+            parse_doubles(F.transform(literal(measures, "array<string>"), text)).alias("_measures"),
         )
 
     def rows_of(numbers: Column) -> Column:

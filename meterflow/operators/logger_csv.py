@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterflow.functions.clock import LOCAL_ZONE, LOGGER_ZONE, clock_micros, is_clock_change, wall_clock
-from meterflow.functions.expressions import let, literal
-from meterflow.functions.numbers import parse_double
+from meterflow.functions.expressions import literal
+from meterflow.functions.numbers import parse_doubles
 from meterflow.functions.serials import serial_from_file_name
 from meterflow.operators.columns import unpack, with_computed
 
@@ -119,7 +119,7 @@ def parse_lines(files: DataFrame, dialect: LoggerDialect = LoggerDialect()) -> D
         F.when(F.col("reject_reason").isNotNull(), F.col("_line")).alias("rejected_line"),
         "ts",
         "local_ts",
-        F.transform("_cells", lambda cell: let(F.try_element_at("_row", cell), parse_double)).alias("values"),
+        parse_doubles(F.transform("_cells", lambda cell: F.try_element_at("_row", cell))).alias("values"),
         F.transform("_cells", lambda cell: cell.isNotNull()).alias("supplied"),
     )
 

@@ -73,13 +73,14 @@ def type_messages(messages: DataFrame, registry: Registry) -> DataFrame:
     reason = F.when(F.col("outcome") != "matched", F.col("outcome")).when(lacks_time, "no_time")
     typed = with_computed(detect_formats(messages, registry), reject_reason=reason).withColumns(values)
     mapped = [column for kind, columns in names.items() for column in unpack(f"_{kind}", columns)]
-    return typed.select(*messages.columns, "reject_reason", "key_count", "format_name", "target_table", *mapped).withColumns(
-        {
-            "timestamp_extracted": F.col("arrived_at"),
-            "date_extracted": utc_day_stamp(F.col("arrived_at")),
-            "reading_date": utc_date(F.col(TIME_COLUMN)),
-        }
-    )
+    audit = {
+        "timestamp_extracted": F.col("arrived_at"),
+        "date_extracted": utc_day_stamp(F.col("arrived_at")),
+        "reading_date": utc_date(F.col(TIME_COLUMN)),
+        "reading_id": F.col("seq"),
+    }
+    verdict = ["reject_reason", "key_count", "format_name", "target_table"]
+    return typed.select(*messages.columns, *verdict, *mapped).withColumns(audit)
 
 
 def dead_letters_of(typed: DataFrame) -> DataFrame:

@@ -37,7 +37,7 @@ def with_neighbours(
     :param following: each gives ``next_<name>``, the value in the next row.
     :param position: the name of a column that numbers the rows of a series from 1.
     """
-    sliced = rows.withColumn("_slice", floor_micros(F.col(time), slice_seconds))
+    sliced = rows.withColumn("_slice", _slice_of(time, slice_seconds))
     place = F.struct(time, *ties) if ties else F.col(time)
     slices = sliced.groupBy(*key, "_slice").agg(
         F.count("*").alias("_rows"),
@@ -99,7 +99,7 @@ def find_runs(
 
     inside = Window.partitionBy(*key, "_slice").orderBy(time)
     pieces = (
-        rows.withColumns({"_slice": floor_micros(F.col(time), slice_seconds), "state": state})
+        rows.withColumns({"_slice": _slice_of(time, slice_seconds), "state": state})
         .repartition(*key, "_slice")
         .withColumns({"_continues": continues(time, time, inside), "after": F.lead(time).over(inside)})
         .withColumn("_piece", run_number(inside))
@@ -172,3 +172,7 @@ def merge_intervals(intervals: DataFrame, key: Sequence[str], start: str, end: s
     reach = F.max(end).over(series.rowsBetween(*_BEFORE)) + max_gap_seconds * MICROS
     marked = intervals.withColumn("_opens", F.when(F.col(start) <= reach, 0).otherwise(1))
     return marked.withColumn("session", F.sum("_opens").over(series)).drop("_opens")
+
+
+def _slice_of(time: str, seconds: int) -> Column:
+    return F.call_function("div", F.col(time), F.lit(seconds * MICROS))

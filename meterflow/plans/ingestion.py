@@ -66,7 +66,8 @@ def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     work, registry = new_workspace(spark, "stream_ingest"), read_registry(spark, data_dir)
     source = table_path(data_dir, "device_messages")
     start_ingest(spark, registry, source, work, f"{work}/checkpoint").awaitTermination()
-    return conform(IngestOutput(spark, work, registry).lake.read(), _INGESTED_SCHEMA)
+    lake = IngestOutput(spark, work, registry).lake.read()
+    return conform(lake.withColumnRenamed("reading_id", "seq"), _INGESTED_SCHEMA)
 
 
 def format_detect(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,8 +101,8 @@ def explode_lists(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def nest_arrays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild each message as nested JSON, arrays included, from its flat record."""
-    records = _documents(spark, data_dir).select("seq", flatten_json(F.col("text"))["leaves"].alias("leaves"))
-    return nested.nest_records(records, "leaves")
+    records = _documents(spark, data_dir).select("seq", flatten_json(F.col("text")).alias("record"))
+    return nested.nest_records(records, "record")
 
 
 def nest_columns(spark: SparkSession, data_dir: str) -> DataFrame:

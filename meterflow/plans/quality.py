@@ -35,6 +35,11 @@ def power_quality_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return supply_quality.daily_quality(_serving(spark, data_dir))
 
 
+def voltage_excursions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the periods in which a gateway's supply stayed under or over the voltage band."""
+    return supply_quality.find_excursions(_serving(spark, data_dir))
+
+
 def unbalance_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show where the one-sided voltage unbalance misses what the two-sided one sees."""
     return supply_quality.compare_unbalance(_serving(spark, data_dir))
@@ -60,6 +65,21 @@ def stuck_meter_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return data_health.find_stuck_meters(_serving(spark, data_dir))
 
 
+def silent_sites(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the enabled sites from which the lake has heard nothing for over an hour."""
+    return data_health.find_silent_sites(_lake(spark, data_dir), read_table(spark, data_dir, "sites"))
+
+
+def reversed_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the phases whose current sensor is fitted backwards, which enrichment hides."""
+    return data_health.find_reversed_sensors(_lake(spark, data_dir))
+
+
+def reporting_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find how often each gateway really reports, and by what factor its ten-minute energy is therefore off."""
+    return data_health.usual_intervals(_serving(spark, data_dir))
+
+
 def lake_serving_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reconcile the lake with the serving table by gateway and day."""
     return data_health.reconcile(_lake(spark, data_dir), _serving(spark, data_dir))

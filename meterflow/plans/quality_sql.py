@@ -13,7 +13,7 @@ from meterflow.plans.common_sql import (
     magnitude,
     minutes_between,
 )
-from meterflow.schemas import CURRENT_DISTORTIONS, CURRENTS, VOLTAGES
+from meterflow.schemas import ACTIVE_POWERS, CURRENT_DISTORTIONS, CURRENTS, VOLTAGES
 
 _VOLTAGES = ", ".join(VOLTAGES)
 
@@ -117,3 +117,45 @@ SELECT gateway_serial, CAST(local_ts AS DATE) AS local_date,
        count(*) FILTER (in_serving IS NULL) AS lake_only, count(*) FILTER (in_lake IS NULL) AS serving_only
 FROM first_copies FULL JOIN stored_rows USING (gateway_serial, local_ts) GROUP BY ALL
 """
+
+_LIVE_VOLTAGES = each(f"nullif({magnitude('@')}, 0)", VOLTAGES)
+
+VOLTAGE_EXCURSIONS = f"""
+WITH judged AS (
+    SELECT gateway_serial, local_ts, least({_LIVE_VOLTAGES}) AS lowest, greatest({_LIVE_VOLTAGES}) AS highest,
+           CASE WHEN lowest < 216 THEN 'under' WHEN highest > 244 THEN 'over' END AS kind
+    FROM serving_readings),
+marked AS (
+    SELECT *, if(kind = lag(kind) OVER {SERIES}
+                 AND local_ts <= lag(local_ts) OVER {SERIES} + INTERVAL 15 MINUTE, 0, 1) AS opens
+    FROM judged),
+numbered AS (SELECT *, sum(opens) OVER {SERIES} AS run FROM marked WHERE kind IS NOT NULL)
+SELECT gateway_serial, min(local_ts) AS start_ts, max(local_ts) AS end_ts, kind, count(*) AS readings,
+       min(lowest) AS lowest_volts, max(highest) AS highest_volts
+FROM numbered GROUP BY gateway_serial, run, kind
+"""
+
+SILENT_SITES = f"""
+WITH heard AS (SELECT gateway_serial, max(timestamp_extracted) AS last_heard FROM lake_readings GROUP BY ALL)
+SELECT gateway_serial, tier, last_heard,
+       {minutes_between('last_heard', '(SELECT max(last_heard) FROM heard)')} AS silent_minutes
+FROM sites LEFT JOIN heard USING (gateway_serial) WHERE coalesce(enabled, true) AND coalesce(silent_minutes > 60, true)
+"""
+
+REVERSED_SENSORS = f"""
+SELECT gateway_serial, reading_date, phase, count(*) AS readings, count(*) FILTER (kw < 0) AS negative_readings
+FROM (SELECT gateway_serial, CAST(timezone('UTC', ts) AS DATE) AS reading_date, unnest(['a', 'b', 'c']) AS phase,
+             unnest([{', '.join(ACTIVE_POWERS)}]) AS kw
+      FROM lake_readings WHERE gateway_serial IS NOT NULL AND ts IS NOT NULL)
+WHERE isfinite(kw) AND kw <> 0 GROUP BY ALL HAVING negative_readings > readings / 2
+"""
+
+REPORTING_INTERVALS = f"""
+WITH counted AS (
+    SELECT gateway_serial, seconds, count(*) AS n
+    FROM (SELECT gateway_serial, round(epoch(local_ts - lag(local_ts) OVER {SERIES})) AS seconds FROM serving_readings)
+    WHERE seconds IS NOT NULL GROUP BY ALL)
+SELECT gateway_serial, CAST(first(seconds ORDER BY n DESC, seconds) AS BIGINT) AS interval_seconds,
+       CAST(sum(n) AS BIGINT) AS steps, max(n) AS regular_steps, interval_seconds / 600 AS energy_factor
+FROM counted GROUP BY gateway_serial
+"""

@@ -66,8 +66,10 @@ class Lake:
     """The tables that a format registry defines, under one folder."""
 
     def __init__(self, spark: SparkSession, root: str, registry: Registry):
-        self.spark = spark
-        self.tables = {name: LakeTable(spark, f"{root}/{name}", registry.table_schema(name)) for name in registry.tables}
+        self.spark, self.root = spark, root
+        self.tables = {
+            name: LakeTable(spark, f"{root}/{name}", registry.table_schema(name)) for name in registry.tables
+        }
 
     def read(self) -> DataFrame:
         """All tables as one, with ``target_table``, and null in the columns that a row's table lacks."""

@@ -29,6 +29,12 @@ class ServingTable(KeyedTable):
         self.append(with_origin(readings, "stored"), "adopted")
         return self
 
+    def rewrite(self, path: str) -> "ServingTable":
+        """Copy the current rows to a new location, in large files and without revisions. Stop the writers first."""
+        target = ServingTable(self.spark, path)
+        target.append(self.read(), "rewritten")
+        return target
+
     def verify_key(self) -> None:
         """Raise ``DuplicateKeyError`` if a gateway has two rows for one time."""
         require_unique(self.read(), SERVING_KEY)

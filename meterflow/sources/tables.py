@@ -195,7 +195,7 @@ class KeyedTable(BatchTable):
     def matching(self, rows: DataFrame, days: Days = None) -> DataFrame:
         """The current rows that have the key of one of these rows."""
         stored = self.read(self.days_of(rows) if days is None and self.batch_count() else days)
-        return stored.join(rows.select(*self.key), self.key, "left_semi")
+        return stored.join(rows.select(*self.key).distinct(), self.key, "left_semi")
 
     def merge(self, rows: DataFrame, label: str | None = None, keep: Column | None = None, days: Days = None) -> int:
         """Make each row the current one of its key, or delete its key where ``keep`` is false."""

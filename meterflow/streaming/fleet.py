@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from meterflow.functions import power
-from meterflow.functions.clock import QUARTER_HOUR, floor_instant, utc_date
+from meterflow.functions.clock import QUARTER_HOUR, floor_instant, utc_date, utc_day_stamp
 from meterflow.functions.numbers import exceeds
 from meterflow.operators.dedupe import has_key, keep_first
 from meterflow.operators.enrichment import rated_gateways
@@ -20,7 +20,10 @@ OUTAGE_GAP_SECONDS = QUARTER_HOUR
 
 
 def _keyed_readings(spark: SparkSession, source: Source, pace: Pace) -> DataFrame:
-    return read_stream(spark, source, "lake_readings", pace).where(has_key(LAKE_KEY))
+    """The readings that have a gateway and a time. A partitioned lake's files don't hold the day of ingest."""
+    readings = read_stream(spark, source, "lake_readings", pace).where(has_key(LAKE_KEY))
+    day = F.coalesce("date_extracted", utc_day_stamp(F.col("timestamp_extracted")))
+    return readings.withColumn("date_extracted", day)
 
 
 def unique_reading_table(spark: SparkSession, output: str) -> BatchTable:

@@ -93,7 +93,7 @@ def test_dead_letters_are_kept_once_and_replayed_once(spark, tmp_path):
     # As after a replay that stopped before it struck the letter off.
     keep_dead_letters(messages, strict, letters)
     replay_dead_letters(letters, strict.loosened(), root)
-    assert_same(Lake(spark, root, strict).read().select("seq", "volts"), [(1, 230.0)])
+    assert_same(Lake(spark, root, strict).read().select("reading_id", "volts"), [(1, 230.0)])
 
 
 def test_the_database_ignores_held_keys_and_repeated_tasks(spark):

@@ -138,7 +138,7 @@ def test_nesting_undoes_flattening(spark):
 
 
 def test_nesting_with_awkward_names(spark):
-    documents = random_documents(["a", "a_b", "b", "0", "1", "a_0", "01", ""])
+    documents = random_documents(["a", "a_b", "b", "0", "1", "a_0", "01", "", "{0}"])
     assert_nested_like_plain(flattened_and_nested(spark, documents), enumerate(documents))
 
 

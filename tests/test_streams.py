@@ -81,9 +81,9 @@ def test_ingest(spark, harness):
     harness.send_shuffled("device_messages", 2)
     harness.run_with_crashes(lambda: start_ingest(spark, registry, *harness.arguments), (2, 6))
     output = IngestOutput(spark, harness.output, registry)
-    harness.assert_matches(output.lake.read(), ingestion_sql.STREAM_INGEST)
+    harness.assert_matches(output.lake.read().withColumnRenamed("reading_id", "seq"), ingestion_sql.STREAM_INGEST)
     harness.assert_matches(output.dead_letters.read(), ingestion_sql.DEAD_LETTERS)
-    assert_same(output.parsed.read().select("seq"), output.lake.read().select("seq"))
+    assert_same(output.parsed.read().select("seq"), output.lake.read().selectExpr("reading_id as seq"))
     stored = spark.read.parquet(output.lake.tables["meter_readings"].path).schema
     assert stored.names[0] == "timestamp_extracted" and stored["frequency"].metadata["comment"] == "Unit: Hz"
 
