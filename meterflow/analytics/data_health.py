@@ -65,7 +65,8 @@ def find_silent_sites(lake: DataFrame, sites: DataFrame, patience_seconds: int =
         sites.where("enabled is not false")
         .join(heard, GATEWAY, "left")
         .where(silence.isNull() | (silence > patience_seconds * MICROS))
-        .select(*GATEWAY, "tier", F.timestamp_micros("heard").alias("last_heard"), minutes(silence).alias("silent_minutes"))
+        .withColumns({"last_heard": F.timestamp_micros("heard"), "silent_minutes": minutes(silence)})
+        .select(*GATEWAY, "tier", "last_heard", "silent_minutes")
     )
 
 

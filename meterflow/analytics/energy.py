@@ -39,10 +39,9 @@ def monthly_energy_rollup(serving: DataFrame, gateways: DataFrame) -> DataFrame:
     totals = months.groupingSets(levels, *levels[0]).agg(
         F.count("*").alias("gateway_count"), F.sum("energy_kwh").alias("energy_kwh")
     )
-    level = F.when(F.col("company_id").isNull(), "fleet").when(F.col("asset_name").isNull(), "company").otherwise("asset")
-    return totals.select("month_start", level.alias("rollup_level"), *owners, "gateway_count", "energy_kwh").fillna(
-        "(all)", owners
-    )
+    level = F.when(F.col("company_id").isNull(), "fleet").when(F.col("asset_name").isNull(), "company")
+    named = totals.withColumn("rollup_level", level.otherwise("asset")).fillna("(all)", owners)
+    return named.select("month_start", "rollup_level", *owners, "gateway_count", "energy_kwh")
 
 
 def cross_check_energy(serving: DataFrame) -> DataFrame:

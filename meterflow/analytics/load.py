@@ -109,7 +109,8 @@ def resample_load(serving: DataFrame, step_seconds: int = 10 * MINUTE, bridge_se
     since = F.when(now - before <= bridge_seconds * MICROS, before).otherwise(now - 1)
     first, last = floor_micros(since, step_seconds) + step, floor_micros(now, step_seconds)
     grid = pairs.select("*", F.explode(F.when(first <= last, F.sequence(first, last, F.lit(step)))).alias("grid"))
-    between = F.col("previous_load") + (F.col("load") - F.col("previous_load")) * ((F.col("grid") - before) / (now - before))
+    progress = (F.col("grid") - before) / (now - before)
+    between = F.col("previous_load") + (F.col("load") - F.col("previous_load")) * progress
     interpolated = F.col("grid") != now
     return grid.select(
         *GATEWAY,

@@ -3,7 +3,15 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterflow.analytics.timeline import GATEWAY, MAX_STEP_SECONDS, local_date, local_time, minutes, timeline, with_duration
+from meterflow.analytics.timeline import (
+    GATEWAY,
+    MAX_STEP_SECONDS,
+    local_date,
+    local_time,
+    minutes,
+    timeline,
+    with_duration,
+)
 from meterflow.functions.numbers import comparable, exceeds
 from meterflow.functions.power import RATED_LOADING_PCT, load_kva, loading_pct
 from meterflow.operators.enrichment import rated_gateways
@@ -25,9 +33,8 @@ def most_loaded(serving: DataFrame, gateways: DataFrame, places: int = 10) -> Da
     peaks = serving.groupBy(*GATEWAY, day).agg(F.max(load_kva()).alias("kva")).where("kva is not null")
     ranking = Window.partitionBy("local_date").orderBy(comparable(F.col("loading")).desc(), *GATEWAY)
     ranked = _with_loading(peaks, gateways).withColumn("place", F.row_number().over(ranking))
-    return ranked.where(F.col("place") <= places).select(
-        "local_date", "place", *GATEWAY, "asset_name", "transformer_capacity", F.col("loading").alias("peak_loading_pct")
-    )
+    top = ranked.where(F.col("place") <= places).withColumnRenamed("loading", "peak_loading_pct")
+    return top.select("local_date", "place", *GATEWAY, "asset_name", "transformer_capacity", "peak_loading_pct")
 
 
 def find_overloads(serving: DataFrame, gateways: DataFrame) -> DataFrame:

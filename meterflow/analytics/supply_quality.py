@@ -83,7 +83,8 @@ def compare_unbalance(serving: DataFrame, limit_pct: float = power.UNBALANCE_LIM
     """Per gateway and day: the serving table's one-sided voltage unbalance beside the alarms' two-sided one."""
     usable = serving.where(power.has_all_voltages() & (F.least(*VOLTAGES) >= 0) & (F.greatest(*VOLTAGES) > 0))
     formulas = {"upper": power.upper_unbalance, "two_sided": power.two_sided_unbalance}
-    both = usable.select(*_gateway_day(), *(formula(power.voltages()).alias(name) for name, formula in formulas.items()))
+    unbalances = [formula(power.voltages()).alias(name) for name, formula in formulas.items()]
+    both = usable.select(*_gateway_day(), *unbalances)
     return both.groupBy("gateway_serial", "local_date").agg(
         F.count("*").alias("readings"),
         *(F.avg(name).alias(f"mean_{name}") for name in formulas),

@@ -60,7 +60,9 @@ def sync_bodies(
     return _sync(contents, sites, tier, landing, landed)
 
 
-def _sync(waiting: DataFrame, sites: DataFrame, tier: str | None, landing: str, landed: DataFrame | None = None) -> SyncRun:
+def _sync(
+    waiting: DataFrame, sites: DataFrame, tier: str | None, landing: str, landed: DataFrame | None = None
+) -> SyncRun:
     spark = sites.sparkSession
     files = FileSystem(spark, landing)
     files.make_folder(landing)

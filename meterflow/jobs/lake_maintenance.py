@@ -40,7 +40,9 @@ def backfill_by_hash(readings: DataFrame, target: str) -> DataFrame:
     return table.read_batch(table.append_new(distinct, ["hash_id"], days=days))
 
 
-def migrate_to_natural_key(old: DataFrame, target: str, view: str | None = None, row_id: str = "reading_id") -> Migration:
+def migrate_to_natural_key(
+    old: DataFrame, target: str, view: str | None = None, row_id: str = "reading_id"
+) -> Migration:
     """Keep the first row of each gateway and time, without any content hash. Null keys equal each other here.
 
     The new table appears only once its key has proved unique. If readers reach the table through a catalog

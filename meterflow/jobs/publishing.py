@@ -52,7 +52,8 @@ def publish_logger_metrics(
 
     def points() -> DataFrame:
         published = metrics.read().select("file_path").distinct()
-        return logger_points(owned.join(owners, "owner", "left_semi").join(published, "file_path", "left_anti"), dialect)
+        due = owned.join(owners, "owner", "left_semi").join(published, "file_path", "left_anti")
+        return logger_points(due, dialect)
 
     metrics.append(points)
 

@@ -23,9 +23,8 @@ def conform(rows: DataFrame, schema: StructType | str) -> DataFrame:
     schema, present = as_struct(schema), {name.lower() for name in rows.columns}
     fields = [(quoted(field.name) if field.name.lower() in present else "null", field) for field in schema]
     if any(field.metadata or not isinstance(field.dataType, AtomicType) for field in schema):
-        return rows.select(
-            *(F.expr(source).cast(field.dataType).alias(field.name, metadata=field.metadata) for source, field in fields)
-        )
+        casts = [F.expr(source).cast(field.dataType) for source, field in fields]
+        return rows.select(*(cast.alias(field.name, metadata=field.metadata) for cast, field in zip(casts, schema)))
     # SQL text is several times quicker to hand to Spark than chains of calls, which counts in wide tables.
     return rows.selectExpr(
         *(f"cast({source} as {field.dataType.simpleString()}) as {quoted(field.name)}" for source, field in fields)

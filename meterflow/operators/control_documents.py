@@ -51,7 +51,8 @@ def parse_requests(documents: DataFrame) -> DataFrame:
     refusal = F.when(~F.col("content.action").eqNullSafe(UPDATE_ACTION), "other_action").when(
         F.coalesce(F.size("content.updates"), F.lit(0)) <= 0, "no_updates"
     )
-    return parsed.select(*documents.columns, F.coalesce("reject_reason", refusal).alias("reject_reason"), "content.updates")
+    reason = F.coalesce("reject_reason", refusal)
+    return parsed.select(*documents.columns, reason.alias("reject_reason"), "content.updates")
 
 
 def site_patches(requests: DataFrame) -> DataFrame:

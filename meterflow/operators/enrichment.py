@@ -91,7 +91,8 @@ def summarise_deliveries(assessed: DataFrame, batch_seconds: int = MINUTE) -> Da
     reason = F.col("reject_reason")
     counts = ["messages", "bad_messages", "rejected_rows"]
     reading = [F.when(reason.isNull(), F.col(name)).alias(name) for name in (*LAKE_KEY, "seq")]
-    per_delivery = assessed.groupBy(floor_instant(F.col("arrived_at"), batch_seconds).alias("batch_start"), *reading).agg(
+    batch_start = floor_instant(F.col("arrived_at"), batch_seconds).alias("batch_start")
+    per_delivery = assessed.groupBy(batch_start, *reading).agg(
         F.count_if("opens_message").alias("messages"),
         F.count_if(reason == "bad_message").alias("bad_messages"),
         F.count_if(reason != "bad_message").alias("rejected_rows"),

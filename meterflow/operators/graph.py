@@ -27,9 +27,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
         ends = edges.select(F.explode(F.array("member", "partner")).alias("member"), first.alias("first"))
         leaders = checkpointed(ends.groupBy("member").agg(F.min("first")["node"].alias("leader")))
         contractions.append(leaders)
-        joined = edges.join(leaders, "member").join(leaders.toDF("partner", "other"), "partner").where("leader <> other")
-        contracted = joined.select(F.least("leader", "other"), F.greatest("leader", "other")).toDF("member", "partner")
-        edges = checkpointed(contracted.distinct())
+        joined = edges.join(leaders, "member").join(leaders.toDF("partner", "other"), "partner")
+        contracted = joined.where("leader <> other").select(F.least("leader", "other"), F.greatest("leader", "other"))
+        edges = checkpointed(contracted.toDF("member", "partner").distinct())
     for leaders in reversed(contractions):
         later = leaders.join(labels.toDF("leader", "component"), "leader", "left")
         labels = later.select("member", F.coalesce("component", "leader").alias("component"))
@@ -90,7 +90,8 @@ def _crowd_links(crowds: DataFrame) -> tuple[DataFrame, DataFrame]:
     seats = with_second.select("*", F.explode(before_second).alias("first")).select(
         "kind", "weight", *hub, F.array_except(before_second, F.array("first")).alias("earlier")
     )
-    benches = checkpointed(seats.groupBy(*hub, "earlier").agg(F.sum("weight").alias("weight"), F.min("kind").alias("kind")))
+    merged = seats.groupBy(*hub, "earlier").agg(F.sum("weight").alias("weight"), F.min("kind").alias("kind"))
+    benches = checkpointed(merged)
     hubs = benches.groupBy(*hub).agg(F.sum("weight").alias("holders"), F.min("kind").alias("host"))
 
     by_item = benches.select(*hub, F.explode("earlier").alias("item"), "earlier", "weight")

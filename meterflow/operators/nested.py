@@ -35,10 +35,10 @@ def json_leaves(
     )
 
 
-def nest_records(records: DataFrame, leaves: str, *, separator: str = "_") -> DataFrame:
-    """Replace a column of flat records by JSON documents and their sizes. Null records give no row."""
-    nested = with_computed(records, _nested=nest_json(F.col(leaves), separator=separator))
-    return nested.where("_nested is not null").select(*(name for name in records.columns if name != leaves), "_nested.*")
+def nest_records(rows: DataFrame, record: Column, keep: Sequence[str], *, separator: str = "_") -> DataFrame:
+    """Each row's flat record as a JSON document with its sizes, beside the ``keep`` columns. Null gives no row."""
+    nested = with_computed(rows, _nested=nest_json(record, separator=separator))
+    return nested.where("_nested is not null").select(*keep, "_nested.*")
 
 
 def explode_json(
@@ -84,7 +84,8 @@ def explode_json(
 
         return let(F.map_entries(members(cell["value"])), expand)
 
-    root = F.filter(F.map_entries(members(parse_json(F.col(text)))), lambda member: ~member["key"].isin(list(skip_root)))
+    root = F.map_entries(members(parse_json(F.col(text))))
+    root = F.filter(root, lambda member: ~member["key"].isin(list(skip_root)))
     parts = F.transform(F.transform(root, lambda member: child(None, member)), lambda cell: rows_of(cell, 2))
     rows = F.transform(_combinations(parts), _as_map)
     return documents.select(*(name for name in documents.columns if name != text), F.explode(rows).alias("cells"))
@@ -138,11 +139,11 @@ def _cell(name: Column, value: Column) -> Column:
 
 def _combinations(parts: Column) -> Column:
     """Every way of taking one row from each part of a document."""
-    return F.aggregate(
-        parts,
-        F.expr(f"cast(array(array()) as {_ROWS})"),
-        lambda rows, part: F.flatten(F.transform(rows, lambda row: F.transform(part, lambda more: F.concat(row, more)))),
-    )
+
+    def extend(rows: Column, part: Column) -> Column:
+        return F.flatten(F.transform(rows, lambda row: F.transform(part, lambda more: F.concat(row, more))))
+
+    return F.aggregate(parts, F.expr(f"cast(array(array()) as {_ROWS})"), extend)
 
 
 def _as_map(cells: Column) -> Column:

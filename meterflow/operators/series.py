@@ -66,7 +66,8 @@ def with_neighbours(
 
     beyond = slices.select(*key, "_slice", *(value.alias(f"_far_{name}") for name, value in far.items()))
     within = sliced.repartition(*key, "_slice").withColumns(near)
-    return within.join(beyond, [*key, "_slice"]).select(*rows.columns, *stitched)
+    # The window has left the rows partitioned and sorted by the join key, so a merge join doesn't move them again.
+    return within.join(beyond.hint("merge"), [*key, "_slice"], "left").select(*rows.columns, *stitched)
 
 
 def find_runs(

@@ -99,7 +99,7 @@ def apply_patches(sites: DataFrame, patches: DataFrame) -> DataFrame:
 def tier_history(sites: DataFrame, patches: DataFrame) -> DataFrame:
     """Each site's periods of constant tier and enabled state, with the request that began each period."""
     key = ["gateway_serial"]
-    listed = sites.select(*key, "tier", F.coalesce("enabled", F.lit(True)).alias("enabled"), F.lit(True).alias("listed"))
+    listed = sites.select(*key, "tier", "enabled").fillna({"enabled": True}).withColumn("listed", F.lit(True))
     events = union_by_name([listed, patches.select(*key, "tier", "enabled", "saved_at", "doc_id")])
     before_any_request = -(2**62)
     events = checkpointed(events.withColumn("t", F.coalesce(F.unix_micros("saved_at"), F.lit(before_any_request))))

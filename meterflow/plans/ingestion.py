@@ -15,7 +15,7 @@ from meterflow.operators.messages import detect_formats, profile_keys
 from meterflow.schemas import ANALOG_INPUTS, CORE_MEASURES, CURRENT_DISTORTIONS, NAME_COLUMNS, typed
 from meterflow.session import new_workspace
 from meterflow.sources.inputs import read_table, table_path
-from meterflow.sources.reports import sift
+from meterflow.sources.reports import sift, without_accepted_payloads
 from meterflow.streaming.ingest import IngestOutput, start_ingest
 from meterflow.streaming.routing import raw_stream, routes_in_documents, start_routing
 
@@ -101,8 +101,7 @@ def explode_lists(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def nest_arrays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild each message as nested JSON, arrays included, from its flat record."""
-    records = _documents(spark, data_dir).select("seq", flatten_json(F.col("text")).alias("record"))
-    return nested.nest_records(records, "record")
+    return nested.nest_records(_documents(spark, data_dir), flatten_json(F.col("text")), ["seq"])
 
 
 def nest_columns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,7 +122,7 @@ def parsed_publish(spark: SparkSession, data_dir: str) -> DataFrame:
 def parsed_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode the parsed stream's frames into typed readings, setting other messages aside."""
     rows = decode_frames(read_table(spark, data_dir, "parsed_messages", spread=True))
-    is_bad = F.col("row_no").isNull()
-    judged = rows.withColumns({"reject_reason": F.when(is_bad, "not_a_frame"), "payload": F.when(is_bad, F.col("payload"))})
+    reason = F.when(F.col("row_no").isNull(), "not_a_frame")
+    judged = without_accepted_payloads(rows.withColumn("reject_reason", reason))
     readings = sift(judged, new_workspace(spark, "parsed_decode"), "messages that aren't frames")
     return readings.select("seq", "row_no", "ts", "gateway_serial", "gateway_model", *CORE_MEASURES)

@@ -29,7 +29,8 @@ def backfill_snapshot(
     last: datetime = datetime(2025, 3, 11, 6, tzinfo=timezone.utc),
 ) -> DataFrame:
     """Export the readings of a time range as CSV and return them read back."""
-    rows = between(read_table(spark, data_dir, "lake_readings", spread=True), int(first.timestamp()), int(last.timestamp()))
+    lake = read_table(spark, data_dir, "lake_readings", spread=True)
+    rows = between(lake, int(first.timestamp()), int(last.timestamp()))
     return read_csv(spark, save_snapshot(rows, new_workspace(spark, "backfill_snapshot"), last), rows.schema)
 
 

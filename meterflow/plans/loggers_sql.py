@@ -6,7 +6,8 @@ from meterflow.plans.common_sql import decimal_number, each, local
 _CELLS = """list_transform(regexp_extract_all(',' || @, ',("(?:[^"]|"")*"?|[^,]*)', 1), lambda cell: trim(cell, '"'))"""
 
 _MEASURES = ", ".join(
-    decimal_number(f"cells[list_position(header, '{header}')]") + f" AS {name}" for header, name in MEASURE_HEADERS.items()
+    decimal_number(f"cells[list_position(header, '{header}')]") + f" AS {name}"
+    for header, name in MEASURE_HEADERS.items()
 )
 
 # New York is four or five hours behind UTC. A time is good if exactly one of the two gives it back.

@@ -5,7 +5,8 @@ from meterflow.plans.ingestion_sql import FRAME_ROWS
 from meterflow.plans.loggers_sql import LOGGER_LINES
 from meterflow.schemas import VOLTAGES
 
-_POINTS = f"""unnest(['VoltagePhase_A', 'VoltagePhase_B', 'VoltagePhase_C', 'VoltageUnbalanceCalculated']) AS metric_name,
+_POINTS = f"""
+    unnest(['VoltagePhase_A', 'VoltagePhase_B', 'VoltagePhase_C', 'VoltageUnbalanceCalculated']) AS metric_name,
     gateway_serial, ts, unnest([{', '.join(VOLTAGES)}, {TWO_SIDED_UNBALANCE}]) AS metric_value,
     unnest(['None', 'None', 'None', 'Percent']) AS metric_unit"""
 

@@ -26,7 +26,9 @@ outages AS (
            last(next_ts ORDER BY local_ts) AS restored_ts
     FROM numbered WHERE dead GROUP BY gateway_serial, live_so_far)"""
 
-OUTAGE_EPISODES = f"WITH {_OUTAGES} SELECT *, {minutes_between('start_ts', 'restored_ts')} AS outage_minutes FROM outages"
+OUTAGE_EPISODES = f"""
+WITH {_OUTAGES} SELECT *, {minutes_between('start_ts', 'restored_ts')} AS outage_minutes FROM outages
+"""
 
 TRANSFORMER_UPTIME = f"""
 SELECT gateway_serial, CAST(local_ts AS DATE) AS local_date, sum(lasted) AS observed_minutes,

@@ -144,7 +144,8 @@ def _backfill(data_dir: str, work: str, serving: ServingTable, now: datetime) ->
 
 def _enrich(data_dir: str, work: str, serving: ServingTable) -> None:
     gateways, source = read_table(serving.spark, data_dir, "gateways"), table_path(data_dir, "parsed_messages")
-    start_enrichment(serving.spark, gateways, source, serving.path, work, f"{work}/checkpoints/enrich").awaitTermination()
+    checkpoint = f"{work}/checkpoints/enrich"
+    start_enrichment(serving.spark, gateways, source, serving.path, work, checkpoint).awaitTermination()
 
 
 def _load_logger_files(data_dir: str, work: str, serving: ServingTable) -> None:

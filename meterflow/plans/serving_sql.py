@@ -85,7 +85,8 @@ enriched AS (FROM {table} UNION ALL BY NAME FROM stream_rows ANTI JOIN {table} U
 def _loaded(table: str) -> str:
     """The recursion applies one line per step, for as long as the row is absent or dead."""
     overwritten = ", ".join(
-        f"if(list_contains(line.header, '{header}'), line.{name}, prior.{name})" for header, name in MEASURE_HEADERS.items()
+        f"if(list_contains(line.header, '{header}'), line.{name}, prior.{name})"
+        for header, name in MEASURE_HEADERS.items()
     )
     return f"""{LOGGER_LINES},
 ordered_lines AS (

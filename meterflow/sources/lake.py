@@ -61,6 +61,10 @@ class LakeTable(BatchTable):
                 log.info("recovered batch %s from %s", label, folder)
         return recovered
 
+    def _gather(self, rows: DataFrame) -> DataFrame:
+        """Rows that arrive together share their day of ingest, so they are written where they lie."""
+        return rows
+
 
 class Lake:
     """The tables that a format registry defines, under one folder."""
@@ -101,7 +105,7 @@ def append_to_catalog(rows: DataFrame, table: str, location: str, comments: Mapp
         raise SchemaChangeError(f"{table}: the batch changes the type of {', '.join(changed)}")
     if added := [field for field in fields if field.name.lower() not in stored]:
         spark.sql(f"ALTER TABLE IDENTIFIER(:name) ADD COLUMNS ({StructType(added).toDDL()})", {"name": table})
-    conform(rows, spark.table(table).schema).hint("rebalance", PARTITION_COLUMN).write.insertInto(table)
+    conform(rows, spark.table(table).schema).write.insertInto(table)
 
 
 def query_lake(

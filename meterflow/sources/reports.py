@@ -8,6 +8,11 @@ from pyspark.sql import functions as F
 log = logging.getLogger(__name__)
 
 
+def without_accepted_payloads(rows: DataFrame) -> DataFrame:
+    """Blank the payload of accepted rows. Only refused ones still need it, and it is most of a row's size."""
+    return rows.withColumn("payload", F.when(F.col("reject_reason").isNotNull(), F.col("payload")))
+
+
 def report_refused(refused: DataFrame, path: str, what: str) -> int:
     """Write refused rows to a new folder, and log and return their number."""
     observation = Observation()

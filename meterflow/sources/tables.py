@@ -127,11 +127,15 @@ class BatchTable:
 
     def _lay_out(self, rows: DataFrame) -> tuple[DataFrame, list[str]]:
         """Return the rows as they are stored and the columns that become folders."""
-        rows = conform(rows, self._stored_schema())
+        schema = self._stored_schema()
         if not self.partition_by:
-            return rows, []
-        # Rebalancing gathers a small day into one file and splits a large one over many tasks.
-        return rows.withColumn(self.partition_by, self._day).hint("rebalance", self.partition_by), [self.partition_by]
+            return conform(rows, schema), []
+        gathered = self._gather(rows.withColumn("_day", self._day))
+        return conform(gathered, schema).withColumn(self.partition_by, self._day), [self.partition_by]
+
+    def _gather(self, rows: DataFrame) -> DataFrame:
+        """Rebalancing brings a small day together in one file and splits a large one over many tasks."""
+        return rows.hint("rebalance", "_day")
 
     def _batch_folders(self) -> str:
         return "*=*/batch=*" if self.partition_by else "batch=*"
@@ -224,7 +228,9 @@ class KeyedTable(BatchTable):
 
     def _lay_out(self, rows: DataFrame) -> tuple[DataFrame, list[str]]:
         """A batch says in ``change`` whether a row is an ``insert``, the default, an ``update`` or a ``delete``."""
-        rows, folders = super()._lay_out(rows if "change" in rows.columns else rows.withColumn("change", F.lit("insert")))
+        if "change" not in rows.columns:
+            rows = rows.withColumn("change", F.lit("insert"))
+        rows, folders = super()._lay_out(rows)
         return rows.withColumn("part", F.expr("if(change = 'insert', 'rows', 'revisions')")), ["part", *folders]
 
     def _batch_folders(self) -> str:

@@ -1,6 +1,7 @@
 """From the parsed stream to the serving table."""
 
 import logging
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,8 +11,9 @@ from meterflow.functions.clock import LOCAL_ZONE, MINUTE, floor_instant, wall_cl
 from meterflow.operators.dedupe import keep_last
 from meterflow.operators.enrichment import assess_messages, enrich
 from meterflow.schemas import LAKE_KEY, SERVING_KEY
-from meterflow.session import cached
+from meterflow.session import cached, side_by_side
 from meterflow.sources.inputs import Pace, Source, read_stream
+from meterflow.sources.reports import without_accepted_payloads
 from meterflow.sources.serving import ServingTable, with_origin
 from meterflow.sources.tables import BatchTable
 from meterflow.streaming.batches import start_batches
@@ -51,21 +53,20 @@ def start_enrichment(
     serving = ServingTable(spark, serving_path)
     rejects, reports = reject_table(spark, audit), batch_report_table(spark, audit)
 
+    def changes(readings: DataFrame) -> DataFrame:
+        keys = readings.select("gateway_serial", wall_clock(F.col("ts"), zone).alias("local_ts"))
+        return stream_changes(serving.matching(keys), enrich(readings, zone))
+
     def write(messages: DataFrame, label: str) -> None:
-        assessed = assess_messages(messages, gateways).withColumn("payload", F.expr("nvl2(reject_reason, payload, null)"))
-        accepted = F.col("reject_reason").isNull()
-        with cached(assessed):
-            report = assessed.agg(
-                F.count_if("opens_message").alias("messages"),
-                F.count_distinct(F.when(accepted, F.col("seq")), *LAKE_KEY).alias("processed"),
-                F.count("reject_reason").alias("failed"),
+        with cached(without_accepted_payloads(assess_messages(messages, gateways))) as assessed:
+            total, failed = assessed.agg(F.count("*"), F.count("reject_reason")).first()
+            side_by_side(
+                spark,
+                lambda: serving.append(partial(changes, assessed.where("reject_reason is null")), label),
+                lambda: rejects.append(assessed.where("reject_reason is not null"), label),
+                lambda: reports.append(_batch_report(assessed, label), label),
             )
-            reports.append(report.withColumn("label", F.lit(label)), label)
-            rejects.append(assessed.where(~accepted), label)
-            readings = assessed.where(accepted)
-            keys = readings.select("gateway_serial", wall_clock(F.col("ts"), zone).alias("local_ts"))
-            serving.append(lambda: stream_changes(serving.matching(keys), enrich(readings, zone)), label)
-        log.info("enriched batch %s; its counts are in %s", label, reports.path)
+        log.info("enriched batch %s: %d rows accepted, %d failed", label, total - failed, failed)
 
     return start_batches(read_stream(spark, source, "parsed_messages", pace, spread=True), write, checkpoint, pace)
 
@@ -89,3 +90,13 @@ def stream_changes(stored: DataFrame, readings: DataFrame) -> DataFrame:
 
 def _delivery_rank() -> Column:
     return F.struct((-F.unix_seconds("arrival_minute")).alias("earliness"), "seq", "row_no")
+
+
+def _batch_report(assessed: DataFrame, label: str) -> DataFrame:
+    accepted_seq = F.when(F.col("reject_reason").isNull(), F.col("seq"))
+    return assessed.agg(
+        F.lit(label).alias("label"),
+        F.count_if("opens_message").alias("messages"),
+        F.count_distinct(accepted_seq, *LAKE_KEY).alias("processed"),
+        F.count("reject_reason").alias("failed"),
+    )

@@ -31,7 +31,9 @@ def unique_reading_table(spark: SparkSession, output: str) -> BatchTable:
     return BatchTable(spark, output, INPUT_SCHEMAS["lake_readings"], "day", utc_date(F.col("ts")))
 
 
-def start_dedupe(spark: SparkSession, source: Source, output: str, checkpoint: str, pace: Pace = Pace()) -> StreamingQuery:
+def start_dedupe(
+    spark: SparkSession, source: Source, output: str, checkpoint: str, pace: Pace = Pace()
+) -> StreamingQuery:
     """Pass on the first copy of each reading.
 
     Copies may be days apart and device clocks years off, which no watermark allows for. Each batch is checked against
@@ -52,7 +54,9 @@ def status_table(spark: SparkSession, output: str) -> BatchTable:
     return BatchTable(spark, output, schema)
 
 
-def start_status(spark: SparkSession, source: Source, output: str, checkpoint: str, pace: Pace = Pace()) -> StreamingQuery:
+def start_status(
+    spark: SparkSession, source: Source, output: str, checkpoint: str, pace: Pace = Pace()
+) -> StreamingQuery:
     """Track each gateway's newest reading, ignoring those from the future. The state is one row per gateway."""
     reading = F.struct("ts", "reading_id", power.load_kw().alias("load_kw"), power.is_dead().alias("is_dead"))
     newest = (
@@ -82,7 +86,8 @@ def start_outage_sessions(
     gap_seconds: int = OUTAGE_GAP_SECONDS,
 ) -> StreamingQuery:
     """Group dead readings that follow one another within the gap. A late one may join two outages into one."""
-    seen = BatchTable(spark, f"{output}/dead_times", "gateway_serial string, ts timestamp", "day", utc_date(F.col("ts")))
+    schema = "gateway_serial string, ts timestamp"
+    seen = BatchTable(spark, f"{output}/dead_times", schema, "day", utc_date(F.col("ts")))
     sessions = outage_session_table(spark, output)
 
     def write(dead: DataFrame, label: str) -> None:

@@ -1,6 +1,8 @@
 """From the raw stream to typed lake tables, the parsed stream and dead letters."""
 
+import logging
 from collections.abc import Collection
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,13 +16,16 @@ from meterflow.operators.formats import Registry
 from meterflow.operators.frames import encode_frames
 from meterflow.operators.messages import dead_letters_of, type_messages
 from meterflow.operators.routes import with_route
-from meterflow.session import cached
+from meterflow.session import cached, side_by_side
 from meterflow.sources.inputs import Pace, Source, read_stream
 from meterflow.sources.lake import Lake
+from meterflow.sources.reports import without_accepted_payloads
 from meterflow.sources.tables import BatchTable
 from meterflow.streaming.batches import start_batches
 from meterflow.streaming.routing import Routes
 
+log = logging.getLogger(__name__)
+
 
 class IngestOutput:
     """The tables that ingest keeps under its output folder."""
@@ -56,17 +61,22 @@ def start_ingest(
     def write(messages: DataFrame, label: str) -> None:
         if routes:
             messages = _drop_unrouted(messages, routes, tables.unrouted, label)
-        typed = type_messages(messages, registry).withColumn("payload", F.expr("nvl2(reject_reason, payload, null)"))
-        with cached(typed):
-            tables.dead_letters.append(dead_letters_of(typed), label)
-            accepted = {
-                name: typed.where(F.col("reject_reason").isNull() & (F.col("target_table") == name))
-                for name in registry.tables
-            }
-            for name, rows in accepted.items():
-                tables.lake.tables[name].append_or_save(rows, label)
+        with cached(without_accepted_payloads(type_messages(messages, registry))) as typed:
+            log.info("ingesting %d messages in batch %s", typed.count(), label)
+
+            def accepted(name: str) -> DataFrame:
+                return typed.where(F.col("reject_reason").isNull() & (F.col("target_table") == name))
+
+            def store(name: str) -> None:
+                tables.lake.tables[name].append_or_save(accepted(name), label)
+
+            def set_aside() -> None:
+                tables.dead_letters.append(dead_letters_of(typed), label)
+
+            side_by_side(spark, *(partial(store, name) for name in registry.tables), set_aside)
             if published:
-                tables.parsed.append(union_by_name(_frames(accepted[name], registry, name) for name in published), label)
+                frames = (_frames(accepted(name), registry, name) for name in published)
+                tables.parsed.append(union_by_name(frames), label)
 
     return start_batches(read_stream(spark, source, "device_messages", pace, spread=True), write, checkpoint, pace)
 

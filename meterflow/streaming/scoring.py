@@ -40,5 +40,10 @@ class StreamScorer:
         return self._apply(frame_rows(messages, self.measures).where(has_key(LAKE_KEY)))
 
     def start(self, source: Source, checkpoint: str, pace: Pace = Pace()) -> StreamingQuery:
-        messages = read_stream(self.spark, source, "parsed_messages", pace, spread=True)
-        return start_batches(messages, lambda batch, label: self.scores.append(self.score(batch), label), checkpoint, pace)
+        """Score the parsed stream."""
+
+        def write(messages: DataFrame, label: str) -> None:
+            self.scores.append(self.score(messages), label)
+
+        stream = read_stream(self.spark, source, "parsed_messages", pace, spread=True)
+        return start_batches(stream, write, checkpoint, pace)

@@ -44,7 +44,8 @@ def payload(document) -> str:
 def arrow_table(schema: str, rows: list[dict | tuple]) -> pa.Table:
     """Rows as a table with the schema of the named input table, or with the given DDL. Absent fields are null."""
     fields = to_arrow_schema(as_struct(INPUT_SCHEMAS.get(schema, schema)))
-    return pa.Table.from_pylist([row if isinstance(row, dict) else dict(zip(fields.names, row)) for row in rows], fields)
+    records = [row if isinstance(row, dict) else dict(zip(fields.names, row)) for row in rows]
+    return pa.Table.from_pylist(records, fields)
 
 
 def table(spark: SparkSession, schema: str, rows: list[dict | tuple]) -> DataFrame:

@@ -25,21 +25,22 @@ def test_resume_point_counts_distinct_times_and_keeps_its_history(spark, tmp_pat
         state.current()
     for kept, expected in [([], None), (rows[:10], 0), (rows, 30)]:
         point = backfill.pause(table(spark, "serving_readings", kept), state.path, at(0))
-        assert_same(point, [(None, None) if expected is None else (local(expected + 1 / 120), at(expected).timestamp())])
+        wanted = (None, None) if expected is None else (local(expected + 1 / 120), at(expected).timestamp())
+        assert_same(point, [wanted])
     assert state.read().count() == 3
 
 
 def test_resume_fills_the_hole_once(spark, tmp_path):
-    serving = ServingTable(spark, str(tmp_path / "serving")).adopt(table(spark, "serving_readings", [serving_row(0, **DEAD)]))
+    serving = ServingTable(spark, str(tmp_path / "serving"))
+    serving.adopt(table(spark, "serving_readings", [serving_row(0, **DEAD)]))
     times = [-1, 0, 1, 1, 10, 10.001, None]
     lake = table(spark, "lake_readings", [*map(lake_row, range(7), times), lake_row(7, 0, gateway_serial="AN2")])
     backfill.pause(serving.read(), str(tmp_path / "state"))
     arguments = (serving, lake, str(tmp_path / "state"), str(tmp_path / "snapshots"), at(10))
     assert [backfill.resume(*arguments).count() for _ in range(2)] == [3, 0]
-    assert_same(
-        serving.read().select("local_ts", "reading_id", "line_to_neutral_voltage_phase_a", "line_current_overall_phase_a"),
-        [(local(0), None, 0.0, 80.0), (local(0), 7, 220.0, None), (local(1), 2, 220.0, None), (local(10), 4, 220.0, None)],
-    )
+    shown = ["local_ts", "reading_id", "line_to_neutral_voltage_phase_a", "line_current_overall_phase_a"]
+    inserted = [(local(minute), reading_id, 220.0, None) for minute, reading_id in [(0, 7), (1, 2), (10, 4)]]
+    assert_same(serving.read().select(*shown), [(local(0), None, 0.0, 80.0), *inserted])
     assert len(list(tmp_path.glob("snapshots/20250305/121000/*/_SUCCESS"))) == 2
 
 
@@ -98,7 +99,8 @@ def test_dead_letters_are_kept_once_and_replayed_once(spark, tmp_path):
 
 def test_the_database_ignores_held_keys_and_repeated_tasks(spark):
     spark._jvm.java.lang.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
-    database = ServingDatabase(spark, f"jdbc:derby:memory:test_{uuid.uuid4().hex};create=true", "readings", connections=3)
+    url = f"jdbc:derby:memory:test_{uuid.uuid4().hex};create=true"
+    database = ServingDatabase(spark, url, "readings", connections=3)
     database.execute(
         'CREATE TABLE readings ("gateway_serial" VARCHAR(9), "local_ts" TIMESTAMP, "frequency" DOUBLE, '
         'PRIMARY KEY ("gateway_serial", "local_ts"))'

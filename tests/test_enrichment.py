@@ -21,7 +21,8 @@ def test_metrics_of_a_known_reading(spark, gateways):
 
 
 def test_a_faulty_later_copy_does_not_displace_a_good_one(spark, gateways):
-    copies = [lake_row(1, 0), lake_row(2, 0, active_power_overall_phase_c=NAN), lake_row(3, 0, **DEAD), lake_row(4, None)]
+    good = [lake_row(1, 0), lake_row(2, 0, active_power_overall_phase_c=NAN)]
+    copies = [*good, lake_row(3, 0, **DEAD), lake_row(4, None)]
     metrics = recompute_metrics(table(spark, "lake_readings", copies), gateways)
     assert_same(metrics.select("reading_id", "load_kw"), [(2, 30.0)])
 

@@ -88,12 +88,13 @@ def plain_kmeans(shapes: dict[str, list[float]]) -> list[tuple]:
 
 
 def test_load_shape_clusters(spark, data_dir):
-    statement = f"SELECT gateway_serial, hour(local_ts), avg({LOAD}) FROM serving_readings WHERE {LOAD} > 0 GROUP BY ALL"
+    statement = f"SELECT gateway_serial, hour(local_ts), avg({LOAD}) FROM serving_readings WHERE {LOAD} > 0"
+    statement += " GROUP BY ALL"
     hours: dict = {}
     for serial, hour, load in rows_of(run_sql(statement, data_dir)):
         hours.setdefault(serial, {})[hour] = load
     levels = {serial: np.mean(list(loads.values())) for serial, loads in hours.items() if len(loads) >= 12}
-    shapes = {serial: [hours[serial].get(hour, level) / level for hour in range(24)] for serial, level in levels.items()}
+    shapes = {serial: [hours[serial].get(h, level) / level for h in range(24)] for serial, level in levels.items()}
     assert_same(learning.load_shape_clusters(spark, data_dir), plain_kmeans(shapes))
 
 
@@ -132,5 +133,6 @@ def test_later_readings_do_not_influence_the_forecast(spark, data_dir, tmp_path)
 def test_an_hour_that_was_never_seen_is_forecast_from_its_neighbours(spark):
     loads = [serving_row(minutes, **dict.fromkeys(ACTIVE_POWERS, kw)) for minutes, kw in [(0, 10.0), (120, 20.0)]]
     model = models.train_forecast(table(spark, "serving_readings", loads))
-    hours = table(spark, "gateway_serial string, hour_start timestamp_ntz", [("AN1", local(1500)), ("AN2", local(1500))])
+    wanted = [("AN1", local(1500)), ("AN2", local(1500))]
+    hours = table(spark, "gateway_serial string, hour_start timestamp_ntz", wanted)
     assert_same(models.forecast(hours, model), [("AN1", local(1500), 2, 45.0)])

@@ -92,8 +92,10 @@ def test_base64_is_strict(spark):
 
 
 def test_long_payloads_round_trip(spark):
-    text = "ọ̀nà 🔌" * 200
-    check(spark, "string", lambda x: payloads.utf8_text(payloads.payload_bytes(payloads.encode_payload(x))), [(text, text)])
+    def there_and_back(text):
+        return payloads.utf8_text(payloads.payload_bytes(payloads.encode_payload(text)))
+
+    check(spark, "string", there_and_back, [("ọ̀nà 🔌" * 200,) * 2])
 
 
 def test_json_is_exactly_one_standard_value(spark):

@@ -26,7 +26,7 @@ def files(spark, bodies: dict):
 
 def test_each_file_is_read_by_its_own_header(spark):
     bodies = {
-        "AN1.csv": "﻿Date,V2,Time,V1,V1\r\n\r\nx,2,2025-01-15 08:00:00,1,9,surplus\r\nx,2\r\nx,ERR,03/20/2025 08:00",
+        "AN1.csv": "\ufeffDate,V2,Time,V1,V1\r\n\r\nx,2,2025-01-15 08:00:00,1,9,more\r\nx,2\r\nx,ERR,03/20/2025 08:00",
         "x/KD2_b.csv": '\n"Note","time","V1","v2"\n"a, ""b"", c","2025-03-09T02:30:00-0500"," 7 ","8"\n',
     }
     assert_same(
@@ -62,7 +62,7 @@ def test_audit_accounts_for_every_file(spark):
         "AN1.CSV": "Time",
         "an1.csv": "Time",
         "AN2.csv": None,
-        "AN3.csv": "﻿\r\n",
+        "AN3.csv": "\ufeff\r\n",
         "AN4.csv": "Logged,V1\n1,2",
         "AN5.csv": "Time,V1,V1,I1",
         "AN6.csv": "Time\nTime\n2025-03-09 02:30:00\n2025-03-09 04:30:00\n",
@@ -83,7 +83,8 @@ def test_a_folder_is_read_with_another_dialect(spark, tmp_path):
 
 def test_repair_equals_applying_lines_one_by_one(spark):
     measures, absent = [*VOLTAGES, "frequency"], object()
-    shapes = [(0, 0, 0, 1), (0, 0, 0, absent), (0, 0, absent, 1), (1, 1, 1, absent), (0, None, 0, None), (absent,) * 3 + (1,)]
+    dead = [(0, 0, 0, 1), (0, 0, 0, absent), (0, 0, absent, 1), (absent, absent, absent, 1)]
+    shapes = [*dead, (1, 1, 1, absent), (0, None, 0, None)]
     starts = [None, (0.0, 0.0, 0.0, 9.0), (9.0, 9.0, 9.0, 9.0), (0.0, None, 0.0, 9.0)]
     sequences = [sequence for length in (1, 2, 3) for sequence in itertools.product(shapes, repeat=length)]
     stored, lines, expected = [], [], []
@@ -122,7 +123,8 @@ def test_a_watched_folder_is_loaded_across_restarts(spark, tmp_path):
         folders = (str(landing), serving.path, str(tmp_path / "quarantine"), str(tmp_path / "checkpoint"))
         start_logger_load(spark, gateways, *folders).awaitTermination()
 
-    load("AN1-a.csv", "Time,V1,V2,V3\n03/05/2025 07:00,0,0,0\n03/05/2025 07:01,1,1,1\n03/05/2025 07:02,0,0,0\nsoon,1,1,1")
+    lines = ["Time,V1,V2,V3", "03/05/2025 07:00,0,0,0", "03/05/2025 07:01,1,1,1", "03/05/2025 07:02,0,0,0"]
+    load("AN1-a.csv", "\n".join([*lines, "soon,1,1,1"]))
     load("AN1-b.csv", "Time,V1\n03/05/2025 07:00,2\n03/05/2025 07:02,2")
     load("notes.csv", "Time,V1\n03/05/2025 07:00,3")
     assert_same(

@@ -30,7 +30,8 @@ METER = Format(
     ),
     has_columns=("gw", "phases_v"),
 )
-PING = Format("ping", 2, "status", (Field("t", "ts", "timestamp", "s"), Field("up", "uptime", "integer")), num_columns=2)
+PING_FIELDS = (Field("t", "ts", "timestamp", "s"), Field("up", "uptime", "integer"))
+PING = Format("ping", 2, "status", PING_FIELDS, num_columns=2)
 REGISTRY = Registry([PING, METER])
 READING = {"gw": "AN1", "sent": 1662135190, "phases": [{"v": 230}]}
 
@@ -142,7 +143,8 @@ def test_frames_have_a_row_for_every_row_number(spark):
 
 def test_frames_round_trip(spark):
     values = [0.1 + 0.2, 1e-320, -1.7976931348623157e308, 1234567.891, NAN, INF, None]
-    schema = "seq bigint, stream_key string, arrived_at timestamp, ts timestamp, gateway_serial string, frequency double"
+    envelope = "seq bigint, stream_key string, arrived_at timestamp"
+    schema = f"{envelope}, ts timestamp, gateway_serial string, frequency double"
     rows = table(spark, schema, [(seq, "k", at(0), at(1), ' "é\\\n🔌', value) for seq, value in enumerate(values)])
     back = frame_rows(encode_frames(rows, ["ts", "gateway_serial", "frequency"]))
     expected = [(seq, at(1), ' "é\\\n🔌', value if seq < 4 else None) for seq, value in enumerate(values)]
@@ -157,7 +159,8 @@ def test_parsed_publish_query(spark, data_dir):
             cells |= {name: row[name] if math.isfinite(row[name] or 0) else None for name in CORE_MEASURES}
             cells["timestamp"] = row["ts"] and (row["ts"] - utc(1970, 1, 1)) // timedelta(milliseconds=1)
             frame = {name: {"0": value} for name, value in cells.items()}
-            expected[row["reading_id"]] = (row["gateway_serial"], frame, cells["timestamp"], [*cells.values()].count(None))
+            nulls = list(cells.values()).count(None)
+            expected[row["reading_id"]] = (row["gateway_serial"], frame, cells["timestamp"], nulls)
     published = rows_of(ingestion.parsed_publish(spark, data_dir))
     assert len(published) == len(expected)
     assert {n: (key, json.loads(frame), millis, nulls) for n, key, frame, millis, nulls in published} == expected

@@ -60,7 +60,8 @@ def plain_rows(value, name="", depth=1, max_items=3, max_depth=3):
         return [row for item in value[:max_items] for row in plain_rows(item, name, depth + 1, max_items, max_depth)]
     if depth > 1 and len(value) == 1 and not isinstance(only := next(iter(value.values())), (dict, list)):
         return [{name: only}]
-    parts = [plain_rows(v, f"{name}_{k}" if depth > 1 else k, depth + 1, max_items, max_depth) for k, v in value.items()]
+    prefix = f"{name}_" if depth > 1 else ""
+    parts = [plain_rows(member, prefix + key, depth + 1, max_items, max_depth) for key, member in value.items()]
     return [{k: v for part in choice for k, v in part.items()} for choice in itertools.product(*parts)]
 
 
@@ -80,7 +81,8 @@ def plain_nest(pairs, is_root=True):
 def containers(value, kind):
     if not isinstance(value, (dict, list)) or not value:
         return 0
-    return isinstance(value, kind) + sum(containers(v, kind) for v in (value.values() if isinstance(value, dict) else value))
+    children = value.values() if isinstance(value, dict) else value
+    return isinstance(value, kind) + sum(containers(child, kind) for child in children)
 
 
 def assert_nested_like_plain(result, documents):
@@ -92,7 +94,7 @@ def assert_nested_like_plain(result, documents):
 
 
 def flattened_and_nested(spark, documents):
-    return nested.nest_records(texts(spark, documents).select("n", flatten_json(F.col("text"))["leaves"].alias("l")), "l")
+    return nested.nest_records(texts(spark, documents), flatten_json(F.col("text"))["leaves"], ["n"])
 
 
 def test_leaves_of_every_kind(spark):
@@ -134,7 +136,8 @@ def test_deep_documents_and_half_surrogates_do_not_fail(spark):
 
 def test_nesting_undoes_flattening(spark):
     documents = random_documents(["a", "b", "c", "é"])
-    assert {n: json.loads(text) for n, text, *_ in rows_of(flattened_and_nested(spark, documents))} == dict(enumerate(documents))
+    rebuilt = {n: json.loads(text) for n, text, *_ in rows_of(flattened_and_nested(spark, documents))}
+    assert rebuilt == dict(enumerate(documents))
 
 
 def test_nesting_with_awkward_names(spark):
@@ -150,9 +153,10 @@ def test_nest_arrays_query(spark, data_dir):
 def test_exploding_matches_recursion(spark, limits):
     documents = random_documents(["a", "b", "c", "d"])
     rows = nested.explode_json(texts(spark, [*documents, "[1]", "junk", None]), "text", **limits)
-    got = [(n, json.dumps(json.loads(cells), sort_keys=True)) for n, cells in rows_of(rows.select("n", F.to_json("cells")))]
-    wanted = [(n, json.dumps(row, sort_keys=True)) for n, each in enumerate(documents) for row in plain_rows(each, **limits)]
-    assert sorted(got) == sorted(wanted)
+    got = [(n, json.loads(cells)) for n, cells in rows_of(rows.select("n", F.to_json("cells")))]
+    wanted = [(n, row) for n, document in enumerate(documents) for row in plain_rows(document, **limits)]
+    spelt = json.JSONEncoder(sort_keys=True).encode
+    assert sorted(map(spelt, got)) == sorted(map(spelt, wanted))
 
 
 def test_exploding_with_options_and_equal_names(spark):

@@ -79,7 +79,7 @@ def test_trailing_mean(rows, series, span):
 
 def test_medians(spark):
     chance = random.Random(2)
-    draws = [lambda: chance.uniform(-1e6, 1e6), lambda: chance.uniform(100, 100.01), lambda: float(chance.randint(0, 2))]
+    draws = [lambda: chance.uniform(-1e6, 1e6), lambda: chance.uniform(100, 100.01), lambda: chance.randint(0, 2) / 1]
     groups = [[draw() for _ in range(size)] for draw in draws for size in (1, 2, 3, 4, 5, 6, 500, 501)]
     rows = table(spark, "k int, v double", [(key, value) for key, group in enumerate(groups) for value in group])
     assert_same(exact_medians(rows, ["k"], "v"), [(key, statistics.median(group)) for key, group in enumerate(groups)])
@@ -93,7 +93,8 @@ def groups_of(edges) -> set[frozenset]:
 
 
 def test_components_of_a_long_chain_a_star_and_a_loop(spark):
-    edges = [*((n, n + 1) for n in range(150)), *((200, n) for n in range(201, 240)), (300, 301), (301, 300), (400, 400)]
+    chain, star = [(n, n + 1) for n in range(150)], [(200, n) for n in range(201, 240)]
+    edges = [*chain, *star, (300, 301), (301, 300), (400, 400)]
     labels = connected_components(table(spark, "member int, partner int", edges))
     found = labels.groupBy("component").agg(F.collect_list("member"))
     assert {frozenset(members) for _, members in rows_of(found)} == groups_of(edges)

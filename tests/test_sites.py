@@ -103,14 +103,16 @@ def test_route_sync_converges(spark, tmp_path):
     rows = [("A", 1, None, "CRITICAL", None), ("B", 2, None, "CRITICAL", False), ("C", 3, None, None, True)]
     sites, routes = table(spark, "sites", rows), route_table(spark, str(tmp_path))
     rules = table(spark, "rule_name string", [("other",), *((RULE_PREFIX + serial,) for serial in "BBCZ")])
-    assert_same(sync_routes(sites, rules, routes).drop("rule_name"), [("A", "create"), ("B", "delete"), ("C", "delete")])
+    changes = sync_routes(sites, rules, routes)
+    assert_same(changes.drop("rule_name"), [("A", "create"), ("B", "delete"), ("C", "delete")])
     assert sync_routes(sites, routes.read_latest(), routes).isEmpty()
     assert_same(routes.read_latest(), [("other",), (f"{RULE_PREFIX}A",), (f"{RULE_PREFIX}Z",)])
 
 
 def test_route_sync_changes_nothing_if_the_registry_is_unreadable(spark, tmp_path):
     (tmp_path / "sites.parquet").write_text("this is not Parquet")
-    sites, routes = read_path(spark, str(tmp_path / "sites.parquet"), "sites"), route_table(spark, str(tmp_path / "routes"))
+    sites = read_path(spark, str(tmp_path / "sites.parquet"), "sites")
+    routes = route_table(spark, str(tmp_path / "routes"))
     with pytest.raises(Py4JJavaError):
         sync_routes(sites, table(spark, "rule_name string", [("other",)]), routes)
     assert routes.batch_count() == 0

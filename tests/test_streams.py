@@ -24,7 +24,19 @@ from meterflow.streaming import alarms, enrich, fleet, routing
 from meterflow.streaming.ingest import IngestOutput, start_ingest
 from meterflow.streaming.live_path import LivePath
 from meterflow.streaming.scoring import StreamScorer
-from tests.builders import DEAD, arrow_table, at, deliver, frame, lake_row, local, message_rows, payload, serving_row, table
+from tests.builders import (
+    DEAD,
+    arrow_table,
+    at,
+    deliver,
+    frame,
+    lake_row,
+    local,
+    message_rows,
+    payload,
+    serving_row,
+    table,
+)
 from tests.comparison import assert_same, run_sql
 from tests.test_messages import READING, REGISTRY
 
@@ -114,12 +126,14 @@ def test_enrichment(spark, harness):
     harness.assert_matches(serving.read().replace("stream", "inserted", "origin"), serving_sql.STREAM_ENRICH)
     rejects = enrich.reject_table(spark, harness.output).read()
     harness.assert_matches(rejects, serving_sql.METRIC_REJECTS)
-    reports = enrich.batch_report_table(spark, harness.output).read().agg(F.count("*"), F.sum("messages"), F.sum("failed"))
+    batches = enrich.batch_report_table(spark, harness.output).read()
+    reports = batches.agg(F.count("*"), F.sum("messages"), F.sum("failed"))
     assert_same(reports, [(3, read_table(spark, harness.data_dir, "parsed_messages").count(), rejects.count())])
 
 
 def test_a_minute_split_between_batches_still_goes_to_its_last_delivery(spark, harness):
-    serving = ServingTable(spark, str(harness.folder / "serving")).adopt(table(spark, "serving_readings", [serving_row(1)]))
+    serving = ServingTable(spark, str(harness.folder / "serving"))
+    serving.adopt(table(spark, "serving_readings", [serving_row(1)]))
     for seq, arrival in [(1, 5.1), (2, 5.9), (3, 6.0)]:
         readings = frame({"timestamp": at(0)}, {"timestamp": at(0)}, {"timestamp": at(1)})
         harness.send("parsed_messages", [(seq, "AN1", at(arrival), payload(readings))])
@@ -184,7 +198,8 @@ def test_unbalance_alarms(spark, harness):
     sites = read_table(spark, harness.data_dir, "sites")
     harness.send_shuffled("parsed_messages")
     harness.run_with_crashes(lambda: alarms.start_unbalance_alarms(spark, sites, *harness.arguments), (3, 5))
-    harness.assert_matches(alarms.unbalance_alarm_table(spark, harness.output).read(), monitoring_sql.STREAM_READING_ALARMS)
+    raised = alarms.unbalance_alarm_table(spark, harness.output).read()
+    harness.assert_matches(raised, monitoring_sql.STREAM_READING_ALARMS)
 
 
 def test_a_correction_withdraws_an_unbalance_alarm(spark, harness):
@@ -222,7 +237,8 @@ def test_outage_sessions(spark, harness):
 
 
 def test_a_late_reading_joins_two_outages(spark, harness):
-    for minutes, expected in [([0, 30], [(0, 0, 1), (30, 30, 1)]), ([15, 15, 30], [(0, 30, 3)]), ([-15], [(-15, 30, 4)])]:
+    steps = [([0, 30], [(0, 0, 1), (30, 30, 1)]), ([15, 15, 30], [(0, 30, 3)]), ([-15], [(-15, 30, 4)])]
+    for minutes, expected in steps:
         harness.send("lake_readings", [lake_row(0, minute, **DEAD) for minute in minutes])
         fleet.start_outage_sessions(spark, *harness.arguments).awaitTermination()
         sessions = fleet.outage_session_table(spark, harness.output).read()
@@ -238,7 +254,8 @@ def test_peak_loading(spark, harness):
 
 def test_scoring_with_a_spark_ml_pipeline(spark, harness):
     stages = [VectorAssembler(inputCols=["frequency"], outputCol="features"), LinearRegression()]
-    model = Pipeline(stages=stages).fit(table(spark, "frequency double, label double", [(1.0, 3.0), (2.0, 5.0), (4.0, 9.0)]))
+    examples = table(spark, "frequency double, label double", [(1.0, 3.0), (2.0, 5.0), (4.0, 9.0)])
+    model = Pipeline(stages=stages).fit(examples)
     scorer = StreamScorer(spark, model, harness.output, ["frequency"])
     for seq in range(3):
         readings = frame({"timestamp": at(seq), "frequency": seq}, {"timestamp": None})

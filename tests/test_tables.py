@@ -23,7 +23,8 @@ SCHEMA = "k int, d string, v int"
 def test_a_label_is_written_once_and_any_reader_can_read_the_table(spark, tmp_path):
     stored, rows = BatchTable(spark, str(tmp_path), SCHEMA, "d"), [(1, "007", 1), (2, None, 2), (3, "008", 3)]
     assert stored.read().isEmpty() and stored.read_latest().isEmpty()
-    numbers = [stored.append(table(spark, SCHEMA, batch), label) for batch, label in [(rows, "a"), ([], "b"), (rows, "a")]]
+    batches = [(rows, "a"), ([], "b"), (rows, "a")]
+    numbers = [stored.append(table(spark, SCHEMA, batch), label) for batch, label in batches]
     assert numbers == [0, 1, 0]
     assert_same(stored.read(), rows)
     assert_same(stored.read(["007", None, "009"]), rows[:2])
@@ -62,9 +63,11 @@ def test_a_writer_that_was_overtaken_fails(spark, tmp_path):
 
 
 def test_a_keyed_table_behaves_like_a_dictionary(spark, tmp_path):
-    stored, model, chance = KeyedTable(spark, str(tmp_path), "k int, v int", ["k"], F.col("k") % 3), {}, random.Random(8)
+    stored = KeyedTable(spark, str(tmp_path), "k int, v int", ["k"], F.col("k") % 3)
+    model, chance = {}, random.Random(8)
     for _ in range(6):
-        batch = {key: chance.choice([None, chance.randrange(99), chance.randrange(99)]) for key in chance.sample(range(20), 14)}
+        keys = chance.sample(range(20), 14)
+        batch = {key: chance.choice([None, chance.randrange(99), chance.randrange(99)]) for key in keys}
         stored.merge(table(spark, "k int, v int", list(batch.items())), keep=F.col("v").isNotNull())
         model = {key: value for key, value in (model | batch).items() if value is not None}
         assert_same(stored.read(), list(model.items()))
@@ -72,12 +75,13 @@ def test_a_keyed_table_behaves_like_a_dictionary(spark, tmp_path):
 
 def test_csv_keeps_every_value(spark, tmp_path):
     chance = random.Random(6)
-    texts = [None, "", " ", '""', "\\N", "NaN", "null", "#x", "﻿x", "\r", "\r\n", "é🔌" * 300]
+    texts = [None, "", " ", '""', "\\N", "NaN", "null", "#x", "\ufeffx", "\r", "\r\n", "é🔌" * 300]
     texts += ["".join(chance.choices('a ,"\\\r\n\t\'', k=chance.randint(1, 6))) for _ in range(2000)]
     numbers = [None, NAN, INF, -INF, 5e-324, 0.1 + 0.2, 1e23]
     instants = [None, utc(1678, 1, 1), utc(2025, 11, 2, 9, 30, 0, 1)]
+    clock = datetime(2025, 3, 9, 2, 30, 0, 7)
     rows = [
-        (text, n, chance.choice(numbers), chance.choice(instants), datetime(2025, 3, 9, 2, 30, 0, 7), date(1970, 1, 1), text)
+        (text, n, chance.choice(numbers), chance.choice(instants), clock, date(1970, 1, 1), text)
         for n, text in enumerate(texts)
     ]
     written = table(spark, "a string, n int, x double, t timestamp, c timestamp_ntz, d date, z string", rows)
