@@ -9,7 +9,7 @@ from meterflow.functions.clock import HOUR, LOCAL_ZONE, MICROS, MINUTE, utc_date
 from meterflow.functions.numbers import finite, magnitude
 from meterflow.functions.power import has_all_voltages, is_dead, magnitudes
 from meterflow.operators.dedupe import has_key
-from meterflow.operators.series import find_runs, with_neighbours
+from meterflow.operators.series import SLICE_SECONDS, find_runs, with_neighbours
 from meterflow.schemas import ACTIVE_POWERS, LAKE_KEY, PHASES, SERVING_KEY, VOLTAGES
 from meterflow.session import checkpointed
 from meterflow.sources.tables import BatchTable
@@ -29,11 +29,15 @@ def find_gaps(serving: DataFrame, lake: DataFrame, zone: str = LOCAL_ZONE) -> Da
     lake_time = F.unix_micros(F.from_utc_timestamp("ts", zone))
     offered = lake.where(has_key(LAKE_KEY)).select(*GATEWAY, lake_time.alias("t"))
     stored = timeline(serving).withColumn("stored_t", F.col("t"))
-    times = stored.unionByName(offered, True).groupBy(*GATEWAY, "t").agg(F.max("stored_t").alias("stored_t"))
+    # At equal times the stored row comes first, so a lake row is new exactly if the row before it is earlier.
+    from_lake = F.col("stored_t").isNull()
+    times = stored.unionByName(offered, True).withColumn("place", 2 * F.col("t") + from_lake.cast("int"))
+    is_new = from_lake & (F.col("previous_t") < F.col("t"))
     stretches = (
-        with_neighbours(times, GATEWAY, "t", previous=["stored_t"])
+        with_neighbours(times, GATEWAY, "place", previous=["t", "stored_t"], slice_seconds=2 * SLICE_SECONDS)
+        .where(is_new | (F.col("stored_t") - F.col("previous_stored_t") > MAX_STEP))
         .groupBy(*GATEWAY, F.col("previous_stored_t").alias("start"))
-        .agg(F.max("stored_t").alias("end"), F.count_if(F.col("stored_t").isNull()).alias("recoverable"))
+        .agg(F.max("stored_t").alias("end"), F.count_if(is_new).alias("recoverable"))
     )
     length = F.col("end") - F.col("start")
     return stretches.where(length > MAX_STEP).select(

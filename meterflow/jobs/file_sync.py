@@ -100,13 +100,17 @@ def _copy(files: DataFrame, landing: str) -> DataFrame:
             if (content is None and source is None) or ".." in name.split("/"):
                 return "failed"
             target = f"{root}/{name}"
-            # A hidden name until the file is whole keeps a partial copy from the loader, and makes retries harmless.
+            # A hidden name until the file is whole keeps a partial copy from the loader.
             partial = f"{posixpath.dirname(target)}/.{uuid.uuid4().hex}"
             try:
                 if source:
                     source_system, path = locate(source)
                     with source_system.open_input_stream(path, compression=None) as stream:
                         content = stream.read()
+                existing = target_system.get_file_info(target)
+                if existing.is_file:
+                    # Either an earlier attempt of this task landed it, or it came from elsewhere since the listing.
+                    return "copied" if existing.size == len(content) else "skipped"
                 target_system.create_dir(posixpath.dirname(target))
                 with target_system.open_output_stream(partial, compression=None) as stream:
                     stream.write(content)

@@ -62,6 +62,6 @@ def key_violations(rows: DataFrame, key: Sequence[str], row_id: str, values: Seq
 
 def require_unique(rows: DataFrame, key: Sequence[str]) -> None:
     """Raise ``DuplicateKeyError`` if any key occurs twice."""
-    example = duplicate_keys(rows, key).first()
-    if example:
-        raise DuplicateKeyError(f"({', '.join(key)}) is not unique, for example {example.asDict()}")
+    repeated, example = duplicate_keys(rows, key).agg(F.count("*"), F.min(F.struct(*key)).cast("string")).first()
+    if repeated:
+        raise DuplicateKeyError(f"{repeated} values of ({', '.join(key)}) are repeated, such as {example}")

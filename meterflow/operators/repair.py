@@ -47,7 +47,7 @@ def repair_changes(stored: DataFrame, lines: DataFrame, measures: Sequence[str],
     # A line hides all earlier ones with the same columns, which leaves one line per header layout.
     visible = keep_last(applied, [*key, "supplied"], ["place"])
     in_order = F.sort_array(F.collect_list(F.struct("place", "supplied", "values")))
-    layered = visible.groupBy(*key).agg(in_order.alias("_layers")).join(stored, key, "left")
+    layered = visible.groupBy(*key).agg(in_order.alias("_layers")).join(stored.where("_dead"), key, "left")
     merged = with_computed(layered, _values=F.aggregate("_layers", F.array(*measures), _overlay))
     return merged.select(
         *(name for name in stored.columns if name not in (*measures, "_dead")),

@@ -15,6 +15,8 @@ _RUNTIME_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # JSON may repeat a member name; the later member wins.
     "spark.sql.variant.allowDuplicateKeys": "true",
+    # Readings are wide. The JVM takes so long to compile one method for all their columns that split code is faster.
+    "spark.sql.codegen.hugeMethodLimit": "2000",
 }
 
 _STARTUP_SETTINGS = {
@@ -22,6 +24,8 @@ _STARTUP_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Unlike the default INT96, this type has min/max statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # One micro-batch generates more classes than the default cache holds, so each would compile them all again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every expression makes wide projections slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
