@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from meterflow.functions.expressions import literal
 from meterflow.functions.power import load_kw
 from meterflow.operators.columns import with_computed
-from meterflow.session import cached
+from meterflow.session import cached, checkpointed
 
 HOURS = 24
 MIN_HOURS = 12
@@ -37,6 +37,7 @@ def cluster_shapes(shapes: DataFrame, clusters: int = 4) -> DataFrame:
 
     Each step is one pass over the shapes, and only the centres come back from it.
     """
+    shapes = checkpointed(shapes)
     with cached(shapes):
         centres, earlier, sizes = _farthest_first(shapes, clusters), [], []
         while centres:

@@ -41,12 +41,20 @@ def ingest(
     output: str,
     checkpoint: str,
     routes: str | None = None,
+    publish: str | None = None,
     every: str | None = None,
 ) -> None:
-    """Ingest raw device messages into the lake, the parsed stream and the dead letters."""
-    routed = routes_in_documents(spark, routes) if routes else None
-    stream = start_ingest(spark, _registry(spark, formats), source, output, checkpoint, Pace(every), routes=routed)
-    stream.awaitTermination()
+    """Ingest raw device messages into the lake and the dead letters, and publish all tables or the listed ones."""
+    start_ingest(
+        spark,
+        _registry(spark, formats),
+        source,
+        output,
+        checkpoint,
+        Pace(every),
+        routes=routes_in_documents(spark, routes) if routes else None,
+        publish=publish.split(",") if publish else None,
+    ).awaitTermination()
 
 
 def recover(spark: SparkSession, *, formats: str, output: str) -> None:

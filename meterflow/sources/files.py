@@ -1,5 +1,6 @@
 """Folder listings and renames on whatever file system a path names. No row data passes through here."""
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -30,18 +31,30 @@ class FileSystem:
         """The number of paths under a folder that match a glob pattern."""
         return len(self._glob(folder, pattern))
 
+    def usage(self, path: str) -> tuple[int, int]:
+        """The number of files at or under a path, and their bytes."""
+        if not self.exists(path):
+            return 0, 0
+        summary = self._fs.getContentSummary(self._path(path))
+        return summary.getFileCount(), summary.getLength()
+
     def make_folder(self, path: str) -> None:
         self._fs.mkdirs(self._path(path))
 
     def move(self, source: str, target: str) -> None:
-        """Rename a folder. It never replaces anything: an existing target is an error."""
+        """Rename a folder, unless someone else has filled the target first. Nothing is ever replaced."""
         destination = self._path(target)
         if self._fs.exists(destination):
-            raise FileExistsError(target)
+            return
         if not self._fs.exists(destination.getParent()):
             self._fs.mkdirs(destination.getParent())
-        if not self._fs.rename(self._path(source), destination):
-            raise OSError(f"could not move {source} to {target}")
+        cause = None
+        try:
+            self._fs.rename(self._path(source), destination)
+        except Py4JJavaError as error:
+            cause = error
+        if not self._fs.exists(destination):
+            raise OSError(f"could not move {source} to {target}") from cause
 
     def _glob(self, folder: str, pattern: str):
         return self._fs.globStatus(self._path(f"{literal_glob(folder)}/{pattern}")) or []

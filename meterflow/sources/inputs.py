@@ -13,6 +13,9 @@ from meterflow.sources.files import FileSystem, literal_glob
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 
+# Payloads compress so well that this much Parquet is already worth a task of its own.
+_SPREAD_BYTES_PER_TASK = 64 << 10
+
 # A Parquet file or growing folder, or a streaming DataFrame from any other connector.
 Source = str | DataFrame
 
@@ -48,10 +51,10 @@ def table_path(data_dir: str, name: str) -> str:
 def read_path(spark: SparkSession, path: str, name: str, *, spread: bool = False) -> DataFrame:
     """Read a Parquet file or folder that has the schema of the named input table.
 
-    ``spread`` is for rows that are costly to decode: see ``_spread``.
+    ``spread`` is for rows that are costly to decode. It uses all cores even if there are only a few files.
     """
     rows = configure(spark).read.schema(INPUT_SCHEMAS[name]).parquet(path)
-    return _spread(rows, len(rows.inputFiles())) if spread else rows
+    return _spread(rows, path) if spread else rows
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str, *, spread: bool = False) -> DataFrame:
@@ -69,10 +72,10 @@ def read_stream(spark: SparkSession, source: Source, name: str, pace: Pace, *, s
     if files.is_file(path):
         # The file source takes a folder or a pattern, but not a plain file name.
         folder, _, file_name = files.qualified(path).rpartition("/")
-        rows, file_count = reader.parquet(f"{literal_glob(folder)}/{{{literal_glob(file_name)}}}"), 1
+        rows = reader.parquet(f"{literal_glob(folder)}/{{{literal_glob(file_name)}}}")
     else:
-        rows, file_count = reader.parquet(path), files.count(path)
-    return _spread(rows, file_count) if spread else rows
+        rows = reader.parquet(path)
+    return _spread(rows, path) if spread else rows
 
 
 def read_folder(spark: SparkSession, folder: str, pace: Pace | None = None) -> DataFrame:
@@ -104,7 +107,9 @@ def _stream_options(pace: Pace) -> dict:
     return {"recursiveFileLookup": True, "maxFileAge": "36500d", **pace.source_options()}
 
 
-def _spread(rows: DataFrame, file_count: int) -> DataFrame:
-    """Deal the rows of a few files out to all cores, by their first column. Many files are read where they lie."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, rows.columns[0]) if 2 * file_count <= cores else rows
+def _spread(rows: DataFrame, path: str) -> DataFrame:
+    """Deal the rows of a few large files out by their first column. Many or small files are read where they lie."""
+    spark = rows.sparkSession
+    file_count, size = FileSystem(spark, path).usage(path)
+    tasks = min(spark.sparkContext.defaultParallelism, size // _SPREAD_BYTES_PER_TASK)
+    return rows.repartition(tasks, rows.columns[0]) if 0 < 2 * file_count <= tasks else rows

@@ -5,14 +5,16 @@ folder, renamed into the table and given a receipt under its label, and a label
 again. Nothing is ever overwritten or deleted, and the result is ordinary partitioned Parquet::
 
     <table>/<partition column>=<day>/batch=<n>/part-*.parquet
-    <table>/_receipts/<n>@<label>/
+    <table>/_claims/<n>/              a written batch takes its number by being renamed to this
+    <table>/_receipts/<n>@<label>/    made once all its folders have been moved into place
 
-Writers of one table take turns. One that finds that another has got in between fails and can be run again.
+Of two writers that prepare a batch at the same time, one gets the number. The other prepares its batch again, now
+seeing the first one's rows.
 """
 
 import re
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,12 +25,14 @@ from meterflow.operators.dedupe import keep_last
 from meterflow.sources.files import FileSystem
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_MAX_ATTEMPTS = 5
 
-Days = Iterable[str | None] | None
+# The partitions to read, as text. None stands for all of them.
+Days = Sequence[str | None] | None
 
 
 class ConcurrentWriteError(RuntimeError):
-    """Another writer changed the table while a batch was being prepared."""
+    """Other writers got in first every time that a batch was prepared."""
 
 
 class BatchTable:
@@ -72,12 +76,12 @@ class BatchTable:
 
     def read(self, days: Days = None) -> DataFrame:
         """The rows of all complete batches. With ``days``, no other partition is even listed."""
-        return self._scan(self.path, days).drop("batch")
+        is_complete = F.col("batch") < self.batch_count()
+        return self._load(self.path, self._folders(self.path, days)).where(is_complete).drop("batch")
 
     def read_batch(self, number: int) -> DataFrame:
         """The rows of one batch."""
-        pattern = f"{self.partition_by}=*/batch={number}" if self.partition_by else f"batch={number}"
-        return self._load(self.path, self._files.find(self.path, pattern)).drop("batch")
+        return self._load(self.path, self._files.find(self.path, self._batch_folders(number))).drop("batch")
 
     def read_latest(self) -> DataFrame:
         """The newest batch. Where every batch is a whole snapshot, this is the current state."""
@@ -97,21 +101,17 @@ class BatchTable:
         date, and not at all for a replayed label. ``verify`` sees the written rows and may raise to keep them out.
         """
         label = label or uuid.uuid4().hex
-        self._publish()
-        if (number := self.batch_of(label)) is not None:
-            return number
-        number = self.batch_count()
-        staging = f"{self.path}/_staging/{uuid.uuid4().hex}"
-        laid_out, folders = self._lay_out(rows if isinstance(rows, DataFrame) else rows())
-        writer = laid_out.withColumn("batch", F.lit(number)).write.option("maxRecordsPerFile", rows_per_file)
-        writer.parquet(staging, partitionBy=[*folders, "batch"], compression="snappy")
-        if verify:
-            verify(self._load(staging, [""]))
-        if self._files.count(f"{self.path}/_pending") or self.batch_count() != number:
-            raise ConcurrentWriteError(self.path)
-        self._files.move(staging, f"{self.path}/_pending/{number}@{label}")
-        self._publish()
-        return number
+        for _ in range(_MAX_ATTEMPTS):
+            number = self._publish()
+            if self.batch_of(label) is None:
+                staging = self._stage(rows if isinstance(rows, DataFrame) else rows(), number, label, rows_per_file)
+                if verify:
+                    verify(self._load(staging, [""]))
+                self._files.move(staging, f"{self.path}/_claims/{number}")
+                self._publish()
+            if (written := self.batch_of(label)) is not None:
+                return written
+        raise ConcurrentWriteError(self.path)
 
     def append_new(self, rows: DataFrame, key: Sequence[str], label: str | None = None, days: Days = None) -> int:
         """Append the rows whose key the table lacks, looking only at their days. A key must imply its day."""
@@ -137,16 +137,27 @@ class BatchTable:
         """Rebalancing brings a small day together in one file and splits a large one over many tasks."""
         return rows.hint("rebalance", "_day")
 
-    def _batch_folders(self) -> str:
-        return "*=*/batch=*" if self.partition_by else "batch=*"
+    def _batch_folders(self, number: int | str = "*") -> str:
+        """The glob pattern of a batch's folders."""
+        return f"{self.partition_by}=*/batch={number}" if self.partition_by else f"batch={number}"
+
+    def _stage(self, rows: DataFrame, number: int, label: str, rows_per_file: int) -> str:
+        staging = f"{self.path}/_staging/{uuid.uuid4().hex}"
+        laid_out, folders = self._lay_out(rows)
+        writer = laid_out.withColumn("batch", F.lit(number)).write.option("maxRecordsPerFile", rows_per_file)
+        writer.parquet(staging, partitionBy=[*folders, "batch"], compression="snappy")
+        self._files.make_folder(f"{staging}/_@{label}")
+        return staging
 
-    def _publish(self) -> None:
-        """Move a fully written batch into place. This also completes one that a crash interrupted."""
-        for name in self._files.find(f"{self.path}/_pending", "*"):
-            pending = f"{self.path}/_pending/{name}"
-            for folder in self._files.find(pending, self._batch_folders()):
-                self._files.move(f"{pending}/{folder}", f"{self.path}/{folder}")
-            self._files.move(pending, f"{self.path}/_receipts/{name}")
+    def _publish(self) -> int:
+        """Move any claimed batch into place, even one whose writer has crashed, and return the next free number."""
+        number = self.batch_count()
+        while markers := self._files.find(claim := f"{self.path}/_claims/{number}", "_@*"):
+            for folder in self._files.find(claim, self._batch_folders()):
+                self._files.move(f"{claim}/{folder}", f"{self.path}/{folder}")
+            self._files.make_folder(f"{self.path}/_receipts/{number}{markers[0].removeprefix('_')}")
+            number += 1
+        return number
 
     def _folders(self, root: str, days: Days) -> list[str]:
         if days is None or not self.partition_by:
@@ -154,10 +165,6 @@ class BatchTable:
         wanted = (f"{self.partition_by}={_NULL_PARTITION if day is None else day}" for day in days)
         return [folder for folder in wanted if self._files.exists(f"{root}/{folder}")]
 
-    def _scan(self, root: str, days: Days) -> DataFrame:
-        complete = self.batch_count()
-        return self._load(root, self._folders(root, days)).where(f"batch < {complete}")
-
     def _load(self, root: str, folders: Sequence[str]) -> DataFrame:
         schema = StructType(list(self._stored_schema())).add("batch", "long")
         if not folders:
@@ -181,9 +188,11 @@ class KeyedTable(BatchTable):
 
     def read(self, days: Days = None) -> DataFrame:
         """The current rows."""
-        rows = self._scan(f"{self.path}/part=rows", days)
-        if self._folders(f"{self.path}/part=revisions", days):
-            revisions = self._scan(f"{self.path}/part=revisions", days)
+        is_complete = F.col("batch") < self.batch_count()
+        row_root, revision_root = f"{self.path}/part=rows", f"{self.path}/part=revisions"
+        rows = self._load(row_root, self._folders(row_root, days)).where(is_complete)
+        if revised := self._folders(revision_root, days):
+            revisions = self._load(revision_root, revised).where(is_complete)
             same_key = [F.col(f"old.{name}") == F.col(f"new.{name}") for name in self.key]
             unrevised = rows.alias("old").join(
                 revisions.alias("new"), [*same_key, F.col("old.batch") < F.col("new.batch")], "left_anti"
@@ -191,11 +200,6 @@ class KeyedTable(BatchTable):
             rows = unrevised.unionByName(keep_last(revisions, self.key, ["batch"]).where("change = 'update'"))
         return rows.drop("batch", "change")
 
-    def read_batch(self, number: int) -> DataFrame:
-        """The changes of one batch."""
-        pattern = self._batch_folders().replace("batch=*", f"batch={number}")
-        return self._load(self.path, self._files.find(self.path, pattern)).drop("batch")
-
     def matching(self, rows: DataFrame, days: Days = None) -> DataFrame:
         """The current rows that have the key of one of these rows."""
         stored = self.read(self.days_of(rows) if days is None and self.batch_count() else days)
@@ -233,5 +237,5 @@ class KeyedTable(BatchTable):
         rows, folders = super()._lay_out(rows)
         return rows.withColumn("part", F.expr("if(change = 'insert', 'rows', 'revisions')")), ["part", *folders]
 
-    def _batch_folders(self) -> str:
-        return f"part=*/{super()._batch_folders()}"
+    def _batch_folders(self, number: int | str = "*") -> str:
+        return f"part=*/{super()._batch_folders(number)}"

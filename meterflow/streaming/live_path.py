@@ -56,7 +56,10 @@ class LivePath:
         return start_enrichment(self.spark, self.gateways, parsed, self.serving.path, self.folder, checkpoint, pace)
 
     def end_states(self) -> dict[str, int]:
-        """The number of messages in each end state. Once both stages have caught up, they add up to the input."""
+        """The number of messages in each end state, given that no other stream writes the serving table.
+
+        Once both stages have caught up, the numbers add up to the input.
+        """
         others = [table.read() for name, table in self.ingested.lake.tables.items() if name != READINGS_TABLE]
         one = F.lit(1).cast("bigint")
         tallies = [

@@ -1,4 +1,5 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -11,8 +12,7 @@ def spark(tmp_path_factory):
     """A session whose zone is neither UTC nor local and changes its clocks, so that any reliance on it shows."""
     settings = {
         "spark.driver.memory": "6g",
-        # Thousands of tiny jobs gain nothing from the JVM's optimising compiler.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/Los_Angeles",
@@ -34,3 +34,16 @@ def data_dir(request, data_root) -> str:
     if request.param == "odd" and not (data_root / "odd").is_dir():
         pytest.skip("the data has no odd copy")
     return str(data_root / request.param)
+
+
+@pytest.fixture(scope="module")
+def start_all(request):
+    """Start a function for each selected ``name`` of a test module, several at a time, and return the futures.
+
+    A query on small tables spends most of its time planning on one core.
+    """
+    cases = (item for item in request.session.items if item.module is request.module)
+    names = dict.fromkeys(item.callspec.params["name"] for item in cases)
+    pool = ThreadPoolExecutor(5)
+    yield lambda function: {name: pool.submit(function, name) for name in names}
+    pool.shutdown(cancel_futures=True)

@@ -12,13 +12,13 @@ ALWAYS_ONE_ROW = {"reading_count": [(0,)], "pause_resume_point": [(None, None)]}
 
 
 @pytest.fixture(scope="module")
-def empty_dir(spark, tmp_path_factory) -> str:
+def results(spark, tmp_path_factory, start_all):
     folder = tmp_path_factory.mktemp("empty")
     for name in INPUT_SCHEMAS:
         pq.write_table(arrow_table(name, []), folder / f"{name}.parquet")
-    return str(folder)
+    return start_all(lambda name: named_queries()[name](spark, str(folder)).toArrow())
 
 
 @pytest.mark.parametrize("name", named_queries())
-def test_query_on_empty_tables(spark, empty_dir, name):
-    assert_same(named_queries()[name](spark, empty_dir), ALWAYS_ONE_ROW.get(name, []))
+def test_query_on_empty_tables(results, name):
+    assert_same(results[name].result(), ALWAYS_ONE_ROW.get(name, []))

@@ -14,6 +14,11 @@ def sql_of(name: str) -> str | None:
     return getattr(importlib.import_module(f"{QUERIES[name].__module__}_sql"), name.upper(), None)
 
 
+@pytest.fixture(scope="module")
+def results(spark, data_dir, start_all):
+    return start_all(lambda name: (QUERIES[name](spark, data_dir).toArrow(), run_sql(sql_of(name), data_dir)))
+
+
 @pytest.mark.parametrize("name", [name for name in QUERIES if sql_of(name)])
-def test_query_matches_its_sql(spark, data_dir, name):
-    assert_same(QUERIES[name](spark, data_dir), run_sql(sql_of(name), data_dir))
+def test_query_matches_its_sql(results, name):
+    assert_same(*results[name].result())

@@ -2,6 +2,7 @@
 
 import random
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date, datetime
 
 import pyarrow.parquet as pq
@@ -31,18 +32,18 @@ def test_a_label_is_written_once_and_any_reader_can_read_the_table(spark, tmp_pa
     assert spark.read.parquet(str(tmp_path)).count() == 3
 
 
-@pytest.mark.parametrize("moves_before_crash", range(4))
-def test_a_batch_appears_wholly_or_not_at_all(spark, tmp_path, monkeypatch, moves_before_crash):
+@pytest.mark.parametrize("step, done", [("make_folder", 0), ("move", 0), ("move", 1), ("move", 2), ("make_folder", 1)])
+def test_a_batch_appears_wholly_or_not_at_all(spark, tmp_path, monkeypatch, step, done):
     stored, rows = BatchTable(spark, str(tmp_path), SCHEMA, "d"), [(1, "x", 1), (2, "y", 2)]
-    move, allowed = FileSystem.move, iter(range(moves_before_crash))
+    original, allowed = getattr(FileSystem, step), iter(range(done))
 
-    def crashing_move(self, source, target):
+    def crashing(*arguments):
         if next(allowed, None) is None:
             raise OSError("crash")
-        move(self, source, target)
+        original(*arguments)
 
     with monkeypatch.context() as patch, pytest.raises(OSError):
-        patch.setattr(FileSystem, "move", crashing_move)
+        patch.setattr(FileSystem, step, crashing)
         stored.append(table(spark, SCHEMA, rows), "a")
     assert stored.read().isEmpty()
     stored.append(table(spark, SCHEMA, rows), "a")
@@ -50,7 +51,17 @@ def test_a_batch_appears_wholly_or_not_at_all(spark, tmp_path, monkeypatch, move
     assert spark.read.parquet(str(tmp_path)).count() == 2
 
 
-def test_a_writer_that_was_overtaken_fails(spark, tmp_path):
+def test_simultaneous_writers_lose_and_repeat_nothing(spark, tmp_path):
+    def write(writer):
+        rows = table(spark, SCHEMA, [(key, f"d{key % 3}", writer) for key in range(writer, writer + 10)])
+        return BatchTable(spark, str(tmp_path), SCHEMA, "d").append_new(rows, ["k"])
+
+    with ThreadPoolExecutor(4) as pool:
+        assert sorted(pool.map(write, range(4))) == [0, 1, 2, 3]
+    assert_same(BatchTable(spark, str(tmp_path), SCHEMA, "d").read().select("k"), [(key,) for key in range(13)])
+
+
+def test_a_writer_that_is_always_overtaken_gives_up(spark, tmp_path):
     stored = BatchTable(spark, str(tmp_path), SCHEMA)
 
     def overtaken():
@@ -59,7 +70,7 @@ def test_a_writer_that_was_overtaken_fails(spark, tmp_path):
 
     with pytest.raises(ConcurrentWriteError):
         stored.append(overtaken)
-    assert_same(stored.read(), [(1, "x", 1)])
+    assert_same(stored.read().distinct(), [(1, "x", 1)])
 
 
 def test_a_keyed_table_behaves_like_a_dictionary(spark, tmp_path):
