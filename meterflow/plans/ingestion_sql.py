@@ -6,15 +6,25 @@ from meterflow.plans.sites_sql import RULES
 from meterflow.schemas import CORE_MEASURES, CURRENT_DISTORTIONS, NAME_COLUMNS
 
 # Every leaf of every message that is an object, with the names above it and its place in the document.
-_LEAVES = rf"""{decoded('device_messages')},
+_LEAVES = f"""{decoded('device_messages')},
+nodes AS (
+    WITH RECURSIVE tree AS (
+        SELECT seq, CAST([] AS VARCHAR[]) AS names, CAST([] AS BIGINT[]) AS place, CAST(doc AS JSON) AS node
+        FROM device_messages_decoded WHERE json_type(doc) = 'OBJECT'
+        UNION ALL
+        SELECT seq, list_append(names, coalesce(name, CAST(n AS VARCHAR))), list_append(place, n), child
+        FROM (SELECT seq, names, place, unnest(members) AS name, unnest(range(len(children))) AS n,
+                     unnest(children) AS child
+              FROM (SELECT seq, names, place, json_keys(node) AS members,
+                           json_extract(node, '$.*') || json_extract(node, '$[*]') AS children
+                    FROM tree WHERE json_type(node) IN ('ARRAY', 'OBJECT'))))
+    FROM tree),
 leaves AS (
-    SELECT seq, node.id AS place,
-           list_transform(regexp_extract_all(node.fullkey[2:], '"[^"]*"|[^.\[\]]+'), lambda s: trim(s, '"')) AS names,
-           CASE node.type WHEN 'VARCHAR' THEN 'string' WHEN 'BOOLEAN' THEN 'boolean' WHEN 'NULL' THEN 'null'
+    SELECT seq, place, names,
+           CASE json_type(node) WHEN 'VARCHAR' THEN 'string' WHEN 'BOOLEAN' THEN 'boolean' WHEN 'NULL' THEN 'null'
                 WHEN 'ARRAY' THEN 'empty_array' WHEN 'OBJECT' THEN 'empty_object' ELSE 'number' END AS kind,
-           node.atom ->> '$' AS spelt
-    FROM device_messages_decoded, json_tree(CASE WHEN json_type(doc) = 'OBJECT' THEN doc END) node
-    WHERE node.parent IS NOT NULL AND (node.type NOT IN ('ARRAY', 'OBJECT') OR length(node.value) = 2))"""
+           if(kind LIKE 'empty%', NULL, node ->> '$') AS spelt
+    FROM nodes WHERE len(names) > 0 AND (json_type(node) NOT IN ('ARRAY', 'OBJECT') OR length(node) = 2))"""
 
 _DETECTED = f"""{_LEAVES},
 flat AS (
