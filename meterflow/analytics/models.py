@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterflow.functions import power
@@ -109,7 +109,11 @@ def score_power_balance(readings: DataFrame, tolerance_pct: float = 10.0) -> Dat
     return scored.withColumn("is_suspect", F.col("mismatch_pct") > tolerance_pct)
 
 
-def save_model(model: DataFrame, path: str) -> DataFrame:
-    """Write a model to a new folder and return it as a later run would load it."""
+def save_model(model: DataFrame, path: str) -> None:
+    """Write a forecast model or baselines to a new folder."""
     model.write.parquet(path)
-    return model.sparkSession.read.schema(model.schema).parquet(path)
+
+
+def load_model(spark: SparkSession, path: str) -> DataFrame:
+    """Read a saved model, so that a later run needs no training."""
+    return spark.read.parquet(path)

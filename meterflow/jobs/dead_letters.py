@@ -43,6 +43,7 @@ def replay_dead_letters(
     recovered = checkpointed(type_messages(messages, registry).where("reject_reason is null").drop("payload"))
     lake = Lake(letters.spark, lake_root, registry)
     for name, days in recovered.groupBy("target_table").agg(F.collect_set("date_extracted")).collect():
+        lake.tables[name].check_types()
         lake.tables[name].append_new(recovered.where(F.col("target_table") == name), ["reading_id"], days=days)
     letters.append(recovered.withColumn("change", F.lit("delete")))
     return recovered

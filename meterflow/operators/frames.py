@@ -32,7 +32,8 @@ def encode_frames(readings: DataFrame, columns: Sequence[str]) -> DataFrame:
     types = dict(readings.dtypes)
     cells = {"timestamp" if name == "ts" else name: encoders.get(types[name], F.col)(quoted(name)) for name in columns}
     names = [quoted(name) for name in cells]
-    frame = F.to_json(F.struct(*(F.expr(f"map('0', {name}) as {name}") for name in names)))
+    by_row_number = [F.expr(f"named_struct('0', {name}) as {name}") for name in names]
+    frame = F.to_json(F.struct(*by_row_number), {"ignoreNullFields": "false"})
     return readings.withColumns(cells).select(
         "seq",
         "stream_key",

@@ -21,15 +21,16 @@ def load_shape_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_forecast(spark: SparkSession, data_dir: str, cutoff: datetime = datetime(2025, 3, 9)) -> DataFrame:
     """Train and save an hourly load model on readings before a local time, and forecast the hours after it."""
     serving, is_history = read_table(spark, data_dir, "serving_readings"), models.is_before(cutoff)
-    model = models.save_model(models.train_forecast(serving.where(is_history)), new_workspace(spark, "load_forecast"))
-    return models.forecast(models.gateway_hours(serving.where(~is_history)), model)
+    path = new_workspace(spark, "load_forecast")
+    models.save_model(models.train_forecast(serving.where(is_history)), path)
+    return models.forecast(models.gateway_hours(serving.where(~is_history)), models.load_model(spark, path))
 
 
 def stream_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn each gateway's usual load by hour of the day, then score the parsed stream against it."""
     work = new_workspace(spark, "stream_anomaly_scores")
-    learnt = models.train_baselines(read_table(spark, data_dir, "serving_readings"))
-    model = partial(models.score_anomalies, baselines=models.save_model(learnt, f"{work}/baselines"))
+    models.save_model(models.train_baselines(read_table(spark, data_dir, "serving_readings")), f"{work}/baselines")
+    model = partial(models.score_anomalies, baselines=models.load_model(spark, f"{work}/baselines"))
     return _score_stream(StreamScorer(spark, model, f"{work}/scores", ACTIVE_POWERS), data_dir, work)
 
 

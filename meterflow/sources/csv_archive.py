@@ -40,3 +40,8 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFr
     reader = spark.read.schema(schema).options(**_DIALECT, multiLine=True, enforceSchema=False, mode="FAILFAST")
     # The reader turns empty cells into the null marker and the marker into null, so it must match no real text.
     return reader.option("nullValue", uuid.uuid4().hex).csv(path)
+
+
+def csv_columns(spark: SparkSession, path: str) -> list[str]:
+    """The column names in the header of what ``write_csv`` wrote."""
+    return spark.read.options(**_DIALECT).csv(path).columns

@@ -82,7 +82,8 @@ def read_folder(spark: SparkSession, folder: str, pace: Pace | None = None) -> D
     """One row per file under a folder, as a stream if a pace is given.
 
     ``file_path`` is relative to the folder, ``content`` holds the bytes and ``body`` the text, null unless it is
-    UTF-8. Files are opened only if one of the last two is used. Names that start with ``.`` or ``_`` are hidden.
+    UTF-8. Files are opened only if one of the last two is used. Spark passes over files of no bytes, and names that
+    start with ``.`` or ``_``.
     """
     root = FileSystem(spark, folder).qualified(folder)
     if pace:

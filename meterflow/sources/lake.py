@@ -10,7 +10,7 @@ from pyspark.sql.types import StructField, StructType
 
 from meterflow.operators.columns import conform, union_by_name
 from meterflow.operators.formats import AUDIT_SCHEMA, Registry
-from meterflow.sources.csv_archive import dated_folder, read_csv, write_csv
+from meterflow.sources.csv_archive import csv_columns, dated_folder, read_csv, write_csv
 from meterflow.sources.tables import BatchTable
 
 log = logging.getLogger(__name__)
@@ -37,6 +37,13 @@ class LakeTable(BatchTable):
         super().__init__(spark, path, schema, PARTITION_COLUMN)
         self.fallback_root = f"{self.path}_fallback"
 
+    def check_types(self) -> None:
+        """Raise ``SchemaChangeError`` if the schema gives a column another type than it has on the newest day."""
+        if days := self._files.find(self.path, f"{PARTITION_COLUMN}=*"):
+            newest = f"{self.path}/{max(days)}"
+            if self._files.count(newest, "batch=*"):
+                _refuse_type_changes(self.path, self.spark.read.parquet(newest, mergeSchema=True).schema, self.schema)
+
     def append_or_save(self, rows: DataFrame, label: str) -> int:
         """Append a batch. If that fails, save it as CSV under the date and time, and raise ``LakeWriteError``."""
         try:
@@ -56,7 +63,9 @@ class LakeTable(BatchTable):
             folder = f"{self.fallback_root}/{marker.removesuffix('/_SUCCESS')}"
             label = folder.rpartition("@")[2]
             if self.batch_of(label) is None:
-                self.append(read_csv(self.spark, folder, self.schema), label)
+                # The table may have gained columns since the batch was saved.
+                saved = StructType([self.schema[name] for name in csv_columns(self.spark, folder)])
+                self.append(read_csv(self.spark, folder, saved), label)
                 recovered.append(label)
                 log.info("recovered batch %s from %s", label, folder)
         return recovered
@@ -100,9 +109,8 @@ def append_to_catalog(rows: DataFrame, table: str, location: str, comments: Mapp
             f"OPTIONS (compression 'snappy') PARTITIONED BY ({PARTITION_COLUMN}) LOCATION :location",
             {"name": table, "location": location},
         )
-    stored = {field.name.lower(): field.dataType for field in spark.table(table).schema}
-    if changed := [field.name for field in fields if stored.get(field.name.lower(), field.dataType) != field.dataType]:
-        raise SchemaChangeError(f"{table}: the batch changes the type of {', '.join(changed)}")
+    _refuse_type_changes(table, spark.table(table).schema, rows.schema)
+    stored = {name.lower() for name in spark.table(table).columns}
     if added := [field for field in fields if field.name.lower() not in stored]:
         spark.sql(f"ALTER TABLE IDENTIFIER(:name) ADD COLUMNS ({StructType(added).toDDL()})", {"name": table})
     conform(rows, spark.table(table).schema).write.insertInto(table)
@@ -117,3 +125,9 @@ def query_lake(
     retrieved = rows.count()
     log.info("retrieved %d rows from %s", retrieved, name)
     return rows, retrieved
+
+
+def _refuse_type_changes(table: str, stored: StructType, offered: StructType) -> None:
+    types = {field.name.lower(): field.dataType for field in stored}
+    if changed := [field.name for field in offered if types.get(field.name.lower(), field.dataType) != field.dataType]:
+        raise SchemaChangeError(f"{table}: the type of {', '.join(changed)} would change")

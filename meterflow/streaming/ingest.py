@@ -56,6 +56,8 @@ def start_ingest(
     :param publish: the target tables whose rows go to the parsed stream; by default all.
     """
     tables = IngestOutput(spark, output, registry)
+    for table in tables.lake.tables.values():
+        table.check_types()
     published = [name for name in registry.tables if publish is None or name in publish]
 
     def write(messages: DataFrame, label: str) -> None:

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from meterflow.operators.columns import as_struct
+from meterflow.operators.formats import Field, Format, Registry
 from meterflow.schemas import INPUT_SCHEMAS, PHASE_VALUES, VOLTAGES
 
 NAN, INF = float("nan"), float("inf")
@@ -20,6 +21,24 @@ NOON = datetime(2025, 3, 5, 12)
 HEALTHY = dict(zip(PHASE_VALUES, map(float, [220, 230, 240, 80, 100, 120, 10, -20, 30, 1, -2, 3, 0.9, -0.9, 0.9])))
 DEAD = dict.fromkeys(VOLTAGES, 0.0)
 
+METER = Format(
+    "meter",
+    1,
+    "readings",
+    (
+        Field("sent", "ts", "timestamp", "ms"),
+        Field("gw", "gateway_serial", "string"),
+        Field("phases_v", "volts", "float"),
+        Field("hertz", "frequency", "float"),
+        Field("hz", "frequency", "float", default_value="50"),
+    ),
+    has_columns=("gw", "phases_v"),
+)
+PING_FIELDS = (Field("t", "ts", "timestamp", "s"), Field("up", "uptime", "integer"))
+PING = Format("ping", 2, "status", PING_FIELDS, num_columns=2)
+REGISTRY = Registry([PING, METER])
+READING = {"gw": "AN1", "sent": 1662135190, "phases": [{"v": 230}]}
+
 
 def utc(*parts: int) -> datetime:
     return datetime(*parts, tzinfo=timezone.utc)

@@ -13,9 +13,8 @@ from meterflow.operators.formats import Registry
 from meterflow.sources.database import ServingDatabase
 from meterflow.sources.lake import Lake
 from meterflow.sources.serving import ServingTable
-from tests.builders import DEAD, at, lake_row, local, message_rows, serving_row, table
+from tests.builders import DEAD, METER, READING, at, lake_row, local, message_rows, serving_row, table
 from tests.comparison import assert_same
-from tests.test_messages import METER, READING
 
 
 def test_resume_point_counts_distinct_times_and_keeps_its_history(spark, tmp_path):

@@ -6,13 +6,13 @@ from datetime import datetime
 import numpy as np
 from pyspark.sql import functions as F
 
-from meterflow.analytics import data_health, models
+from meterflow.analytics import data_health, models, supply_quality
 from meterflow.analytics.load_shapes import cluster_shapes
 from meterflow.plans import learning, quality
 from meterflow.plans.common_sql import LOAD
-from meterflow.schemas import ACTIVE_POWERS, VOLTAGES
+from meterflow.schemas import ACTIVE_POWERS, VOLTAGES, typed
 from meterflow.sources.inputs import read_table
-from tests.builders import local, serving_row, table
+from tests.builders import INF, NAN, at, lake_row, local, serving_row, table
 from tests.comparison import assert_same, rows_of, run_sql
 
 
@@ -47,6 +47,29 @@ def test_ingest_delay_percentiles(spark, data_dir):
         assert_ranks(delays, row[4:], [0.5, 0.9, 0.99])
 
 
+def test_voltage_percentiles_of_a_large_skewed_group_and_of_odd_values(spark):
+    volts = (230 + np.random.default_rng(1).lognormal(size=30_000)).tolist()
+    rows = [("AN1", value, None, 0.0) for value in volts] + [("AN2", NAN, -231.0, INF), ("AN3", None, -0.0, -INF)]
+    serving = table(spark, f"gateway_serial string, {typed(VOLTAGES, 'double')}", rows).repartition(7)
+    large, single = rows_of(supply_quality.voltage_spread(serving))
+    assert large[:3] == ("AN1", "a", len(volts)) and single == ("AN2", "b", 1, 231.0, 231.0, 231.0)
+    assert_ranks(volts, large[3:], [0.05, 0.5, 0.95])
+
+
+def test_delays_at_the_allowance_from_the_future_and_without_a_time(spark):
+    lake = table(spark, "lake_readings", [*map(lake_row, range(5), [597, 596.5, 600, 601, None])])
+    assert_same(data_health.ingest_delays(lake), [("20250305", 4, 1, 1, 0.0, 210.0, 210.0)])
+
+
+def test_sketches_of_many_readings_that_repeat_on_another_day(spark):
+    serials, days = ["AN1", "an1", "AN1 ", "", None], ["20250305", "20250306"]
+    rows = [(day, serial, ts) for day in days for serial in serials for ts in [None, *map(at, range(10_000))]]
+    lake = table(spark, "date_extracted string, gateway_serial string, ts timestamp", rows)
+    estimates = rows_of(data_health.estimate_distinct(data_health.daily_sketches(lake)))
+    assert [row[:2] for row in estimates] == [("(all)", 80_000), ("20250305", 40_000), ("20250306", 40_000)]
+    assert all(abs(readings - 40_000) <= 2000 and gateways == 4 for _, _, readings, gateways in estimates)
+
+
 def assert_distinct_counts(estimates, data_dir, days="true"):
     statement = f"""
         SELECT coalesce(date_extracted, '(all)'), count(*), count(DISTINCT (gateway_serial, ts)),

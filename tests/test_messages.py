@@ -9,32 +9,14 @@ import pyarrow.parquet as pq
 import pytest
 
 from meterflow.operators.columns import conform, move_first, select_available, union_by_name
-from meterflow.operators.formats import Field, Format, Registry, RegistryError
+from meterflow.operators.formats import Field, Registry, RegistryError
 from meterflow.operators.frames import decode_frames, encode_frames, frame_rows
 from meterflow.operators.messages import dead_letters_of, detect_formats, type_messages
 from meterflow.plans import ingestion
 from meterflow.schemas import CORE_MEASURES, NAME_COLUMNS
-from tests.builders import INF, NAN, at, message_rows, table, utc
+from tests.builders import INF, METER, NAN, PING, READING, REGISTRY, at, message_rows, table, utc
 from tests.comparison import assert_same, rows_of
 
-METER = Format(
-    "meter",
-    1,
-    "readings",
-    (
-        Field("sent", "ts", "timestamp", "ms"),
-        Field("gw", "gateway_serial", "string"),
-        Field("phases_v", "volts", "float"),
-        Field("hertz", "frequency", "float"),
-        Field("hz", "frequency", "float", default_value="50"),
-    ),
-    has_columns=("gw", "phases_v"),
-)
-PING_FIELDS = (Field("t", "ts", "timestamp", "s"), Field("up", "uptime", "integer"))
-PING = Format("ping", 2, "status", PING_FIELDS, num_columns=2)
-REGISTRY = Registry([PING, METER])
-READING = {"gw": "AN1", "sent": 1662135190, "phases": [{"v": 230}]}
-
 
 def typed(spark, documents, *columns):
     return type_messages(table(spark, "device_messages", message_rows(documents)), REGISTRY).select("seq", *columns)

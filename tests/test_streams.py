@@ -3,6 +3,7 @@
 import itertools
 import json
 import random
+from dataclasses import replace
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -13,11 +14,13 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import functions as F
 
+from meterflow.operators.formats import Field, Registry
 from meterflow.operators.routes import RULE_PREFIX
 from meterflow.plans import fleet_sql, ingestion_sql, monitoring_sql, serving_sql
 from meterflow.plans.ingestion import read_registry
 from meterflow.schemas import VOLTAGES
 from meterflow.sources.inputs import Pace, read_table, table_path
+from meterflow.sources.lake import SchemaChangeError
 from meterflow.sources.serving import ServingTable
 from meterflow.sources.tables import BatchTable
 from meterflow.streaming import alarms, enrich, fleet, routing
@@ -26,6 +29,9 @@ from meterflow.streaming.live_path import LivePath
 from meterflow.streaming.scoring import StreamScorer
 from tests.builders import (
     DEAD,
+    METER,
+    READING,
+    REGISTRY,
     arrow_table,
     at,
     deliver,
@@ -38,7 +44,6 @@ from tests.builders import (
     table,
 )
 from tests.comparison import assert_same, run_sql
-from tests.test_messages import READING, REGISTRY
 
 ONE_FILE_AT_A_TIME = Pace(max_files=1)
 
@@ -116,6 +121,22 @@ def test_ingest_saves_a_batch_that_the_lake_refuses(spark, harness):
     assert [part.read().count() for part in (output.lake, output.parsed, output.dead_letters)] == [1, 1, 1]
 
 
+def test_a_changed_registry_may_add_a_column_but_not_retype_one(spark, harness):
+    extended = Registry([replace(METER, field_map=(*METER.field_map, Field("temp", "celsius", "float")))])
+    for seq, registry in enumerate([REGISTRY, extended]):
+        harness.send("device_messages", message_rows([{**READING, "temp": 40}], seq))
+        start_ingest(spark, registry, *harness.arguments).awaitTermination()
+    lake = IngestOutput(spark, harness.output, extended).lake
+    assert_same(lake.read().select("reading_id", "celsius"), [(0, None), (1, 40.0)])
+    retyped = Registry([replace(METER, field_map=(Field("temp", "celsius", "string"),))])
+    with pytest.raises(SchemaChangeError):
+        start_ingest(spark, retyped, *harness.arguments)
+
+    status, checkpoint = str(harness.folder / "status"), str(harness.folder / "status_checkpoint")
+    fleet.start_status(spark, lake.tables["readings"].path, status, checkpoint).awaitTermination()
+    assert_same(fleet.status_table(spark, status).read_latest().select("gateway_serial", "reading_id"), [("AN1", 1)])
+
+
 def test_enrichment(spark, harness):
     gateways = read_table(spark, harness.data_dir, "gateways")
     serving = ServingTable(spark, str(harness.folder / "serving"))

@@ -109,7 +109,8 @@ def test_a_failed_lake_write_is_saved_and_recovered_once(spark, tmp_path):
         lake.append_or_save(rows, "first")
     obstacle.unlink()
     assert lake.read().isEmpty()
-    assert [lake.recover(), lake.recover()] == [["first"], []]
+    grown = LakeTable(spark, lake.path, f"{INPUT_SCHEMAS['lake_readings']}, added_since double")
+    assert [grown.recover(), lake.recover()] == [["first"], []]
     lake.append_or_save(rows, "first")
     assert_same(lake.read(), rows)
 
