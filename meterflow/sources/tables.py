@@ -201,7 +201,10 @@ class KeyedTable(BatchTable):
         return rows.drop("batch", "change")
 
     def matching(self, rows: DataFrame, days: Days = None) -> DataFrame:
-        """The current rows that have the key of one of these rows."""
+        """The current rows that have the key of one of these rows.
+
+        Spark broadcasts the keys of a small batch, so the stored days are scanned but not shuffled.
+        """
         stored = self.read(self.days_of(rows) if days is None and self.batch_count() else days)
         return stored.join(rows.select(*self.key).distinct(), self.key, "left_semi")
 

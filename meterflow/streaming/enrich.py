@@ -57,16 +57,16 @@ def start_enrichment(
         keys = readings.select("gateway_serial", wall_clock(F.col("ts"), zone).alias("local_ts"))
         return stream_changes(serving.matching(keys), enrich(readings, zone))
 
+    def report(assessed: DataFrame, label: str) -> None:
+        counts = reports.read_batch(reports.append(_batch_report(assessed, label), label)).first()
+        log.info("batch %s: %d readings processed, %d failed", label, counts["processed"], counts["failed"])
+
     def write(messages: DataFrame, label: str) -> None:
         with cached(without_accepted_payloads(assess_messages(messages, gateways))) as assessed:
-            total, failed = assessed.agg(F.count("*"), F.count("reject_reason")).first()
-            side_by_side(
-                spark,
-                lambda: serving.append(partial(changes, assessed.where("reject_reason is null")), label),
-                lambda: rejects.append(assessed.where("reject_reason is not null"), label),
-                lambda: reports.append(_batch_report(assessed, label), label),
-            )
-        log.info("enriched batch %s: %d rows accepted, %d failed", label, total - failed, failed)
+            # Rejects come first, so that a batch repeated after a gateway has been added can't lose a reading.
+            rejects.append(assessed.where("reject_reason is not null"), label)
+            merge = partial(serving.append, lambda: changes(assessed.where("reject_reason is null")), label)
+            side_by_side(spark, merge, partial(report, assessed, label))
 
     return start_batches(read_stream(spark, source, "parsed_messages", pace, spread=True), write, checkpoint, pace)
 

@@ -26,9 +26,13 @@ def _keyed_readings(spark: SparkSession, source: Source, pace: Pace) -> DataFram
     return readings.withColumn("date_extracted", day)
 
 
-def unique_reading_table(spark: SparkSession, output: str) -> BatchTable:
+def _unseen(readings: DataFrame, stored: DataFrame) -> DataFrame:
+    return readings.join(stored, list(LAKE_KEY), "left_anti")
+
+
+def unique_reading_table(spark: SparkSession, output: str) -> KeyedTable:
     """Each reading once, by day of measurement."""
-    return BatchTable(spark, output, INPUT_SCHEMAS["lake_readings"], "day", utc_date(F.col("ts")))
+    return KeyedTable(spark, output, INPUT_SCHEMAS["lake_readings"], LAKE_KEY, utc_date(F.col("ts")))
 
 
 def start_dedupe(
@@ -42,8 +46,7 @@ def start_dedupe(
     passed = unique_reading_table(spark, output)
 
     def write(readings: DataFrame, label: str) -> None:
-        days = passed.days_of(readings) if passed.batch_count() else []
-        passed.append_new(keep_first(readings, LAKE_KEY, ["reading_id"]), LAKE_KEY, label, days)
+        passed.append(lambda: _unseen(keep_first(readings, LAKE_KEY, ["reading_id"]), passed.matching(readings)), label)
 
     return start_batches(_keyed_readings(spark, source, pace), write, checkpoint, pace)
 
@@ -87,11 +90,11 @@ def start_outage_sessions(
 ) -> StreamingQuery:
     """Group dead readings that follow one another within the gap. A late one may join two outages into one."""
     schema = "gateway_serial string, ts timestamp"
-    seen = BatchTable(spark, f"{output}/dead_times", schema, "day", utc_date(F.col("ts")))
+    seen = KeyedTable(spark, f"{output}/dead_times", schema, LAKE_KEY, utc_date(F.col("ts")))
     sessions = outage_session_table(spark, output)
 
     def write(dead: DataFrame, label: str) -> None:
-        fresh = seen.read_batch(seen.append_new(dead.distinct(), LAKE_KEY, label))
+        fresh = seen.read_batch(seen.append(lambda: _unseen(dead.distinct(), seen.matching(dead)), label))
         sessions.append(lambda: _session_changes(sessions.read(), fresh, gap_seconds), label)
 
     dead = _keyed_readings(spark, source, pace).where(power.is_dead()).select(*LAKE_KEY)

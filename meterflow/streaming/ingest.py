@@ -1,6 +1,5 @@
 """From the raw stream to typed lake tables, the parsed stream and dead letters."""
 
-import logging
 from collections.abc import Collection
 from functools import partial
 
@@ -24,8 +23,6 @@ from meterflow.sources.tables import BatchTable
 from meterflow.streaming.batches import start_batches
 from meterflow.streaming.routing import Routes
 
-log = logging.getLogger(__name__)
-
 
 class IngestOutput:
     """The tables that ingest keeps under its output folder."""
@@ -60,25 +57,18 @@ def start_ingest(
         table.check_types()
     published = [name for name in registry.tables if publish is None or name in publish]
 
+    def store(typed: DataFrame, name: str, label: str) -> None:
+        tables.lake.tables[name].append_or_save(_accepted_for(typed, name), label)
+
     def write(messages: DataFrame, label: str) -> None:
         if routes:
             messages = _drop_unrouted(messages, routes, tables.unrouted, label)
         with cached(without_accepted_payloads(type_messages(messages, registry))) as typed:
-            log.info("ingesting %d messages in batch %s", typed.count(), label)
-
-            def accepted(name: str) -> DataFrame:
-                return typed.where(F.col("reject_reason").isNull() & (F.col("target_table") == name))
-
-            def store(name: str) -> None:
-                tables.lake.tables[name].append_or_save(accepted(name), label)
-
-            def set_aside() -> None:
-                tables.dead_letters.append(dead_letters_of(typed), label)
-
-            side_by_side(spark, *(partial(store, name) for name in registry.tables), set_aside)
+            # Dead letters come first, so that a batch repeated under a looser registry can't lose a message.
+            tables.dead_letters.append(dead_letters_of(typed), label)
+            side_by_side(spark, *(partial(store, typed, name, label) for name in registry.tables))
             if published:
-                frames = (_frames(accepted(name), registry, name) for name in published)
-                tables.parsed.append(union_by_name(frames), label)
+                tables.parsed.append(union_by_name(_frames(typed, registry, name) for name in published), label)
 
     return start_batches(read_stream(spark, source, "device_messages", pace, spread=True), write, checkpoint, pace)
 
@@ -90,8 +80,12 @@ def _drop_unrouted(messages: DataFrame, routes: Routes, unrouted: BatchTable, la
     return messages.join(unrouted.read_batch(decided), "topic", "left_anti")
 
 
-def _frames(rows: DataFrame, registry: Registry, table: str) -> DataFrame:
+def _accepted_for(typed: DataFrame, table: str) -> DataFrame:
+    return typed.where(F.col("reject_reason").isNull() & (F.col("target_table") == table))
+
+
+def _frames(typed: DataFrame, registry: Registry, table: str) -> DataFrame:
     """A row without a serial is keyed by its topic's device, so that enrichment can still account for it."""
     sender = F.coalesce("gateway_serial", base_name(F.col("topic")))
-    keyed = move_first(rows, ["gateway_serial"]).withColumn("stream_key", sender)
+    keyed = move_first(_accepted_for(typed, table), ["gateway_serial"]).withColumn("stream_key", sender)
     return encode_frames(keyed, [field.name for field in registry.columns_of(table)])
