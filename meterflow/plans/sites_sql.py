@@ -13,16 +13,20 @@ rules AS (
 _SITE_FIELDS = """site.key AS gateway_serial, site.value ->> 'asset_id' AS asset_id, site.value ->> 'tier' AS tier,
     CAST(site.value ->> 'enabled' AS BOOLEAN) AS enabled"""
 
+# If a document names a site twice, the later member wins.
+_LAST_MENTION = "QUALIFY site.id = max(site.id) OVER (PARTITION BY doc_id, site.key)"
+
 _PATCHES = f"""{DOCUMENTS},
 patches AS (
     SELECT saved_at, doc_id, {_SITE_FIELDS}
     FROM documents_read, json_each(doc, '$.updates') site
-    WHERE doc_kind = 'request' AND json_extract_string(doc, '$.action') = 'update_sites')"""
+    WHERE doc_kind = 'request' AND json_extract_string(doc, '$.action') = 'update_sites' {_LAST_MENTION})"""
 
 SITE_REGISTRY_SCAN = f"""
 WITH {DOCUMENTS},
 listed AS (
-    SELECT doc_id, doc, {_SITE_FIELDS} FROM documents_read, json_each(doc, '$.sites') site WHERE doc_kind = 'registry')
+    SELECT doc_id, doc, {_SITE_FIELDS}
+    FROM documents_read, json_each(doc, '$.sites') site WHERE doc_kind = 'registry' {_LAST_MENTION})
 SELECT doc_id, gateway_serial, doc ->> 'version' AS registry_version,
        TRY_CAST(doc ->> 'last_updated' AS TIMESTAMPTZ) AS last_updated,
        asset_id, tier, coalesce(enabled, true) AS enabled
