@@ -14,8 +14,9 @@ CROWD_SIZE = 64
 def connected_components(edges: DataFrame) -> DataFrame:
     """Give each end of the edges ``(member, partner)`` a ``component`` label that exactly the connected ones share.
 
-    In each pass every node joins the neighbour, or itself, that a fresh hash ranks first. That shrinks any graph by
-    a constant share on average, so even a long chain takes only a logarithmic number of passes.
+    In each pass every node joins the neighbour, or itself, that ranks first. The first two passes rank by name, which
+    settles cliques and stars around their least node at once. Later ones rank by a fresh hash. That shrinks any graph
+    by a constant share on average, so even a long chain takes only a logarithmic number of passes.
     """
     edges = checkpointed(edges.select("member", "partner").where("member <> partner"))
     labels = edges.select("member", F.col("member").alias("component")).limit(0)
@@ -23,7 +24,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     for seed in count():
         if edges.isEmpty():
             break
-        first = F.least(*(F.struct(F.xxhash64(end, F.lit(seed)), F.col(end).alias("node")) for end in edges.columns))
+        ranks = {end: F.xxhash64(end, F.lit(seed)) if seed > 1 else F.lit(0) for end in edges.columns}
+        first = F.least(*(F.struct(rank.alias("rank"), F.col(end).alias("node")) for end, rank in ranks.items()))
         ends = edges.select(F.explode(F.array("member", "partner")).alias("member"), first.alias("first"))
         leaders = checkpointed(ends.groupBy("member").agg(F.min("first")["node"].alias("leader")))
         contractions.append(leaders)

@@ -17,13 +17,15 @@ _RUNTIME_SETTINGS = {
     "spark.sql.variant.allowDuplicateKeys": "true",
     # Readings are wide. The JVM takes so long to compile one method for all their columns that split code is faster.
     "spark.sql.codegen.hugeMethodLimit": "2000",
+    # Unlike the default INT96, this type has min/max statistics, so time filters skip row groups.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Long values would otherwise reach Python workers in batches of 64 MB.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
 }
 
 _STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
-    # Unlike the default INT96, this type has min/max statistics, so time filters skip row groups.
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # One micro-batch generates more classes than the default cache holds, so each would compile them all again.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every expression makes wide projections slow to build.
@@ -68,6 +70,30 @@ def new_workspace(spark: SparkSession, name: str) -> str:
     return f"{shared_folder(spark)}/meterflow/{name}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession, name: str) -> Iterator[str]:
+    """Make a workspace for intermediate tables, and remove it when the block ends."""
+    folder = new_workspace(spark, name)
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    files = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    files.mkdirs(path)
+    try:
+        yield folder
+    finally:
+        files.delete(path, True)
+
+
+def stored(rows: DataFrame, folder: str | None = None) -> DataFrame:
+    """Like ``checkpointed``, but as a Parquet table: compressed, read by column, and of a size that joins know.
+
+    The table goes under ``folder``, or else into a workspace of its own.
+    """
+    spark = rows.sparkSession
+    path = f"{folder}/{uuid.uuid4().hex}" if folder else new_workspace(spark, "table")
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def checkpointed(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where they outlive any executor, and cut their lineage."""
     shared_folder(rows.sparkSession)
