@@ -23,6 +23,8 @@ _RUNTIME_SETTINGS = {
     "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
 }
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -86,11 +88,19 @@ def scratch_folder(spark: SparkSession, name: str) -> Iterator[str]:
 def stored(rows: DataFrame, folder: str | None = None) -> DataFrame:
     """Like ``checkpointed``, but as a Parquet table: compressed, read by column, and of a size that joins know.
 
-    The table goes under ``folder``, or else into a workspace of its own.
+    The table goes under ``folder``, or else into a workspace of its own. The shuffle files that led to it are freed
+    at once, and not when the driver next collects its garbage.
     """
     spark = rows.sparkSession
     path = f"{folder}/{uuid.uuid4().hex}" if folder else new_workspace(spark, "table")
-    rows.write.parquet(path)
+    is_undecided = spark.conf.get(_SHUFFLE_CLEANUP, None) is None
+    if is_undecided:
+        spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        rows.write.parquet(path)
+    finally:
+        if is_undecided:
+            spark.conf.unset(_SHUFFLE_CLEANUP)
     return spark.read.schema(rows.schema).parquet(path)
 
 
