@@ -89,7 +89,7 @@ def _ordered_sets(documents: DataFrame, percent: int) -> DataFrame:
     common tokens at about the frequency at which the prefix ends, so the least of these tokens names the family.
     ``strays`` is the share of rarer tokens, by which a set differs from the group.
     """
-    prefix_length = F.size("shared") - F.expr(f"({percent} * size + 99) div 100").cast("int") + 1
+    prefix_length = F.size("shared") - F.expr(f"greatest(({percent} * size + 99) div 100, 1)").cast("int") + 1
     ordered = documents.select(
         "doc_id",
         "size",
