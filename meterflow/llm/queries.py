@@ -6,10 +6,15 @@ from pyspark.sql import functions as F
 from meterflow.llm import byte_bpe
 from meterflow.llm.decontamination import find_contamination
 from meterflow.llm.host_quality import apply_host_rules
+from meterflow.llm.html_examples import generated_pages, self_labelled_pages
+from meterflow.llm.html_extraction import fit_extractor
 from meterflow.llm.jaccard_join import jaccard_join
+from meterflow.llm.license_scan import scan_licenses
+from meterflow.llm.pseudo_likelihood import fit_language_model, score_documents
 from meterflow.llm.rule_ensemble import RuleEnsemble, fit_rule_ensemble
 from meterflow.llm.secret_scan import KINDS, Ownership, find_secrets
 from meterflow.llm.tables import is_held_out, read_corpus_table
+from meterflow.llm.toxicity import fit_toxicity
 
 # A classifier predicts label 1 from this score on.
 THRESHOLD = 0.3
@@ -50,6 +55,20 @@ def bpe_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The main text of each web page."""
+    pages = read_corpus_table(spark, sf_dir, "pages")
+    extractor = fit_extractor(self_labelled_pages(pages).unionByName(generated_pages(spark)))
+    extracted = pages.select("page_id", "url", extractor.main_text(F.col("html")).alias("text"))
+    return extracted.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def pseudo_likelihoods(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How well a masked language model of the whole corpus predicts each document."""
+    docs = read_corpus_table(spark, sf_dir, "documents")
+    return score_documents(docs, fit_language_model(docs))
+
+
 def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's chance of being of good quality."""
     score = quality_model(spark, sf_dir).score(F.col("text"))
@@ -75,6 +94,26 @@ def secret_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def license_labels(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The licences that each document names or quotes. ``score`` is the best coverage of any template, 0 for none."""
+
+    def labels(findings: str) -> Column:
+        return F.array_join(F.sort_array(F.array_distinct(f"{findings}.label")), ",")
+
+    docs = read_corpus_table(spark, sf_dir, "documents")
+    scanned = docs.select("doc_id", scan_licenses(F.col("text")).alias("scan")).select("doc_id", "scan.*")
+    return scanned.withColumn("base", F.filter("findings", lambda finding: finding["is_base"])).select(
+        "doc_id",
+        "n_words",
+        F.size("base").cast("long").alias("n_base"),
+        F.array_min("base.start").alias("first_word"),
+        F.array_max("base.start").alias("last_word"),
+        labels("base").alias("base_labels"),
+        labels("findings").alias("labels"),
+        F.coalesce(F.array_max("findings.coverage"), F.lit(0.0)).alias("score"),
+    )
+
+
 def benchmark_overlap(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How much of each document is quoted from the benchmark, and from which items."""
     docs, benchmark = (read_corpus_table(spark, sf_dir, name) for name in ("documents", "benchmark"))
@@ -94,6 +133,15 @@ def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
     return jaccard_join(read_corpus_table(spark, sf_dir, "documents"))
 
 
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's chance of being toxic. Labels of 0 serve only to estimate the share of toxic documents."""
+    docs, is_training = read_corpus_table(spark, sf_dir, "documents"), ~is_held_out(*TOXICITY_HOLDOUT)
+    labels = read_corpus_table(spark, sf_dir, "labels").where(is_training)
+    prior = labels.agg(F.avg("toxic")).first()[0] or 0.0
+    model = fit_toxicity(docs.where(is_training), labels.where("toxic = 1"), prior)
+    return _predictions(docs, model.score(F.col("text")), TOXICITY_HOLDOUT)
+
+
 def _digest(texts: Column) -> Column:
     return F.sha2(F.array_join(texts, ","), 256)
 
