@@ -1,6 +1,7 @@
-"""Two aids for keeping generated expressions small."""
+"""Aids for writing column expressions."""
 
 import json
+import operator
 from collections.abc import Callable
 
 from pyspark.sql import Column
@@ -15,3 +16,19 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 def literal(value, data_type: str) -> Column:
     """Nested lists and dictionaries as one constant of the given type."""
     return F.from_json(F.lit(json.dumps(value)), data_type)
+
+
+def running(values: Column, combine: Callable[[Column, Column], Column] = operator.add) -> Column:
+    """The running sum of an array of integers, or another such result that 0 doesn't change.
+
+    It takes a logarithmic number of passes over the array. Appending to the result one by one would be quadratic.
+    """
+
+    def widen(totals: Column, power: Column) -> Column:
+        stride = F.pow(2, power).cast("int")
+        return F.transform(totals, lambda total, at: combine(total, F.coalesce(F.get(totals, at - stride), F.lit(0))))
+
+    def scan(numbers: Column) -> Column:
+        return F.aggregate(F.sequence(F.lit(0), F.log2(F.size(numbers) + 1).cast("int")), numbers, widen)
+
+    return let(values, scan)

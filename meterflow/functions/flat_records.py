@@ -10,6 +10,7 @@ import sys
 from collections.abc import Iterable
 from functools import lru_cache
 from itertools import pairwise
+from json.decoder import WHITESPACE
 from json.encoder import encode_basestring
 
 import pyarrow as pa
@@ -33,6 +34,7 @@ _KINDS = {
     list: "empty_array",
     dict: "empty_object",
 }
+_CLOSERS = {list: "]", dict: "}"}
 _TEXTLESS_JSON = {"null": "null", "empty_array": "[]", "empty_object": "{}"}
 
 
@@ -64,8 +66,8 @@ def flatten_json(
         is_json, counts, offsets, keys, values = [], [], [0], [], []
         for document in documents:
             try:
-                root, parsed = decoder.decode(document or ""), True
-            except (ValueError, RecursionError):
+                root, parsed = _decode(decoder, document or ""), True
+            except ValueError:
                 root, parsed = None, False
             leaves = None
             if type(root) is dict:
@@ -123,17 +125,65 @@ def _refuse_constant(name: str):
     raise ValueError(f"{name} is not standard JSON")
 
 
+def _decode(decoder: json.JSONDecoder, text: str):
+    try:
+        return decoder.decode(text)
+    except RecursionError:
+        return _decode_without_recursion(decoder, text)
+
+
+def _decode_without_recursion(decoder: json.JSONDecoder, text: str):
+    """Keep the open containers in a list, and leave only the scalars to the standard decoder."""
+    place, document = 0, []
+    open_containers = [document]
+
+    def takes(mark: str) -> bool:
+        nonlocal place
+        place = WHITESPACE.match(text, place).end()
+        found = text.startswith(mark, place)
+        place += found
+        return found
+
+    def scalar():
+        nonlocal place
+        if takes("[") or takes("{"):
+            raise ValueError("a container can't be a member's name")
+        value, place = decoder.raw_decode(text, place)
+        return value
+
+    while True:
+        container = open_containers[-1]
+        if type(container) is dict and not (type(name := scalar()) is str and takes(":")):
+            raise ValueError("a member needs a name and a colon")
+        value = [] if takes("[") else {} if takes("{") else scalar()
+        if type(container) is dict:
+            container[name] = value
+        else:
+            container.append(value)
+        if type(value) in _CLOSERS and not takes(_CLOSERS[type(value)]):
+            open_containers.append(value)
+            continue
+        while len(open_containers) > 1 and takes(_CLOSERS[type(open_containers[-1])]):
+            open_containers.pop()
+        if len(open_containers) == 1 and WHITESPACE.fullmatch(text, place):
+            return document[0]
+        if len(open_containers) == 1 or not takes(","):
+            raise ValueError("a value is followed by something else than a comma or its container's end")
+
+
 def _walk(members: list[tuple], separator: str, replacement: str | None, erase: str) -> dict:
     """The leaves under a root's members, by key. They are visited in document order, so a later one overwrites."""
-    leaves = {}
-    open_containers = [("", iter(members))]
+    leaves, prefix = {}, ""
+    open_containers = [(0, iter(members))]
     while open_containers:
-        prefix, children = open_containers[-1]
+        prefix_length, children = open_containers[-1]
+        prefix = prefix[:prefix_length]
         for name, value in children:
             path = f"{prefix}{name if replacement is None else str(name).replace(separator, replacement)}"
             kind = type(value)
             if (kind is dict or kind is list) and value:
-                open_containers.append((path + separator, iter(value.items()) if kind is dict else enumerate(value)))
+                prefix = path + separator
+                open_containers.append((len(prefix), iter(value.items()) if kind is dict else enumerate(value)))
                 break
             leaves[path.replace(erase, "")] = value
         else:

@@ -3,7 +3,12 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from meterflow.functions.expressions import let
+from meterflow.functions.expressions import let, running
+
+_LAYER_DEPTH = 400
+
+# A string, a bracket, or a stretch without either.
+_TOKEN = r'''(?s)"[^"\\]*+(?:\\.[^"\\]*+)*+"?|[\[\]{}]|[^"\[\]{}]++'''
 
 
 def encode_payload(text: Column) -> Column:
@@ -29,20 +34,60 @@ def utf8_text(data: Column) -> Column:
 def parse_json(text: Column) -> Column:
     """A variant if the text is exactly one JSON value, otherwise null.
 
-    Spark stops reading after the first value and ignores what follows. The text is therefore parsed as the first
+    Spark's parser gives up at 1,000 levels. In a text that is deeper, the containers below ``_LAYER_DEPTH`` levels
+    are checked apart, and the variant holds each as a string of its JSON text.
+    """
+    return let(text, lambda source: F.coalesce(_parse_whole(source), let(_quote_deep_values(source), _parse_whole)))
+
+
+def _parse_whole(source: Column) -> Column:
+    """Spark stops reading after the first value and ignores what follows. The text is therefore parsed as the first
     item of an array whose second item is its own hash, which the parser reaches only if nothing lies between.
     """
+    seal = F.xxhash64(source)
+    return let(
+        F.try_parse_json(F.concat(F.lit("["), source, F.lit(","), seal.cast("string"), F.lit("]"))),
+        lambda pair: F.when(
+            F.try_variant_get(pair, "$[1]", "bigint") == seal, F.try_variant_get(pair, "$[0]", "variant")
+        ),
+    )
+
+
+def _quote_deep_values(source: Column) -> Column:
+    """The text with its deepest containers as strings, or null if it has none or isn't JSON at every depth.
+
+    Tokens are sorted into layers by depth. Each layer must parse on its own, as a list of its outermost containers in
+    which an empty array stands for each container of the next layer.
+    """
+
+    def step(token: Column) -> Column:
+        return token.isin("[", "{").cast("int") - token.isin("]", "}").cast("int")
+
+    def placed(token: Column, depth_after: Column) -> Column:
+        level = depth_after - (step(token) >= 0).cast("int")
+        edge = F.when(level % _LAYER_DEPTH == 0, step(token)).otherwise(0)
+        return F.struct(token.alias("text"), (level / _LAYER_DEPTH).cast("int").alias("layer"), edge.alias("edge"))
+
+    def seen_from(layer: Column, token: Column) -> Column:
+        own = F.when(token["edge"] == 1, F.concat(F.lit(","), token["text"])).otherwise(token["text"])
+        return F.when(token["layer"] == layer, own).when((token["layer"] == layer + 1) & (token["edge"] == 1), "[]")
+
+    def quoted(token: Column) -> Column:
+        escaped = F.regexp_extract(F.to_json(F.array(token["text"])), r'(?s)\["(.*)"]', 1)
+        before, after = (F.when((token["layer"] == 1) & (token["edge"] == edge), '"') for edge in (1, -1))
+        return F.when(token["layer"] > 0, F.concat_ws("", before, escaped, after)).otherwise(token["text"])
+
+    def rewrite(tokens: Column) -> Column:
+        def parses(layer: Column) -> Column:
+            parts = F.transform(tokens, lambda token: seen_from(layer, token))
+            return F.try_parse_json(F.concat_ws("", F.lit("[0"), parts, F.lit("]"))).isNotNull()
 
-    def parse_sealed(source: Column) -> Column:
-        seal = F.xxhash64(source)
-        return let(
-            F.try_parse_json(F.concat(F.lit("["), source, F.lit(","), seal.cast("string"), F.lit("]"))),
-            lambda pair: F.when(
-                F.try_variant_get(pair, "$[1]", "bigint") == seal, F.try_variant_get(pair, "$[0]", "variant")
-            ),
-        )
+        deepest = F.array_max(tokens["layer"])
+        is_sound = (deepest > 0) & F.forall(F.sequence(F.lit(0), deepest), parses)
+        return F.when(is_sound, F.concat_ws("", F.transform(tokens, quoted)))
 
-    return let(text, parse_sealed)
+    tokens = F.when(F.octet_length(source) > 2 * _LAYER_DEPTH, F.regexp_extract_all(source, F.lit(_TOKEN), 0))
+    return let(let(tokens, lambda found: F.zip_with(found, running(F.transform(found, step)), placed)), rewrite)
 
 
 def members(value: Column) -> Column:

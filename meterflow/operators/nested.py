@@ -11,7 +11,7 @@ from meterflow.functions.flat_records import flatten_json, nest_json
 from meterflow.functions.payloads import items, members, parse_json
 from meterflow.operators.columns import quoted, with_computed
 
-_ROWS = "array<array<struct<key: string, value: variant>>>"
+_PAGE_ROWS = 65_536
 
 
 def json_leaves(
@@ -62,33 +62,30 @@ def explode_json(
         name = member["key"] if replacement is None else F.replace(member["key"], F.lit(separator), F.lit(replacement))
         return _cell(name if parent is None else F.concat(parent, F.lit(separator), name), member["value"])
 
-    def rows_of(cell: Column, depth: int) -> Column:
-        itself = F.array(F.array(cell))
-        if depth > max_depth:
-            return itself
+    def choices(cell: Column) -> Column:
+        """The ways to replace a cell by cells of the next depth: one for an object, and one per item for a list."""
 
-        def expand(entries: Column) -> Column:
+        def opened(entries: Column) -> Column:
             only = F.get(entries, 0)["value"]
             collapses = (F.size(entries) == 1) & members(only).isNull() & items(only).isNull()
-            children = F.coalesce(
-                F.when(collapses, F.array(_cell(cell["key"], only))),
-                F.transform(entries, lambda member: child(cell["key"], member)),
-                F.transform(F.slice(items(cell["value"]), 1, max_items), lambda item: _cell(cell["key"], item)),
-            )
-            return let(
-                F.transform(children, lambda each: rows_of(each, depth + 1)),
-                lambda parts: F.when(F.coalesce(F.size(parts), F.lit(0)) <= 0, itself)
-                .when(entries.isNull(), F.flatten(parts))
-                .otherwise(_combinations(parts)),
+            first_items = F.slice(items(cell["value"]), 1, max_items)
+            return (
+                F.when(collapses, F.array(F.array(_cell(cell["key"], only, is_open=False))))
+                .when(F.size(entries) > 0, F.array(F.transform(entries, lambda member: child(cell["key"], member))))
+                .otherwise(F.transform(first_items, lambda item: F.array(_cell(cell["key"], item))))
             )
 
-        return let(F.map_entries(members(cell["value"])), expand)
+        found = F.when(cell["is_open"], let(F.map_entries(members(cell["value"])), opened))
+        itself = F.array(F.array(_cell(cell["key"], cell["value"], is_open=False)))
+        return let(found, lambda ways: F.when(F.size(ways) > 0, ways).otherwise(itself))
 
+    others = [quoted(name) for name in documents.columns if name != text]
     root = F.map_entries(members(parse_json(F.col(text))))
     root = F.filter(root, lambda member: ~member["key"].isin(list(skip_root)))
-    parts = F.transform(F.transform(root, lambda member: child(None, member)), lambda cell: rows_of(cell, 2))
-    rows = F.transform(_combinations(parts), _as_map)
-    return documents.select(*(name for name in documents.columns if name != text), F.explode(rows).alias("cells"))
+    rows = with_computed(documents, cells=F.transform(root, lambda member: child(None, member)))
+    for _ in range(2, max_depth + 1):
+        rows = _combinations(with_computed(rows, _parts=F.transform("cells", choices)), others)
+    return rows.select(*others, F.explode(F.array_compact(F.array(_as_map(F.col("cells"))))).alias("cells"))
 
 
 def nest_columns(rows: DataFrame, names: Sequence[str], *, separator: str = "_", arrays: bool = False) -> DataFrame:
@@ -133,17 +130,35 @@ def flatten_columns(rows: DataFrame, *, separator: str = "_") -> DataFrame:
     return rows.select(*leaves(rows.schema, ()))
 
 
-def _cell(name: Column, value: Column) -> Column:
-    return F.struct(name.alias("key"), value.alias("value"))
+def _cell(name: Column, value: Column, is_open: bool = True) -> Column:
+    return F.struct(name.alias("key"), value.alias("value"), F.lit(is_open).alias("is_open"))
+
+
+def _combinations(rows: DataFrame, others: Sequence[str]) -> DataFrame:
+    """One row of ``cells`` for every way of taking one choice from each of a row's ``_parts``.
 
+    Only the numbers of the combinations are exploded, page by page, and each is spelt out afterwards as a number of
+    mixed radix. So no row ever holds the product.
+    """
+
+    def product(sizes: Column) -> Column:
+        return F.aggregate(sizes, F.lit(1).cast("bigint"), lambda total, size: total * size)
 
-def _combinations(parts: Column) -> Column:
-    """Every way of taking one row from each part of a document."""
+    def chosen(part: Column, stride: Column) -> Column:
+        return F.get(part, (F.call_function("div", F.col("_number"), stride) % F.size(part)).cast("int"))
 
-    def extend(rows: Column, part: Column) -> Column:
-        return F.flatten(F.transform(rows, lambda row: F.transform(part, lambda more: F.concat(row, more))))
+    def one_by_one(numbers: str) -> Column:
+        # Generated code would buffer all the rows that come of one input row. A lambda keeps the step out of it.
+        return F.explode(let(F.expr(numbers), lambda sequence: sequence))
 
-    return F.aggregate(parts, F.expr(f"cast(array(array()) as {_ROWS})"), extend)
+    sized = with_computed(rows.select(*others, "_parts"), _sizes=F.transform("_parts", lambda part: F.size(part)))
+    strides = F.transform("_sizes", lambda size, at: F.when(size > 1, product(F.slice("_sizes", 1, at))).otherwise(1))
+    numbered = (
+        with_computed(sized, _strides=strides, _count=product(F.col("_sizes")))
+        .withColumn("_page", one_by_one(f"sequence(0, _count - 1, {_PAGE_ROWS})"))
+        .withColumn("_number", one_by_one(f"sequence(_page, least(_page + {_PAGE_ROWS}, _count) - 1)"))
+    )
+    return with_computed(numbered, cells=F.flatten(F.zip_with("_parts", "_strides", chosen))).select(*others, "cells")
 
 
 def _as_map(cells: Column) -> Column:
@@ -153,4 +168,4 @@ def _as_map(cells: Column) -> Column:
         unique = F.filter(F.reverse(cells), lambda cell, index: F.array_position(names, cell["key"]) == index + 1)
         return F.when(F.size(F.array_distinct(names)) == F.size(names), cells).otherwise(unique)
 
-    return F.map_from_entries(let(F.reverse(cells["key"]), last_of_each))
+    return let(let(F.reverse(cells["key"]), last_of_each), lambda last: F.map_from_arrays(last["key"], last["value"]))
