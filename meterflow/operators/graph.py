@@ -1,15 +1,23 @@
 """Links between members that have at least two items in common, and the groups that such links form."""
 
+from collections.abc import Iterator
 from itertools import count
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from meterflow.operators.bitmaps import least_connected, overlap_matrix
 from meterflow.session import checkpointed
 
 # An item held by more members than this is crowded, and its holders are never paired off.
 CROWD_SIZE = 64
 
+# The distinct sets of crowded items that one task compares with as many others.
+BLOCK_SIZE = 2048
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Give each end of the edges ``(member, partner)`` a ``component`` label that exactly the connected ones share.
@@ -38,7 +46,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return labels
 
 
-def double_links(holdings: DataFrame, crowd_size: int = CROWD_SIZE) -> tuple[DataFrame, DataFrame]:
+def double_links(
+    holdings: DataFrame, crowd_size: int = CROWD_SIZE, block_size: int = BLOCK_SIZE
+) -> tuple[DataFrame, DataFrame]:
     """Link the members of distinct ``(member, item)`` rows that have at least two items in common.
 
     Returns each linked member's exact number of ``links``, and edges that connect the same groups as the links do.
@@ -58,9 +68,7 @@ def double_links(holdings: DataFrame, crowd_size: int = CROWD_SIZE) -> tuple[Dat
         edges = pairs.where("rare_items >= 2").select("member", "partner")
         return _degrees(edges), edges
 
-    # Each member's crowded items, the most crowded first. The order is the same for all members.
-    ranked = F.sort_array(F.collect_list(F.struct("count", "item")), asc=False)["item"]
-    crowds = checkpointed(sized.where(f"count > {crowd_size}").groupBy("member").agg(ranked.alias("items")))
+    crowds = checkpointed(crowded.groupBy("member").agg(F.sort_array(F.collect_list("item")).alias("items")))
     common = F.coalesce(F.array_size(F.array_intersect("items", "others")), F.lit(0))
     listed = (
         pairs.join(crowds, "member", "left")
@@ -68,7 +76,7 @@ def double_links(holdings: DataFrame, crowd_size: int = CROWD_SIZE) -> tuple[Dat
         .where((common < 2) & (common + F.col("rare_items") >= 2))
         .select("member", "partner")
     )
-    counted, spanning = _crowd_links(crowds.where("size(items) >= 2"))
+    counted, spanning = _crowd_links(crowds.where("size(items) >= 2"), block_size)
     links = _degrees(listed).unionByName(counted).groupBy("member").agg(F.sum("links").alias("links"))
     return links, listed.unionByName(spanning)
 
@@ -78,35 +86,34 @@ def _degrees(edges: DataFrame) -> DataFrame:
     return ends.groupBy("member").agg(F.count("*").alias("links"))
 
 
-def _crowd_links(crowds: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _crowd_links(crowds: DataFrame, block_size: int) -> tuple[DataFrame, DataFrame]:
     """Count the partners that share two crowded items with each member, and connect them by stars.
 
-    Members with the same items act as one kind. All holders of two items meet in that couple's hub, and a partner is
-    counted in the hub of the first two items in common: among all the hub's holders, less those who also share an
-    earlier item. Holders with the same earlier items are merged, and the largest hubs have the fewest earlier items.
+    Members with the same items act as one kind. Kinds are sorted into blocks, and two blocks that have two items in
+    common are compared as bitmaps. Such a comparison gives one row per kind, however many links it finds.
     """
-    kinds = checkpointed(crowds.groupBy("items").agg(F.count("*").alias("weight"), F.min("member").alias("kind")))
-    with_second = kinds.select("*", F.posexplode("items").alias("place", "second"))
-    before_second = F.slice("items", 1, F.col("place"))
-    hub = ["first", "second"]
-    seats = with_second.select("*", F.explode(before_second).alias("first")).select(
-        "kind", "weight", *hub, F.array_except(before_second, F.array("first")).alias("earlier")
-    )
-    merged = seats.groupBy(*hub, "earlier").agg(F.sum("weight").alias("weight"), F.min("kind").alias("kind"))
-    benches = checkpointed(merged)
-    hubs = benches.groupBy(*hub).agg(F.sum("weight").alias("holders"), F.min("kind").alias("host"))
-
-    by_item = benches.select(*hub, F.explode("earlier").alias("item"), "earlier", "weight")
-    met_earlier = (
-        by_item.drop("weight")
-        .join(by_item.withColumnRenamed("earlier", "theirs"), [*hub, "item"])
-        .where(F.col("item") == F.get(F.array_intersect("earlier", "theirs"), 0))
-        .groupBy(*hub, "earlier")
-        .agg(F.sum("weight").alias("met"))
-    )
-    hosted = checkpointed(seats.join(hubs, hub).join(met_earlier, [*hub, "earlier"], "left").drop(*hub, "earlier"))
-    # A member meets itself exactly once, in the hub of its first two items.
-    per_kind = hosted.groupBy("kind").agg(F.expr("sum(holders - coalesce(met, 0)) - 1 as links"))
+    kinds = crowds.groupBy("items").agg(F.count("*").alias("weight"), F.min("member").alias("kind"))
+    in_order = kinds.repartitionByRange(kinds.count() // block_size + 1, "items")
+    kinds = checkpointed(in_order.withColumn("block", F.spark_partition_id()))
+    held = kinds.select("block", F.explode("items").alias("item")).distinct()
+    sharing = held.join(held.toDF("other", "item"), "item").groupBy("block", "other").count().where("count >= 2")
+    entry = F.struct("kind", "weight", F.transform("items", lambda item: F.xxhash64(item)).alias("items"))
+    blocks = kinds.groupBy("block").agg(F.collect_list(entry).alias("own"))
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for own, theirs in ((a.values, b.values) for batch in batches for a, b in zip(*batch.columns)):
+            linked = overlap_matrix(*(list(side.field("items").to_numpy(False)) for side in (own, theirs))) >= 2
+            links = linked @ theirs.field("weight").to_numpy()
+            names = pa.concat_arrays([own.field("kind"), theirs.field("kind")])
+            order = pc.sort_indices(names).to_numpy()
+            hosts = names.take(order[least_connected(linked, np.argsort(order))[: len(own)]])
+            yield pa.record_batch({"kind": own.field("kind"), "host": hosts, "links": links}).filter(links > 0)
+
+    name_type = kinds.schema["kind"].dataType.simpleString()
+    paired = sharing.join(blocks, "block").join(blocks.toDF("other", "theirs"), "other").select("own", "theirs")
+    compared = checkpointed(paired.mapInArrow(compare, f"kind {name_type}, host {name_type}, links bigint"))
+    # A member meets itself exactly once, in its own block.
+    per_kind = compared.groupBy("kind").agg((F.sum("links") - 1).alias("links"))
     members = crowds.join(kinds, "items").select("member", "kind")
-    stars = members.toDF("member", "partner").union(hosted.select("kind", "host").distinct())
+    stars = members.toDF("member", "partner").union(compared.select("kind", "host").distinct())
     return members.join(per_kind, "kind").select("member", "links"), stars

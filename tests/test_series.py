@@ -4,6 +4,8 @@ import itertools
 import random
 import statistics
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -107,7 +109,7 @@ def test_double_links_equal_comparing_all_pairs(spark, crowd_size):
     held = {member: set(chance.choices(range(60), weights, k=chance.randint(1, 7))) for member in range(120)}
     pairs = [pair for pair in itertools.combinations(held, 2) if len(held[pair[0]] & held[pair[1]]) >= 2]
     holdings = table(spark, "member int, item int", [(member, item) for member in held for item in held[member]])
-    links, edges = double_links(holdings, crowd_size)
+    links, edges = double_links(holdings, crowd_size, block_size=25)
     degrees = [(member, sum(member in pair for pair in pairs)) for member in held]
     assert_same(links.where("links > 0"), [row for row in degrees if row[1]])
     assert groups_of(rows_of(edges)) == groups_of(pairs)
@@ -119,3 +121,12 @@ def test_a_fleet_wide_blackout_is_not_paired_off(spark):
     links, edges = double_links(holdings)
     assert_same(links.groupBy("links").count(), [(size - 1, size)])
     assert edges.count() < 2 * size
+
+
+def test_thousands_of_different_outage_histories_get_their_exact_links(spark):
+    is_out = np.random.default_rng(0).random((5000, 30)) < np.linspace(0.05, 0.8, 5000)[:, None]
+    links, edges = double_links(spark.createDataFrame(pa.table(list(np.nonzero(is_out)), ["member", "item"])))
+    bitmaps = is_out.astype(np.float32)
+    degrees = (bitmaps @ bitmaps.T >= 2).sum(axis=1) - (is_out.sum(axis=1) >= 2)
+    assert_same(links, [(member, degree) for member, degree in enumerate(degrees.tolist()) if degree])
+    assert edges.count() < 4 * 5000
