@@ -21,7 +21,9 @@ DELAY_ALLOWANCE_SECONDS = 180
 SKETCH_PRECISION = 14
 
 
-def find_gaps(serving: DataFrame, lake: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
+def find_gaps(
+    serving: DataFrame, lake: DataFrame, zone: str = LOCAL_ZONE, slice_seconds: int = SLICE_SECONDS
+) -> DataFrame:
     """The holes in each stored series, with the number of times inside each for which the lake has a reading.
 
     Instead of a range join, the times of both tables form one series in which each looks back to the latest stored one.
@@ -34,7 +36,7 @@ def find_gaps(serving: DataFrame, lake: DataFrame, zone: str = LOCAL_ZONE) -> Da
     times = stored.unionByName(offered, True).withColumn("place", 2 * F.col("t") + from_lake.cast("int"))
     is_new = from_lake & (F.col("previous_t") < F.col("t"))
     stretches = (
-        with_neighbours(times, GATEWAY, "place", previous=["t", "stored_t"], slice_seconds=2 * SLICE_SECONDS)
+        with_neighbours(times, GATEWAY, "place", previous=["t", "stored_t"], slice_seconds=2 * slice_seconds)
         .where(is_new | (F.col("stored_t") - F.col("previous_stored_t") > MAX_STEP))
         .groupBy(*GATEWAY, F.col("previous_stored_t").alias("start"))
         .agg(F.max("stored_t").alias("end"), F.count_if(is_new).alias("recoverable"))
@@ -49,11 +51,12 @@ def find_gaps(serving: DataFrame, lake: DataFrame, zone: str = LOCAL_ZONE) -> Da
     )
 
 
-def find_stuck_meters(serving: DataFrame, min_readings: int = 4) -> DataFrame:
+def find_stuck_meters(serving: DataFrame, min_readings: int = 4, slice_seconds: int = SLICE_SECONDS) -> DataFrame:
     """The periods in which a live meter repeated exactly the same three voltages."""
     readings = timeline(serving, voltages=F.when(has_all_voltages() & ~is_dead(), F.struct(*VOLTAGES)))
-    runs = find_runs(readings, GATEWAY, "t", F.col("voltages")).where(F.col("readings") >= min_readings)
-    return runs.select(*GATEWAY, local_time("start", "start_ts"), local_time("end", "end_ts"), "readings", "state.*")
+    runs = find_runs(readings, GATEWAY, "t", F.col("voltages"), slice_seconds=slice_seconds)
+    stuck = runs.where(F.col("readings") >= min_readings)
+    return stuck.select(*GATEWAY, local_time("start", "start_ts"), local_time("end", "end_ts"), "readings", "state.*")
 
 
 def find_silent_sites(lake: DataFrame, sites: DataFrame, patience_seconds: int = HOUR) -> DataFrame:
@@ -92,16 +95,18 @@ def find_reversed_sensors(lake: DataFrame) -> DataFrame:
     return counted.where("2 * negative_readings > readings")
 
 
-def usual_intervals(serving: DataFrame) -> DataFrame:
-    """Each gateway's most common whole number of seconds between readings, the shortest among equals.
+def usual_intervals(serving: DataFrame, slice_seconds: int = SLICE_SECONDS) -> DataFrame:
+    """Each gateway's usual seconds between readings: the mean of those steps that round to the most common number.
 
-    The stored ``energy`` assumes ten minutes between readings, and ``energy_factor`` is what would correct it.
+    Of equally common numbers the lowest counts. The stored ``energy`` assumes ten minutes between readings, and
+    ``energy_factor`` is what would correct it.
     """
-    steps = with_neighbours(timeline(serving), GATEWAY, "t", previous=["t"]).where("previous_t is not null")
-    seconds = F.floor((F.col("t") - F.col("previous_t")) / MICROS + 0.5)
+    steps = with_neighbours(timeline(serving), GATEWAY, "t", previous=["t"], slice_seconds=slice_seconds)
+    seconds = (F.col("t") - F.col("previous_t")) / MICROS
     gateways = (
-        steps.groupBy(*GATEWAY, seconds.alias("seconds"))
-        .count()
+        steps.where("previous_t is not null")
+        .groupBy(*GATEWAY, F.floor(seconds + 0.5))
+        .agg(F.count("*").alias("count"), F.avg(seconds).alias("seconds"))
         .groupBy(*GATEWAY)
         .agg(
             F.min_by("seconds", F.struct(-F.col("count"), "seconds")).alias("interval_seconds"),

@@ -9,27 +9,27 @@ from meterflow.analytics.timeline import GATEWAY, MAX_STEP, local_date, timeline
 from meterflow.functions.clock import HOUR, MICROS
 from meterflow.functions.numbers import finite, is_finite
 from meterflow.functions.power import load_kw, one_minute_energy, ten_minute_energy
-from meterflow.operators.series import with_neighbours
+from meterflow.operators.series import SLICE_SECONDS, with_neighbours
 from meterflow.schemas import REGISTER
 
 
-def daily_energy(serving: DataFrame) -> DataFrame:
+def daily_energy(serving: DataFrame, slice_seconds: int = SLICE_SECONDS) -> DataFrame:
     """Each gateway's energy per day, as the sum of its register's steps. A step down is a reset and adds nothing."""
     registers = timeline(serving.where(is_finite(REGISTER)), register=F.col(REGISTER))
-    steps = with_neighbours(registers, GATEWAY, "t", previous=["register"]).where("previous_register is not null")
+    steps = with_neighbours(registers, GATEWAY, "t", previous=["register"], slice_seconds=slice_seconds)
     step = F.col("register") - F.col("previous_register")
-    return steps.groupBy(*GATEWAY, local_date()).agg(
+    return steps.where(step.isNotNull()).groupBy(*GATEWAY, local_date()).agg(
         F.count("*").alias("register_steps"),
         F.count_if(step < 0).alias("resets"),
         F.sum(F.greatest(step, F.lit(0.0))).alias("energy_kwh"),
     )
 
 
-def monthly_energy_rollup(serving: DataFrame, gateways: DataFrame) -> DataFrame:
+def monthly_energy_rollup(serving: DataFrame, gateways: DataFrame, slice_seconds: int = SLICE_SECONDS) -> DataFrame:
     """Energy per month at three levels, each of which adds up to the same total: asset, company and fleet."""
     owners = ["company_id", "asset_name"]
     months = (
-        daily_energy(serving)
+        daily_energy(serving, slice_seconds)
         .groupBy(*GATEWAY, F.trunc("local_date", "month").alias("month_start"))
         .agg(F.sum("energy_kwh").alias("energy_kwh"))
         .join(gateways, GATEWAY, "left")
@@ -44,14 +44,14 @@ def monthly_energy_rollup(serving: DataFrame, gateways: DataFrame) -> DataFrame:
     return named.select("month_start", "rollup_level", *owners, "gateway_count", "energy_kwh")
 
 
-def cross_check_energy(serving: DataFrame) -> DataFrame:
+def cross_check_energy(serving: DataFrame, slice_seconds: int = SLICE_SECONDS) -> DataFrame:
     """Metered energy beside three figures derived from load, over the pairs of readings for which all are known.
 
     A ratio far from 1 points to a faulty meter. The fixed-interval figures hold only for gateways of that interval.
     """
     # A missing register is NaN and not null, so that it is seen by the next reading and not skipped over.
     readings = timeline(serving, load=load_kw(), register=finite(REGISTER).otherwise(math.nan))
-    pairs = with_neighbours(readings, GATEWAY, "t", previous=["t", "load", "register"])
+    pairs = with_neighbours(readings, GATEWAY, "t", previous=["t", "load", "register"], slice_seconds=slice_seconds)
     span, step, load = F.col("t") - F.col("previous_t"), F.col("register") - F.col("previous_register"), F.col("load")
     days = (
         pairs.where((span <= MAX_STEP) & ~F.isnan(step) & (step >= 0))

@@ -8,7 +8,7 @@ from meterflow.functions.clock import MICROS, MINUTE, QUARTER_HOUR, floor_micros
 from meterflow.functions.numbers import comparable
 from meterflow.functions.power import is_dead, load_kw
 from meterflow.operators.medians import exact_medians
-from meterflow.operators.series import with_neighbours, with_trailing_mean
+from meterflow.operators.series import SLICE_SECONDS, with_neighbours, with_trailing_mean
 
 
 def _peak(value: str, *more: str) -> Column:
@@ -101,9 +101,15 @@ def coincident_peaks(serving: DataFrame, gateways: DataFrame) -> DataFrame:
     )
 
 
-def resample_load(serving: DataFrame, step_seconds: int = 10 * MINUTE, bridge_seconds: int = 30 * MINUTE) -> DataFrame:
+def resample_load(
+    serving: DataFrame,
+    step_seconds: int = 10 * MINUTE,
+    bridge_seconds: int = 30 * MINUTE,
+    slice_seconds: int = SLICE_SECONDS,
+) -> DataFrame:
     """Load on a common grid: as measured, or interpolated between readings at most ``bridge_seconds`` apart."""
-    pairs = with_neighbours(timeline(serving, load=load_kw()), GATEWAY, "t", previous=["t", "load"])
+    loads = timeline(serving, load=load_kw())
+    pairs = with_neighbours(loads, GATEWAY, "t", previous=["t", "load"], slice_seconds=slice_seconds)
     now, before, step = F.col("t"), F.col("previous_t"), step_seconds * MICROS
     # A reading supplies the grid times after its predecessor, or just its own time if that is too far back.
     since = F.when(now - before <= bridge_seconds * MICROS, before).otherwise(now - 1)

@@ -7,16 +7,17 @@ from meterflow.analytics.timeline import GATEWAY, local_date, local_time, minute
 from meterflow.functions.clock import QUARTER_HOUR, floor_micros
 from meterflow.functions.power import is_dead
 from meterflow.operators.graph import connected_components, double_links
-from meterflow.operators.series import find_runs
+from meterflow.operators.series import SLICE_SECONDS, find_runs
 
 
-def _dead_runs(serving: DataFrame) -> DataFrame:
-    return find_runs(timeline(serving, dead=is_dead()), GATEWAY, "t", F.when(F.col("dead"), True))
+def _dead_runs(serving: DataFrame, slice_seconds: int) -> DataFrame:
+    readings = timeline(serving, dead=is_dead())
+    return find_runs(readings, GATEWAY, "t", F.when(F.col("dead"), True), slice_seconds=slice_seconds)
 
 
-def find_outages(serving: DataFrame) -> DataFrame:
+def find_outages(serving: DataFrame, slice_seconds: int = SLICE_SECONDS) -> DataFrame:
     """Each run of dead readings, and when supply came back. Silence doesn't end an outage; only a live reading does."""
-    return _dead_runs(serving).select(
+    return _dead_runs(serving, slice_seconds).select(
         *GATEWAY,
         local_time("start", "start_ts"),
         local_time("end", "end_ts"),
@@ -26,10 +27,10 @@ def find_outages(serving: DataFrame) -> DataFrame:
     )
 
 
-def daily_uptime(serving: DataFrame) -> DataFrame:
+def daily_uptime(serving: DataFrame, slice_seconds: int = SLICE_SECONDS) -> DataFrame:
     """The share of each day's observed time in which a transformer was live."""
     days = (
-        with_duration(timeline(serving, dead=is_dead()))
+        with_duration(timeline(serving, dead=is_dead()), slice_seconds)
         .groupBy(*GATEWAY, local_date())
         .agg(
             minutes(F.sum("lasts")).alias("observed_minutes"),
@@ -39,13 +40,14 @@ def daily_uptime(serving: DataFrame) -> DataFrame:
     return days.withColumn("uptime_pct", F.try_divide("live_minutes", "observed_minutes") * 100)
 
 
-def feeder_groups(serving: DataFrame, gateways: DataFrame) -> DataFrame:
+def feeder_groups(serving: DataFrame, gateways: DataFrame, slice_seconds: int = SLICE_SECONDS) -> DataFrame:
     """Group the transformers that lose supply together, directly or through others: probably one feeder's.
 
     Two gateways of a company are linked if, in at least two quarter-hours, both began an outage. A single dead
     reading is more likely a meter dropout and doesn't count.
     """
-    starts = _dead_runs(serving).where("readings >= 2").join(gateways.where("company_id is not null"), GATEWAY)
+    outages = _dead_runs(serving, slice_seconds).where("readings >= 2")
+    starts = outages.join(gateways.where("company_id is not null"), GATEWAY)
     slot = F.struct("company_id", floor_micros(F.col("start"), QUARTER_HOUR).alias("slot"))
     links, edges = double_links(starts.select(F.col("gateway_serial").alias("member"), slot.alias("item")).distinct())
     components = connected_components(edges)

@@ -15,7 +15,7 @@ from meterflow.analytics.timeline import (
 from meterflow.functions.numbers import comparable, exceeds
 from meterflow.functions.power import RATED_LOADING_PCT, load_kva, loading_pct
 from meterflow.operators.enrichment import rated_gateways
-from meterflow.operators.series import find_runs
+from meterflow.operators.series import SLICE_SECONDS, find_runs
 
 
 def _with_loading(rows: DataFrame, gateways: DataFrame) -> DataFrame:
@@ -37,7 +37,7 @@ def most_loaded(serving: DataFrame, gateways: DataFrame, places: int = 10) -> Da
     return top.select("local_date", "place", *GATEWAY, "asset_name", "transformer_capacity", "peak_loading_pct")
 
 
-def find_overloads(serving: DataFrame, gateways: DataFrame) -> DataFrame:
+def find_overloads(serving: DataFrame, gateways: DataFrame, slice_seconds: int = SLICE_SECONDS) -> DataFrame:
     """The unbroken periods above rated capacity. A missed reading ends a period, as does any normal one."""
     runs = find_runs(
         _with_loading(timeline(serving, kva=load_kva()), gateways),
@@ -46,6 +46,7 @@ def find_overloads(serving: DataFrame, gateways: DataFrame) -> DataFrame:
         F.when(_is_overloaded(), True),
         max_gap_seconds=MAX_STEP_SECONDS,
         totals={"peak_loading_pct": (F.max, "loading"), "total": (F.sum, "loading")},
+        slice_seconds=slice_seconds,
     )
     return runs.select(
         *GATEWAY,
@@ -57,9 +58,10 @@ def find_overloads(serving: DataFrame, gateways: DataFrame) -> DataFrame:
     )
 
 
-def overload_time(serving: DataFrame, gateways: DataFrame) -> DataFrame:
+def overload_time(serving: DataFrame, gateways: DataFrame, slice_seconds: int = SLICE_SECONDS) -> DataFrame:
     """Each transformer's minutes above rated capacity per day, and their running total."""
-    readings = _with_loading(with_duration(timeline(serving, kva=load_kva())).where("kva is not null"), gateways)
+    timed = with_duration(timeline(serving, kva=load_kva()), slice_seconds)
+    readings = _with_loading(timed.where("kva is not null"), gateways)
     overload = F.sum(F.when(_is_overloaded(), F.col("lasts")).otherwise(0))
     days = readings.groupBy(*GATEWAY, local_date()).agg(overload.alias("overload"))
     so_far = F.sum("overload").over(Window.partitionBy(*GATEWAY).orderBy("local_date"))

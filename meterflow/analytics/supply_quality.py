@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from meterflow.analytics.timeline import GATEWAY, MAX_STEP_SECONDS, local_time, timeline
 from meterflow.functions import power
 from meterflow.functions.numbers import exceeds, finite, is_finite
-from meterflow.operators.series import find_runs
+from meterflow.operators.series import SLICE_SECONDS, find_runs
 from meterflow.schemas import CURRENT_DISTORTIONS, CURRENTS, PHASES, VOLTAGES
 
 # The band of good supply: 230 V within 6%, and 50 Hz within 1%.
@@ -63,7 +63,7 @@ def daily_quality(serving: DataFrame) -> DataFrame:
     )
 
 
-def find_excursions(serving: DataFrame) -> DataFrame:
+def find_excursions(serving: DataFrame, slice_seconds: int = SLICE_SECONDS) -> DataFrame:
     """The unbroken periods in which a live phase was ``under`` the voltage band or, failing that, ``over`` it."""
     live = [F.when(is_finite(name) & (F.col(name) != 0), F.abs(name)) for name in VOLTAGES]
     low, high = VOLTAGE_BAND
@@ -74,6 +74,7 @@ def find_excursions(serving: DataFrame) -> DataFrame:
         F.when(F.col("lowest") < low, "under").when(F.col("highest") > high, "over"),
         max_gap_seconds=MAX_STEP_SECONDS,
         totals={"lowest_volts": (F.min, "lowest"), "highest_volts": (F.max, "highest")},
+        slice_seconds=slice_seconds,
     )
     period = [local_time("start", "start_ts"), local_time("end", "end_ts")]
     return runs.select(*GATEWAY, *period, F.col("state").alias("kind"), "readings", "lowest_volts", "highest_volts")

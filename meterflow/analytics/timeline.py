@@ -1,10 +1,14 @@
-"""Stored readings as time series, with the local time ``t`` in microseconds so that it can be computed with."""
+"""Stored readings as time series, with the local time ``t`` in microseconds so that it can be computed with.
+
+Reports that follow a series in order take ``slice_seconds``, the stretch of one gateway's time that a task sorts. It
+never changes a result. Shorten it for gateways that report so fast that an hour of theirs is too much for one task.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterflow.functions.clock import DAY, MICROS, MINUTE, QUARTER_HOUR, clock_from_micros, clock_micros, floor_micros
-from meterflow.operators.series import with_neighbours
+from meterflow.operators.series import SLICE_SECONDS, with_neighbours
 
 GATEWAY = ["gateway_serial"]
 
@@ -19,10 +23,11 @@ def timeline(serving: DataFrame, **values: Column) -> DataFrame:
     return serving.select(*GATEWAY, time, *(value.alias(name) for name, value in values.items()))
 
 
-def with_duration(series: DataFrame) -> DataFrame:
+def with_duration(series: DataFrame, slice_seconds: int = SLICE_SECONDS) -> DataFrame:
     """Add how long each reading ``lasts``: until the next, but at most one step. The last one lasts no time."""
     lasts = F.least(F.coalesce("next_t", "t") - F.col("t"), F.lit(MAX_STEP))
-    return with_neighbours(series, GATEWAY, "t", following=["t"]).withColumn("lasts", lasts)
+    followed = with_neighbours(series, GATEWAY, "t", following=["t"], slice_seconds=slice_seconds)
+    return followed.withColumn("lasts", lasts)
 
 
 def local_date(time: str = "t") -> Column:

@@ -154,10 +154,10 @@ WHERE isfinite(kw) AND kw <> 0 GROUP BY ALL HAVING negative_readings > readings
 
 REPORTING_INTERVALS = f"""
 WITH counted AS (
-    SELECT gateway_serial, seconds, count(*) AS n
-    FROM (SELECT gateway_serial, round(epoch(local_ts - lag(local_ts) OVER {SERIES})) AS seconds FROM serving_readings)
-    WHERE seconds IS NOT NULL GROUP BY ALL)
-SELECT gateway_serial, CAST(first(seconds ORDER BY n DESC, seconds) AS BIGINT) AS interval_seconds,
+    SELECT gateway_serial, avg(step) AS seconds, count(*) AS n
+    FROM (SELECT gateway_serial, epoch(local_ts - lag(local_ts) OVER {SERIES}) AS step FROM serving_readings)
+    WHERE step IS NOT NULL GROUP BY gateway_serial, round(step))
+SELECT gateway_serial, first(seconds ORDER BY n DESC, seconds) AS interval_seconds,
        CAST(sum(n) AS BIGINT) AS steps, max(n) AS regular_steps, interval_seconds / 600 AS energy_factor
 FROM counted GROUP BY gateway_serial
 """

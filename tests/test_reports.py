@@ -1,13 +1,17 @@
 """The reports at their edges, on readings few enough to work out by hand."""
 
+import inspect
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 
 import pytest
 
-from meterflow.analytics import data_health, energy, load, outages, overload
-from meterflow.operators import alarms
-from meterflow.schemas import ACTIVE_POWERS, POWER_FACTORS, REGISTER, VOLTAGES
-from tests.builders import DEAD, NAN, at, lake_row, local, serving_row, table
+from meterflow.analytics import data_health, energy, load, models, outages, overload, supply_quality
+from meterflow.operators import alarms, job_logs
+from meterflow.operators.messages import profile_keys
+from meterflow.schemas import ACTIVE_POWERS, CURRENT_DISTORTIONS, CURRENTS, POWER_FACTORS, REGISTER, VOLTAGES, typed
+from meterflow.sources.inputs import read_table
+from tests.builders import DEAD, NAN, READING, REGISTRY, at, lake_row, local, message_rows, serving_row, table
 from tests.comparison import assert_same
 
 DAY, NEXT_DAY = date(2025, 3, 5), date(2025, 3, 6)
@@ -24,6 +28,14 @@ def drawing(minutes: float, kw: float) -> dict:
     return serving_row(minutes, **dict(zip(ACTIVE_POWERS, [-kw, None, NAN])), **dict.fromkeys(POWER_FACTORS, 1.0))
 
 
+def volts(minutes: float, *phases: float | None, **values) -> dict:
+    return serving_row(minutes, **dict(zip(VOLTAGES, phases)), **values)
+
+
+def of(serial: str, row: dict) -> dict:
+    return {**row, "gateway_serial": serial}
+
+
 def test_register_energy_through_a_gap_a_reset_and_midnight(serving):
     registers = [(0, 100.0), (10, NAN), (300, 130.0), (310, 2.0), (MIDNIGHT, 9.0)]
     days = energy.daily_energy(serving(serving_row(minutes, **{REGISTER: kwh}) for minutes, kwh in registers))
@@ -83,3 +95,172 @@ def test_alarm_states_around_a_window_without_samples(spark):
     changes = alarms.state_changes(alarms.evaluate(samples, table(spark, "alarm_rules", [("rule", "m", "AN1", 3.0)])))
     states = [(0, alarms.OK), (5, alarms.ALARM), (15, alarms.NO_DATA), (20, alarms.ALARM), (25, alarms.NO_DATA)]
     assert_same(changes.select("window_start", "alarm_state"), [(at(minutes), state) for minutes, state in states])
+
+
+def test_only_the_exact_non_critical_tier_gets_daily_alerts_by_local_day(spark):
+    means = [(0, 4.0), (5, 3.0000004), (10, 6.0), (MIDNIGHT, 5.0)]
+    rows = [("m", "A", at(minutes), mean) for minutes, mean in means] + [("m", serial, at(1), 7.0) for serial in "BC"]
+    judged = alarms.evaluate(table(spark, "metric_samples", rows), table(spark, "alarm_rules", [("r", "m", None, 3.0)]))
+    sites = table(spark, "sites", [("A", 1, None, "NON_CRITICAL", False), ("B", 2, None, "non_critical", True)])
+    assert_same(
+        alarms.alerts_by_tier(judged, sites),
+        [
+            ("r", "A", "daily", DAY, at(0), at(10), 2, 6.0),
+            ("r", "A", "daily", NEXT_DAY, at(MIDNIGHT), at(MIDNIGHT), 1, 5.0),
+            *(("r", serial, "immediate", DAY, at(0), at(0), 1, 7.0) for serial in "BC"),
+        ],
+    )
+
+
+def test_a_rule_gets_the_first_verdict_that_applies(spark):
+    samples = table(spark, "metric_samples", [("m", "A", at(0), 3.0), ("m", "B", at(0), 4.0), ("n", None, at(0), 9.0)])
+    rules = [("misspelt", "M", None, 0.0), ("idle", "n", None, 0.0), ("level", "m", "A", 3.0), ("low", "m", None, 2.0)]
+    assert_same(
+        alarms.audit_rules(samples, table(spark, "alarm_rules", [*rules, ("fleet", "m", None, 3.0)])),
+        [
+            ("misspelt", 0, 0, 0, "unknown_metric"),
+            ("idle", 0, 0, 0, "no_data"),
+            ("level", 1, 1, 0, "never"),
+            ("low", 2, 2, 2, "always"),
+            ("fleet", 2, 2, 1, "sometimes"),
+        ],
+    )
+
+
+def test_an_entry_is_one_error_if_it_holds_the_exact_tag(spark):
+    entries = [(0, "a [ERROR] b [ERROR]"), (0, "a [ERROR] b [ERROR]"), (0.99, None), (1, "[error]"), (3, "ERROR")]
+    minutes = job_logs.error_minutes(table(spark, "job_logs", [("j", at(when), None, text) for when, text in entries]))
+    assert_same(minutes, [("j", at(0), 3, 2, "ALARM"), ("j", at(1), 1, 0, "OK"), ("j", at(3), 1, 0, "OK")])
+
+
+def test_a_run_counts_in_the_hour_it_began_and_is_timed_only_if_it_ended(spark):
+    entries = [(59, "a", "START"), (61, "a", "END"), (0, "b", "END"), (0.5, "b", "[ERROR]"), (5, None, "[ERROR]")]
+    entries += [(60, "c", None), (70, "c", "END ")]
+    hours = job_logs.run_health(table(spark, "job_logs", [("j", at(when), *rest) for when, *rest in entries]))
+    assert_same(hours, [("j", at(0), 2, 1, 0, 75.0, 120.0), ("j", at(60), 1, 0, 1, None, None)])
+
+
+def test_a_key_profile_takes_the_range_of_json_numbers_only(spark):
+    documents = [*({**READING, "hz": value} for value in (49, 49, 51.5, "99", None, True)), {"hz": "x"}, [1]]
+    profile = profile_keys(table(spark, "device_messages", message_rows(documents)), REGISTRY).where("flat_key = 'hz'")
+    wanted = [("meter", "hz", 6, 1, 3, 1, 49.0, 51.5, "frequency"), ("(none)", "hz", 1, 0, 0, 1, None, None, None)]
+    assert_same(profile, wanted)
+
+
+def test_the_earlier_of_two_nearly_equal_peaks_wins_and_dead_rows_are_left_out(spark, serving):
+    rows = serving([drawing(0, 30.0), drawing(10, 30.0000003), drawing(20, 0.0), {**drawing(30, 99.0), **DEAD}])
+    wanted = [("AN1", DAY, None, 3, 0.0, 30.0000003, 20.0000001, local(0))]
+    assert_same(load.daily_load(rows, table(spark, "gateways", [])), wanted)
+
+
+def test_a_company_peaks_in_the_earlier_of_two_equal_slots(spark, serving):
+    loads = [("A", 0, 10.0), ("A", 14, 30.0), ("A", 15, 5.0), ("B", 1, 5.0), ("B", 15, 20.0), ("C", 15, 99.0)]
+    gateways = table(spark, "gateways", [("A", "T", 1.0, "co"), ("B", "T", 1.0, "co"), ("C", "T", 1.0, None)])
+    peaks = load.coincident_peaks(serving(of(serial, drawing(*row)) for serial, *row in loads), gateways)
+    assert_same(peaks, [("co", DAY, local(0), 25.0, 2, 40.0)])
+
+
+def test_every_level_of_the_rollup_has_the_same_total(spark, serving):
+    registers = [("A", 0, 1.0), ("A", 10, 4.0), ("B", 0, 9.0), ("B", 10, 2.0), ("C", 0, 0.0), ("C", 9, 5.0)]
+    rows = serving(of(serial, serving_row(minutes, **{REGISTER: kwh})) for serial, minutes, kwh in registers)
+    gateways = table(spark, "gateways", [("A", "T", 1.0, "co"), ("B", "T", 1.0, "co")])
+    levels = [("asset", "co", "T", 2, 3.0), ("asset", "(none)", "(none)", 1, 5.0), ("fleet", "(all)", "(all)", 3, 8.0)]
+    levels += [("company", "co", "(all)", 2, 3.0), ("company", "(none)", "(all)", 1, 5.0)]
+    assert_same(energy.monthly_energy_rollup(rows, gateways), [(date(2025, 3, 1), *row) for row in levels])
+
+
+def test_energy_is_compared_only_over_close_pairs_with_rising_registers(serving):
+    steps = [(0, 20.0, 0.0), (15, 60.0, 8.0), (31, 1.0, 9.0), (32, 1.0, None), (33, 1.0, 11.0), (34, 1.0, 2.0)]
+    steps += [(MIDNIGHT - 1, 0.0, 5.0), (MIDNIGHT, 0.0, 5.0)]
+    days = energy.cross_check_energy(serving({**drawing(minutes, kw), REGISTER: kwh} for minutes, kw, kwh in steps))
+    assert_same(days, [("AN1", DAY, 1, 8.0, 10.0, 10.00002, 1.0, 1.25), ("AN1", NEXT_DAY, 1, *[0.0] * 4, None)])
+
+
+def test_equally_loaded_transformers_rank_by_serial(spark, serving):
+    loads = {"A": 50.0, "B": 50.0000001, "C": 60.0, "D": 99.0}
+    gateways = table(spark, "gateways", [(serial, "T", 0.0 if serial == "D" else 100.0) for serial in loads])
+    top = overload.most_loaded(serving(of(serial, drawing(0, kw)) for serial, kw in loads.items()), gateways, places=2)
+    assert_same(top, [(DAY, 1, "C", "T", 100.0, 60.0), (DAY, 2, "A", "T", 100.0, 50.0)])
+
+
+def test_the_edges_of_the_bands_are_good_supply(serving):
+    distortions = dict(zip(CURRENT_DISTORTIONS, [1.0, NAN, 2.0]))
+    rows = [volts(0, 216.0, -244.0, NAN, frequency=49.5, **distortions), volts(2, 0.0, 0.0, 0.0, frequency=0.0)]
+    rows.append(volts(1, 0.0, 215.9, 244.1, frequency=50.6, **{CURRENT_DISTORTIONS[0]: 6.0}))
+    assert_same(supply_quality.daily_quality(serving(rows)), [("AN1", DAY, 2, 1, 1, 1, 1, 3.0, 6.0)])
+
+
+def test_a_sagging_phase_breaches_only_the_two_sided_limit(serving):
+    phases = [(103.0, 103.0, 94.0), (100.0, 100.0, 100.0), (0.0, 0.0, 0.0), (-1.0, 9.0, 9.0), (None, 9.0, 1.0)]
+    days = supply_quality.compare_unbalance(serving(volts(minutes, *row) for minutes, row in enumerate(phases)))
+    assert_same(days, [("AN1", DAY, 2, 1.5, 3.0, 0, 1)])
+
+
+def test_a_voltage_drop_is_fitted_where_ten_rows_have_varying_current(serving):
+    rows = [volts(n, 302.0 - 2 * n, 100.0, 230.0, **dict(zip(CURRENTS, [n, n, 5.0]))) for n in map(float, range(11))]
+    fits = [("AN1", "a", 10, 302.0, -2.0, 1.0), ("AN1", "b", 10, 100.0, 0.0, None)]
+    assert_same(supply_quality.fit_voltage_drop(serving([*rows, *(of("few", row) for row in rows[:10])])), fits)
+
+
+def test_a_meter_is_stuck_after_four_equal_live_rows_whatever_the_gaps(serving):
+    firsts = [1.0] * 4 + [None] * 4 + [1.0] * 3 + [0.0] * 4
+    runs = data_health.find_stuck_meters(serving(volts(100 * n, first, 0.0, 0.0) for n, first in enumerate(firsts)))
+    assert_same(runs, [("AN1", local(0), local(300), 4, 1.0, 0.0, 0.0)])
+
+
+def test_reconciling_compares_the_magnitudes_of_first_copies(spark, serving):
+    lake = [lake_row(1, 0, **DEAD), lake_row(2, 0), lake_row(3, 1), lake_row(4, 2), lake_row(5, 3), lake_row(6, None)]
+    stored = [volts(0, None, NAN, 0.0), volts(1, -220.0), volts(2, 221.0), serving_row(MIDNIGHT)]
+    days = data_health.reconcile(table(spark, "lake_readings", lake), serving(stored))
+    assert_same(days, [("AN1", DAY, 2, 1, 1, 0), ("AN1", NEXT_DAY, 0, 0, 0, 1)])
+
+
+def test_three_deviations_are_not_yet_an_anomaly(spark, serving):
+    history = [*map(drawing, range(5), [9.0, 9.0, 9.0, 13.0, 0.0]), *map(drawing, range(60, 63), [1.0, 2.0, 3.0])]
+    loads = [(0, 16.0), (0, 3.0), (60, 2.0)]
+    rows = [(seq, 0, "AN1", at(minutes), kw) for seq, (minutes, kw) in enumerate(loads)]
+    schema = f"seq bigint, row_no int, gateway_serial string, ts timestamp, {typed(ACTIVE_POWERS, 'double')}"
+    scores = models.score_anomalies(table(spark, schema, rows), models.train_baselines(serving(history)))
+    wanted = [(0, 10.0, 3.0, False), (1, 10.0, -3.5, True), (2, None, None, None)]
+    assert_same(scores.select("seq", "expected_kw", "score", "is_anomaly"), wanted)
+
+
+def test_an_excursion_ignores_lost_phases_and_ends_when_its_kind_changes(serving):
+    rows = [volts(0, 216.0, 0.0, 244.0), volts(5, 200.0, 250.0, None), volts(20, 210.0), volts(25, 245.0)]
+    periods = supply_quality.find_excursions(serving([*rows, volts(41, 245.0)])).drop("gateway_serial")
+    over = [(local(minutes), local(minutes), "over", 1, 230.0, 245.0) for minutes in (25, 41)]
+    assert_same(periods, [(local(5), local(20), "under", 2, 200.0, 250.0), *over])
+
+
+def test_a_site_is_silent_after_more_than_an_hour(spark):
+    heard = {"A": 61, "B": 1, "C": 0, "off": 0}
+    lake = [of(serial, lake_row(0, 0, timestamp_extracted=at(minutes))) for serial, minutes in heard.items()]
+    sites = [(serial, 0, None, None, False if serial == "off" else None) for serial in [*heard, "new"]]
+    silent = data_health.find_silent_sites(table(spark, "lake_readings", lake), table(spark, "sites", sites))
+    assert_same(silent, [("C", None, at(0), 61.0), ("new", None, None, None)])
+
+
+def test_a_sensor_is_reversed_if_more_than_half_of_its_loaded_readings_are_negative(spark):
+    powers = [(-1.0, -1.0, -1.0), (1.0, 0.0, 1.0), (None, NAN, 1.0)]
+    lake = table(spark, "lake_readings", [lake_row(0, 0, **dict(zip(ACTIVE_POWERS, row))) for row in powers])
+    assert_same(data_health.find_reversed_sensors(lake), [("AN1", DAY, "b", 1, 1)])
+
+
+def test_intervals_keep_their_fractions_and_the_shorter_wins_a_tie(serving):
+    seconds = {"fast": [0, 0.4, 0.8, 60], "brisk": [0, 1.4, 2.8], "tied": [0, 600, 660], "once": [0]}
+    rows = serving(of(serial, serving_row(second / 60)) for serial in seconds for second in seconds[serial])
+    wanted = [("fast", 0.4, 3, 2), ("brisk", 1.4, 2, 2), ("tied", 60.0, 2, 1)]
+    assert_same(data_health.usual_intervals(rows), [(*row, row[1] / 600) for row in wanted])
+
+
+def test_no_report_depends_on_the_width_of_the_slices(spark, data_root):
+    names = {"serving": "serving_readings", "lake": "lake_readings", "gateways": "gateways"}
+    given = {name: read_table(spark, str(data_root / "sf0.001"), source) for name, source in names.items()}
+    reports = [data_health.find_gaps, energy.daily_energy, outages.daily_uptime, overload.find_overloads]
+
+    def compare(report) -> None:
+        inputs = [given[name] for name in inspect.signature(report).parameters if name in given]
+        assert_same(report(*inputs, slice_seconds=420), report(*inputs))
+
+    with ThreadPoolExecutor() as pool:
+        list(pool.map(compare, reports))
