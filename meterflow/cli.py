@@ -5,20 +5,24 @@ import inspect
 import logging
 from collections.abc import Sequence
 from datetime import datetime, timezone
+from functools import partial
 
 from pyspark.sql import SparkSession
 
-from meterflow.jobs import backfill, dead_letters, file_sync, lake_maintenance
+from meterflow.jobs import backfill, dead_letters, file_sync, lake_maintenance, site_registry
 from meterflow.operators.formats import Registry
 from meterflow.plans.catalog import named_queries
 from meterflow.session import build_session
 from meterflow.sources.inputs import Pace, read_path
 from meterflow.sources.serving import ServingTable
+from meterflow.sources.tables import FILE_BYTES
 from meterflow.streaming.alarms import start_metric_alarms
-from meterflow.streaming.enrich import start_enrichment
+from meterflow.streaming.batches import await_all
+from meterflow.streaming.enrich import replay_rejects, start_enrichment
 from meterflow.streaming.ingest import IngestOutput, start_ingest
 from meterflow.streaming.logger_load import start_logger_load
 from meterflow.streaming.routing import routes_in_documents
+from meterflow.streaming.site_switch import SiteSwitch
 
 
 def query(spark: SparkSession, *, name: str, data: str, output: str | None = None) -> None:
@@ -42,6 +46,7 @@ def ingest(
     checkpoint: str,
     routes: str | None = None,
     publish: str | None = None,
+    database: str | None = None,
     every: str | None = None,
 ) -> None:
     """Ingest raw device messages into the lake and the dead letters, and publish all tables or the listed ones."""
@@ -54,16 +59,17 @@ def ingest(
         Pace(every),
         routes=routes_in_documents(spark, routes) if routes else None,
         publish=publish.split(",") if publish else None,
+        database=database,
     ).awaitTermination()
 
 
-def recover(spark: SparkSession, *, formats: str, output: str) -> None:
+def recover(spark: SparkSession, *, formats: str, output: str, database: str | None = None) -> None:
     """Bring into ingest's lake the batches saved as CSV, and the dead letters that the registry now accepts."""
     registry = _registry(spark, formats)
-    tables = IngestOutput(spark, output, registry)
+    tables = IngestOutput(spark, output, registry, database)
     for table in tables.lake.tables.values():
         table.recover()
-    dead_letters.replay_dead_letters(tables.dead_letters, registry, tables.lake.root)
+    dead_letters.replay_dead_letters(tables.dead_letters, registry, tables.lake)
 
 
 def enrich(
@@ -77,10 +83,39 @@ def enrich(
     every: str | None = None,
 ) -> None:
     """Enrich the parsed stream into the serving table."""
-    fleet = read_path(spark, gateways, "gateways")
+    fleet = partial(read_path, spark, gateways, "gateways")
     start_enrichment(spark, fleet, source, serving, audit, checkpoint, Pace(every)).awaitTermination()
 
 
+def replay(spark: SparkSession, *, gateways: str, serving: str, audit: str) -> None:
+    """Enrich the readings that were refused while their gateway had no rating."""
+    replay_rejects(read_path(spark, gateways, "gateways"), ServingTable(spark, serving), audit)
+
+
+def update_sites(spark: SparkSession, *, registry: str, requests: str, first: str | None = None) -> None:
+    """Apply update requests to the saved site registry. A new registry needs its first sites."""
+    if first:
+        site_registry.RegistryVersions(spark, registry).initialise(read_path(spark, first, "sites"))
+    site_registry.update_registry(read_path(spark, requests, "config_documents"), registry)
+
+
+def follow_sites(
+    spark: SparkSession,
+    *,
+    registry: str,
+    routes: str,
+    rules: str,
+    messages: str,
+    samples: str,
+    output: str,
+    every: str | None = None,
+) -> None:
+    """Route device messages and deliver alerts by each site's tier, following the saved registry."""
+    saved, watched = site_registry.RegistryVersions(spark, registry), partial(read_path, spark, rules, "alarm_rules")
+    switch = SiteSwitch(saved, routes_in_documents(spark, routes), watched, output)
+    await_all(switch.start(messages, samples, Pace(every)))
+
+
 def sync_files(spark: SparkSession, *, sites: str, remote: str, landing: str, tier: str | None = None) -> None:
     """Fetch the waiting logger files of a tier, or all of them, into the landing folder."""
     file_sync.sync_folders(read_path(spark, sites, "sites"), tier, remote, landing)
@@ -97,7 +132,7 @@ def load_files(
     every: str | None = None,
 ) -> None:
     """Load landed logger files into the serving table."""
-    fleet = read_path(spark, gateways, "gateways")
+    fleet = partial(read_path, spark, gateways, "gateways")
     start_logger_load(spark, fleet, landing, serving, quarantine, checkpoint, Pace(every)).awaitTermination()
 
 
@@ -105,7 +140,7 @@ def alarms(
     spark: SparkSession, *, rules: str, source: str, output: str, checkpoint: str, every: str | None = None
 ) -> None:
     """Keep the alarm events of a stream of metric samples."""
-    watched = read_path(spark, rules, "alarm_rules")
+    watched = partial(read_path, spark, rules, "alarm_rules")
     start_metric_alarms(spark, watched, source, output, checkpoint, Pace(every)).awaitTermination()
 
 
@@ -116,7 +151,7 @@ def adopt(spark: SparkSession, *, readings: str, serving: str) -> None:
 
 def pause(spark: SparkSession, *, serving: str, state: str) -> None:
     """Save the point from which a backfill must start. Run it when enrichment has been stopped."""
-    backfill.pause(ServingTable(spark, serving).read(), state).show()
+    backfill.pause(ServingTable(spark, serving), state).show()
 
 
 def resume(spark: SparkSession, *, serving: str, lake: str, state: str, snapshots: str, now: str | None = None) -> None:
@@ -130,9 +165,9 @@ def compact_lake(spark: SparkSession, *, lake: str, output: str) -> None:
     lake_maintenance.compact(read_path(spark, lake, "lake_readings"), output)
 
 
-def compact_serving(spark: SparkSession, *, serving: str, output: str) -> None:
-    """Write a copy of the serving table with its revisions folded in."""
-    ServingTable(spark, serving).rewrite(output).verify_key()
+def compact_serving(spark: SparkSession, *, serving: str, megabytes: str | None = None) -> None:
+    """Fold the serving table's revisions into files of about the given size. Its writers may keep running."""
+    ServingTable(spark, serving).fold(file_bytes=int(megabytes) << 20 if megabytes else FILE_BYTES)
 
 
 COMMANDS = (
@@ -140,6 +175,9 @@ COMMANDS = (
     ingest,
     recover,
     enrich,
+    replay,
+    update_sites,
+    follow_sites,
     sync_files,
     load_files,
     alarms,

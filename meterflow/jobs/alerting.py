@@ -1,9 +1,23 @@
-"""Batch evaluation of the alarm rules, and the alerts that follow from it. Each run adds a complete snapshot."""
+"""Evaluating the alarm rules and keeping the alerts that follow: all at once as a snapshot, or batch by batch."""
 
-from pyspark.sql import DataFrame
+from datetime import date, timedelta
 
-from meterflow.operators.alarms import PERIOD_SECONDS, alerts_by_tier, evaluate
-from meterflow.sources.tables import BatchTable
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from meterflow.functions.clock import LOCAL_ZONE, wall_clock
+from meterflow.operators.alarms import (
+    EVENT_KEY,
+    PERIOD_SECONDS,
+    WINDOW_KEY,
+    alerts_by_tier,
+    apply_rules,
+    evaluate,
+    summary_figures,
+    window_totals,
+)
+from meterflow.session import cached
+from meterflow.sources.tables import BatchTable, KeyedTable, Span, by_instant
 
 ALARM_SCHEMA = (
     "alarm_name string, gateway_serial string, window_start timestamp, metric_name string, samples bigint, "
@@ -25,3 +39,53 @@ def write_alerts(samples: DataFrame, rules: DataFrame, sites: DataFrame, path: s
     """Write immediate alerts and daily summaries to a folder each, and return both."""
     table = BatchTable(samples.sparkSession, path, ALERT_SCHEMA, "delivery")
     return table.read_batch(table.append(alerts_by_tier(evaluate(samples, rules), sites)))
+
+
+def event_table(spark: SparkSession, path: str) -> KeyedTable:
+    """The windows that breach a rule."""
+    schema = (
+        "alarm_name string, gateway_serial string, window_start timestamp, samples bigint, mean_value double, "
+        "threshold double"
+    )
+    return KeyedTable(spark, path, schema, EVENT_KEY, **by_instant("window_start"))
+
+
+class AlarmWindows(KeyedTable):
+    """The totals of every metric, gateway and window so far. No window is ever closed."""
+
+    def __init__(self, spark: SparkSession, path: str, period: int = PERIOD_SECONDS):
+        schema = "metric_name string, gateway_serial string, window_start timestamp, samples bigint, total double"
+        super().__init__(spark, path, schema, WINDOW_KEY, **by_instant("window_start"))
+        self._period = period
+
+    def judge(self, samples: DataFrame, rules: DataFrame, label: str) -> tuple[DataFrame, Span]:
+        """Add a batch of samples, and return the windows that it touches, held against the rules, and their span."""
+        with cached(window_totals(samples, self._period)) as partials:
+            span = self.span_of(partials)
+            touched = self.read_batch(self.accumulate(partials, label, span, samples=F.sum, total=F.sum))
+        return apply_rules(touched, rules), span
+
+
+class DailySummaries(KeyedTable):
+    """One row per rule, gateway and local day with firing windows."""
+
+    def __init__(self, spark: SparkSession, folder: str, zone: str = LOCAL_ZONE):
+        schema = (
+            "alarm_name string, gateway_serial string, local_date date, firing_windows bigint, samples bigint, "
+            "first_window timestamp, last_window timestamp, peak_value double"
+        )
+        key = ["alarm_name", "gateway_serial", "local_date"]
+        super().__init__(spark, f"{folder}/summaries", schema, key, F.col("local_date"))
+        self._events, self._zone = event_table(spark, f"{folder}/events"), zone
+
+    def update(self, judged: DataFrame, span: Span, label: str) -> None:
+        """Take in the result of ``AlarmWindows.judge``, and work out again the summaries whose windows it changes."""
+        number = self._events.merge(judged, label, keep=F.col("fires"), span=span)
+        # A local day lies within the UTC days before and after that of any of its windows.
+        touched = map(date.fromisoformat, self._events.days_in(number))
+        days = sorted({str(day + timedelta(shift)) for day in touched for shift in (-1, 0, 1)})
+        local_date = wall_clock(F.col("window_start"), self._zone).cast("date")
+        changed = self._events.read_batch(number).withColumn("local_date", local_date).select(*self.key).distinct()
+        events = changed.join(self._events.read(days).withColumn("local_date", local_date), self.key, "left")
+        with cached(events.groupBy(*self.key).agg(*summary_figures(), F.sum("samples").alias("samples"))) as summaries:
+            self.merge(summaries, label, keep=F.col("firing_windows") > 0, span=Span(days))

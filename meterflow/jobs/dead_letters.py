@@ -28,11 +28,11 @@ def dead_letter_table(spark: SparkSession, path: str) -> KeyedTable:
 def keep_dead_letters(messages: DataFrame, registry: Registry, letters: KeyedTable) -> None:
     """Add the messages that the registry rejects to the dead letters, unless they are there already."""
     with cached(dead_letters_of(type_messages(messages, registry))) as rejected:
-        letters.append_new(rejected, ["seq"])
+        letters.insert_new(rejected)
 
 
 def replay_dead_letters(
-    letters: KeyedTable, registry: Registry, lake_root: str, reasons: Sequence[str] = ("no_format", "no_time")
+    letters: KeyedTable, registry: Registry, lake: Lake, reasons: Sequence[str] = ("no_format", "no_time")
 ) -> DataFrame:
     """Ingest the dead letters with these reasons again under a changed registry, and return the recovered rows.
 
@@ -41,9 +41,7 @@ def replay_dead_letters(
     """
     messages = conform(letters.read().where(F.col("reject_reason").isin(*reasons)), INPUT_SCHEMAS["device_messages"])
     recovered = checkpointed(type_messages(messages, registry).where("reject_reason is null").drop("payload"))
-    lake = Lake(letters.spark, lake_root, registry)
     for name, days in recovered.groupBy("target_table").agg(F.collect_set("date_extracted")).collect():
-        lake.tables[name].check_types()
         lake.tables[name].append_new(recovered.where(F.col("target_table") == name), ["reading_id"], days=days)
     letters.append(recovered.withColumn("change", F.lit("delete")))
     return recovered

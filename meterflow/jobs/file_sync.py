@@ -9,22 +9,22 @@ import posixpath
 import uuid
 from collections.abc import Iterator
 from typing import NamedTuple
-from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem as ArrowFileSystem
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from meterflow.operators.columns import conform
 from meterflow.operators.sites import is_active, match_file_names
 from meterflow.session import checkpointed
 from meterflow.sources.files import FileSystem
-from meterflow.sources.inputs import read_folder
-from meterflow.sources.tables import BatchTable
+from meterflow.sources.folders import OWN_SUBFOLDER, folder_uri, list_folder, sync_ledger
 
 log = logging.getLogger(__name__)
 
-_OUTCOME_SCHEMA = "file_name string, gateway_serial string, action string"
+_PARTIAL_COPIES = f"{OWN_SUBFOLDER}/partial"
+_OUTCOME_SCHEMA = "file_name string, modified_at timestamp, gateway_serial string, action string"
 
 
 class SyncRun(NamedTuple):
@@ -35,19 +35,14 @@ class SyncRun(NamedTuple):
     actions: dict[str, int]
 
 
-def sync_ledger(spark: SparkSession, landing: str) -> BatchTable:
-    """What every run did. It is kept in a hidden folder, which the loader doesn't watch."""
-    return BatchTable(spark, f"{landing.rstrip('/')}/_ledger", f"site_tier string, {_OUTCOME_SCHEMA}")
-
-
 def sync_folders(sites: DataFrame, tier: str | None, remote: str, landing: str) -> SyncRun:
     """Copy the waiting files of a tier's enabled sites from one folder to another; without a tier, all files."""
     spark = sites.sparkSession
-    root = FileSystem(spark, remote).qualified(remote)
-    waiting = read_folder(spark, remote).select(
+    waiting = checkpointed(list_folder(spark, remote)).select(
         F.col("file_path").alias("file_name"),
+        "modified_at",
         F.lit(None).cast("binary").alias("content"),
-        F.concat(F.lit(f"{root}/"), "file_path").alias("source"),
+        F.lit(folder_uri(spark, remote)).alias("source"),
     )
     return _sync(waiting, sites, tier, landing)
 
@@ -55,8 +50,9 @@ def sync_folders(sites: DataFrame, tier: str | None, remote: str, landing: str)
 def sync_bodies(
     waiting: DataFrame, sites: DataFrame, tier: str | None, landing: str, landed: DataFrame | None = None
 ) -> SyncRun:
-    """Like ``sync_folders``, for files given as rows ``(file_name, body)``. ``landed`` names more fetched files."""
-    contents = waiting.selectExpr("file_name", "cast(body as binary) as content", "cast(null as string) as source")
+    """Like ``sync_folders``, for rows ``(file_name, modified_at, body)``. ``landed`` names more fetched files."""
+    schema = "file_name string, modified_at timestamp, content binary, source string"
+    contents = conform(waiting.withColumnRenamed("body", "content"), schema)
     return _sync(contents, sites, tier, landing, landed)
 
 
@@ -64,10 +60,9 @@ def _sync(
     waiting: DataFrame, sites: DataFrame, tier: str | None, landing: str, landed: DataFrame | None = None
 ) -> SyncRun:
     spark = sites.sparkSession
-    files = FileSystem(spark, landing)
-    files.make_folder(landing)
+    FileSystem(spark, landing).make_folder(f"{landing}/{_PARTIAL_COPIES}")
     ledger = sync_ledger(spark, landing)
-    present = read_folder(spark, landing).select(F.col("file_path").alias("file_name"))
+    present = list_folder(spark, landing).select(F.col("file_path").alias("file_name"))
     if landed is not None:
         present = present.union(landed.select("file_name")).distinct()
 
@@ -78,8 +73,8 @@ def _sync(
         sites = sites.where(is_active(tier))
         matched = match_file_names(names, sites)
     plan = checkpointed(matched.join(present.withColumn("action", F.lit("skipped")), "file_name", "left"))
-    copied = _copy(waiting.join(plan.where("action is null"), "file_name"), files.qualified(landing))
-    outcomes = plan.where("action is not null").unionByName(copied).withColumn("site_tier", F.lit(tier))
+    copied = _copy(waiting.join(plan.where("action is null"), "file_name"), folder_uri(spark, landing))
+    outcomes = plan.where("action is not null").unionByName(copied, True).withColumn("site_tier", F.lit(tier))
 
     done = ledger.read_batch(ledger.append(outcomes))
     run = SyncRun(done, sites.count(), dict(done.groupBy("action").count().collect()))
@@ -91,26 +86,25 @@ def _copy(files: DataFrame, landing: str) -> DataFrame:
     """Land each file from the executors. One that can't be read or written is ``failed`` and keeps waiting."""
 
     def copy_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def locate(uri: str):
-            return ArrowFileSystem.from_uri(quote(uri, safe=":/@"))
+        target_system, root = ArrowFileSystem.from_uri(landing)
 
-        target_system, root = locate(landing)
+        def read(system: ArrowFileSystem, path: str) -> bytes:
+            with system.open_input_stream(path, compression=None) as stream:
+                return stream.read()
 
         def land(name: str, content: bytes | None, source: str | None) -> str:
             if (content is None and source is None) or ".." in name.split("/"):
                 return "failed"
             target = f"{root}/{name}"
-            # A hidden name until the file is whole keeps a partial copy from the loader.
-            partial = f"{posixpath.dirname(target)}/.{uuid.uuid4().hex}"
+            # The loader doesn't see a copy until it is whole.
+            partial = f"{root}/{_PARTIAL_COPIES}/{uuid.uuid4().hex}"
             try:
                 if source:
-                    source_system, path = locate(source)
-                    with source_system.open_input_stream(path, compression=None) as stream:
-                        content = stream.read()
-                existing = target_system.get_file_info(target)
-                if existing.is_file:
+                    source_system, folder = ArrowFileSystem.from_uri(source)
+                    content = read(source_system, f"{folder}/{name}")
+                if target_system.get_file_info(target).is_file:
                     # Either an earlier attempt of this task landed it, or it came from elsewhere since the listing.
-                    return "copied" if existing.size == len(content) else "skipped"
+                    return "copied" if read(target_system, target) == content else "skipped"
                 target_system.create_dir(posixpath.dirname(target))
                 with target_system.open_output_stream(partial, compression=None) as stream:
                     stream.write(content)
@@ -121,6 +115,7 @@ def _copy(files: DataFrame, landing: str) -> DataFrame:
 
         for batch in batches:
             actions = [land(file["file_name"], file["content"], file["source"]) for file in batch.to_pylist()]
-            yield batch.select(["file_name", "gateway_serial"]).append_column("action", pa.array(actions, pa.string()))
+            described = batch.select(["file_name", "modified_at", "gateway_serial"])
+            yield described.append_column("action", pa.array(actions, pa.string()))
 
     return files.mapInArrow(copy_all, _OUTCOME_SCHEMA)

@@ -10,6 +10,7 @@ from meterflow.operators.logger_csv import LoggerDialect, scan_readings
 from meterflow.operators.metric_points import POINT_SCHEMA, lake_points, logger_points
 from meterflow.operators.sites import NON_CRITICAL, is_active
 from meterflow.schemas import CORE_MEASURES, NAME_COLUMNS
+from meterflow.sources.folders import FileSteps
 from meterflow.sources.reports import report_refused
 from meterflow.sources.serving import ServingTable, with_origin
 from meterflow.sources.tables import BatchTable
@@ -47,15 +48,17 @@ def publish_logger_metrics(
     files: DataFrame, sites: DataFrame, metrics: BatchTable, dialect: LoggerDialect = LoggerDialect()
 ) -> None:
     """Append the points of the files of non-critical sites, which don't stream. Published files aren't parsed again."""
-    owned = files.withColumn("owner", serial_from_file_name(F.col("file_path")))
-    owners = sites.where(is_active(NON_CRITICAL)).select(F.col("gateway_serial").alias("owner"))
 
-    def points() -> DataFrame:
-        published = metrics.read().select("file_path").distinct()
-        due = owned.join(owners, "owner", "left_semi").join(published, "file_path", "left_anti")
-        return logger_points(due, dialect)
+    def publish(step: DataFrame, label: str) -> None:
+        metrics.append(logger_points(step, dialect), label)
+
+    FileSteps(metrics.spark, f"{metrics.path}/_files", publish).from_rows(of_sites_that_dont_stream(files, sites))
 
-    metrics.append(points)
+
+def of_sites_that_dont_stream(files: DataFrame, sites: DataFrame) -> DataFrame:
+    """The logger files of the enabled non-critical sites."""
+    owners = sites.where(is_active(NON_CRITICAL)).select(F.col("gateway_serial").alias("owner"))
+    return files.join(owners, serial_from_file_name(F.col("file_path")) == F.col("owner"), "left_semi")
 
 
 def bulk_append(files: DataFrame, serving: ServingTable, dialect: LoggerDialect = LoggerDialect()) -> None:

@@ -2,6 +2,7 @@
 
 import uuid
 from decimal import Decimal
+from posixpath import dirname
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from meterflow.operators.columns import conform
 from meterflow.operators.control_documents import parse_requests, site_patches
 from meterflow.operators.routes import apply_route_changes, route_changes
-from meterflow.operators.sites import apply_patches
+from meterflow.operators.sites import apply_patches, tier_history
 from meterflow.schemas import INPUT_SCHEMAS
 from meterflow.session import checkpointed
 from meterflow.sources.files import FileSystem
@@ -19,45 +20,99 @@ from meterflow.sources.tables import BatchTable
 FIRST_VERSION = Decimal("1.0")
 VERSION_STEP = Decimal("0.1")
 
-_VERSION_SCHEMA = f"{INPUT_SCHEMAS['sites']}, is_new boolean, registry_version decimal(18,1), last_updated timestamp"
+_SITE = "struct<site_order: bigint, asset_id: string, tier: string, enabled: boolean, is_new: boolean>"
+_DOCUMENT = f"version string, last_updated timestamp, sites map<string, {_SITE}>"
+_PATCH = "gateway_serial string, saved_at timestamp, doc_id bigint, asset_id string, tier string, enabled boolean"
+
+
+class StaleRegistryError(RuntimeError):
+    """A version was to be saved whose base is no longer the current version."""
 
 
 class RegistryVersions:
-    """Every version of the registry, each a folder of JSON lines with one site per line. None is ever replaced."""
+    """Every version of the registry, as JSON registry documents of one site each. None is ever replaced.
+
+    A version lies in ``versions/after-<base>/<version>``, beside the patches that led to it. It appears by one rename
+    to the name of its base, so of two successors to one base only the first is saved.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark, self.folder = spark, folder.rstrip("/")
         self._files = FileSystem(spark, folder)
 
     def versions(self) -> list[Decimal]:
-        return sorted(Decimal(name) for name in self._files.find(f"{self.folder}/versions", "*"))
-
-    def read(self, version: Decimal) -> DataFrame:
-        return self.spark.read.schema(_VERSION_SCHEMA).json(f"{self.folder}/versions/{version}", mode="FAILFAST")
-
-    def save(self, sites: DataFrame, version: Decimal) -> None:
-        """Save a version, unless it has been saved before."""
-        target, staging = f"{self.folder}/versions/{version}", f"{self.folder}/_staging/{uuid.uuid4().hex}"
-        if not self._files.exists(target):
-            stamped = conform(sites.withColumn("registry_version", F.lit(version)), _VERSION_SCHEMA)
-            stamped.write.json(staging, timestampFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
+        return sorted(self._folders())
+
+    def current_version(self) -> Decimal:
+        if not (versions := self.versions()):
+            raise FileNotFoundError(f"no registry has been saved in {self.folder}")
+        return versions[-1]
+
+    def read(self, version: Decimal | None = None) -> DataFrame:
+        """The sites of a version, by default the current one, with ``is_new`` and the version's number and time."""
+        saved = self.spark.read.json(self._folders()[version or self.current_version()], _DOCUMENT, mode="FAILFAST")
+        return saved.select("*", F.explode("sites").alias("gateway_serial", "site")).selectExpr(
+            "gateway_serial", "site.*", "cast(version as decimal(18,1)) as registry_version", "last_updated"
+        )
+
+    def documents(self) -> DataFrame:
+        """All versions as control documents, for ``parse_registries``."""
+        bodies = self.spark.read.text(list(self._folders().values())).toDF("body")
+        return conform(bodies.withColumn("doc_kind", F.lit("registry")), INPUT_SCHEMAS["config_documents"])
+
+    def history(self) -> DataFrame:
+        """Each site's periods of constant tier and enabled state, from the first version on."""
+        first, *later = sorted(folders := self._folders())
+        patches = self.spark.read.schema(_PATCH).parquet(*(f"{dirname(folders[it])}/patches" for it in later))
+        return tier_history(self.read(first), patches)
+
+    def initialise(self, sites: DataFrame) -> "RegistryVersions":
+        """Save the first version. Raises ``StaleRegistryError`` if there is one."""
+        self.save(sites.withColumn("is_new", F.lit(False)), FIRST_VERSION, None)
+        return self
+
+    def save(self, sites: DataFrame, version: Decimal, base: Decimal | None, patches: DataFrame | None = None) -> None:
+        """Make a version the current one. Raises ``StaleRegistryError`` unless ``base`` is current until then."""
+        if base is not None and version <= base:
+            raise ValueError(f"version {version} can't follow {base}")
+        attempt, target = uuid.uuid4().hex, f"{self.folder}/versions/after-{base or 'nothing'}"
+        if base == max(self.versions(), default=None):
+            staging = f"{self.folder}/_staging/{attempt}"
+            documents = _as_documents(sites, version).write.option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
+            documents.json(f"{staging}/{version}")
+            self._files.make_folder(f"{staging}/patches/_{attempt}")
+            if patches is not None:
+                patches.write.parquet(f"{staging}/patches", mode="append")
             self._files.move(staging, target)
+        if not self._files.exists(f"{target}/patches/_{attempt}"):
+            raise StaleRegistryError(f"{self.folder} is no longer at version {base}")
+
+    def _folders(self) -> dict[Decimal, str]:
+        found = self._files.find(f"{self.folder}/versions", "after-*/[0-9]*.[0-9]")
+        return {Decimal(path.partition("/")[2]): f"{self.folder}/versions/{path}" for path in found}
 
 
-def update_registry(sites: DataFrame, documents: DataFrame, folder: str, version: Decimal = FIRST_VERSION) -> DataFrame:
-    """Apply the valid update requests to the sites of ``version``, save both versions, and return the new one.
+def update_registry(documents: DataFrame, folder: str) -> DataFrame:
+    """Apply the valid update requests to the current registry, save that as a new version, and return it.
 
-    Each valid request raises the version by 0.1. All requests are filed under ``requests``, the refused ones with
-    their reason.
+    Each valid request raises the version by 0.1, and without any nothing is saved. All requests are filed under
+    ``requests``, the refused ones with their reason. If another run saves first, this one raises and can be repeated.
     """
-    store = RegistryVersions(sites.sparkSession, folder)
+    store = RegistryVersions(documents.sparkSession, folder)
+    base = store.current_version()
     requests = sift(parse_requests(documents), f"{store.folder}/requests/{uuid.uuid4().hex}", "registry requests")
     applied, last_micros = requests.agg(F.count("*"), F.max(F.unix_micros("saved_at"))).first()
-    updated = apply_patches(sites, site_patches(requests))
-    new_version = version + applied * VERSION_STEP
-    store.save(sites.withColumn("is_new", F.lit(False)), version)
-    store.save(updated.withColumn("last_updated", F.timestamp_micros(F.lit(last_micros).cast("bigint"))), new_version)
-    return store.read(new_version)
+    version, patches = base + applied * VERSION_STEP, site_patches(requests)
+    if applied:
+        updated = apply_patches(store.read(base), patches)
+        store.save(updated.withColumn("last_updated", F.timestamp_micros(F.lit(last_micros))), version, base, patches)
+    return store.read(version)
+
+
+def _as_documents(sites: DataFrame, version: Decimal) -> DataFrame:
+    complete = conform(sites, f"{INPUT_SCHEMAS['sites']}, is_new boolean, last_updated timestamp")
+    site = F.create_map("gateway_serial", F.struct("site_order", "asset_id", "tier", "enabled", "is_new"))
+    return complete.select(F.lit(str(version)).alias("version"), "last_updated", site.alias("sites"))
 
 
 def route_table(spark: SparkSession, path: str) -> BatchTable:

@@ -57,13 +57,18 @@ def alerts_by_tier(evaluations: DataFrame, sites: DataFrame, zone: str = LOCAL_Z
         F.when(daily, "daily").otherwise("immediate").alias("delivery"),
         wall_clock(F.col("window_start"), zone).cast("date").alias("local_date"),
         F.when(~daily, F.col("window_start")).alias("own_window"),
-    ).agg(
+    )
+    return alerts.agg(*summary_figures()).drop("own_window")
+
+
+def summary_figures() -> list[Column]:
+    """The aggregates that sum up some firing windows."""
+    return [
         F.min("window_start").alias("first_window"),
         F.max("window_start").alias("last_window"),
-        F.count("*").alias("firing_windows"),
+        F.count("window_start").alias("firing_windows"),
         F.max("mean_value").alias("peak_value"),
-    )
-    return alerts.drop("own_window")
+    ]
 
 
 def state_changes(evaluations: DataFrame, period: int = PERIOD_SECONDS) -> DataFrame:

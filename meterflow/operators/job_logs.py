@@ -11,7 +11,7 @@ END_OF_RUN = "END"
 
 
 def error_minutes(logs: DataFrame) -> DataFrame:
-    """Entries and errors per job and minute, in alarm if there is any error. It works on streams too."""
+    """Entries and errors per job and minute, in alarm if there is any error."""
     minutes = logs.groupBy("job_name", F.window("logged_at", "1 minute")).agg(
         F.count("*").alias("entries"), F.count_if(F.col("message").contains(ERROR_TAG)).alias("errors")
     )

@@ -84,9 +84,9 @@ def parse_lines(files: DataFrame, dialect: LoggerDialect = LoggerDialect()) -> D
     """One row per data line, and one with a null ``row_no`` for each file that is refused or has no data line.
 
     ``outcome`` judges the file: ``not_csv``, ``no_serial``, ``unreadable``, ``no_time_header`` or ``ok``.
-    ``reject_reason`` repeats a bad outcome or judges the line: ``bad_time``, or ``clock_change`` for a time without
-    an offset that the logger's zone skips or repeats. ``values`` and ``supplied`` follow ``dialect.measures``: the
-    numbers in the line, and whether the file's header has each measure at all.
+    ``reject_reason`` repeats a bad outcome or judges the line: ``bad_time``, or ``clock_change_time`` for a time
+    without an offset that the logger's zone skips or repeats. ``values`` and ``supplied`` follow ``dialect.measures``:
+    the numbers in the line, and whether the file's header has each measure at all.
     """
     kept = [name for name in files.columns if name not in ("body", "content")]
     lines = _with_header(files, dialect).select(
@@ -107,7 +107,7 @@ def parse_lines(files: DataFrame, dialect: LoggerDialect = LoggerDialect()) -> D
     reason = (
         F.when(F.col("outcome") != "ok", F.col("outcome"))
         .when(F.col("_index").isNotNull() & F.col("ts").isNull(), "bad_time")
-        .when(is_clock_change(F.col("_shown"), dialect.logger_zone), "clock_change")
+        .when(is_clock_change(F.col("_shown"), dialect.logger_zone), "clock_change_time")
     )
     judged = with_computed(timed, reject_reason=reason, local_ts=wall_clock(F.col("ts"), dialect.local_zone))
     return judged.select(
@@ -143,7 +143,7 @@ def audit_files(files: DataFrame, dialect: LoggerDialect = LoggerDialect()) -> D
         "measure_headers": F.max(F.size(F.array_remove("supplied", False))),
         "data_lines": F.count("row_no"),
         "bad_times": F.count_if(reason == "bad_time"),
-        "clock_change_times": F.count_if(reason == "clock_change"),
+        "clock_change_times": F.count_if(reason == "clock_change_time"),
         "accepted_lines": F.count(F.when(reason.isNull(), F.col("row_no"))),
     }
     return (

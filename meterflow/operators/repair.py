@@ -2,12 +2,12 @@
 
 The rule is sequential. Lines are applied in order, a line overwrites a row only while the row's three voltages are 0,
 and it overwrites only the columns that its file supplies. A key's lines therefore take effect up to the first that
-leaves the row alive, and that line can be found with an aggregate instead of a loop.
+leaves the row alive, and that line can be found with a window instead of a loop.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterflow.functions.power import is_dead
@@ -15,6 +15,8 @@ from meterflow.operators.columns import unpack, with_computed
 from meterflow.operators.dedupe import keep_last
 from meterflow.schemas import SERVING_KEY, VOLTAGES
 
+_EARLIER = (Window.unboundedPreceding, -1)
+
 
 def repair_changes(stored: DataFrame, lines: DataFrame, measures: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The rows that applying the lines adds or changes, with ``change`` set to ``insert`` or ``update``.
@@ -25,35 +27,28 @@ def repair_changes(stored: DataFrame, lines: DataFrame, measures: Sequence[str],
     """
     key = list(SERVING_KEY)
     lines = lines.select(*key, F.struct(*order).alias("place"), "supplied", "values")
-    stored = stored.withColumn("_dead", is_dead())
+    others = [name for name in stored.columns if name not in key]
+    held = stored.select(*key, is_dead().alias("_dead"), F.when(is_dead(), F.struct(*others)).alias("_row"))
+    # Most lines repeat a row that is stored alive. The rest are shuffled once, and every later step stays in place.
+    open_lines = lines.join(held, key, "left").where("_dead is not false").repartition(*key)
 
     slots = [measures.index(name) for name in VOLTAGES]
     revives = F.expr(" or ".join(f"(supplied[{slot}] and not values[{slot}] <=> 0)" for slot in slots))
     lacks_voltage = F.expr(" or ".join(f"not supplied[{slot}]" for slot in slots))
-    firsts = lines.groupBy(*key).agg(
-        F.min("place").alias("first"),
-        F.min(F.when(revives, F.col("place"))).alias("first_alive"),
-        F.min(F.when(lacks_voltage, F.col("place"))).alias("first_lacking"),
-    )
+    in_order = Window.partitionBy(*key).orderBy("place")
     # A voltage that the file lacks stays 0 in a stored row, but is null in a new one, which is then no longer dead.
-    born_alive = F.col("_dead").isNull() & (F.col("first_lacking") == F.col("first"))
-    open_keys = (
-        firsts.join(stored.select(*key, "_dead"), key, "left")
-        .where("_dead is not false")
-        .select(*key, F.when(born_alive, F.col("first")).otherwise(F.col("first_alive")).alias("last_applied"))
-    )
-    applied = lines.join(open_keys, key).where("last_applied is null or place <= last_applied")
+    born_alive = F.col("_dead").isNull() & F.first(lacks_voltage).over(in_order.rowsBetween(*_EARLIER))
+    comes_too_late = F.max(revives).over(in_order.rowsBetween(*_EARLIER)) | born_alive
+    applied = open_lines.withColumn("_late", comes_too_late).where("_late is not true")
 
     # A line hides all earlier ones with the same columns, which leaves one line per header layout.
     visible = keep_last(applied, [*key, "supplied"], ["place"])
-    in_order = F.sort_array(F.collect_list(F.struct("place", "supplied", "values")))
-    layered = visible.groupBy(*key).agg(in_order.alias("_layers")).join(stored.where("_dead"), key, "left")
-    merged = with_computed(layered, _values=F.aggregate("_layers", F.array(*measures), _overlay))
-    return merged.select(
-        *(name for name in stored.columns if name not in (*measures, "_dead")),
-        *unpack("_values", measures),
-        F.when(F.col("_dead"), "update").otherwise("insert").alias("change"),
-    )
+    layers = F.sort_array(F.collect_list(F.struct("place", "supplied", "values"))).alias("_layers")
+    layered = visible.groupBy(*key).agg(layers, F.first("_row").alias("_row"))
+    unpacked = layered.select(*key, "_row.*", "_layers", F.expr("if(_row is null, 'insert', 'update') as change"))
+    merged = with_computed(unpacked, _values=F.aggregate("_layers", F.array(*measures), _overlay))
+    kept = [name for name in stored.columns if name not in measures]
+    return merged.select(*kept, *unpack("_values", measures), "change")
 
 
 def _overlay(values: Column, line: Column) -> Column:

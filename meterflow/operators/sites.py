@@ -80,20 +80,31 @@ def match_file_names(names: DataFrame, sites: DataFrame) -> DataFrame:
 
 
 def apply_patches(sites: DataFrame, patches: DataFrame) -> DataFrame:
-    """The sites after all patches, field by field, with ``is_new`` on those that the patches add from the defaults."""
+    """The sites after all patches, field by field, with ``is_new`` on those that the patches add from the defaults.
+
+    New sites come after all listed ones, in the order in which they were first asked for.
+    """
     defaults = site_defaults()
     order = F.struct("saved_at", "doc_id")
     latest = patches.groupBy("gateway_serial").agg(
-        *(F.max_by(name, F.when(F.col(name).isNotNull(), order)).alias(f"patched_{name}") for name in defaults)
-    )
-    listed = sites.select("gateway_serial", "site_order", *defaults, F.lit(True).alias("listed"))
-    is_new = F.col("listed").isNull()
-    return listed.join(latest, "gateway_serial", "full").select(
-        "gateway_serial",
-        "site_order",
-        *(F.coalesce(f"patched_{name}", name, F.when(is_new, value)).alias(name) for name, value in defaults.items()),
-        is_new.alias("is_new"),
+        F.min(order).alias("first_asked"),
+        *(F.max_by(name, F.when(F.col(name).isNotNull(), order)).alias(f"patched_{name}") for name in defaults),
     )
+    (last_place,) = sites.agg(F.max("site_order")).first()
+    unlisted = latest.join(sites, "gateway_serial", "left_anti").orderBy("first_asked", "gateway_serial")
+    place = F.monotonically_increasing_id() + (last_place or 0) + 1
+    new = unlisted.withColumns({"site_order": place, "is_new": F.lit(True), **defaults})
+    listed = sites.join(latest, "gateway_serial", "left").withColumn("is_new", F.lit(False))
+    patched = (F.coalesce(f"patched_{name}", name).alias(name) for name in defaults)
+    return union_by_name([listed, new]).select("gateway_serial", "site_order", *patched, "is_new")
+
+
+def with_site_at(rows: DataFrame, periods: DataFrame, time: str) -> DataFrame:
+    """Add ``listed``, ``tier`` and ``enabled`` as they were at the row's time, by the periods of ``tier_history``."""
+    known = periods.select(F.col("gateway_serial").alias("site"), "tier", "enabled", "valid_from", "valid_to")
+    holds = f"site = gateway_serial AND (valid_from <= {time}) IS NOT FALSE AND ({time} < valid_to) IS NOT FALSE"
+    joined = rows.join(known, F.expr(holds), "left")
+    return joined.select(*rows.columns, F.col("site").isNotNull().alias("listed"), "tier", "enabled")
 
 
 def tier_history(sites: DataFrame, patches: DataFrame) -> DataFrame:

@@ -24,7 +24,7 @@ def stream_latest_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep every gateway's newest reading for the status view."""
     source, output, checkpoint = _locations(spark, data_dir, "stream_latest_state")
     fleet.start_status(spark, source, output, checkpoint).awaitTermination()
-    return fleet.status_table(spark, output).read_latest()
+    return fleet.status_table(spark, output).read()
 
 
 def stream_outage_sessions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 
 from meterflow.jobs.file_sync import sync_bodies
 from meterflow.operators.columns import union_by_name
-from meterflow.operators.logger_csv import audit_files, scan_readings
+from meterflow.operators.logger_csv import audit_files, parse_lines, scan_readings
 from meterflow.operators.sites import CRITICAL, NON_CRITICAL, tag_files
 from meterflow.session import new_workspace
 from meterflow.sources.inputs import read_table
 from meterflow.sources.reports import report_refused
+from meterflow.streaming.logger_load import Quarantine
 
 REMOTE, LANDED = "remote/", "landed/"
 
@@ -24,6 +25,13 @@ def logger_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit_files(read_table(spark, data_dir, "logger_files", spread=True))
 
 
+def logger_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep the CSV files and lines that the load refuses, so that they can be corrected and sent again."""
+    quarantine = Quarantine(spark, new_workspace(spark, "logger_quarantine"))
+    quarantine.keep_refused(parse_lines(read_table(spark, data_dir, "logger_files", spread=True)), "all-files")
+    return quarantine.read().where("reject_reason <> 'not_csv'")
+
+
 def file_tier_tagging(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tag each file with the gateway in its path and that site's tier, and report the files that name none."""
     tagged, unnamed = tag_files(read_table(spark, data_dir, "logger_files"), read_table(spark, data_dir, "sites"))
@@ -37,7 +45,7 @@ def logger_file_sync(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def under(folder: str) -> DataFrame:
         name = F.substr("file_path", F.lit(len(folder) + 1))
-        return files.where(F.col("file_path").startswith(folder)).select(name.alias("file_name"), "body")
+        return files.where(F.col("file_path").startswith(folder)).select(name.alias("file_name"), "modified_at", "body")
 
     landing = f"{new_workspace(spark, 'logger_file_sync')}/landed"
     runs = [sync_bodies(under(REMOTE), sites, tier, landing, under(LANDED)) for tier in (CRITICAL, NON_CRITICAL)]

@@ -24,7 +24,7 @@ logger_outcomes AS (
                 ELSE 'ok' END AS outcome
     FROM logger_headers),
 logger_cells AS (
-    SELECT * EXCLUDE (line), {each(_CELLS, ['line'])} AS cells
+    SELECT *, {each(_CELLS, ['line'])} AS cells
     FROM (SELECT * EXCLUDE (lines), unnest(lines[2:]) AS line, generate_subscripts(lines[2:], 1) AS row_no
           FROM logger_outcomes WHERE outcome = 'ok')),
 logger_clocks AS (
@@ -59,6 +59,15 @@ SELECT file_path, outcome,
 FROM headed LEFT JOIN counts USING (file_path)
 """
 
+LOGGER_QUARANTINE = f"""
+WITH {LOGGER_LINES}
+SELECT file_path, -1 AS row_no, outcome AS reject_reason, gateway_serial, CAST(NULL AS VARCHAR) AS line_text
+FROM logger_outcomes WHERE outcome NOT IN ('ok', 'not_csv')
+UNION ALL
+SELECT file_path, CAST(row_no AS INTEGER), if(clock IS NULL, 'bad_time', 'clock_change_time'), gateway_serial, line
+FROM logger_times WHERE len(instants) <> 1
+"""
+
 FILE_TIER_TAGGING = """
 WITH named AS (
     SELECT file_path,

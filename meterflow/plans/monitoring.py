@@ -1,14 +1,20 @@
 """Queries that publish monitoring points, raise alarms and watch the jobs themselves."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from meterflow.jobs.alerting import write_alarms, write_alerts
 from meterflow.jobs.publishing import metric_table, publish_lake_metrics, publish_logger_metrics
 from meterflow.operators.alarms import audit_rules, evaluate, state_changes
 from meterflow.operators.job_logs import run_health
+from meterflow.plans.sites import updated_registry
 from meterflow.session import new_workspace
 from meterflow.sources.inputs import read_table, table_path
 from meterflow.streaming import alarms
+from meterflow.streaming.batches import await_all
+from meterflow.streaming.routing import routes_in_documents
+from meterflow.streaming.site_switch import SiteSwitch
 
 
 def _samples_and_rules(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -67,6 +73,16 @@ def stream_reading_alarms(spark: SparkSession, data_dir: str) -> DataFrame:
     return alarms.unbalance_alarm_table(spark, work).read()
 
 
+def live_site_switch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Route messages and deliver alerts by the tier that each site had at the time, and count both per gateway."""
+    work = new_workspace(spark, "live_site_switch")
+    registry = updated_registry(spark, data_dir, f"{work}/registry")
+    routes = routes_in_documents(spark, table_path(data_dir, "config_documents"))
+    switch = SiteSwitch(registry, routes, partial(read_table, spark, data_dir, "alarm_rules"), work)
+    await_all(switch.start(table_path(data_dir, "device_messages"), table_path(data_dir, "metric_samples")))
+    return switch.tallies()
+
+
 def log_error_alarm(spark: SparkSession, data_dir: str) -> DataFrame:
     """Watch the jobs' logs and raise an alarm for every minute with an error."""
     work, source = new_workspace(spark, "log_error_alarm"), table_path(data_dir, "job_logs")

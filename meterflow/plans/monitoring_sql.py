@@ -1,8 +1,9 @@
 """The results of the monitoring queries, in DuckDB SQL."""
 
-from meterflow.plans.common_sql import FINITE_VOLTAGES, TWO_SIDED_UNBALANCE, local, window_start
-from meterflow.plans.ingestion_sql import FRAME_ROWS
-from meterflow.plans.loggers_sql import LOGGER_LINES
+from meterflow.plans.common_sql import FINITE_VOLTAGES, TWO_SIDED_UNBALANCE, each, local, window_start
+from meterflow.plans.ingestion_sql import FRAME_ROWS, ROUTED
+from meterflow.plans.loggers_sql import LOGGER_FILE_SYNC, LOGGER_LINES
+from meterflow.plans.sites_sql import SITE_TIER_HISTORY
 from meterflow.schemas import VOLTAGES
 
 _POINTS = f"""
@@ -56,6 +57,38 @@ SELECT alarm_name, gateway_serial, window_start, 'immediate', local_date, window
 FROM firing WHERE tier IS DISTINCT FROM 'NON_CRITICAL'
 """
 
+# The daily summaries of the files that have landed or that a sync of both tiers fetches.
+LANDED_FILE_SUMMARIES = f"""
+WITH landed AS (
+    SELECT file_path FROM logger_files WHERE starts_with(file_path, 'landed/')
+    UNION SELECT 'remote/' || file_name FROM ({LOGGER_FILE_SYNC}) WHERE action = 'copied'),
+metric_samples AS (FROM ({LOGGER_METRIC_PUBLISH}) SEMI JOIN landed USING (file_path)),
+{_EVALUATIONS}
+SELECT alarm_name, gateway_serial, CAST({local('window_start')} AS DATE) AS local_date, count(*) AS firing_windows,
+       CAST(sum(samples) AS BIGINT) AS samples, min(window_start) AS first_window, max(window_start) AS last_window,
+       max(mean_value) AS peak_value
+FROM evaluations WHERE alarm_state = 'ALARM' GROUP BY 1, 2, 3
+"""
+
+_SITE_AT = """LEFT JOIN periods p ON p.gateway_serial = device
+    AND coalesce(valid_from <= @, true) AND coalesce(@ < valid_to, true)"""
+
+LIVE_SITE_SWITCH = f"""
+WITH {ROUTED}, {_EVALUATIONS}, periods AS ({SITE_TIER_HISTORY}),
+events AS (
+    SELECT device, if(if(period_no IS NULL, seq IN (SELECT seq FROM routed), tier = 'CRITICAL' AND enabled),
+                      'passed_messages', 'blocked_messages') AS kind
+    FROM (SELECT *, topic[8:] AS device FROM device_messages WHERE starts_with(topic, 'meters/'))
+    {each(_SITE_AT, ['arrived_at'])}
+    UNION ALL
+    SELECT device, if(tier = 'NON_CRITICAL', 'daily_windows', 'immediate_windows')
+    FROM (SELECT gateway_serial AS device, window_start FROM evaluations WHERE alarm_state = 'ALARM')
+    {each(_SITE_AT, ['window_start'])})
+SELECT device AS gateway_serial, {each("count(*) FILTER (kind = '@') AS @",
+       ['passed_messages', 'blocked_messages', 'immediate_windows', 'daily_windows'])}
+FROM events GROUP BY device
+"""
+
 ALARM_STATE_CHANGES = f"""
 WITH {_EVALUATIONS},
 earlier AS (

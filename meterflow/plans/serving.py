@@ -1,13 +1,14 @@
 """Queries that enrich readings and write the serving table. Writers work on a copy of the stored table."""
 
-import logging
 from datetime import datetime, timezone
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meterflow.functions.expressions import literal
 from meterflow.jobs import backfill
 from meterflow.jobs.publishing import bulk_append
+from meterflow.operators.dedupe import keep_first
 from meterflow.operators.enrichment import CHECKED_MEASURES, assess_messages, recompute_metrics, summarise_deliveries
 from meterflow.plans.ingestion import read_registry
 from meterflow.schemas import (
@@ -19,19 +20,19 @@ from meterflow.schemas import (
     DERIVED_METRICS,
     LOGGER_MEASURES,
     NAME_COLUMNS,
+    REGISTER,
     SERVING_KEY,
     VOLTAGES,
 )
 from meterflow.session import new_workspace
 from meterflow.sources.inputs import Pace, read_stream, read_table, table_path
 from meterflow.sources.serving import ServingTable
-from meterflow.streaming.enrich import reject_table, start_enrichment
+from meterflow.streaming.batches import await_all
+from meterflow.streaming.enrich import reject_table, resume_enrichment, start_enrichment
 from meterflow.streaming.live_path import LivePath
 from meterflow.streaming.logger_load import start_logger_load
 from meterflow.streaming.routing import routes_in_documents
 
-log = logging.getLogger(__name__)
-
 RESUMED_AT = datetime(2025, 3, 11, 6, tzinfo=timezone.utc)
 
 
@@ -66,23 +67,16 @@ def stream_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def device_to_serving(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the live path from device topics to the serving table, and return the rows it inserts."""
-    work, serving = _copy_serving(spark, data_dir, "device_to_serving")
-    path = LivePath(
-        spark,
-        read_registry(spark, data_dir),
-        routes_in_documents(spark, table_path(data_dir, "config_documents")),
-        read_table(spark, data_dir, "gateways"),
-        table_path(data_dir, "device_messages"),
-        serving.path,
-        work,
-    )
-    for stage in path.start():
-        stage.awaitTermination()
-    log.info("messages by end state: %s", path.end_states())
-    inserted = serving.read().where("origin = 'stream'")
+    inserted = _run_live_path(spark, data_dir, "device_to_serving").serving.read().where("origin = 'stream'")
     return inserted.select(*SERVING_KEY, "seq", "asset_name", *CALENDAR_COLUMNS, *DERIVED_METRICS)
 
 
+def message_end_states(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the live path, and account for every device message by where it ended."""
+    states = _run_live_path(spark, data_dir, "message_end_states").end_states()
+    return spark.range(1).select(F.explode(literal(states, "map<string, bigint>")).alias("end_state", "messages"))
+
+
 def pause_resume_point(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find and save the time from which a backfill must start after a pause."""
     return backfill.pause(read_table(spark, data_dir, "serving_readings"), new_workspace(spark, "pause_resume_point"))
@@ -96,6 +90,19 @@ def resume_backfill(spark: SparkSession, data_dir: str, now: datetime = RESUMED_
     return serving.read().select(*SERVING_KEY, _what_happened(), "reading_id", "local_date", *values)
 
 
+def backfill_beside_stream(spark: SparkSession, data_dir: str, now: datetime = RESUMED_AT) -> DataFrame:
+    """End a pause by restarting enrichment, and backfill from the lake while the stream keeps writing."""
+    work = new_workspace(spark, "backfill_beside_stream")
+    stored = keep_first(read_table(spark, data_dir, "serving_readings"), SERVING_KEY, ["row_id"])
+    serving = ServingTable(spark, f"{work}/serving").adopt(stored)
+    backfill.pause(serving, f"{work}/resume_state")
+    gateways, lake = read_table(spark, data_dir, "gateways"), read_table(spark, data_dir, "lake_readings", spread=True)
+    resume_enrichment(gateways, table_path(data_dir, "parsed_messages"), serving, lake, work, now).awaitTermination()
+    day, writer = F.expr("date(local_ts) as local_date"), F.expr("nullif(origin, 'stored') as writer")
+    values = [*VOLTAGES, *ACTIVE_POWERS, REGISTER, "frequency", "load_kw", "transformer_load_percentage"]
+    return serving.read().select(*SERVING_KEY, _what_happened(), day, writer, *values)
+
+
 def logger_file_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load logger files into the serving table, adding new readings and repairing stored all-zero ones."""
     work, serving = _copy_serving(spark, data_dir, "logger_file_load")
@@ -131,13 +138,28 @@ def _copy_serving(spark: SparkSession, data_dir: str, name: str) -> tuple[str, S
     return work, ServingTable(spark, f"{work}/serving").adopt(read_table(spark, data_dir, "serving_readings"))
 
 
+def _run_live_path(spark: SparkSession, data_dir: str, name: str) -> LivePath:
+    work, serving = _copy_serving(spark, data_dir, name)
+    path = LivePath(
+        spark,
+        read_registry(spark, data_dir),
+        routes_in_documents(spark, table_path(data_dir, "config_documents")),
+        read_table(spark, data_dir, "gateways"),
+        table_path(data_dir, "device_messages"),
+        serving.path,
+        work,
+    )
+    await_all(path.start())
+    return path
+
+
 def _what_happened() -> Column:
     outcome = F.when(F.col("origin") != "stored", "inserted").when(F.col("repaired"), "repaired").otherwise("stored")
     return outcome.alias("origin")
 
 
 def _backfill(data_dir: str, work: str, serving: ServingTable, now: datetime) -> None:
-    backfill.pause(serving.read(), f"{work}/resume_state")
+    backfill.pause(serving, f"{work}/resume_state")
     lake = read_table(serving.spark, data_dir, "lake_readings", spread=True)
     backfill.resume(serving, lake, f"{work}/resume_state", f"{work}/snapshots", now)
 
@@ -149,8 +171,8 @@ def _enrich(data_dir: str, work: str, serving: ServingTable) -> None:
 
 
 def _load_logger_files(data_dir: str, work: str, serving: ServingTable) -> None:
-    # Files must be applied in order of modification, and a table's parts are in no such order, so it is one batch.
-    spark, at_once = serving.spark, Pace(max_bytes=None)
-    files = read_stream(spark, table_path(data_dir, "logger_files"), "logger_files", at_once, spread=True)
+    # A table's parts are in no order of modification. So the stream offers them all, and the loader cuts the steps.
+    spark, source = serving.spark, table_path(data_dir, "logger_files")
+    files = read_stream(spark, source, "logger_files", Pace(max_bytes=None), spread=True)
     folders = (serving.path, f"{work}/quarantine", f"{work}/checkpoints/logger")
-    start_logger_load(spark, read_table(spark, data_dir, "gateways"), files, *folders, at_once).awaitTermination()
+    start_logger_load(spark, read_table(spark, data_dir, "gateways"), files, *folders).awaitTermination()

@@ -16,8 +16,10 @@ from meterflow.schemas import (
     PHASE_VALUES,
     POWER_FACTORS,
     REACTIVE_POWERS,
+    REGISTER,
     VOLTAGES,
 )
+from meterflow.streaming.live_path import END_STATES
 
 
 def _upper_unbalance(columns: tuple[str, ...]) -> str:
@@ -55,6 +57,10 @@ _RESUME_POINT = """resume_point AS (
 
 _STORED = "stored_rows AS (SELECT *, 'stored' AS origin FROM serving_readings)"
 
+_STORED_ONCE = """stored_rows AS (
+    SELECT *, 'stored' AS origin FROM serving_readings
+    QUALIFY row_id = min(row_id) OVER (PARTITION BY gateway_serial, local_ts))"""
+
 
 def _backfilled(table: str) -> str:
     return f"""{_RESUME_POINT},
@@ -137,11 +143,27 @@ FROM enriched
 _ROUTED_READINGS = """SELECT seq, format_name FROM detected SEMI JOIN routed USING (seq)
     WHERE reject_reason IS NULL AND target_table = 'meter_readings'"""
 
-DEVICE_TO_SERVING = f"""
-WITH {_STORED}, {ROUTED}, {typed_rows(_ROUTED_READINGS)},
+_LIVE_PATH = f"""{_STORED}, {ROUTED}, {typed_rows(_ROUTED_READINGS)},
 frame_rows AS (SELECT typed.*, 0 AS row_no, arrived_at FROM typed JOIN device_messages USING (seq)),
-{_enriched('stored_rows')}
-SELECT gateway_serial, local_ts, seq, asset_name, {_DERIVED} FROM enriched WHERE origin = 'stream'
+{_enriched('stored_rows')}"""
+
+DEVICE_TO_SERVING = f"""
+WITH {_LIVE_PATH} SELECT gateway_serial, local_ts, seq, asset_name, {_DERIVED} FROM enriched WHERE origin = 'stream'
+"""
+
+MESSAGE_END_STATES = f"""
+WITH {_LIVE_PATH},
+refused AS (SELECT seq FROM frame_rows LEFT JOIN gateways USING (gateway_serial) WHERE {_REJECT_REASON} IS NOT NULL),
+ended AS (
+    SELECT seq, CASE WHEN seq NOT IN (SELECT seq FROM routed) THEN 'unrouted'
+                     WHEN reject_reason IS NOT NULL THEN 'dead_letter'
+                     WHEN target_table <> 'meter_readings' THEN 'other_table'
+                     WHEN seq IN (FROM refused) THEN 'rejected'
+                     WHEN seq IN (SELECT seq FROM enriched WHERE origin = 'stream') THEN 'inserted'
+                     ELSE 'duplicate' END AS end_state
+    FROM detected)
+SELECT end_state, count(seq) AS messages
+FROM (SELECT unnest({list(END_STATES)}) AS end_state) LEFT JOIN ended USING (end_state) GROUP BY end_state
 """
 
 PAUSE_RESUME_POINT = f"WITH {_RESUME_POINT} SELECT * FROM resume_point"
@@ -153,6 +175,19 @@ SELECT gateway_serial, local_ts, if(origin = 'stored', origin, 'inserted') AS or
 FROM backfilled
 """
 
+# Either writer may win a new key that both offer, so this lists every row that the table may end up with.
+POSSIBLE_ROWS_AFTER_RESUME = f"""
+WITH {_STORED_ONCE}, {_backfilled('stored_rows')}, {FRAME_ROWS}, {_enriched('stored_rows')}
+SELECT gateway_serial, local_ts, if(made_by = 'stored', made_by, 'inserted') AS origin,
+       CAST(local_ts AS DATE) AS local_date, nullif(made_by, 'stored') AS writer,
+       {', '.join(VOLTAGES + ACTIVE_POWERS)}, {REGISTER}, frequency, load_kw, transformer_load_percentage
+FROM (SELECT * RENAME (origin AS made_by)
+      FROM (FROM backfilled UNION ALL BY NAME FROM enriched WHERE origin = 'stream'))
+"""
+
+# What enrichment inserts, with the delivery that won each key.
+STREAM_INSERTS = f"WITH {_STORED}, {FRAME_ROWS}, {_enriched('stored_rows')} FROM enriched WHERE origin = 'stream'"
+
 LOGGER_FILE_LOAD = f"""
 WITH RECURSIVE {_STORED}, {_loaded('stored_rows')}
 SELECT gateway_serial, local_ts,
@@ -175,3 +210,14 @@ SELECT gateway_serial, local_ts, loaded.origin, repaired, {each('loaded.@', [*VO
        load_kw, transformer_load_percentage
 FROM loaded LEFT JOIN enriched USING (gateway_serial, local_ts)
 """
+
+WHOLE_TABLE_AFTER_ALL_WRITERS = f"""
+WITH RECURSIVE {_STORED_ONCE}, {_backfilled('stored_rows')}, {FRAME_ROWS}, {_enriched('backfilled')},
+{_loaded('enriched')}
+SELECT gateway_serial, local_ts, CAST(local_ts AS DATE) AS local_date, loaded.origin, repaired,
+       if(step > 0, gateways.company_id, enriched.company_id) AS company_id,
+       {each("if(loaded.origin = 'stream', NULL, @) AS @", NAME_COLUMNS)},
+       {each('loaded.@', CORE_MEASURES + LOGGER_MEASURES)}, load_kw, reactive_power_overall, energy,
+       distributed_electricity, enriched.transformer_capacity, transformer_load_percentage
+FROM loaded LEFT JOIN enriched USING (gateway_serial, local_ts) LEFT JOIN gateways USING (gateway_serial)
+"""

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from meterflow.jobs.site_registry import route_table, sync_routes, update_registry
+from meterflow.jobs.site_registry import RegistryVersions, route_table, sync_routes, update_registry
 from meterflow.operators.control_documents import (
     parse_registries,
     parse_requests,
@@ -24,8 +24,7 @@ def site_registry_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def site_registry_update(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the update requests to the site registry and save its new version."""
-    sites, documents = read_table(spark, data_dir, "sites"), read_table(spark, data_dir, "config_documents")
-    return update_registry(sites, documents, new_workspace(spark, "site_registry_update")).drop("site_order")
+    return updated_registry(spark, data_dir, new_workspace(spark, "site_registry_update")).read().drop("site_order")
 
 
 def site_tier_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,3 +43,10 @@ def route_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     rules = rule_names(read_table(spark, data_dir, "config_documents"))
     routes = route_table(spark, new_workspace(spark, "route_sync"))
     return sync_routes(read_table(spark, data_dir, "sites"), rules, routes)
+
+
+def updated_registry(spark: SparkSession, data_dir: str, folder: str) -> RegistryVersions:
+    """Save a data folder's sites as a new registry, and apply its update requests."""
+    registry = RegistryVersions(spark, folder).initialise(read_table(spark, data_dir, "sites"))
+    update_registry(read_table(spark, data_dir, "config_documents"), folder)
+    return registry

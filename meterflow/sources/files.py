@@ -1,14 +1,21 @@
 """Folder listings and renames on whatever file system a path names. No row data passes through here."""
 
+from threading import Lock
+
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
+_RENAMING = Lock()
+
 
 class FileSystem:
     """The Hadoop file system that holds ``path``."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._path = spark._jvm.org.apache.hadoop.fs.Path
+        jvm = spark._jvm
+        self._path = getattr(jvm, "org.apache.hadoop.fs.Path")
+        self._paths_of = getattr(jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths
+        self._sequence = getattr(jvm, "scala.collection.mutable.ArraySeq").make
         self._fs = self._path(path).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
     def qualified(self, path: str) -> str:
@@ -24,13 +31,11 @@ class FileSystem:
     def find(self, folder: str, pattern: str) -> list[str]:
         """The paths under a folder that match a glob pattern, relative to the folder."""
         depth = pattern.count("/") + 1
-        found = (status.getPath().toString() for status in self._glob(folder, pattern))
+        statuses = self._fs.globStatus(self._path(f"{literal_glob(folder)}/{pattern}"))
+        # The names cross from the JVM in one piece, however many there are.
+        found = self._sequence(self._paths_of(statuses)).mkString("\0").split("\0") if statuses else []
         return ["/".join(path.split("/")[-depth:]) for path in found]
 
-    def count(self, folder: str, pattern: str = "*") -> int:
-        """The number of paths under a folder that match a glob pattern."""
-        return len(self._glob(folder, pattern))
-
     def usage(self, path: str) -> tuple[int, int]:
         """The number of files at or under a path, and their bytes."""
         if not self.exists(path):
@@ -43,21 +48,37 @@ class FileSystem:
 
     def move(self, source: str, target: str) -> None:
         """Rename a folder, unless someone else has filled the target first. Nothing is ever replaced."""
-        destination = self._path(target)
-        if self._fs.exists(destination):
-            return
+        destination, cause = self._path(target), None
         if not self._fs.exists(destination.getParent()):
             self._fs.mkdirs(destination.getParent())
-        cause = None
-        try:
-            self._fs.rename(self._path(source), destination)
-        except Py4JJavaError as error:
-            cause = error
+        with _RENAMING:
+            if self._fs.exists(destination):
+                return
+            try:
+                self._fs.rename(self._path(source), destination)
+            except Py4JJavaError as error:
+                cause = error
+            # If another process has just made the target, Hadoop has put the source inside it.
+            nested = self._path(destination, self._path(source).getName())
+            if self._fs.exists(nested):
+                self._fs.rename(nested, self._path(source))
         if not self._fs.exists(destination):
             raise OSError(f"could not move {source} to {target}") from cause
 
-    def _glob(self, folder: str, pattern: str):
-        return self._fs.globStatus(self._path(f"{literal_glob(folder)}/{pattern}")) or []
+    def read_text(self, path: str) -> str:
+        stream = self._fs.open(self._path(path))
+        try:
+            return stream.readAllBytes().decode()
+        finally:
+            stream.close()
+
+    def write_text(self, path: str, text: str) -> None:
+        """Write a small new file."""
+        stream = self._fs.create(self._path(path), False)
+        try:
+            stream.write(bytearray(text.encode()))
+        finally:
+            stream.close()
 
 
 def literal_glob(path: str) -> str:

@@ -1,24 +1,24 @@
-"""Reading input tables and folders of logger files, at rest or as streams, always with a declared schema."""
+"""Reading input tables, at rest or as streams, always with a declared schema."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from meterflow.functions.payloads import utf8_text
 from meterflow.operators.columns import conform
 from meterflow.schemas import INPUT_SCHEMAS
 from meterflow.session import configure
 from meterflow.sources.files import FileSystem, literal_glob
 
-_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
-
 # Payloads compress so well that this much Parquet is already worth a task of its own.
 _SPREAD_BYTES_PER_TASK = 64 << 10
 
 # A Parquet file or growing folder, or a streaming DataFrame from any other connector.
 Source = str | DataFrame
 
+# A table that a stream looks things up in. A function is called for every batch, so that changes need no restart.
+Dimension = DataFrame | Callable[[], DataFrame]
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -78,29 +78,9 @@ def read_stream(spark: SparkSession, source: Source, name: str, pace: Pace, *, s
     return _spread(rows, path) if spread else rows
 
 
-def read_folder(spark: SparkSession, folder: str, pace: Pace | None = None) -> DataFrame:
-    """One row per file under a folder, as a stream if a pace is given.
-
-    ``file_path`` is relative to the folder, ``content`` holds the bytes and ``body`` the text, null unless it is
-    UTF-8. Files are opened only if one of the last two is used. Spark passes over files of no bytes, and names that
-    start with ``.`` or ``_``.
-    """
-    root = FileSystem(spark, folder).qualified(folder)
-    if pace:
-        reader = configure(spark).readStream.options(**_stream_options(pace))
-    else:
-        reader = configure(spark).read.option("recursiveFileLookup", True)
-    return (
-        reader.format("binaryFile")
-        .schema(_FILE_SCHEMA)
-        .load(root)
-        .select(
-            F.substr("path", F.lit(len(root) + 2)).alias("file_path"),
-            F.col("modificationTime").alias("modified_at"),
-            utf8_text(F.col("content")).alias("body"),
-            "content",
-        )
-    )
+def current(dimension: Dimension) -> DataFrame:
+    """The rows that a dimension has now."""
+    return dimension() if callable(dimension) else dimension
 
 
 def _stream_options(pace: Pace) -> dict:

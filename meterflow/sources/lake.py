@@ -1,15 +1,19 @@
 """The lake: append-only Snappy Parquet, partitioned by the UTC day of ingest. Repeated readings stay in it."""
 
+import json
 import logging
-from collections.abc import Mapping
+import uuid
+from collections.abc import Callable, Mapping
 from datetime import datetime, timezone
+from hashlib import sha256
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import ArrayType, StructField, StructType
 
-from meterflow.operators.columns import conform, union_by_name
+from meterflow.operators.columns import as_struct, conform, quoted, union_by_name
 from meterflow.operators.formats import AUDIT_SCHEMA, Registry
+from meterflow.session import checkpointed
 from meterflow.sources.csv_archive import csv_columns, dated_folder, read_csv, write_csv
 from meterflow.sources.tables import BatchTable
 
@@ -31,18 +35,44 @@ class SchemaChangeError(ValueError):
 
 
 class LakeTable(BatchTable):
-    """One table of the lake, with a CSV folder beside it for batches that couldn't be written."""
+    """One table of the lake, with a CSV folder beside it for batches that couldn't be written.
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str):
+    :param name: if given, the table keeps itself in the catalog under this name, with ``batch`` as a last column.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType | str, name: str | None = None):
         super().__init__(spark, path, schema, PARTITION_COLUMN)
-        self.fallback_root = f"{self.path}_fallback"
+        self.name, self.fallback_root = name, f"{self.path}_fallback"
+        self._is_declared = False
+
+    def declare(self) -> None:
+        """Record the schema, and create or extend the catalogued table. Earlier files read as null in new columns.
 
-    def check_types(self) -> None:
-        """Raise ``SchemaChangeError`` if the schema gives a column another type than it has on the newest day."""
-        if days := self._files.find(self.path, f"{PARTITION_COLUMN}=*"):
-            newest = f"{self.path}/{max(days)}"
-            if self._files.count(newest, "batch=*"):
-                _refuse_type_changes(self.path, self.spark.read.parquet(newest, mergeSchema=True).schema, self.schema)
+        Raises ``SchemaChangeError`` if any schema that the table was ever written with gives a column another type.
+        """
+        if self._is_declared:
+            return
+        root, own = f"{self.path}/_schemas", sha256(self.schema.json().encode()).hexdigest()
+        for digest in (known := self._files.find(root, "*")):
+            earlier = StructType.fromJson(json.loads(self._files.read_text(f"{root}/{digest}/schema.json")))
+            _refuse_type_changes(self.path, earlier, self.schema)
+        if self.name:
+            self._catalogue()
+        if own not in known:
+            staging = f"{self.path}/_staging/{uuid.uuid4().hex}"
+            self._files.write_text(f"{staging}/schema.json", self.schema.json())
+            self._files.move(staging, f"{root}/{own}")
+        self._is_declared = True
+
+    def append(self, rows: DataFrame | Callable[[], DataFrame], label: str | None = None, **options) -> int:
+        """Append a batch and show it to SQL. A replayed label adds no rows, but makes up for a missed catalog entry."""
+        self.declare()
+        number = super().append(rows, label, **options)
+        if self.name and (days := self.days_in(number)):
+            partitions = " ".join(f"PARTITION ({PARTITION_COLUMN} = '{day}', batch = {number})" for day in days)
+            self._sql(f"ALTER TABLE IDENTIFIER(:name) ADD IF NOT EXISTS {partitions}")
+            self.spark.catalog.refreshTable(self.name)
+        return number
 
     def append_or_save(self, rows: DataFrame, label: str) -> int:
         """Append a batch. If that fails, save it as CSV under the date and time, and raise ``LakeWriteError``."""
@@ -74,14 +104,36 @@ class LakeTable(BatchTable):
         """Rows that arrive together share their day of ingest, so they are written where they lie."""
         return rows
 
+    def _catalogue(self) -> None:
+        if not self.spark.catalog.tableExists(self.name):
+            self._files.make_folder(self.path)
+            self._sql(
+                f"CREATE TABLE IDENTIFIER(:name) ({self.schema.toDDL()}, batch BIGINT) USING parquet "
+                f"PARTITIONED BY ({PARTITION_COLUMN}, batch) LOCATION :location"
+            )
+        catalogued = self.spark.table(self.name).schema
+        _refuse_type_changes(self.name, catalogued, self.schema)
+        if added := [field for field in self.schema if field.name.lower() not in map(str.lower, catalogued.names)]:
+            self._sql(f"ALTER TABLE IDENTIFIER(:name) ADD COLUMNS ({StructType(added).toDDL()})")
+        # Jobs that weren't told the table's name may have written to it.
+        if self._publish():
+            self.spark.catalog.recoverPartitions(self.name)
+
+    def _sql(self, statement: str) -> None:
+        self.spark.sql(statement, {"name": self.name, "location": self._files.qualified(self.path)})
+
 
 class Lake:
-    """The tables that a format registry defines, under one folder."""
+    """The tables that a format registry defines, under one folder.
 
-    def __init__(self, spark: SparkSession, root: str, registry: Registry):
-        self.spark, self.root = spark, root
+    :param database: if given, SQL finds each table in this database of the catalog.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, registry: Registry, database: str | None = None):
+        self.spark = spark
         self.tables = {
-            name: LakeTable(spark, f"{root}/{name}", registry.table_schema(name)) for name in registry.tables
+            name: LakeTable(spark, f"{root}/{name}", registry.table_schema(name), database and f"{database}.{name}")
+            for name in registry.tables
         }
 
     def read(self) -> DataFrame:
@@ -91,38 +143,42 @@ class Lake:
         return union_by_name([nothing, *parts])
 
 
-def append_to_catalog(rows: DataFrame, table: str, location: str, comments: Mapping[str, str] | None = None) -> None:
-    """Append to a catalogued lake table, creating it or adding columns as the batch requires.
-
-    Earlier files are not rewritten: they read as null in the added columns. A changed type is refused beforehand.
-    """
-    spark, comments = rows.sparkSession, comments or {}
+def append_to_catalog(
+    rows: DataFrame, table: str, location: str, comments: Mapping[str, str] | None = None, label: str | None = None
+) -> None:
+    """Append to a catalogued lake table, creating it or adding columns as the batch requires."""
 
     def commented(field: StructField) -> StructField:
-        metadata = {"comment": comments[field.name]} if field.name in comments else field.metadata
+        metadata = {"comment": comments[field.name]} if field.name in (comments or {}) else field.metadata
         return StructField(field.name, field.dataType, metadata=metadata)
 
-    fields = [commented(field) for field in rows.schema]
-    if not spark.catalog.tableExists(table):
-        spark.sql(
-            f"CREATE TABLE IDENTIFIER(:name) ({StructType(fields).toDDL()}) USING parquet "
-            f"OPTIONS (compression 'snappy') PARTITIONED BY ({PARTITION_COLUMN}) LOCATION :location",
-            {"name": table, "location": location},
-        )
-    _refuse_type_changes(table, spark.table(table).schema, rows.schema)
-    stored = {name.lower() for name in spark.table(table).columns}
-    if added := [field for field in fields if field.name.lower() not in stored]:
-        spark.sql(f"ALTER TABLE IDENTIFIER(:name) ADD COLUMNS ({StructType(added).toDDL()})", {"name": table})
-    conform(rows, spark.table(table).schema).write.insertInto(table)
+    LakeTable(rows.sparkSession, location, StructType(list(map(commented, rows.schema))), table).append(rows, label)
+
+
+def data_dictionary(spark: SparkSession, database: str) -> DataFrame:
+    """The mapped columns of a catalogued lake: their types and comments, and in how many rows they have a value."""
+    schema = "target_table string, column_name string, data_type string, column_comment string"
+    schema += ", table_rows bigint, filled_rows bigint"
+    described, unmapped = [conform(spark.range(0), schema)], {*as_struct(AUDIT_SCHEMA).names, "batch"}
+    for table in (table.name for table in spark.catalog.listTables(database) if not table.isTemporary):
+        entries = [
+            F.struct(*map(F.lit, (table, it.name, it.dataType, it.description)), F.count("*"), F.count(quoted(it.name)))
+            for it in spark.catalog.listColumns(f"{database}.{table}")
+            if it.name not in unmapped
+        ]
+        typed = F.array(*(entry.cast(as_struct(schema)) for entry in entries)).cast(ArrayType(as_struct(schema)))
+        described.append(spark.table(f"{database}.{table}").agg(typed.alias("entries")).select(F.inline("entries")))
+    return union_by_name(described)
 
 
 def query_lake(
     lake: DataFrame, statement: str, parameters: Mapping | None = None, name: str = "lake_readings"
 ) -> tuple[DataFrame, int]:
-    """Offer the lake under a name, run SQL with ``:named`` parameters, and return the rows and their number."""
+    """Offer the lake under a name, run SQL with ``:named`` parameters once, and return the rows and their number."""
     lake.createOrReplaceTempView(name)
-    rows = lake.sparkSession.sql(statement, dict(parameters or {}))
-    retrieved = rows.count()
+    result, observation = lake.sparkSession.sql(statement, dict(parameters or {})), Observation()
+    rows = checkpointed(result.observe(observation, F.count("*").alias("rows")))
+    retrieved = observation.get["rows"]
     log.info("retrieved %d rows from %s", retrieved, name)
     return rows, retrieved
 

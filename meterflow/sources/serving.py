@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meterflow.functions.clock import clock_micros
 from meterflow.operators.dedupe import require_unique
 from meterflow.schemas import DERIVED_METRICS, INPUT_SCHEMAS, LOGGER_MEASURES, SERVING_KEY, typed
 from meterflow.sources.tables import KeyedTable
@@ -19,22 +20,17 @@ SERVING_SCHEMA = ", ".join(
 
 
 class ServingTable(KeyedTable):
-    """It is partitioned by local day, so a writer reads only the days that its batch touches."""
+    """It is partitioned by local day, so a writer reads only the times that its batch touches."""
 
     def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path, SERVING_SCHEMA, SERVING_KEY, day=F.col("local_ts").cast("date"))
+        clock = F.col("local_ts")
+        super().__init__(spark, path, SERVING_SCHEMA, SERVING_KEY, day=clock.cast("date"), time=clock_micros(clock))
 
     def adopt(self, readings: DataFrame) -> "ServingTable":
         """Take over the rows of an existing serving table, once. Their origin is ``stored``."""
         self.append(with_origin(readings, "stored"), "adopted")
         return self
 
-    def rewrite(self, path: str) -> "ServingTable":
-        """Copy the current rows to a new location, in large files and without revisions. Stop the writers first."""
-        target = ServingTable(self.spark, path)
-        target.append(self.read(), "rewritten")
-        return target
-
     def verify_key(self) -> None:
         """Raise ``DuplicateKeyError`` if a gateway has two rows for one time."""
         require_unique(self.read(), SERVING_KEY)

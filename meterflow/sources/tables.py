@@ -1,38 +1,57 @@
 """Parquet tables that are written one labelled batch at a time.
 
 A plain append can't be retried: after a crash nobody knows whether it happened. Here a batch is written to a hidden
-folder, renamed into the table and given a receipt under its label, and a label that has a receipt is not written
-again. Nothing is ever overwritten or deleted, and the result is ordinary partitioned Parquet::
+folder, renamed into the table and given a receipt, and a label that has a receipt is not written again. Nothing is
+ever overwritten or deleted, and the result is ordinary partitioned Parquet::
 
     <table>/<partition column>=<day>/batch=<n>/part-*.parquet
-    <table>/_claims/<n>/              a written batch takes its number by being renamed to this
-    <table>/_receipts/<n>@<label>/    made once all its folders have been moved into place
+    <table>/_claims/<n>/              a written batch takes the next free number by being renamed to this
+    <table>/_labels/<label>/<n>/
+    <table>/_receipts/<n>/            made once all its folders have been moved into place
 
-Of two writers that prepare a batch at the same time, one gets the number. The other prepares its batch again, now
-seeing the first one's rows.
+Several jobs may write one table. Being overtaken matters only to a batch that was made from the table's content, and
+only if the other batch has one of its keys.
 """
 
 import re
 import uuid
-from collections.abc import Callable, Sequence
-
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Sequence
+from functools import reduce
+from itertools import pairwise
+from operator import or_
+from typing import NamedTuple
+
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from meterflow.functions.clock import HOUR, floor_micros, utc_date
 from meterflow.operators.columns import as_struct, conform, quoted
-from meterflow.operators.dedupe import keep_last
+from meterflow.operators.dedupe import keep_last, require_unique
 from meterflow.sources.files import FileSystem
 
+# A keyed table folds a day whose reading takes more folders than this.
+MAX_DAY_FOLDERS = 64
+FILE_BYTES = 128 << 20
+
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-_MAX_ATTEMPTS = 5
+_UNNUMBERED = "new"
+
+# A batch's times are described by at most this many ranges. Closer ones are joined.
+_TIME_RANGES = 16
 
 # The partitions to read, as text. None stands for all of them.
 Days = Sequence[str | None] | None
 
 
-class ConcurrentWriteError(RuntimeError):
-    """Other writers got in first every time that a batch was prepared."""
+class Span(NamedTuple):
+    """Where some keys can be stored: on these days, and in these closed ranges of microseconds. None is anywhere."""
+
+    days: Days = None
+    times: Sequence[tuple[int, int]] | None = None
 
 
 class BatchTable:
@@ -40,8 +59,12 @@ class BatchTable:
 
     :param partition_by: the name of the partition column.
     :param day: how to compute that column from a row, if it isn't one of the schema's.
+    :param time: a row's time in microseconds, never null. It is stored too, so that Parquet can skip by it.
     """
 
+    key: Sequence[str] = ()
+    _PARTS = ("",)
+
     def __init__(
         self,
         spark: SparkSession,
@@ -49,24 +72,43 @@ class BatchTable:
         schema: StructType | str,
         partition_by: str | None = None,
         day: Column | None = None,
+        time: Column | None = None,
     ):
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = as_struct(schema)
         self.partition_by = partition_by
         self._day = F.col(partition_by) if partition_by and day is None else day
+        self._time = time
         self._files = FileSystem(spark, path)
+        self._known_batches = 0
 
     def batch_count(self) -> int:
-        """The number of complete batches. They are numbered from 0."""
-        return self._files.count(f"{self.path}/_receipts")
+        """The number of complete batches. They are numbered from 0 without gaps, so a few probes find the last."""
+        count, step = self._known_batches, 1
+        while step:
+            if self._files.exists(f"{self.path}/_receipts/{count + step - 1}"):
+                count, step = count + step, 2 * step
+            else:
+                step //= 2
+        self._known_batches = count
+        return count
 
     def batch_of(self, label: str) -> int | None:
         """The number of the complete batch with this label, if there is one."""
-        if not re.fullmatch(r"[\w.-]+", label, re.ASCII):
-            raise ValueError(f"a batch label holds only letters, digits, '_', '.' and '-': {label!r}")
-        receipts = self._files.find(f"{self.path}/_receipts", f"*@{label}")
-        return int(receipts[0].partition("@")[0]) if receipts else None
+        if not re.fullmatch(r"\w[\w.-]*", label, re.ASCII):
+            raise ValueError(f"a batch label is a word of letters, digits, '_', '.' and '-': {label!r}")
+        numbers = map(int, self._files.find(f"{self.path}/_labels/{label}", "*"))
+        return next((number for number in numbers if number < self.batch_count()), None)
+
+    def days(self) -> list[str]:
+        """The table's partitions in order, apart from that of nulls."""
+        found = (self._files.find(f"{self.path}/{part}", f"{self.partition_by}=*") for part in self._PARTS)
+        return sorted({folder.partition("=")[2] for folders in found for folder in folders} - {_NULL_PARTITION})
+
+    def days_in(self, number: int) -> list[str]:
+        """The partitions that a batch wrote to."""
+        return sorted(set(map(_day_of, self._written_partitions(f"{self.path}/_claims/{number}"))))
 
     def days_of(self, rows: DataFrame) -> Days:
         """The partitions that these rows belong to, at most one per calendar day."""
@@ -74,14 +116,23 @@ class BatchTable:
             return None
         return [day for (day,) in rows.select(self._day.cast("string")).distinct().collect()]
 
-    def read(self, days: Days = None) -> DataFrame:
-        """The rows of all complete batches. With ``days``, no other partition is even listed."""
-        is_complete = F.col("batch") < self.batch_count()
-        return self._load(self.path, self._folders(self.path, days)).where(is_complete).drop("batch")
+    def span_of(self, rows: DataFrame) -> Span:
+        """Where rows with the times of these can be stored. One late row adds its own moment and not its whole day."""
+        if self._time is None:
+            return Span(self.days_of(rows))
+        hours = rows.groupBy(self._day.cast("string"), floor_micros(self._time, HOUR))
+        found = hours.agg(F.min(self._time), F.max(self._time)).collect()
+        return Span(sorted({day for day, *_ in found}), _join_closest(sorted(row[2:] for row in found)))
+
+    def read(self, days: Days = None, times: Sequence[tuple[int, int]] | None = None) -> DataFrame:
+        """The rows of all complete batches, or of a ``Span`` of them. Other days aren't even listed."""
+        partitions = self._partitions("", days)
+        folders = [""] if days is None and partitions else partitions
+        return self._visible(self._load(self.path, folders).where(self._selects(self.batch_count(), times)))
 
     def read_batch(self, number: int) -> DataFrame:
         """The rows of one batch."""
-        return self._load(self.path, self._files.find(self.path, self._batch_folders(number))).drop("batch")
+        return self._load_batches([number]).drop("batch", "key_time")
 
     def read_latest(self) -> DataFrame:
         """The newest batch. Where every batch is a whole snapshot, this is the current state."""
@@ -92,42 +143,51 @@ class BatchTable:
         rows: DataFrame | Callable[[], DataFrame],
         label: str | None = None,
         *,
+        key: Sequence[str] = (),
         rows_per_file: int = 0,
         verify: Callable[[DataFrame], None] | None = None,
     ) -> int:
         """Add rows as one batch, wholly or not at all, unless its label is there already. Return its number.
 
-        Rows that depend on the table's content are given as a function, which is called once the table is up to
-        date, and not at all for a replayed label. ``verify`` sees the written rows and may raise to keep them out.
+        Rows that depend on the table's content are given as a function, which isn't called for a replayed label. It
+        is called again if meanwhile another batch has come with one of their keys or, without a key, of their days.
+        ``verify`` sees the written rows and may raise to keep them out.
         """
-        label = label or uuid.uuid4().hex
-        for _ in range(_MAX_ATTEMPTS):
-            number = self._publish()
-            if self.batch_of(label) is None:
-                staging = self._stage(rows if isinstance(rows, DataFrame) else rows(), number, label, rows_per_file)
-                if verify:
-                    verify(self._load(staging, [""]))
-                self._files.move(staging, f"{self.path}/_claims/{number}")
-                self._publish()
+        label, staging, seen = label or uuid.uuid4().hex, None, 0
+        while True:
+            count = self._publish()
             if (written := self.batch_of(label)) is not None:
                 return written
-        raise ConcurrentWriteError(self.path)
+            if not staging or (callable(rows) and self._collides(staging, range(seen, count), key or self.key)):
+                staging = self._stage(rows() if callable(rows) else rows, label, rows_per_file)
+                if verify:
+                    verify(self._load_staged(staging))
+            seen = count
+            self._files.move(staging, f"{self.path}/_claims/{count}")
 
     def append_new(self, rows: DataFrame, key: Sequence[str], label: str | None = None, days: Days = None) -> int:
         """Append the rows whose key the table lacks, looking only at their days. A key must imply its day."""
+        return self.append(lambda: self._missing(rows, key, None if days is None else Span(days)), label, key=key)
 
-        def missing() -> DataFrame:
-            stored = self.read(self.days_of(rows) if days is None else days) if self.batch_count() else None
-            return rows if stored is None else rows.join(stored.select(*key), list(key), "left_anti")
-
-        return self.append(missing, label)
+    def _missing(self, rows: DataFrame, key: Sequence[str], span: Span | None) -> DataFrame:
+        if not self.batch_count():
+            return rows
+        return rows.join(self.read(*(span or self.span_of(rows))).select(*key), list(key), "left_anti")
 
     def _stored_schema(self) -> StructType:
-        return self.schema
+        schema = StructType(list(self.schema))
+        return schema if self._time is None else schema.add("key_time", "long")
+
+    def _visible(self, rows: DataFrame) -> DataFrame:
+        return rows.drop(*(set(rows.columns) - set(self.schema.names)))
+
+    def _selects(self, batch_count: int, times: Sequence[tuple[int, int]] | None) -> Column:
+        in_ranges = reduce(or_, (F.col("key_time").between(*bounds) for bounds in times or ()), F.lit(times is None))
+        return (F.col("batch") < batch_count) & in_ranges
 
     def _lay_out(self, rows: DataFrame) -> tuple[DataFrame, list[str]]:
         """Return the rows as they are stored and the columns that become folders."""
-        schema = self._stored_schema()
+        schema, rows = self._stored_schema(), rows if self._time is None else rows.withColumn("key_time", self._time)
         if not self.partition_by:
             return conform(rows, schema), []
         gathered = self._gather(rows.withColumn("_day", self._day))
@@ -137,36 +197,67 @@ class BatchTable:
         """Rebalancing brings a small day together in one file and splits a large one over many tasks."""
         return rows.hint("rebalance", "_day")
 
-    def _batch_folders(self, number: int | str = "*") -> str:
-        """The glob pattern of a batch's folders."""
-        return f"{self.partition_by}=*/batch={number}" if self.partition_by else f"batch={number}"
-
-    def _stage(self, rows: DataFrame, number: int, label: str, rows_per_file: int) -> str:
+    def _stage(self, rows: DataFrame, label: str, rows_per_file: int = 0) -> str:
         staging = f"{self.path}/_staging/{uuid.uuid4().hex}"
         laid_out, folders = self._lay_out(rows)
-        writer = laid_out.withColumn("batch", F.lit(number)).write.option("maxRecordsPerFile", rows_per_file)
+        writer = laid_out.withColumn("batch", F.lit(_UNNUMBERED)).write.option("maxRecordsPerFile", rows_per_file)
         writer.parquet(staging, partitionBy=[*folders, "batch"], compression="snappy")
         self._files.make_folder(f"{staging}/_@{label}")
         return staging
 
+    def _collides(self, staging: str, between: range, key: Sequence[str]) -> bool:
+        days = set(map(_day_of, self._written_partitions(staging)))
+        rivals = [number for number in between if not self.partition_by or days.intersection(self.days_in(number))]
+        if not rivals or not key:
+            return bool(rivals)
+        return not self._load_staged(staging).join(self._load_batches(rivals), list(key), "left_semi").isEmpty()
+
     def _publish(self) -> int:
         """Move any claimed batch into place, even one whose writer has crashed, and return the next free number."""
         number = self.batch_count()
         while markers := self._files.find(claim := f"{self.path}/_claims/{number}", "_@*"):
-            for folder in self._files.find(claim, self._batch_folders()):
-                self._files.move(f"{claim}/{folder}", f"{self.path}/{folder}")
-            self._files.make_folder(f"{self.path}/_receipts/{number}{markers[0].removeprefix('_')}")
+            self._settle(claim, number)
+            for partition in self._written_partitions(claim):
+                self._files.move(f"{claim}/{partition}batch={_UNNUMBERED}", f"{self.path}/{partition}batch={number}")
+            self._files.make_folder(f"{self.path}/_labels/{markers[0].removeprefix('_@')}/{number}")
+            self._files.make_folder(f"{self.path}/_receipts/{number}")
             number += 1
         return number
 
-    def _folders(self, root: str, days: Days) -> list[str]:
-        if days is None or not self.partition_by:
-            return [""] if self._files.count(root, "*=*") else []
-        wanted = (f"{self.partition_by}={_NULL_PARTITION if day is None else day}" for day in days)
-        return [folder for folder in wanted if self._files.exists(f"{root}/{folder}")]
+    def _settle(self, claim: str, number: int) -> None:
+        """Complete a claimed batch before it is published."""
+
+    def _partitions(self, part: str, days: Days) -> list[str]:
+        """The folders of those days that exist in a part of the table, each with a trailing slash."""
+        root = f"{self.path}/{part}"
+        if not self.partition_by:
+            return [""] if self._files.exists(root) else []
+        if days is None:
+            return [f"{folder}/" for folder in self._files.find(root, f"{self.partition_by}=*")]
+        wanted = (f"{self.partition_by}={_NULL_PARTITION if day is None else day}/" for day in days)
+        return [folder for folder in wanted if self._files.exists(root + folder)]
+
+    def _written_partitions(self, root: str) -> list[str]:
+        """The folders above the data of a staged or claimed batch. They stay in the claim when the data has left."""
+        if not self.partition_by:
+            is_empty = self._PARTS == ("",) and not self._holds_rows(root)
+            return [] if is_empty else [part for part in self._PARTS if self._files.exists(f"{root}/{part}")]
+        return [f"{it}/" for part in self._PARTS for it in self._files.find(root, f"{part}{self.partition_by}=*")]
+
+    def _holds_rows(self, root: str) -> bool:
+        places = (f"{root}/batch={_UNNUMBERED}", f"{self.path}/batch={root.rpartition('/')[2]}")
+        return any(map(self._files.exists, places))
+
+    def _load_staged(self, root: str) -> DataFrame:
+        folders = [f"{root}/{partition}batch={_UNNUMBERED}" for partition in self._written_partitions(root)]
+        return self.spark.read.schema(self._stored_schema()).parquet(*folders)
+
+    def _load_batches(self, numbers: Iterable[int]) -> DataFrame:
+        partitions = ((number, self._written_partitions(f"{self.path}/_claims/{number}")) for number in numbers)
+        return self._load(self.path, [f"{it}batch={number}" for number, found in partitions for it in found])
 
     def _load(self, root: str, folders: Sequence[str]) -> DataFrame:
-        schema = StructType(list(self._stored_schema())).add("batch", "long")
+        schema = self._stored_schema().add("batch", "long")
         if not folders:
             return conform(self.spark.range(0), schema).limit(0)
         rows = self.spark.read.schema(schema).option("basePath", root).parquet(*(f"{root}/{f}" for f in folders))
@@ -177,68 +268,188 @@ class KeyedTable(BatchTable):
     """A table with one current row per key, which later batches may replace or delete.
 
     Rewriting a day's files to change a few rows would cost as much as the day. New keys go to ``part=rows`` and
-    changes to ``part=revisions`` instead, and a read lays the latest revisions over the rows.
+    changes to ``part=revisions`` instead, and a read lays the latest revisions over the rows. From time to time a
+    day's current rows are written to ``part=folded``, where they stand for all its batches up to that number.
     """
 
+    _PARTS = _ROWS, _REVISIONS = ("part=rows/", "part=revisions/")
+    _FOLDED = "part=folded/"
+
     def __init__(
-        self, spark: SparkSession, path: str, schema: StructType | str, key: Sequence[str], day: Column | None = None
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType | str,
+        key: Sequence[str],
+        day: Column | None = None,
+        time: Column | None = None,
     ):
-        super().__init__(spark, path, schema, None if day is None else "day", day)
+        super().__init__(spark, path, schema, None if day is None else "day", day, time)
         self.key = list(key)
 
-    def read(self, days: Days = None) -> DataFrame:
-        """The current rows."""
-        is_complete = F.col("batch") < self.batch_count()
-        row_root, revision_root = f"{self.path}/part=rows", f"{self.path}/part=revisions"
-        rows = self._load(row_root, self._folders(row_root, days)).where(is_complete)
-        if revised := self._folders(revision_root, days):
-            revisions = self._load(revision_root, revised).where(is_complete)
-            same_key = [F.col(f"old.{name}") == F.col(f"new.{name}") for name in self.key]
-            unrevised = rows.alias("old").join(
-                revisions.alias("new"), [*same_key, F.col("old.batch") < F.col("new.batch")], "left_anti"
-            )
-            rows = unrevised.unionByName(keep_last(revisions, self.key, ["batch"]).where("change = 'update'"))
-        return rows.drop("batch", "change")
-
-    def matching(self, rows: DataFrame, days: Days = None) -> DataFrame:
+    def read(self, days: Days = None, times: Sequence[tuple[int, int]] | None = None) -> DataFrame:
+        """The current rows, or those of a ``Span``."""
+        count = self.batch_count()
+        return self._visible(self._current(self._live_folders(days, count), self._selects(count, times)))
+
+    def matching(self, rows: DataFrame, span: Span | None = None) -> DataFrame:
         """The current rows that have the key of one of these rows.
 
-        Spark broadcasts the keys of a small batch, so the stored days are scanned but not shuffled.
+        Only their span is scanned, and Spark broadcasts the keys of a small batch, so nothing stored is shuffled.
         """
-        stored = self.read(self.days_of(rows) if days is None and self.batch_count() else days)
+        stored = self.read(*(span or (self.span_of(rows) if self.batch_count() else Span())))
         return stored.join(rows.select(*self.key).distinct(), self.key, "left_semi")
 
-    def merge(self, rows: DataFrame, label: str | None = None, keep: Column | None = None, days: Days = None) -> int:
+    def append(self, rows: DataFrame | Callable[[], DataFrame], label: str | None = None, **options) -> int:
+        """Write rows whose ``change`` is ``insert``, the default, ``update`` or ``delete``, and fold crowded days."""
+        number = super().append(rows, label, **options)
+        self._fold_crowded_days(number)
+        return number
+
+    def insert_new(self, rows: DataFrame, label: str | None = None, within: tuple[str, str] | None = None) -> int:
+        """Insert the rows whose key the table lacks. They are written once, however many batches overtake them.
+
+        Where such a batch has brought the same key, its row is put back by a revision in this batch.
+
+        :param within: the first and last day that the rows can have. It spares the pass that finds their span.
+        """
+        label, seen = label or uuid.uuid4().hex, self._publish()
+        if self.batch_of(label) is None:
+            span = within and Span([day for day in self.days() if within[0] <= day <= within[1]])
+            staging = self._stage(self._missing(rows, self.key, span), label)
+            self._files.make_folder(f"{staging}/_yields-from/{seen}")
+            count = self._publish()
+            while self.batch_of(label) is None:
+                self._files.move(staging, f"{self.path}/_claims/{count}")
+                count = self._publish()
+        self._fold_crowded_days(number := self.batch_of(label))
+        return number
+
+    def merge(
+        self, rows: DataFrame, label: str | None = None, keep: Column | None = None, span: Span | None = None
+    ) -> int:
         """Make each row the current one of its key, or delete its key where ``keep`` is false."""
 
         def changes() -> DataFrame:
-            stored = self.matching(rows, days).select(*self.key, F.lit(True).alias("_stored"))
+            stored = self.matching(rows, span).select(*self.key, F.lit(True).alias("_stored"))
             wanted, known = F.lit(True) if keep is None else keep, F.col("_stored").isNotNull()
             change = F.when(wanted & known, "update").when(wanted, "insert").when(known, "delete")
             return rows.join(stored, self.key, "left").withColumn("change", change).where("change is not null")
 
         return self.append(changes, label)
 
-    def accumulate(self, partials: DataFrame, label: str, days: Days = None, **combine: Callable[[str], Column]) -> int:
-        """Fold partial results into the stored ones, each column by its function, such as ``F.sum`` or ``F.max``."""
+    def accumulate(
+        self, partials: DataFrame, label: str, span: Span | None = None, **combine: Callable[[str], Column]
+    ) -> int:
+        """Add partial results to the stored ones, each column by its function, such as ``F.sum`` or ``F.max``."""
 
         def changes() -> DataFrame:
-            stored = self.matching(partials, days).withColumn("_stored", F.lit(True))
+            stored = self.matching(partials, span).withColumn("_stored", F.lit(True))
             together = partials.unionByName(stored, allowMissingColumns=True).groupBy(*self.key)
             change = F.when(F.count("_stored") > 0, "update").otherwise("insert").alias("change")
             return together.agg(change, *(function(name).alias(name) for name, function in combine.items()))
 
         return self.append(changes, label)
 
+    def fold(self, days: Days = None, file_bytes: int = FILE_BYTES) -> None:
+        """Rewrite days as files of about ``file_bytes`` that hold each key once, in order of time.
+
+        Readers see no change and writers needn't stop. A day takes effect by one rename, once the row count and the
+        key of all have been verified. The folders that it replaces are no longer read, but stay.
+        """
+        count = self.batch_count()
+        if not (live := self._live_folders(days, count)):
+            return
+        current = self._current(live, self._selects(count, None)).withColumn("change", F.lit("insert")).drop("batch")
+        size = sum(self._files.usage(f"{self.path}/{folder}")[1] for folders in live.values() for folder in folders)
+        order = ["day", *(self.key if self._time is None else ["key_time", *self.key])]
+        dated = current.withColumn("day", F.lit(0) if self._day is None else self._day)
+        staging = f"{self.path}/_staging/{uuid.uuid4().hex}"
+        ordered = dated.repartitionByRange(size // file_bytes + 1, *order).sortWithinPartitions(*order)
+        ordered.write.parquet(staging, partitionBy="day", compression="snappy")
+
+        written = self.spark.read.schema(current.schema).parquet(staging)
+        require_unique(written, self.key)
+        if written.count() != current.count():
+            raise OSError(f"{staging} doesn't hold all the rows that were written to it")
+        for day in self._files.find(staging, "day=*"):
+            partition = f"{day}/" if self.partition_by else ""
+            self._files.move(f"{staging}/{day}", f"{self.path}/{self._FOLDED}{partition}batch={count - 1}")
+
+    def _fold_crowded_days(self, number: int) -> None:
+        if 2 * (number + 1) > MAX_DAY_FOLDERS:
+            live = self._live_folders(self.days_in(number), self.batch_count())
+            if crowded := [_day_of(day) for day, folders in live.items() if len(folders) > MAX_DAY_FOLDERS]:
+                self.fold(crowded)
+
+    def _live_folders(self, days: Days, batch_count: int) -> dict[str, list[str]]:
+        """By partition, the folders that make up its rows: its last fold, if any, and the batches after that."""
+
+        def numbers(folder: str) -> list[int]:
+            found = (int(name.partition("=")[2]) for name in self._files.find(f"{self.path}/{folder}", "batch=*"))
+            return [number for number in found if number < batch_count]
+
+        live = defaultdict(list)
+        for day in {partition for part in self._PARTS for partition in self._partitions(part, days)}:
+            if (folded := max(numbers(self._FOLDED + day), default=-1)) >= 0:
+                live[day].append(f"{self._FOLDED}{day}batch={folded}")
+            live[day] += (f"{part}{day}batch={it}" for part in self._PARTS for it in numbers(part + day) if it > folded)
+        return live
+
+    def _current(self, live: dict[str, list[str]], selects: Column) -> DataFrame:
+        folders = [folder for folders in live.values() for folder in folders]
+        revised = [folder for folder in folders if folder.startswith(self._REVISIONS)]
+        rows = self._load(self.path, sorted(set(folders) - set(revised))).where(selects)
+        if not revised:
+            return rows
+        revisions = self._load(self.path, revised).where(selects)
+        same_key = [F.col(f"old.{name}") == F.col(f"new.{name}") for name in self.key]
+        unrevised = rows.alias("old").join(
+            revisions.alias("new"), [*same_key, F.col("old.batch") <= F.col("new.batch")], "left_anti"
+        )
+        return unrevised.unionByName(keep_last(revisions, self.key, ["batch"]).where("change = 'update'"))
+
+    def _settle(self, claim: str, number: int) -> None:
+        """Give an ``insert_new`` the revisions by which it yields to the batches that overtook it.
+
+        Its number is fixed by now, so these can't grow any more. Whoever wants to write next may do this too.
+        """
+        first_unseen = min(map(int, self._files.find(f"{claim}/_yields-from", "*")), default=number)
+        settled = f"{claim}/{self._REVISIONS}"
+        if first_unseen == number or self._files.exists(settled):
+            return
+        try:
+            contested = self._load_batches(range(first_unseen, number)).join(self._load_staged(claim), self.key, "semi")
+            staging = self._stage(self.matching(contested).withColumn("change", F.lit("update")), "settlement")
+        except (Py4JJavaError, PySparkException):
+            # Another writer may have been quicker, and have moved the claim's files into the table meanwhile.
+            if self._files.exists(settled):
+                return
+            raise
+        self._files.make_folder(f"{staging}/{self._REVISIONS}")
+        self._files.move(f"{staging}/{self._REVISIONS}", settled)
+
     def _stored_schema(self) -> StructType:
-        return StructType(list(self.schema)).add("change", "string")
+        return super()._stored_schema().add("change", "string")
 
     def _lay_out(self, rows: DataFrame) -> tuple[DataFrame, list[str]]:
-        """A batch says in ``change`` whether a row is an ``insert``, the default, an ``update`` or a ``delete``."""
         if "change" not in rows.columns:
             rows = rows.withColumn("change", F.lit("insert"))
         rows, folders = super()._lay_out(rows)
         return rows.withColumn("part", F.expr("if(change = 'insert', 'rows', 'revisions')")), ["part", *folders]
 
-    def _batch_folders(self, number: int | str = "*") -> str:
-        return f"part=*/{super()._batch_folders(number)}"
+
+def by_instant(column: str) -> dict[str, Column]:
+    """The ``day`` and ``time`` of a table that is laid out by the UTC day of one of its columns."""
+    return {"day": utc_date(F.col(column)), "time": F.unix_micros(column)}
+
+
+def _day_of(partition: str) -> str:
+    return partition.rstrip("/").rpartition("=")[2]
+
+
+def _join_closest(ranges: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """Cover sorted, disjoint ranges by few, keeping the widest gaps open."""
+    by_gap = sorted(range(1, len(ranges)), key=lambda place: ranges[place - 1][1] - ranges[place][0])
+    cuts = sorted({0, len(ranges), *by_gap[: _TIME_RANGES - 1]})
+    return [(ranges[first][0], ranges[after - 1][1]) for first, after in pairwise(cuts)]

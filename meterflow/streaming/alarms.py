@@ -1,26 +1,29 @@
 """Live alarm tables.
 
-A late sample may raise, change or withdraw an alarm, so no window is ever closed. Where the number of windows grows
-with the fleet, their totals live in tables partitioned by day and not in the executors' state, and a batch reads
-back only the days that it touches.
+A late sample may raise, change or withdraw an alarm, so no window is ever closed. The windows' totals live in tables
+partitioned by day and not in the executors' state, and a batch reads back only the times that it touches. Changed
+rules and sites apply from the next batch on.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from meterflow.functions import power
-from meterflow.functions.clock import floor_instant, utc_date
+from meterflow.functions.clock import floor_instant
 from meterflow.functions.numbers import exceeds
-from meterflow.operators.alarms import EVENT_KEY, PERIOD_SECONDS, WINDOW_KEY, apply_rules, window_totals
+from meterflow.jobs.alerting import AlarmWindows, event_table
+from meterflow.operators.alarms import PERIOD_SECONDS
 from meterflow.operators.dedupe import has_key, keep_last
 from meterflow.operators.frames import frame_rows
 from meterflow.operators.job_logs import error_minutes
 from meterflow.operators.sites import NON_CRITICAL
 from meterflow.schemas import LAKE_KEY, VOLTAGES
 from meterflow.session import cached
-from meterflow.sources.inputs import Pace, Source, read_stream
-from meterflow.sources.tables import BatchTable, KeyedTable
+from meterflow.sources.inputs import Dimension, Pace, Source, current, read_stream
+from meterflow.sources.tables import BatchTable, KeyedTable, by_instant
 from meterflow.streaming.batches import start_batches
 
 _GATEWAY_WINDOW = ["gateway_serial", "window_start"]
@@ -28,16 +31,12 @@ _GATEWAY_WINDOW = ["gateway_serial", "window_start"]
 
 def alarm_event_table(spark: SparkSession, output: str) -> KeyedTable:
     """The windows that breach a rule."""
-    schema = (
-        "alarm_name string, gateway_serial string, window_start timestamp, samples bigint, mean_value double, "
-        "threshold double"
-    )
-    return KeyedTable(spark, f"{output}/events", schema, EVENT_KEY, utc_date(F.col("window_start")))
+    return event_table(spark, f"{output}/events")
 
 
 def start_metric_alarms(
     spark: SparkSession,
-    rules: DataFrame,
+    rules: Dimension,
     source: Source,
     output: str,
     checkpoint: str,
@@ -45,15 +44,11 @@ def start_metric_alarms(
     period: int = PERIOD_SECONDS,
 ) -> StreamingQuery:
     """Add each batch of samples to its windows' totals, and judge those windows again."""
-    schema = "metric_name string, gateway_serial string, window_start timestamp, samples bigint, total double"
-    totals = KeyedTable(spark, f"{output}/totals", schema, WINDOW_KEY, utc_date(F.col("window_start")))
-    events = alarm_event_table(spark, output)
+    windows, events = AlarmWindows(spark, f"{output}/totals", period), alarm_event_table(spark, output)
 
     def write(samples: DataFrame, label: str) -> None:
-        with cached(window_totals(samples, period)) as partials:
-            days = totals.days_of(partials)
-            touched = totals.read_batch(totals.accumulate(partials, label, days, samples=F.sum, total=F.sum))
-        events.merge(apply_rules(touched, rules), label, keep=F.col("fires"), days=days)
+        judged, span = windows.judge(samples, current(rules), label)
+        events.merge(judged, label, keep=F.col("fires"), span=span)
 
     return start_batches(read_stream(spark, source, "metric_samples", pace), write, checkpoint, pace)
 
@@ -61,12 +56,12 @@ def start_metric_alarms(
 def unbalance_alarm_table(spark: SparkSession, output: str) -> KeyedTable:
     """The windows in which a gateway's mean voltage unbalance is too high."""
     schema = "gateway_serial string, window_start timestamp, readings bigint, mean_unbalance double"
-    return KeyedTable(spark, f"{output}/alarms", schema, _GATEWAY_WINDOW, utc_date(F.col("window_start")))
+    return KeyedTable(spark, f"{output}/alarms", schema, _GATEWAY_WINDOW, **by_instant("window_start"))
 
 
 def start_unbalance_alarms(
     spark: SparkSession,
-    sites: DataFrame,
+    sites: Dimension,
     source: Source,
     output: str,
     checkpoint: str,
@@ -78,11 +73,11 @@ def start_unbalance_alarms(
     A reading counts once, by its last delivery, so a correction can withdraw an alarm.
     """
     schema = "gateway_serial string, window_start timestamp, ts timestamp, seq bigint, row_no int, unbalance double"
-    deliveries = BatchTable(spark, f"{output}/deliveries", schema, "day", utc_date(F.col("window_start")))
+    deliveries = BatchTable(spark, f"{output}/deliveries", schema, "day", **by_instant("window_start"))
     alarms = unbalance_alarm_table(spark, output)
-    muted = sites.where((F.col("tier") == NON_CRITICAL) | ~F.col("enabled"))
 
     def write(messages: DataFrame, label: str) -> None:
+        muted = current(sites).where((F.col("tier") == NON_CRITICAL) | ~F.col("enabled"))
         readings = frame_rows(messages, VOLTAGES).where(has_key(LAKE_KEY) & power.has_all_voltages())
         measured = readings.join(muted, "gateway_serial", "left_anti").withColumns(
             {
@@ -91,14 +86,14 @@ def start_unbalance_alarms(
             }
         )
         arrived = deliveries.read_batch(deliveries.append(measured, label))
-        days = deliveries.days_of(arrived)
-        touched = deliveries.read(days).join(arrived.select(*_GATEWAY_WINDOW).distinct(), _GATEWAY_WINDOW, "left_semi")
+        span = deliveries.span_of(arrived)
+        touched = deliveries.read(*span).join(arrived.select(*_GATEWAY_WINDOW).distinct(), _GATEWAY_WINDOW, "left_semi")
         windows = (
             keep_last(touched, LAKE_KEY, ["seq", "row_no"])
             .groupBy(*_GATEWAY_WINDOW)
             .agg(F.count("*").alias("readings"), F.avg("unbalance").alias("mean_unbalance"))
         )
-        alarms.merge(windows, label, keep=exceeds(F.col("mean_unbalance"), limit_pct), days=days)
+        alarms.merge(windows, label, keep=exceeds(F.col("mean_unbalance"), limit_pct), span=span)
 
     return start_batches(read_stream(spark, source, "parsed_messages", pace, spread=True), write, checkpoint, pace)
 
@@ -106,24 +101,17 @@ def start_unbalance_alarms(
 def log_alarm_table(spark: SparkSession, output: str) -> KeyedTable:
     """Every minute in which a job logged anything, with its alarm state."""
     schema = "job_name string, window_start timestamp, entries bigint, errors bigint, alarm_state string"
-    return KeyedTable(spark, output, schema, ["job_name", "window_start"], utc_date(F.col("window_start")))
+    return KeyedTable(spark, output, schema, ["job_name", "window_start"], **by_instant("window_start"))
 
 
 def start_log_alarms(
-    spark: SparkSession, source: Source, output: str, checkpoint: str, pace: Pace = Pace(), lateness: str | None = None
+    spark: SparkSession, source: Source, output: str, checkpoint: str, pace: Pace = Pace()
 ) -> StreamingQuery:
-    """Count log entries and errors per job and minute.
-
-    The state is one small row per job and minute. A ``lateness`` such as ``"7 days"`` frees older rows, at the
-    price of ignoring entries that come later than that.
-    """
-    logs = read_stream(spark, source, "job_logs", pace)
-    minutes = error_minutes(logs.withWatermark("logged_at", lateness) if lateness else logs)
+    """Count log entries and errors per job and minute. An entry counts however late it comes."""
     alarms = log_alarm_table(spark, output)
 
-    def write(changed: DataFrame, label: str) -> None:
-        with cached(changed):
-            # Finding the days reads every partition, which commits the state even if the label is a repeat.
-            alarms.merge(changed, label, days=alarms.days_of(changed))
+    def write(logs: DataFrame, label: str) -> None:
+        with cached(error_minutes(logs)) as minutes:
+            alarms.accumulate(minutes, label, entries=F.sum, errors=F.sum, alarm_state=partial(F.max_by, ord="errors"))
 
-    return start_batches(minutes, write, checkpoint, pace, "update")
+    return start_batches(read_stream(spark, source, "job_logs", pace), write, checkpoint, pace)

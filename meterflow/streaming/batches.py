@@ -1,6 +1,6 @@
 """Running a stream as a series of labelled batches."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -27,3 +27,13 @@ def start_batches(
 
     writer = stream.writeStream.foreachBatch(write_labelled).outputMode(output_mode)
     return writer.option("checkpointLocation", checkpoint).trigger(**pace.trigger()).start()
+
+
+def await_all(streams: Sequence[StreamingQuery]) -> None:
+    """Wait until all streams have ended. If one fails, the others are stopped and its error is raised."""
+    try:
+        while not all([stream.awaitTermination(1) for stream in streams]):
+            pass
+    finally:
+        for stream in streams:
+            stream.stop()

@@ -1,6 +1,7 @@
 """From the parsed stream to the serving table."""
 
 import logging
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -8,26 +9,27 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from meterflow.functions.clock import LOCAL_ZONE, MINUTE, floor_instant, wall_clock
+from meterflow.jobs import backfill
 from meterflow.operators.dedupe import keep_last
 from meterflow.operators.enrichment import assess_messages, enrich
-from meterflow.schemas import LAKE_KEY, SERVING_KEY
-from meterflow.session import cached, side_by_side
-from meterflow.sources.inputs import Pace, Source, read_stream
+from meterflow.schemas import LAKE_KEY, NAME_COLUMNS, SERVING_KEY
+from meterflow.session import cached, checkpointed, side_by_side
+from meterflow.sources.inputs import Dimension, Pace, Source, current, read_stream
 from meterflow.sources.reports import without_accepted_payloads
 from meterflow.sources.serving import ServingTable, with_origin
-from meterflow.sources.tables import BatchTable
+from meterflow.sources.tables import BatchTable, KeyedTable, by_instant
 from meterflow.streaming.batches import start_batches
 
 log = logging.getLogger(__name__)
 
 
-def reject_table(spark: SparkSession, audit: str) -> BatchTable:
-    """The messages and rows that enrichment refused, with the reason and the original payload."""
+def reject_table(spark: SparkSession, audit: str) -> KeyedTable:
+    """The messages and rows that enrichment refused and no replay has recovered, with reason and original payload."""
     schema = (
         "seq bigint, row_no int, reject_reason string, gateway_serial string, ts timestamp, arrived_at timestamp, "
         "payload string"
     )
-    return BatchTable(spark, f"{audit}/rejects", schema)
+    return KeyedTable(spark, f"{audit}/rejects", schema, ["seq", "row_no"], **by_instant("arrived_at"))
 
 
 def batch_report_table(spark: SparkSession, audit: str) -> BatchTable:
@@ -37,7 +39,7 @@ def batch_report_table(spark: SparkSession, audit: str) -> BatchTable:
 
 def start_enrichment(
     spark: SparkSession,
-    gateways: DataFrame,
+    gateways: Dimension,
     source: Source,
     serving_path: str,
     audit: str,
@@ -53,24 +55,56 @@ def start_enrichment(
     serving = ServingTable(spark, serving_path)
     rejects, reports = reject_table(spark, audit), batch_report_table(spark, audit)
 
-    def changes(readings: DataFrame) -> DataFrame:
-        keys = readings.select("gateway_serial", wall_clock(F.col("ts"), zone).alias("local_ts"))
-        return stream_changes(serving.matching(keys), enrich(readings, zone))
-
     def report(assessed: DataFrame, label: str) -> None:
         counts = reports.read_batch(reports.append(_batch_report(assessed, label), label)).first()
         log.info("batch %s: %d readings processed, %d failed", label, counts["processed"], counts["failed"])
 
     def write(messages: DataFrame, label: str) -> None:
-        with cached(without_accepted_payloads(assess_messages(messages, gateways))) as assessed:
+        with cached(without_accepted_payloads(assess_messages(messages, current(gateways)))) as assessed:
             # Rejects come first, so that a batch repeated after a gateway has been added can't lose a reading.
             rejects.append(assessed.where("reject_reason is not null"), label)
-            merge = partial(serving.append, lambda: changes(assessed.where("reject_reason is null")), label)
+            merge = partial(_store, serving, assessed.where("reject_reason is null"), label, zone)
             side_by_side(spark, merge, partial(report, assessed, label))
 
     return start_batches(read_stream(spark, source, "parsed_messages", pace, spread=True), write, checkpoint, pace)
 
 
+def resume_enrichment(
+    gateways: Dimension,
+    source: Source,
+    serving: ServingTable,
+    lake: DataFrame,
+    folder: str,
+    now: datetime,
+    pace: Pace = Pace(),
+) -> StreamingQuery:
+    """End a pause: restart enrichment at once, and backfill the hole while it runs. Returns the running stream.
+
+    ``folder`` holds the ``resume_state`` saved at the pause, the backfill's ``snapshots``, and the stream's audit
+    tables and checkpoint.
+    """
+    checkpoint = f"{folder}/checkpoints/enrich"
+    stream = start_enrichment(serving.spark, gateways, source, serving.path, folder, checkpoint, pace)
+    backfill.resume(serving, lake, f"{folder}/resume_state", f"{folder}/snapshots", now)
+    return stream
+
+
+def replay_rejects(gateways: DataFrame, serving: ServingTable, audit: str, zone: str = LOCAL_ZONE) -> DataFrame:
+    """Enrich the rows that were refused for want of a rating and now have one, and return their ``seq`` and ``row_no``.
+
+    They compete for their keys as the deliveries that they were. They reach the serving table before they are struck
+    off the rejects, so a replay that stops halfway can simply be repeated. The stream may go on meanwhile.
+    """
+    rejects = reject_table(serving.spark, audit)
+    unrated = rejects.read().where("reject_reason = 'zero_capacity'").join(gateways, "gateway_serial", "left_semi")
+    messages = keep_last(unrated, ["seq"], ["row_no"]).select("seq", "arrived_at", "payload")
+    accepted = assess_messages(messages, gateways).where("reject_reason is null").drop("payload")
+    recovered = checkpointed(accepted.join(unrated, rejects.key, "left_semi"))
+    _store(serving, recovered, None, zone)
+    rejects.append(recovered.withColumn("change", F.lit("delete")))
+    return recovered.select(*rejects.key)
+
+
 def stream_changes(stored: DataFrame, readings: DataFrame) -> DataFrame:
     """The enriched readings that belong in the serving table, given its current rows for their keys.
 
@@ -85,7 +119,12 @@ def stream_changes(stored: DataFrame, readings: DataFrame) -> DataFrame:
         (F.col("_held_by") == "stream") & (F.col("_rank") > F.col("_held_rank")), "update"
     )
     changes = best.join(held, list(SERVING_KEY), "left").withColumn("change", change).where("change is not null")
-    return with_origin(changes, "stream")
+    return with_origin(changes.drop(*NAME_COLUMNS), "stream")
+
+
+def _store(serving: ServingTable, accepted: DataFrame, label: str | None, zone: str) -> None:
+    keys = accepted.select("gateway_serial", wall_clock(F.col("ts"), zone).alias("local_ts"))
+    serving.append(lambda: stream_changes(serving.matching(keys), enrich(accepted, zone)), label)
 
 
 def _delivery_rank() -> Column:

@@ -1,19 +1,21 @@
 """Live views of the fleet, kept from the stream of lake readings. Readings count however late they arrive."""
 
+import sys
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from meterflow.functions import power
-from meterflow.functions.clock import QUARTER_HOUR, floor_instant, utc_date, utc_day_stamp
+from meterflow.functions.clock import QUARTER_HOUR, floor_instant, shift, utc_date, utc_day_stamp
 from meterflow.functions.numbers import exceeds
 from meterflow.operators.dedupe import has_key, keep_first
 from meterflow.operators.enrichment import rated_gateways
 from meterflow.operators.series import merge_intervals
 from meterflow.schemas import INPUT_SCHEMAS, LAKE_KEY
 from meterflow.session import cached
-from meterflow.sources.inputs import Pace, Source, read_stream
-from meterflow.sources.tables import BatchTable, KeyedTable
+from meterflow.sources.inputs import Dimension, Pace, Source, current, read_stream
+from meterflow.sources.tables import KeyedTable, by_instant
 from meterflow.streaming.batches import start_batches
 
 OUTAGE_GAP_SECONDS = QUARTER_HOUR
@@ -26,13 +28,9 @@ def _keyed_readings(spark: SparkSession, source: Source, pace: Pace) -> DataFram
     return readings.withColumn("date_extracted", day)
 
 
-def _unseen(readings: DataFrame, stored: DataFrame) -> DataFrame:
-    return readings.join(stored, list(LAKE_KEY), "left_anti")
-
-
 def unique_reading_table(spark: SparkSession, output: str) -> KeyedTable:
     """Each reading once, by day of measurement."""
-    return KeyedTable(spark, output, INPUT_SCHEMAS["lake_readings"], LAKE_KEY, utc_date(F.col("ts")))
+    return KeyedTable(spark, output, INPUT_SCHEMAS["lake_readings"], LAKE_KEY, **by_instant("ts"))
 
 
 def start_dedupe(
@@ -41,20 +39,21 @@ def start_dedupe(
     """Pass on the first copy of each reading.
 
     Copies may be days apart and device clocks years off, which no watermark allows for. Each batch is checked against
-    the days it touches in the output instead.
+    the times it touches in the output instead.
     """
     passed = unique_reading_table(spark, output)
 
     def write(readings: DataFrame, label: str) -> None:
-        passed.append(lambda: _unseen(keep_first(readings, LAKE_KEY, ["reading_id"]), passed.matching(readings)), label)
+        with cached(keep_first(readings, LAKE_KEY, ["reading_id"])) as first_copies:
+            passed.insert_new(first_copies, label)
 
     return start_batches(_keyed_readings(spark, source, pace), write, checkpoint, pace)
 
 
-def status_table(spark: SparkSession, output: str) -> BatchTable:
-    """Each gateway's newest reading. Every batch is a whole snapshot, so ``read_latest`` gives the current status."""
+def status_table(spark: SparkSession, output: str) -> KeyedTable:
+    """Each gateway's newest reading."""
     schema = "gateway_serial string, ts timestamp, reading_id bigint, load_kw double, is_dead boolean"
-    return BatchTable(spark, output, schema)
+    return KeyedTable(spark, output, schema, ["gateway_serial"])
 
 
 def start_status(
@@ -70,14 +69,18 @@ def start_status(
         .select("gateway_serial", "reading.*")
     )
     status = status_table(spark, output)
-    # A repeated snapshot does no harm, and writing it unlabelled ensures that the state is committed with it.
-    return start_batches(newest, lambda snapshot, _label: status.append(snapshot), checkpoint, pace, "complete")
+
+    def write(changed: DataFrame, _label: str) -> None:
+        # Repeating an update does no harm, and writing it unlabelled ensures that the state is committed with it.
+        status.append(changed.withColumn("change", F.lit("update")))
+
+    return start_batches(newest, write, checkpoint, pace, "update")
 
 
 def outage_session_table(spark: SparkSession, output: str) -> KeyedTable:
-    """One row per outage."""
+    """One row per outage. It is filed under its end, so those that a new time can reach lie on the latest days."""
     schema = "gateway_serial string, start_ts timestamp, end_ts timestamp, readings bigint"
-    return KeyedTable(spark, f"{output}/sessions", schema, ["gateway_serial", "start_ts"])
+    return KeyedTable(spark, f"{output}/sessions", schema, ["gateway_serial", "end_ts"], **by_instant("end_ts"))
 
 
 def start_outage_sessions(
@@ -90,12 +93,20 @@ def start_outage_sessions(
 ) -> StreamingQuery:
     """Group dead readings that follow one another within the gap. A late one may join two outages into one."""
     schema = "gateway_serial string, ts timestamp"
-    seen = KeyedTable(spark, f"{output}/dead_times", schema, LAKE_KEY, utc_date(F.col("ts")))
+    seen = KeyedTable(spark, f"{output}/dead_times", schema, LAKE_KEY, **by_instant("ts"))
     sessions = outage_session_table(spark, output)
 
+    def within_reach(fresh: DataFrame) -> DataFrame:
+        earliest, latest = shift(F.min("ts"), -gap_seconds), shift(F.max("ts"), gap_seconds)
+        first_day, first, last = fresh.agg(utc_date(earliest), F.unix_micros(earliest), F.unix_micros(latest)).first()
+        if first is None:
+            return sessions.read([])
+        not_over = sessions.read([day for day in sessions.days() if day >= str(first_day)], [(first, sys.maxsize)])
+        return not_over.where(F.unix_micros("start_ts") <= last)
+
     def write(dead: DataFrame, label: str) -> None:
-        fresh = seen.read_batch(seen.append(lambda: _unseen(dead.distinct(), seen.matching(dead)), label))
-        sessions.append(lambda: _session_changes(sessions.read(), fresh, gap_seconds), label)
+        fresh = seen.read_batch(seen.insert_new(dead.distinct(), label))
+        sessions.append(lambda: _session_changes(within_reach(fresh), fresh, gap_seconds), label)
 
     dead = _keyed_readings(spark, source, pace).where(power.is_dead()).select(*LAKE_KEY)
     return start_batches(dead, write, checkpoint, pace)
@@ -114,13 +125,13 @@ def _session_changes(sessions: DataFrame, fresh: DataFrame, gap_seconds: int) ->
         {"is_new": F.col("slice").isNotNull(), "start": F.unix_micros("start_ts"), "end": F.unix_micros("end_ts")}
     )
     session = Window.partitionBy("gateway_serial", "session")
-    # A session keeps the key of its first part. Stored sessions that it swallows are deleted.
-    leads = F.col("start") == F.min("start").over(session)
+    # A session keeps the key of its last part. Stored sessions that it swallows are deleted.
+    leads = F.col("end") == F.max("end").over(session)
     change = F.when(leads & F.col("is_new"), "insert").when(leads, "update").when(~F.col("is_new"), "delete")
     merged = merge_intervals(parts, ["gateway_serial"], "start", "end", gap_seconds).select(
         "gateway_serial",
-        "start_ts",
-        F.max("end_ts").over(session).alias("end_ts"),
+        F.min("start_ts").over(session).alias("start_ts"),
+        "end_ts",
         F.sum("readings").over(session).alias("readings"),
         F.when(F.max("is_new").over(session), change).alias("change"),
     )
@@ -129,7 +140,7 @@ def _session_changes(sessions: DataFrame, fresh: DataFrame, gap_seconds: int) ->
 
 def _peak_table(spark: SparkSession, output: str) -> KeyedTable:
     schema = "gateway_serial string, window_start timestamp, peak_loading_pct double"
-    return KeyedTable(spark, output, schema, ["gateway_serial", "window_start"], utc_date(F.col("window_start")))
+    return KeyedTable(spark, output, schema, ["gateway_serial", "window_start"], **by_instant("window_start"))
 
 
 def read_peak_loading(spark: SparkSession, output: str) -> DataFrame:
@@ -139,7 +150,7 @@ def read_peak_loading(spark: SparkSession, output: str) -> DataFrame:
 
 
 def start_peak_loading(
-    spark: SparkSession, gateways: DataFrame, source: Source, output: str, checkpoint: str, pace: Pace = Pace()
+    spark: SparkSession, gateways: Dimension, source: Source, output: str, checkpoint: str, pace: Pace = Pace()
 ) -> StreamingQuery:
     """Track peak loading over windows of an hour that start every quarter-hour.
 
@@ -153,7 +164,7 @@ def start_peak_loading(
             readings.groupBy("gateway_serial", floor_instant(F.col("ts"), QUARTER_HOUR).alias("quarter"))
             .agg(F.max("kva").alias("kva"))
             .where("kva is not null")
-            .join(rated_gateways(gateways), "gateway_serial")
+            .join(rated_gateways(current(gateways)), "gateway_serial")
             .groupBy("gateway_serial", F.window("quarter", "1 hour", "15 minutes")["start"].alias("window_start"))
             .agg(F.max(loading).alias("peak_loading_pct"))
         )

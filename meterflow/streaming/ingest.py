@@ -27,8 +27,8 @@ from meterflow.streaming.routing import Routes
 class IngestOutput:
     """The tables that ingest keeps under its output folder."""
 
-    def __init__(self, spark: SparkSession, folder: str, registry: Registry):
-        self.lake = Lake(spark, f"{folder}/lake", registry)
+    def __init__(self, spark: SparkSession, folder: str, registry: Registry, database: str | None = None):
+        self.lake = Lake(spark, f"{folder}/lake", registry, database)
         self.parsed = parsed_stream(spark, f"{folder}/parsed")
         self.dead_letters = dead_letter_table(spark, f"{folder}/dead_letters")
         self.unrouted = BatchTable(spark, f"{folder}/unrouted", "topic string, messages bigint")
@@ -44,6 +44,7 @@ def start_ingest(
     *,
     routes: Routes | None = None,
     publish: Collection[str] | None = None,
+    database: str | None = None,
 ) -> StreamingQuery:
     """Decode each message once, and write it to its format's lake table and the parsed stream, or to the dead letters.
 
@@ -51,10 +52,11 @@ def start_ingest(
 
     :param routes: if given, only routed messages are ingested, and the others are counted by topic.
     :param publish: the target tables whose rows go to the parsed stream; by default all.
+    :param database: if given, the lake's tables register and extend themselves in this database of the catalog.
     """
-    tables = IngestOutput(spark, output, registry)
+    tables = IngestOutput(spark, output, registry, database)
     for table in tables.lake.tables.values():
-        table.check_types()
+        table.declare()
     published = [name for name in registry.tables if publish is None or name in publish]
 
     def store(typed: DataFrame, name: str, label: str) -> None:

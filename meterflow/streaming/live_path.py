@@ -1,13 +1,13 @@
 """The whole live path: device topics, lake, parsed stream, serving table."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from meterflow.operators.columns import union_by_name
 from meterflow.operators.formats import Registry
 from meterflow.sources.files import FileSystem
-from meterflow.sources.inputs import Pace, Source
+from meterflow.sources.inputs import Dimension, Pace, Source
 from meterflow.sources.serving import ServingTable
 from meterflow.streaming.enrich import batch_report_table, reject_table, start_enrichment
 from meterflow.streaming.ingest import IngestOutput, start_ingest
@@ -28,7 +28,7 @@ class LivePath:
         spark: SparkSession,
         registry: Registry,
         routes: Routes,
-        gateways: DataFrame,
+        gateways: Dimension,
         source: Source,
         serving_path: str,
         folder: str,
@@ -67,10 +67,10 @@ class LivePath:
             ("dead_letter", self.ingested.dead_letters.read(), one),
             *(("other_table", rows, one) for rows in others),
             ("rejected", reject_table(self.spark, self.folder).read(), one),
-            ("processed", batch_report_table(self.spark, self.folder).read(), F.col("processed")),
+            ("enriched", batch_report_table(self.spark, self.folder).read(), F.col("messages")),
             ("inserted", self.serving.read().where("origin = 'stream'"), one),
         ]
         weighted = union_by_name(rows.select(F.lit(state).alias("state"), n.alias("n")) for state, rows, n in tallies)
         totals = dict(weighted.groupBy("state").sum("n").collect())
-        totals["duplicate"] = totals.get("processed", 0) - totals.get("inserted", 0)
+        totals["duplicate"] = totals.get("enriched", 0) - totals.get("rejected", 0) - totals.get("inserted", 0)
         return {state: totals.get(state, 0) for state in END_STATES}

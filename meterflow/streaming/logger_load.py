@@ -7,8 +7,9 @@ from pyspark.sql.streaming import StreamingQuery
 from meterflow.functions.clock import calendar_parts
 from meterflow.operators.logger_csv import LoggerDialect, accepted_lines, parse_lines
 from meterflow.operators.repair import repair_changes
-from meterflow.session import cached
-from meterflow.sources.inputs import Pace, Source, read_folder
+from meterflow.session import cached, new_workspace
+from meterflow.sources.folders import FileSteps
+from meterflow.sources.inputs import Dimension, Pace, Source, current
 from meterflow.sources.serving import ServingTable
 from meterflow.sources.tables import BatchTable
 from meterflow.streaming.batches import start_batches
@@ -16,14 +17,22 @@ from meterflow.streaming.batches import start_batches
 LINE_ORDER = ("modified_at", "file_path", "row_no")
 
 
-def quarantine_table(spark: SparkSession, path: str) -> BatchTable:
-    """Refused lines, and refused files under a null ``row_no``."""
-    return BatchTable(spark, path, "file_path string, row_no int, reject_reason string, rejected_line string")
+class Quarantine(BatchTable):
+    """Refused lines as they were written, and refused files under row number -1."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        schema = "file_path string, row_no int, reject_reason string, gateway_serial string, line_text string"
+        super().__init__(spark, path, schema)
+
+    def keep_refused(self, parsed: DataFrame, label: str | None = None) -> None:
+        """Add those of the rows of ``parse_lines`` that have a reason."""
+        refused = parsed.where("reject_reason is not null").withColumnRenamed("rejected_line", "line_text")
+        self.append(refused.fillna({"row_no": -1}), label)
 
 
 def start_logger_load(
     spark: SparkSession,
-    gateways: DataFrame,
+    gateways: Dimension,
     source: Source,
     serving_path: str,
     quarantine_path: str,
@@ -31,27 +40,35 @@ def start_logger_load(
     pace: Pace = Pace(),
     dialect: LoggerDialect = LoggerDialect(),
 ) -> StreamingQuery:
-    """Load every file that appears in a watched folder, or in a stream of ``(file_path, modified_at, body)``."""
-    serving, quarantine = ServingTable(spark, serving_path), quarantine_table(spark, quarantine_path)
-    files = source if isinstance(source, DataFrame) else read_folder(spark, source, pace).drop("content")
+    """Load every file that appears in a watched folder, or in a stream of ``(file_path, modified_at, body)``.
+
+    The files that have arrived are applied in order of modification and path, in steps of the pace's size. The
+    result is the same for any size.
+    """
+    serving, quarantine = ServingTable(spark, serving_path), Quarantine(spark, quarantine_path)
 
-    def write(batch: DataFrame, label: str) -> None:
-        load_files(batch, gateways, serving, quarantine, label, dialect)
+    def load(files: DataFrame, label: str) -> None:
+        load_files(files, current(gateways), serving, quarantine, label, dialect)
 
-    return start_batches(files, write, checkpoint, pace)
+    steps = FileSteps(spark, f"{checkpoint}/files", load, pace)
+    if isinstance(source, DataFrame):
+        return start_batches(source, lambda files, _label: steps.from_rows(files), f"{checkpoint}/stream", pace)
+    # This stream only says when to look. What has been loaded is in the record of the steps.
+    ticks = spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1).load()
+    return start_batches(ticks, lambda _tick, _label: steps.from_folder(source), new_workspace(spark, "ticks"), pace)
 
 
 def load_files(
     files: DataFrame,
     gateways: DataFrame,
     serving: ServingTable,
-    quarantine: BatchTable,
+    quarantine: Quarantine,
     label: str | None = None,
     dialect: LoggerDialect = LoggerDialect(),
 ) -> None:
     """Apply files in order of modification as one batch, so that a file takes effect wholly or not at all."""
     with cached(parse_lines(files, dialect)) as parsed:
-        quarantine.append(parsed.where("reject_reason is not null"), label)
+        quarantine.keep_refused(parsed, label)
         lines = accepted_lines(parsed)
 
         def changes() -> DataFrame:

@@ -29,6 +29,13 @@ def test_resume_point_counts_distinct_times_and_keeps_its_history(spark, tmp_pat
     assert state.read().count() == 3
 
 
+def test_the_resume_point_opens_only_the_latest_days(spark, tmp_path):
+    rows = table(spark, "serving_readings", [serving_row(1440 * day + minute) for day in range(9) for minute in (0, 1)])
+    serving = ServingTable(spark, str(tmp_path)).adopt(rows)
+    next(tmp_path.glob("part=rows/day=2025-03-05/*/*.parquet")).write_text("opening this would fail")
+    assert_same(backfill.resume_point(serving, depth=7), [(local(1440 * 5 + 1),)])
+
+
 def test_resume_fills_the_hole_once(spark, tmp_path):
     serving = ServingTable(spark, str(tmp_path / "serving"))
     serving.adopt(table(spark, "serving_readings", [serving_row(0, **DEAD)]))
@@ -83,17 +90,17 @@ def test_compaction_keeps_the_last_arrival_whole(spark, tmp_path):
 def test_dead_letters_are_kept_once_and_replayed_once(spark, tmp_path):
     strict = Registry([replace(METER, num_columns=3)])
     messages = table(spark, "device_messages", message_rows([READING, {**READING, "new": 1}, {"other": 1}]))
-    letters, root = dead_letter_table(spark, str(tmp_path / "letters")), str(tmp_path / "lake")
+    letters, lake = dead_letter_table(spark, str(tmp_path / "letters")), Lake(spark, str(tmp_path / "lake"), strict)
     for _ in range(2):
         keep_dead_letters(messages, strict, letters)
     assert_same(letters.read().select("seq"), [(1,), (2,)])
-    assert [replay_dead_letters(letters, strict.loosened(), root).count() for _ in range(2)] == [1, 0]
+    assert [replay_dead_letters(letters, strict.loosened(), lake).count() for _ in range(2)] == [1, 0]
     assert_same(letters.read().select("seq"), [(2,)])
 
     # As after a replay that stopped before it struck the letter off.
     keep_dead_letters(messages, strict, letters)
-    replay_dead_letters(letters, strict.loosened(), root)
-    assert_same(Lake(spark, root, strict).read().select("reading_id", "volts"), [(1, 230.0)])
+    replay_dead_letters(letters, strict.loosened(), lake)
+    assert_same(lake.read().select("reading_id", "volts"), [(1, 230.0)])
 
 
 def test_the_database_ignores_held_keys_and_repeated_tasks(spark):
@@ -112,3 +119,14 @@ def test_the_database_ignores_held_keys_and_repeated_tasks(spark):
     assert [database.insert_new(offered, chunk_rows=4) for _ in range(2)] == [19, 0]
     assert_same(database.read(), held + new)
     assert_same(database.read(local(2), local(3)), [new[2], *held])
+
+
+def test_the_database_keeps_serials_that_differ_in_a_trailing_space(spark):
+    spark._jvm.java.lang.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
+    url = f"jdbc:derby:memory:test_{uuid.uuid4().hex};create=true"
+    database = ServingDatabase(spark, url, "readings", key=["gateway_serial", "local_ts", "size"])
+    database.execute('CREATE TABLE readings ("gateway_serial" VARCHAR(9), "local_ts" TIMESTAMP, "size" INT)')
+    rows = [("AN1", local(0), 3), ("AN1 ", local(0), 4)]
+    for row in rows:
+        database.insert_new(table(spark, "gateway_serial string, local_ts timestamp_ntz, size int", [row]))
+    assert_same(database.read(), rows)

@@ -39,8 +39,19 @@ def test_a_day_of_operations(spark, data_root, tmp_path):
     landing = tmp_path / "landing"
     run("sync-files", sites=given("sites"), remote=remote, landing=landing)
     run("load-files", **writer, landing=landing, quarantine=tmp_path / "quarantine", checkpoint=tmp_path / "c3")
-    run("compact-serving", serving=serving, output=tmp_path / "compacted")
+    run("replay", **writer, audit=tmp_path / "audit")
+    before = ServingTable(spark, str(serving)).read()
+    run("compact-serving", serving=serving)
 
-    rows = ServingTable(spark, str(tmp_path / "compacted")).read()
+    rows = ServingTable(spark, str(serving)).read()
     assert_same(rows.select("origin").distinct(), [("stored",), ("stream",), ("backfill",), ("logger",)])
-    assert_same(rows, ServingTable(spark, str(serving)).read())
+    assert_same(rows, before)
+    assert all("part=folded" in path for path in rows.inputFiles())
+
+
+def test_sites_are_updated_and_followed(spark, data_root, tmp_path):
+    given = {path.stem: path for path in (data_root / "sf0.001").iterdir()}
+    run("update-sites", registry=tmp_path / "registry", requests=given["config_documents"], first=given["sites"])
+    sources = {"messages": given["device_messages"], "samples": given["metric_samples"], "rules": given["alarm_rules"]}
+    run("follow-sites", registry=tmp_path / "registry", routes=given["config_documents"], output=tmp_path, **sources)
+    assert spark.read.parquet(str(tmp_path / "raw")).count() > 0

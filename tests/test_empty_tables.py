@@ -5,10 +5,15 @@ import pytest
 
 from meterflow.plans.catalog import named_queries
 from meterflow.schemas import INPUT_SCHEMAS
+from meterflow.streaming.live_path import END_STATES
 from tests.builders import arrow_table
 from tests.comparison import assert_same
 
-ALWAYS_ONE_ROW = {"reading_count": [(0,)], "pause_resume_point": [(None, None)]}
+FIXED_ROWS = {
+    "reading_count": [(0,)],
+    "pause_resume_point": [(None, None)],
+    "message_end_states": [(state, 0) for state in END_STATES],
+}
 
 
 @pytest.fixture(scope="module")
@@ -21,4 +26,4 @@ def results(spark, tmp_path_factory, start_all):
 
 @pytest.mark.parametrize("name", named_queries())
 def test_query_on_empty_tables(results, name):
-    assert_same(results[name].result(), ALWAYS_ONE_ROW.get(name, []))
+    assert_same(results[name].result(), FIXED_ROWS.get(name, []))

@@ -4,18 +4,24 @@ import itertools
 import os
 import random
 from datetime import datetime
+from pathlib import Path
 
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from meterflow.jobs import file_sync
+from meterflow.jobs.file_path import run_file_path
 from meterflow.jobs.file_sync import sync_bodies, sync_folders
 from meterflow.jobs.publishing import metric_table, publish_logger_metrics
 from meterflow.operators.logger_csv import LoggerDialect, audit_files, parse_lines, scan_readings
 from meterflow.operators.repair import repair_changes
 from meterflow.operators.sites import match_file_names
 from meterflow.schemas import VOLTAGES, typed
-from meterflow.sources.inputs import read_folder
+from meterflow.sources.folders import read_folder
+from meterflow.sources.inputs import Pace
 from meterflow.sources.serving import ServingTable
-from meterflow.streaming.logger_load import quarantine_table, start_logger_load
+from meterflow.streaming.logger_load import Quarantine, start_logger_load
 from tests.builders import DEAD, at, local, serving_row, table
 from tests.comparison import assert_same
 
@@ -42,11 +48,11 @@ def test_each_file_is_read_by_its_own_header(spark):
 def test_times_that_a_change_of_clocks_skips_or_repeats_are_refused(spark):
     cases = {
         "2025-03-09 01:59:59": None,
-        "2025-03-09 02:00:00": "clock_change",
+        "2025-03-09 02:00:00": "clock_change_time",
         "2025-03-09 03:00:00": None,
         "2025-11-02 00:59:59": None,
-        "11/02/2025 01:00": "clock_change",
-        "2025-11-02 01:59:59": "clock_change",
+        "11/02/2025 01:00": "clock_change_time",
+        "2025-11-02 01:59:59": "clock_change_time",
         "2025-11-02 02:00:00": None,
         "2025-11-02T01:30:00-0400": None,
         "2025-02-30 00:00:00": "bad_time",
@@ -135,8 +141,68 @@ def test_a_watched_folder_is_loaded_across_restarts(spark, tmp_path):
             (local(2), "logger", False, "co", 2.0, None, 2025),
         ],
     )
-    refused = quarantine_table(spark, str(tmp_path / "quarantine")).read()
-    assert_same(refused, [("AN1-a.csv", 4, "bad_time", "soon,1,1,1"), ("notes.csv", None, "no_serial", None)])
+    refused = Quarantine(spark, str(tmp_path / "quarantine")).read()
+    wanted = [("AN1-a.csv", 4, "bad_time", "AN1", "soon,1,1,1"), ("notes.csv", -1, "no_serial", None, None)]
+    assert_same(refused, wanted)
+
+
+def write_files(folder: Path, bodies: dict[str, str], seconds: list[int] | None = None) -> None:
+    for (name, body), second in zip(bodies.items(), seconds or itertools.repeat(0)):
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_text(body)
+        os.utime(folder / name, (1e9 + second,) * 2)
+
+
+def load_folder(spark, landing: Path, work: Path, pace: Pace = Pace()) -> tuple:
+    folders = [str(work / name) for name in ("serving", "quarantine", "checkpoint")]
+    start_logger_load(spark, table(spark, "gateways", []), str(landing), *folders, pace).awaitTermination()
+    return ServingTable(spark, folders[0]).read(), Quarantine(spark, folders[1]).read()
+
+
+def test_empty_and_hidden_looking_files_are_fetched_and_then_loaded_or_refused(spark, tmp_path):
+    names = ["AN1-ok.csv", "_old/AN1-y.csv", "_AN1-x.csv", ".AN1-z.csv"]
+    bodies = {name: f"Time,V1\n03/05/2025 07:0{minute},1" for minute, name in enumerate(names)} | {"AN1-empty.csv": ""}
+    write_files(tmp_path / "remote", bodies)
+    sites = table(spark, "sites", [("AN1", 1, None, "CRITICAL", True)])
+    assert sync_folders(sites, "CRITICAL", f"{tmp_path}/remote", f"{tmp_path}/landing").actions == {"copied": 5}
+    stored, refused = load_folder(spark, tmp_path / "landing", tmp_path)
+    assert_same(stored.select("local_ts"), [(local(0),), (local(1),)])
+    reasons = [("_AN1-x.csv", "no_serial"), (".AN1-z.csv", "no_serial"), ("AN1-empty.csv", "unreadable")]
+    assert_same(refused.select("file_path", "reject_reason"), reasons)
+
+
+@pytest.mark.parametrize("pace, steps", [(Pace(), 1), (Pace(max_files=1), 3), (Pace(max_bytes=60), 2)])
+def test_who_wins_a_key_does_not_depend_on_the_size_of_the_steps(spark, tmp_path, monkeypatch, pace, steps):
+    lines = {"AN1-b.csv": "07:00,2\n03/05/2025 07:01,2", "AN1-a.csv": "07:00,1", "AN1-c.csv": "07:01,3"}
+    write_files(tmp_path / "remote", {name: f"Time,V1\n03/05/2025 {line}" for name, line in lines.items()}, [5, 5, 4])
+    sync_folders(table(spark, "sites", []), None, f"{tmp_path}/remote", f"{tmp_path}/landing")
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(ServingTable, "append", lambda *_: 1 / 0)
+        load_folder(spark, tmp_path / "landing", tmp_path, pace)
+    stored, _ = load_folder(spark, tmp_path / "landing", tmp_path, pace)
+    assert_same(stored.select("local_ts", VOLTAGES[0]), [(local(0), 1.0), (local(1), 3.0)])
+    assert ServingTable(spark, f"{tmp_path}/serving").batch_count() == steps
+
+
+def test_a_late_file_changes_the_summary_of_its_day(spark, tmp_path):
+    dimensions = {"sites": ("AN1", 1, None, "NON_CRITICAL"), "gateways": ("AN1", "T1")}
+    dimensions["alarm_rules"] = ("high", "VoltagePhase_A", None, 240.0)
+    given = [table(spark, name, [row]) for name, row in dimensions.items()]
+    places = (f"{tmp_path}/remote", f"{tmp_path}/landing", ServingTable(spark, f"{tmp_path}/serving"), str(tmp_path))
+    runs = [
+        ("07:00,250\n03/05/2025 07:05,260", (2, 2, at(0), at(5), 260.0)),
+        ("07:06,220", (1, 1, at(0), at(0), 250.0)),
+    ]
+    for number, (lines, figures) in enumerate(runs):
+        write_files(tmp_path / "remote", {f"AN1-{number}.csv": f"Time,V1\n03/05/2025 {lines}"})
+        assert_same(run_file_path(*given, *places), [("high", "AN1", at(0).date(), *figures)])
+
+
+def test_another_file_of_the_same_size_is_not_taken_for_a_copy(spark, tmp_path, monkeypatch):
+    copy = file_sync._copy
+    monkeypatch.setattr(file_sync, "_copy", lambda *given: write_files(tmp_path, {"AN1.csv": "abc"}) or copy(*given))
+    waiting = table(spark, "file_name string, body string", [("AN1.csv", "xyz")])
+    assert sync_bodies(waiting, table(spark, "sites", []), None, str(tmp_path)).actions == {"skipped": 1}
 
 
 def test_matching_names_equals_trying_every_site(spark):

@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterflow.jobs.backfill import between, resume_point
+from meterflow.functions.payloads import parse_json
+from meterflow.jobs.backfill import between, latest_times
 from meterflow.operators.series import with_neighbours
 from meterflow.plans.catalog import named_queries
 from meterflow.sources.inputs import read_table
@@ -70,7 +71,8 @@ def test_a_message_goes_to_python_once(spark, small, name):
 
 
 def test_a_frame_is_parsed_once(spark, small):
-    assert plan_of(QUERIES["enrich_run_summary"](spark, small)).count("parseJson") == 1
+    one_parse = plan_of(read_table(spark, small, "parsed_messages").select(parse_json(F.col("payload")).alias("it")))
+    assert plan_of(QUERIES["enrich_run_summary"](spark, small)).count("parseJson") == one_parse.count("parseJson") > 0
 
 
 def test_a_join_by_gateway_does_not_decide_how_a_series_is_partitioned(spark, small, without_broadcasts):
@@ -92,7 +94,13 @@ def test_one_hot_series_is_spread_over_all_tasks(spark, without_broadcasts):
 def test_time_ranges_reach_the_scan_and_the_resume_point_is_a_top_k(spark, small):
     plan = plan_of(between(read_table(spark, small, "lake_readings"), 0, 1))
     assert re.search(r"PushedFilters: .*LessThanOrEqual\(ts.*GreaterThanOrEqual\(ts", plan)
-    assert nodes(plan_of(resume_point(read_table(spark, small, "serving_readings"))), "TakeOrderedAndProject") == 1
+    latest = latest_times(read_table(spark, small, "serving_readings"), 100)
+    assert nodes(plan_of(latest), "TakeOrderedAndProject") == 1
+
+
+@pytest.mark.parametrize("name, scans", [("daily_register_energy", 2), ("outage_episodes", 1), ("maximum_demand", 1)])
+def test_an_ordered_report_scans_its_table_at_most_twice(spark, small, name, scans):
+    assert nodes(plan_of(QUERIES[name](spark, small)), "Scan") == scans
 
 
 def test_a_writer_opens_only_the_days_of_its_batch(spark, tmp_path):

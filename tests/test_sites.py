@@ -6,7 +6,7 @@ from decimal import Decimal
 import pytest
 from py4j.protocol import Py4JJavaError
 
-from meterflow.jobs.site_registry import RegistryVersions, route_table, sync_routes, update_registry
+from meterflow.jobs.site_registry import RegistryVersions, StaleRegistryError, route_table, sync_routes, update_registry
 from meterflow.operators import control_documents
 from meterflow.operators.routes import RULE_PREFIX, with_route
 from meterflow.operators.sites import tier_history, with_site
@@ -49,20 +49,40 @@ def test_updates_patch_field_by_field_and_keep_the_old_version(spark, tmp_path):
         {"action": "UPDATE_SITES", "updates": {"AN3": {}}},
         '{"action": "update_sites"',
     ]
-    result = update_registry(sites, documents(spark, "request", bodies, [9, 1, 20, 20, 20]), str(tmp_path))
+    store = RegistryVersions(spark, str(tmp_path)).initialise(sites)
+    result = update_registry(documents(spark, "request", bodies, [9, 1, 20, 20, 20]), str(tmp_path))
     expected = [
         ("AN1", 1, None, None, None, False),
         ("AN2", 2, "S2", "late", False, False),
-        ("AN9876", None, "C876", "CRITICAL", True, True),
+        ("AN9876", 3, "C876", "CRITICAL", True, True),
     ]
     assert_same(result, [(*row, Decimal("1.2"), at(9)) for row in expected])
-    store = RegistryVersions(spark, str(tmp_path))
     assert store.versions() == [Decimal("1.0"), Decimal("1.2")]
     assert_same(store.read(Decimal("1.0")).select(*sites.columns), sites)
     refused = spark.read.parquet(str(next(tmp_path.glob("requests/*/refused=true")))).select("doc_id", "reject_reason")
     assert_same(refused, [(2, "no_updates"), (3, "other_action"), (4, "broken")])
 
 
+def test_separate_runs_lose_no_update_and_a_stale_base_is_refused(spark, tmp_path, monkeypatch):
+    sites = table(spark, "sites", [("é A ", 1, None, "CRITICAL", None)])
+    store = RegistryVersions(spark, str(tmp_path)).initialise(sites)
+    for body in (update(**{"é A ": {"enabled": False}}), update(), update(B={"tier": "x"})):
+        update_registry(documents(spark, "request", [body]), store.folder)
+    scanned = control_documents.registry_sites(control_documents.parse_registries(store.documents()))
+    assert_same(
+        scanned.select("registry_version", "gateway_serial", "tier", "enabled", "last_updated"),
+        [("1.0", "é A ", "CRITICAL", True, None), ("1.2", "B", "x", True, at(0))]
+        + [(version, "é A ", "CRITICAL", False, at(0)) for version in ("1.1", "1.2")],
+    )
+    with pytest.raises(StaleRegistryError):
+        store.initialise(sites)
+    # As for a run that another overtakes between its check and its rename.
+    with monkeypatch.context() as patch, pytest.raises(StaleRegistryError):
+        patch.setattr(store, "versions", lambda: [Decimal("1.0")])
+        store.save(sites, Decimal("1.5"), Decimal("1.0"))
+    assert store.current_version() == Decimal("1.2")
+
+
 def test_history_has_a_period_for_every_change_of_state(spark):
     sites = table(spark, "sites", [("A", 1, None, None, None)])
     bodies = [

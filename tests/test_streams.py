@@ -3,7 +3,9 @@
 import itertools
 import json
 import random
+import uuid
 from dataclasses import replace
+from functools import partial
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -14,19 +16,22 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import functions as F
 
+from meterflow.jobs.site_registry import RegistryVersions, update_registry
 from meterflow.operators.formats import Field, Registry
 from meterflow.operators.routes import RULE_PREFIX
 from meterflow.plans import fleet_sql, ingestion_sql, monitoring_sql, serving_sql
 from meterflow.plans.ingestion import read_registry
-from meterflow.schemas import VOLTAGES
-from meterflow.sources.inputs import Pace, read_table, table_path
-from meterflow.sources.lake import SchemaChangeError
+from meterflow.plans.serving import backfill_beside_stream
+from meterflow.schemas import SERVING_KEY, VOLTAGES
+from meterflow.sources.inputs import Pace, read_path, read_table, table_path
+from meterflow.sources.lake import SchemaChangeError, data_dictionary
 from meterflow.sources.serving import ServingTable
 from meterflow.sources.tables import BatchTable
 from meterflow.streaming import alarms, enrich, fleet, routing
 from meterflow.streaming.ingest import IngestOutput, start_ingest
 from meterflow.streaming.live_path import LivePath
 from meterflow.streaming.scoring import StreamScorer
+from meterflow.streaming.site_switch import SiteSwitch
 from tests.builders import (
     DEAD,
     METER,
@@ -134,7 +139,19 @@ def test_a_changed_registry_may_add_a_column_but_not_retype_one(spark, harness):
 
     status, checkpoint = str(harness.folder / "status"), str(harness.folder / "status_checkpoint")
     fleet.start_status(spark, lake.tables["readings"].path, status, checkpoint).awaitTermination()
-    assert_same(fleet.status_table(spark, status).read_latest().select("gateway_serial", "reading_id"), [("AN1", 1)])
+    assert_same(fleet.status_table(spark, status).read().select("gateway_serial", "reading_id"), [("AN1", 1)])
+
+
+def test_sql_finds_an_ingested_table_by_name_and_a_replay_adds_nothing(spark, harness):
+    database = f"lake_{uuid.uuid4().hex}"
+    spark.sql(f"CREATE DATABASE {database}")
+    celsius = Field("temp", "celsius", "float", column_comment="Oil temperature")
+    for seq, layout in enumerate([METER, replace(METER, field_map=(*METER.field_map, celsius))]):
+        registry = Registry([layout])
+        harness.send("device_messages", [(seq, "meters/AN1", at(1440 * seq), payload({**READING, "temp": 40}))])
+        harness.run_with_crashes(partial(start_ingest, spark, registry, *harness.arguments, database=database), (2,))
+    assert_same(spark.sql(f"SELECT reading_id, celsius FROM {database}.readings"), [(0, None), (1, 40.0)])
+    assert ("readings", "celsius", "double", "Oil temperature", 2, 1) in data_dictionary(spark, database).collect()
 
 
 def test_enrichment(spark, harness):
@@ -200,6 +217,64 @@ def test_a_running_router_follows_changed_routes(spark, harness):
     assert_same(routing.raw_stream(spark, harness.output).read().select("seq", "stream_key"), [(1, "A"), (3, "B")])
 
 
+def test_running_enrichment_follows_new_gateways_and_a_replay_recovers_their_rejects(spark, harness):
+    serving, fleet_folder = ServingTable(spark, str(harness.folder / "serving")), harness.folder / "gateways"
+    gateways = partial(read_path, spark, str(fleet_folder), "gateways")
+    deliver(fleet_folder, arrow_table("gateways", [("AN2", "T2", 0.0)]))
+    both = frame({"timestamp": at(0)}, {"timestamp": at(0), "gateway_serial": "AN2"})
+    harness.send("parsed_messages", message_rows([both]))
+    locations = (harness.source, serving.path, harness.output, harness.checkpoint)
+    query = enrich.start_enrichment(spark, gateways, *locations, Pace(every="100 milliseconds"))
+    try:
+        query.processAllAvailable()
+        deliver(fleet_folder, arrow_table("gateways", [("AN1", "T1", 100.0)]))
+        harness.send("parsed_messages", [(1, "AN1", at(5), payload(frame({"timestamp": at(0)}, {"timestamp": at(1)})))])
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert [enrich.replay_rejects(gateways(), serving, harness.output).count() for _ in range(2)] == [1, 0]
+    assert_same(serving.read().select("local_ts", "seq"), [(local(0), 0), (local(1), 1)])
+    assert_same(enrich.reject_table(spark, harness.output).read().select("gateway_serial"), [("AN2",)])
+
+
+def test_running_streams_follow_a_switched_site_and_a_new_rule(spark, harness):
+    folders = {name: harness.folder / name for name in ("device_messages", "metric_samples", "alarm_rules")}
+
+    def send(minute: int) -> None:
+        rows = [(minute, "meters/A", at(minute), "?"), ("m", "A", at(minute), 9.0), (f"from {minute}", "m", None, 3.0)]
+        for (name, folder), row in reversed(list(zip(folders.items(), rows))):
+            deliver(folder, arrow_table(name, [row]))
+
+    registry = RegistryVersions(spark, str(harness.folder / "registry"))
+    registry.initialise(table(spark, "sites", [("A", 1, None, "CRITICAL", True)]))
+    rules = partial(read_path, spark, str(folders["alarm_rules"]), "alarm_rules")
+    switch = SiteSwitch(registry, lambda: table(spark, "rule_name string", []), rules, harness.output)
+    send(0)
+    streams = switch.start(*map(str, list(folders.values())[:2]), Pace(every="100 milliseconds"))
+    try:
+        for stream in streams:
+            stream.processAllAvailable()
+        assert_same(switch.synced_routes.read_latest(), [(f"{RULE_PREFIX}A",)])
+        request = json.dumps({"action": "update_sites", "updates": {"A": {"tier": "NON_CRITICAL"}}})
+        update_registry(table(spark, "config_documents", [(1, "request", at(10), request)]), registry.folder)
+        send(10)
+        for stream in streams:
+            stream.processAllAvailable()
+    finally:
+        for stream in streams:
+            stream.stop()
+    assert_same(switch.tallies(), [("A", 1, 1, 1, 2)])
+    assert switch.synced_routes.read_latest().isEmpty()
+
+
+def test_a_backfill_beside_the_stream_leaves_one_whole_row_per_key(spark, data_dir):
+    result = backfill_beside_stream(spark, data_dir)
+    possible = spark.createDataFrame(run_sql(serving_sql.POSSIBLE_ROWS_AFTER_RESUME, data_dir), result.schema)
+    result, possible = result.fillna("", ["writer"]), possible.fillna("", ["writer"])
+    assert_same(result.select(*SERVING_KEY), possible.select(*SERVING_KEY).distinct())
+    assert_same(result, possible.join(result, [*SERVING_KEY, "writer"], "left_semi").select(*result.columns))
+
+
 def test_metric_alarms(spark, harness):
     rules = read_table(spark, harness.data_dir, "alarm_rules")
     harness.send_shuffled("metric_samples")
@@ -248,7 +323,10 @@ def test_dedupe(spark, harness):
 def test_status(spark, harness):
     harness.send_shuffled("lake_readings")
     harness.run_with_crashes(lambda: fleet.start_status(spark, *harness.arguments))
-    harness.assert_matches(fleet.status_table(spark, harness.output).read_latest(), fleet_sql.STREAM_LATEST_STATE)
+    harness.assert_matches(fleet.status_table(spark, harness.output).read(), fleet_sql.STREAM_LATEST_STATE)
+    harness.send("lake_readings", [lake_row(0, 0)])
+    fleet.start_status(spark, *harness.arguments).awaitTermination()
+    assert fleet.status_table(spark, harness.output).read_latest().count() == 1
 
 
 def test_outage_sessions(spark, harness):

@@ -10,11 +10,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from meterflow.schemas import INPUT_SCHEMAS
+from meterflow.sources import tables
 from meterflow.sources.csv_archive import read_csv, write_csv
 from meterflow.sources.files import FileSystem
 from meterflow.sources.lake import LakeTable, LakeWriteError, SchemaChangeError, append_to_catalog, query_lake
 from meterflow.sources.reports import report_refused, sift
-from meterflow.sources.tables import BatchTable, ConcurrentWriteError, KeyedTable
+from meterflow.sources.tables import BatchTable, KeyedTable
 from tests.builders import INF, NAN, lake_row, table, utc
 from tests.comparison import assert_same, rows_of
 
@@ -32,7 +33,8 @@ def test_a_label_is_written_once_and_any_reader_can_read_the_table(spark, tmp_pa
     assert spark.read.parquet(str(tmp_path)).count() == 3
 
 
-@pytest.mark.parametrize("step, done", [("make_folder", 0), ("move", 0), ("move", 1), ("move", 2), ("make_folder", 1)])
+@pytest.mark.parametrize("step", ["make_folder", "move"])
+@pytest.mark.parametrize("done", [0, 1, 2])
 def test_a_batch_appears_wholly_or_not_at_all(spark, tmp_path, monkeypatch, step, done):
     stored, rows = BatchTable(spark, str(tmp_path), SCHEMA, "d"), [(1, "x", 1), (2, "y", 2)]
     original, allowed = getattr(FileSystem, step), iter(range(done))
@@ -61,16 +63,79 @@ def test_simultaneous_writers_lose_and_repeat_nothing(spark, tmp_path):
     assert_same(BatchTable(spark, str(tmp_path), SCHEMA, "d").read().select("k"), [(key,) for key in range(13)])
 
 
-def test_a_writer_that_is_always_overtaken_gives_up(spark, tmp_path):
-    stored = BatchTable(spark, str(tmp_path), SCHEMA)
+def keyed(spark, path) -> KeyedTable:
+    """A table whose key is a number of minutes."""
+    return KeyedTable(spark, str(path), "k int, v int", ["k"], F.expr("k div 1440"), F.expr("k * 60000000L"))
 
-    def overtaken():
-        BatchTable(spark, str(tmp_path), SCHEMA).append(table(spark, SCHEMA, [(1, "x", 1)]))
-        return table(spark, SCHEMA, [(1, "x", 2)])
 
-    with pytest.raises(ConcurrentWriteError):
-        stored.append(overtaken)
-    assert_same(stored.read().distinct(), [(1, "x", 1)])
+def numbers(spark, keys: range, value: int):
+    return spark.range(keys.start, keys.stop, keys.step, 1).selectExpr("int(id) as k", f"{value} as v")
+
+
+def test_an_overtaken_batch_is_made_again_only_for_a_common_key_and_never_gives_up(spark, tmp_path):
+    stored, rival_keys = keyed(spark, tmp_path), iter([0, 1, 2, 3, 4, 5, 99])
+
+    def missing():
+        rows = numbers(spark, range(10), 1).join(stored.read(), "k", "left_anti")
+        keyed(spark, tmp_path).append(table(spark, "k int, v int", [(next(rival_keys), 2)]))
+        return rows
+
+    stored.append(missing)
+    assert_same(stored.read(), [(key, 2) for key in (0, 1, 2, 3, 4, 5, 99)] + [(key, 1) for key in range(6, 10)])
+
+
+def test_a_large_insert_is_written_once_however_often_it_is_overtaken(spark, tmp_path, monkeypatch):
+    stored, rival, sizes = keyed(spark, tmp_path), keyed(spark, tmp_path), []
+    stage = stored._stage
+
+    def slow_stage(rows, *arguments):
+        staging = stage(rows, *arguments)
+        for key in range(0, 10_000, 1000) if not sizes else ():
+            rival.append(table(spark, "k int, v int", [(key, 2)]))
+        sizes.append(rows.count())
+        return staging
+
+    monkeypatch.setattr(stored, "_stage", slow_stage)
+    assert stored.insert_new(numbers(spark, range(4000), 1)) == 10
+    assert sizes == [4000, 4]
+    wanted = list((dict.fromkeys(range(4000), 1) | dict.fromkeys(range(0, 10_000, 1000), 2)).items())
+    assert_same(stored.read(), wanted)
+    stored.fold()
+    assert_same(stored.read(), wanted)
+
+
+def test_a_batch_reads_as_little_after_fifty_others_as_after_ten(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_DAY_FOLDERS", 16)
+    stored, scanned = keyed(spark, tmp_path), []
+    for batch in range(50):
+        stored.append(numbers(spark, range(20 * batch, 20 * batch + 20), batch))
+        if batch in (9, 49):
+            found = stored.read(*stored.span_of(numbers(spark, range(20 * batch + 15, 20 * batch + 25), 0)))
+            assert len(found.collect()) == 5 and len(found.inputFiles()) <= 17
+            scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+            assert "GreaterThanOrEqual(key_time" in scan.metadata().apply("PushedFilters")
+            scanned.append(scan.metrics().apply("numOutputRows").value())
+    assert scanned == [20, 20] and stored.read().count() == 1000
+
+
+def test_folding_changes_nothing_that_readers_or_writers_see(spark, tmp_path, monkeypatch):
+    stored = keyed(spark, tmp_path)
+    stored.merge(numbers(spark, range(0, 3000, 10), 1), "first")
+    stored.merge(numbers(spark, range(0, 3000, 20), 2), "second", keep=F.col("k") > 0)
+    before = dict(stored.read().collect())
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(tables, "require_unique", lambda *_: 1 / 0)
+        stored.fold()
+    assert not (tmp_path / "part=folded").exists()
+
+    with monkeypatch.context() as patch:
+        patch.setattr(tables, "require_unique", lambda *_: stored.merge(numbers(spark, range(10, 12), 3)))
+        stored.fold()
+    stored.merge(numbers(spark, range(0, 3000, 10), 1), "first")
+    assert dict(stored.read().collect()) == before | {10: 3, 11: 3}
+    stored.fold()
+    files = stored.read().inputFiles()
+    assert len(files) == 3 and dict(spark.read.parquet(*files).select("k", "v").collect()) == before | {10: 3, 11: 3}
 
 
 def test_a_keyed_table_behaves_like_a_dictionary(spark, tmp_path):
@@ -131,6 +196,19 @@ def test_a_catalogued_table_grows_columns_without_rewriting_files(spark, tmp_pat
     assert {column.name: column.description for column in spark.catalog.listColumns(name)}["b"] == "the meter's own"
 
 
+def test_a_column_keeps_its_type_though_the_newest_day_lacks_it(spark, tmp_path):
+    for schema, row in [("date_extracted string, a int", ("0301", 1)), ("date_extracted string, b int", ("0302", 1))]:
+        LakeTable(spark, str(tmp_path), schema).append(table(spark, schema, [row]))
+    with pytest.raises(SchemaChangeError):
+        LakeTable(spark, str(tmp_path), "date_extracted string, a string").declare()
+
+
+def test_a_statement_runs_once(spark):
+    statement = "SELECT java_method('java.util.UUID', 'randomUUID') FROM lake_readings"
+    rows, count = query_lake(table(spark, "lake_readings", [lake_row(1, 0)]), statement)
+    assert count == 1 and rows.select("*").collect() == rows.collect()
+
+
 def test_sql_parameters_are_values_and_not_code(spark):
     lake = table(spark, "lake_readings", [lake_row(1, 0)])
     statement = "SELECT * FROM lake_readings WHERE gateway_serial = :serial"
