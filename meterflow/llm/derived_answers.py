@@ -11,6 +11,7 @@ import numpy as np
 import pyarrow as pa
 
 from meterflow.llm.ragged import from_lists, offsets_of, owners_of, ranges, sums
+from meterflow.operators.bitmaps import least_connected
 
 NODE = "struct<is_fringe: boolean, key: long>"
 ANSWERS = f"set_id long, n_links long, node {NODE}, anchor {NODE}"
@@ -68,15 +69,5 @@ def answer_chunk_pairs(pairs: pa.RecordBatch, percent: int) -> Iterator[pa.Recor
             np.fill_diagonal(linked, True)
         set_ids, nodes = (pa.concat_arrays([left.members.field(x), right.members.field(x)]) for x in ("set_id", "node"))
         order = np.lexsort([np.asarray(nodes.field(name)) for name in ("key", "is_fringe")])
-        anchors = nodes.take(order[_least_connected(linked, np.argsort(order))])
+        anchors = nodes.take(order[least_connected(linked, np.argsort(order))])
         yield pa.record_batch({"set_id": set_ids, "n_links": links, "node": nodes, "anchor": anchors}).filter(links > 0)
-
-
-def _least_connected(linked: np.ndarray, ranks: np.ndarray) -> np.ndarray:
-    """For the rows and then the columns of a matrix of links, the least rank in their connected group."""
-    rows, groups = len(linked), ranks.copy()
-    for row in np.flatnonzero(linked.any(axis=1)):
-        is_joined = np.zeros(len(groups), bool)
-        is_joined[groups[rows:][linked[row]]] = is_joined[groups[row]] = True
-        groups[is_joined[groups]] = is_joined.argmax()
-    return groups

@@ -5,14 +5,13 @@ owner over the whole corpus. One that many owners have is a widely copied exampl
 and looks random is taken for a live credential. That is what lets the patterns be broad.
 """
 
-from collections.abc import Callable
 from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterflow.functions.expressions import let
+from meterflow.functions.expressions import let, running
 from meterflow.llm.spreading import join_salted
 from meterflow.session import stored
 
@@ -164,11 +163,12 @@ def _candidates(text: Column, kind: Kind) -> Column:
         )
 
     def locate(matches: Column) -> Column:
-        stretches = F.zip_with(F.slice(F.split(text, kind.pattern), 1, F.size(matches)), matches, _joined)
+        gaps = F.slice(F.split(text, kind.pattern), 1, F.size(matches))
+        stretches = F.zip_with(gaps, matches, lambda gap, match: F.concat(gap, match))
         parts = F.arrays_zip(
             (F.regexp_extract_all(text, pattern, kind.group) if kind.group else matches).alias("secret"),
-            _running(F.transform(stretches, F.length), _added).alias("end"),
-            _running(F.transform(stretches, F.octet_length), _added).alias("end_byte"),
+            running(F.transform(stretches, F.length)).alias("end"),
+            running(F.transform(stretches, F.octet_length)).alias("end_byte"),
         )
         long_enough = F.filter(parts, lambda part: F.length(part["secret"]) >= kind.min_length)
         return F.when(F.size(matches) > 0, F.transform(long_enough, candidate))
@@ -177,27 +177,6 @@ def _candidates(text: Column, kind: Kind) -> Column:
     return F.coalesce(F.when(may_match, let(F.regexp_extract_all(text, pattern, 0), locate)), F.array())
 
 
-def _joined(left: Column, right: Column) -> Column:
-    return F.concat(left, right)
-
-
-def _added(left: Column, right: Column) -> Column:
-    return left + right
-
-
-def _running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
-    """The running sum or maximum of numbers that aren't negative, in a logarithmic number of passes over the array."""
-
-    def widen(totals: Column, power: Column) -> Column:
-        stride = F.pow(2, power).cast("int")
-        return F.transform(totals, lambda total, at: combine(total, F.coalesce(F.get(totals, at - stride), F.lit(0))))
-
-    def scan(numbers: Column) -> Column:
-        return F.aggregate(F.sequence(F.lit(0), F.log2(F.size(numbers) + 1).cast("int")), numbers, widen)
-
-    return let(values, scan)
-
-
 def _looks_live(secret: Column) -> Column:
     """Whether a secret has no placeholder in it, and enough bits of entropy per character."""
     characters = F.array_distinct(F.split(secret, ""))
@@ -217,5 +196,5 @@ def _without_spans(text: Column, spans: Column, marker: str) -> Column:
 
         return F.concat_ws("", F.transform(spans, up_to), F.substr(data, F.array_max(covered) + 1).cast("string"))
 
-    covered = _running(spans["end_byte"], F.greatest)
+    covered = running(spans["end_byte"], F.greatest)
     return let(text.cast("binary"), lambda data: let(covered, lambda ends: cut(data, ends)))
