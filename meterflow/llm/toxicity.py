@@ -10,7 +10,6 @@ from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
@@ -29,6 +28,10 @@ _STEM_BYTES = (4, 5, 6, 7)
 _RATE_WORDS = 100
 _RATE_LEVEL = 2.0
 
+# A term must stand in so many confirmed texts, and with this log-likelihood ratio against chance.
+_LEAST_TEXTS = 3
+_LEAST_EVIDENCE = 2.0
+
 
 class SparseRows(NamedTuple):
     """A matrix of ``n_rows`` rows, as the coordinates and values of its cells other than 0."""
@@ -98,26 +101,23 @@ def fit_toxicity(
 def minimise_risk(
     positives: SparseRows, unlabelled: SparseRows, prior: float, n_features: int, steps: int = 400
 ) -> np.ndarray:
-    """Weights and intercept that minimise the non-negative positive-unlabelled logistic risk, by Adam.
+    """Weights and intercept that minimise the non-negative positive-unlabelled risk, by Adam with a ridge penalty.
 
-    No weight is negative, since padding a text with harmless words must not be learnt as a sign of innocence. A lasso
-    penalty, lighter with more examples, keeps terms that only one or two examples have near 0.
+    The loss is the sigmoid, which is bounded, so a prior that is a little off does little harm. No weight is negative,
+    since padding a text with harmless words must not be learnt as a sign of innocence.
     """
-    penalty = np.append(np.full(n_features, 0.05 * prior / np.sqrt(positives.n_rows)), 0)
+    ridge = np.append(np.full(n_features, 0.01 * prior / np.sqrt(positives.n_rows)), 0)
     parameters = np.append(np.zeros(n_features), np.log(prior / (1 - prior)))
     size, momentum, scale = len(parameters), 0.0, 0.0
     for step in range(1, steps + 1):
-        toxic, mixed = positives.log_odds(parameters), unlabelled.log_odds(parameters)
-        clean_risk = np.logaddexp(0, mixed).mean() - prior * np.logaddexp(0, toxic).mean()
-        gradient = unlabelled.mean_gradient(sigmoid(mixed), size)
-        gradient -= prior * positives.mean_gradient(sigmoid(toxic), size)
-        if clean_risk < 0:
-            gradient = penalty - gradient
-        else:
-            gradient += penalty + prior * positives.mean_gradient(sigmoid(toxic) - 1, size)
+        toxic, mixed = (sigmoid(rows.log_odds(parameters)) for rows in (positives, unlabelled))
+        toxic_pull = prior * positives.mean_gradient(toxic * (1 - toxic), size)
+        clean_risk = mixed.mean() - prior * toxic.mean()
+        clean_gradient = unlabelled.mean_gradient(mixed * (1 - mixed), size) - toxic_pull
+        gradient = ridge * parameters + (-clean_gradient if clean_risk < 0 else clean_gradient - toxic_pull)
         momentum, scale = 0.9 * momentum + 0.1 * gradient, 0.99 * scale + 0.01 * gradient**2
         rate = 0.2 * (1 - step / (steps + 1))
-        parameters -= rate * momentum / (1 - 0.9**step) / (np.sqrt(scale / (1 - 0.99**step)) + 0.02 * prior)
+        parameters -= rate * momentum / (1 - 0.9**step) / (np.sqrt(scale / (1 - 0.99**step)) + 0.002 * prior)
         parameters[:-1] = np.maximum(parameters[:-1], 0)
     return parameters
 
@@ -131,39 +131,47 @@ def _term_forms(words: Words) -> Iterator[pa.Array]:
         yield pc.if_else(pc.greater_equal(lengths, size), stems, None)
 
 
-def _term_shares(texts: DataFrame) -> DataFrame:
-    """Each ``term``, the ``texts`` that have it, and their ``share`` of all."""
+def _term_usage(texts: DataFrame) -> DataFrame:
+    """Each ``term``, the number of ``texts`` that have it, and its mean ``rate`` in all texts."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in row_slices(batches, "text"):
             words = split_words(rows["text"], ALPHANUMERIC)
-            owners = words.owners << 32
             for forms in _term_forms(words):
-                terms = forms.dictionary_encode("encode")
-                present = pd.unique(owners | terms.indices.to_numpy()[words.ids]).astype(np.int32)
-                yield pa.record_batch({"term": terms.dictionary.cast(pa.binary()), "texts": np.bincount(present)})
+                terms = forms.dictionary_encode()
+                rates = _count_columns(words, [terms.indices])
+                totals = {"texts": np.bincount(rates.columns), "rate": np.bincount(rates.columns, rates.values)}
+                if len(terms.dictionary):
+                    yield pa.record_batch({"term": terms.dictionary.cast(pa.binary()), **totals})
 
-    counts = texts.mapInArrow(count, "term binary, texts long").groupBy("term").agg(F.sum("texts").alias("texts"))
-    return counts.withColumn("share", F.col("texts") / texts.count())
+    counts = texts.mapInArrow(count, "term binary, texts long, rate double").groupBy("term")
+    return counts.agg(F.sum("texts").alias("texts"), (F.sum("rate") / texts.count()).alias("rate"))
 
 
 def _telling_terms(toxic: DataFrame, mixed: DataFrame, prior: float, limit: int) -> pa.Array:
-    """The terms that cover most toxic texts, among those that are toxic wherever they stand more often than not."""
-    shares = _term_shares(toxic).where("texts > 1").join(_term_shares(mixed).toDF("term", "others", "usual"), "term")
-    precision = F.least(prior * F.col("share") / F.col("usual"), F.lit(1.0))
-    ranked = shares.where(precision >= 0.5).orderBy(F.desc(precision * F.col("share")), "term").limit(limit)
-    return ranked.select("term").toArrow()["term"].combine_chunks().cast(pa.large_binary())
+    """The terms that are mostly used by toxic texts, in order of how unlikely that is to be chance."""
+    usual = _term_usage(mixed).select("term", F.col("rate").alias("usual"))
+    lift = F.least(F.col("rate") / F.col("usual"), F.lit(1 / prior))
+    evidence = toxic.count() * F.col("rate") * (F.log(lift) - 1 + 1 / lift)
+    usage = _term_usage(toxic).where(F.col("texts") >= _LEAST_TEXTS).join(usual, "term")
+    ranked = usage.where((prior * lift >= 0.5) & (evidence >= _LEAST_EVIDENCE)).orderBy(F.desc(evidence), "term")
+    return ranked.limit(limit).select("term").toArrow()["term"].combine_chunks().cast(pa.large_binary())
 
 
 def _rates(texts: pa.Array, terms: pa.Array) -> SparseRows:
     words = split_words(texts, ALPHANUMERIC)
+    return _count_columns(words, [pc.index_in(forms, terms) for forms in _term_forms(words)])
+
+
+def _count_columns(words: Words, lookups: list[pa.Array]) -> SparseRows:
+    """The texts' features, where each lookup gives a column, or null, for every vocabulary entry."""
     owners, cells = words.owners << 32, []
-    for forms in _term_forms(words):
-        columns = pc.index_in(forms, terms).fill_null(-1).to_numpy()[words.ids]
+    for lookup in lookups:
+        columns = lookup.fill_null(-1).to_numpy()[words.ids]
         cells.append((owners | columns)[columns >= 0])
     cells, counts = np.unique(np.concatenate(cells), return_counts=True)
     rates = counts * _RATE_WORDS / np.maximum(words.counts[cells >> 32], _RATE_WORDS)
-    return SparseRows(len(texts), cells >> 32, cells.astype(np.int32), np.minimum(rates, _RATE_LEVEL))
+    return SparseRows(len(words.counts), cells >> 32, cells.astype(np.int32), np.minimum(rates, _RATE_LEVEL))
 
 
 def _collect_rates(texts: DataFrame, terms: pa.Array) -> SparseRows:

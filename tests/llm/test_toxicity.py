@@ -29,10 +29,10 @@ def test_hidden_positives_are_not_learnt_as_clean():
 
 
 def test_the_risk_on_clean_text_is_kept_from_going_negative():
-    # Each positive has a feature that no unlabelled row has, by which the plain estimate could fall without end.
+    # Each positive has a feature that no unlabelled row has, by which the plain estimate would fall to -0.3.
     positives, unlabelled = sparse(np.eye(10)), sparse(np.zeros((500, 10)))
     parameters = minimise_risk(positives, unlabelled, 0.3, 10)
-    losses = [np.logaddexp(0, rows.log_odds(parameters)).mean() for rows in (unlabelled, positives)]
+    losses = [sigmoid(rows.log_odds(parameters)).mean() for rows in (unlabelled, positives)]
     assert losses[0] - 0.3 * losses[1] > -0.01
 
 
