@@ -205,9 +205,13 @@ class BatchTable:
         self._files.make_folder(f"{staging}/_@{label}")
         return staging
 
+    def _rivals(self, root: str, between: range) -> list[int]:
+        """Those of the batches in between that wrote to a day of a staged or claimed batch."""
+        days = set(map(_day_of, self._written_partitions(root)))
+        return [number for number in between if days.intersection(self.days_in(number))]
+
     def _collides(self, staging: str, between: range, key: Sequence[str]) -> bool:
-        days = set(map(_day_of, self._written_partitions(staging)))
-        rivals = [number for number in between if not self.partition_by or days.intersection(self.days_in(number))]
+        rivals = self._rivals(staging, between)
         if not rivals or not key:
             return bool(rivals)
         return not self._load_staged(staging).join(self._load_batches(rivals), list(key), "left_semi").isEmpty()
@@ -352,13 +356,14 @@ class KeyedTable(BatchTable):
         return self.append(changes, label)
 
     def fold(self, days: Days = None, file_bytes: int = FILE_BYTES) -> None:
-        """Rewrite days as files of about ``file_bytes`` that hold each key once, in order of time.
+        """Rewrite the days with new batches as files of about ``file_bytes`` that hold each key once, in time order.
 
         Readers see no change and writers needn't stop. A day takes effect by one rename, once the row count and the
         key of all have been verified. The folders that it replaces are no longer read, but stay.
         """
         count = self.batch_count()
-        if not (live := self._live_folders(days, count)):
+        live = {day: it for day, it in self._live_folders(days, count).items() if it and self._FOLDED not in it[-1]}
+        if not live:
             return
         current = self._current(live, self._selects(count, None)).withColumn("change", F.lit("insert")).drop("batch")
         size = sum(self._files.usage(f"{self.path}/{folder}")[1] for folders in live.values() for folder in folders)
@@ -372,9 +377,10 @@ class KeyedTable(BatchTable):
         require_unique(written, self.key)
         if written.count() != current.count():
             raise OSError(f"{staging} doesn't hold all the rows that were written to it")
-        for day in self._files.find(staging, "day=*"):
-            partition = f"{day}/" if self.partition_by else ""
-            self._files.move(f"{staging}/{day}", f"{self.path}/{self._FOLDED}{partition}batch={count - 1}")
+        for partition in live:
+            # A day whose rows have all been deleted gets an empty fold.
+            self._files.make_folder(folded := f"{staging}/{partition or 'day=0'}")
+            self._files.move(folded, f"{self.path}/{self._FOLDED}{partition}batch={count - 1}")
 
     def _fold_crowded_days(self, number: int) -> None:
         if 2 * (number + 1) > MAX_DAY_FOLDERS:
@@ -416,10 +422,11 @@ class KeyedTable(BatchTable):
         """
         first_unseen = min(map(int, self._files.find(f"{claim}/_yields-from", "*")), default=number)
         settled = f"{claim}/{self._REVISIONS}"
-        if first_unseen == number or self._files.exists(settled):
+        rivals = self._rivals(claim, range(first_unseen, number)) if first_unseen < number else []
+        if not rivals or self._files.exists(settled):
             return
         try:
-            contested = self._load_batches(range(first_unseen, number)).join(self._load_staged(claim), self.key, "semi")
+            contested = self._load_batches(rivals).join(self._load_staged(claim), self.key, "left_semi")
             staging = self._stage(self.matching(contested).withColumn("change", F.lit("update")), "settlement")
         except (Py4JJavaError, PySparkException):
             # Another writer may have been quicker, and have moved the claim's files into the table meanwhile.
