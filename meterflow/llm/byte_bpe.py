@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from meterflow.llm.bpe_words import character_classes, split_for_bpe
 from meterflow.llm.ragged import from_lists, offsets_of, owners_of, portions, ranges, to_lists
 from meterflow.llm.words import text_bytes, text_slices
+from meterflow.sources.files import FileSystem
 
 DEFAULT_RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 
@@ -90,7 +91,7 @@ class Vocabulary(NamedTuple):
 def read_vocabulary(spark: SparkSession, path: str | None = None) -> Vocabulary:
     """Read a rank file, whose lines hold a token in base64 and its rank. The default lies in ``$TOKENIZER_DIR``."""
     path = path or f"file://{os.path.abspath(os.environ['TOKENIZER_DIR'])}/{DEFAULT_RANK_FILE}"
-    lines = (line.split() for line in spark.read.text(path).toArrow()["value"].to_pylist() if line)
+    lines = (line.split() for line in FileSystem(spark, path).read_text(path).splitlines() if line)
     return Vocabulary.from_ranks({base64.b64decode(piece): int(rank) for piece, rank in lines})
 
 

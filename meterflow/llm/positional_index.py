@@ -68,7 +68,7 @@ class PositionalIndex:
         to ``end`` that occurrences cover. They are ``is_exact``, or else have the phrase's words in order with up to
         ``slop`` others among them. Rows may overlap. An item without words matches nothing.
         """
-        items = items.select(F.col("item_id").cast("string"), "text")
+        items = items.select(F.col("item_id").cast("string"), "text").distinct()
         blocks = max(1, math.ceil((items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) / block_bytes))
         block = F.pmod(F.xxhash64("item_id", "text"), blocks)
         found = (self._search_block(items.where(block == number).toArrow(), window, slop) for number in range(blocks))

@@ -17,7 +17,7 @@ from meterflow.llm.boosting import Tree, fit_boosted_trees, prior_log_odds, sigm
 from meterflow.llm.spreading import sample_documents
 from meterflow.llm.text_statistics import ratio, text_statistics
 
-# Each feature is one count of ``text_statistics`` divided by another.
+# Each feature is one count of ``text_statistics`` divided by another, and hardly depends on the length of the text.
 FEATURES = {
     "word_length": ("word_chars", "n_words"),
     "line_length": ("n_words", "n_lines"),
@@ -27,7 +27,6 @@ FEATURES = {
     "capital_share": ("n_capitals", "n_letters"),
     "pauses_per_word": ("n_pauses", "n_words"),
     "exclamations_per_word": ("n_exclamations", "n_words"),
-    "distinct_word_share": ("n_distinct_words", "n_words"),
     "top_word_share": ("n_top_word", "n_words"),
     "stutter_share": ("n_stutters", "n_words"),
     "repeated_word_share": ("n_repeat_words", "n_words"),
@@ -82,8 +81,7 @@ def fit_rule_ensemble(
     """
     known = labels.where("label IS NOT NULL").groupBy("doc_id").agg(F.min("label").cast("double").alias("label"))
     sample = sample_documents(docs, known, max_rows).withColumn("counts", text_statistics(F.col("text")))
-    once = sample.groupBy("doc_id", "label").agg(F.max("counts").alias("counts"))
-    table = once.withColumns(_features(F.col("counts"))).drop("counts").toArrow().sort_by("doc_id")
+    table = sample.withColumns(_features(F.col("counts"))).drop("text", "counts").toArrow().sort_by("doc_id")
     features, targets = {name: table[name].to_numpy() for name in FEATURES}, table["label"].to_numpy()
 
     forest = fit_boosted_trees(np.column_stack(list(features.values())), targets, rounds=trees, depth=3, row_share=0.8)
@@ -96,7 +94,8 @@ def fit_rule_ensemble(
     # A longer rule costs a little more, so that conditions which explain nothing are left off.
     penalties = penalty * np.array([0.9 + 0.1 * len(rule) for rule in rules])
     intercept, weights = fit_lasso(np.column_stack([_all_hold(rule, features) for rule in rules]), targets, penalties)
-    return RuleEnsemble(intercept, {rule: float(weight) for rule, weight in zip(rules, weights) if weight})
+    chosen = {_centred(rule, features): float(weight) for rule, weight in zip(rules, weights) if weight}
+    return RuleEnsemble(intercept, chosen)
 
 
 def fit_lasso(rows: np.ndarray, labels: np.ndarray, penalties: np.ndarray) -> tuple[float, np.ndarray]:
@@ -145,6 +144,19 @@ def _all_hold(rule: Conjunction, features: dict):
     return reduce(operator.and_, (condition.holds(features) for condition in rule))
 
 
+def _centred(rule: Conjunction, features: dict[str, np.ndarray]) -> Conjunction:
+    """The rule that holds for the same rows, with each threshold midway between the nearest rows that it separates."""
+    for place, condition in enumerate(rule):
+        values = features[condition.feature]
+        if others := rule[:place] + rule[place + 1 :]:
+            values = values[_all_hold(others, features)]
+        below, above = values[values <= condition.threshold], values[values > condition.threshold]
+        if len(below) and len(above):
+            centred = condition._replace(threshold=float(below.max() + above.min()) / 2)
+            rule = (*rule[:place], centred, *rule[place + 1 :])
+    return rule
+
+
 def _paths(tree: Tree, node: int = 0, above: Conjunction = ()) -> Iterator[Conjunction]:
     """The conditions that lead to each node below ``node``."""
     if node >= len(tree.features) or np.isinf(tree.thresholds[node]):

@@ -28,10 +28,11 @@ def sample_rows(rows: DataFrame, key: str, limit: int) -> DataFrame:
 def sample_documents(docs: DataFrame, wanted: DataFrame, limit: int) -> DataFrame:
     """The ``text`` of at most ``limit`` documents that ``wanted`` has one row each for, with that row's columns.
 
-    Only ids are shuffled. The chosen ones are broadcast, and ``limit`` bounds them.
+    The chosen ids are broadcast, and ``limit`` bounds them. Of rows that share an id, the greatest text is taken.
     """
     present = wanted.join(docs.select("doc_id"), "doc_id", "left_semi")
-    return docs.select("doc_id", "text").join(F.broadcast(sample_rows(present, "doc_id", limit)), "doc_id")
+    chosen = docs.select("doc_id", "text").join(F.broadcast(sample_rows(present, "doc_id", limit)), "doc_id")
+    return chosen.groupBy(*wanted.columns).agg(F.max("text").alias("text"))
 
 
 def _uniform(key: str) -> Column:

@@ -21,7 +21,7 @@ _CHARACTER_COUNTS = {
     "n_pauses": byte_classes(rb"[.,;:]"),
     "n_exclamations": byte_classes(rb"[!?]"),
 }
-_WORD_COUNTS = ("n_words", "n_distinct_words", "n_top_word", "n_stutters", "n_repeat_words")
+_WORD_COUNTS = ("n_words", "n_top_word", "n_stutters", "n_repeat_words")
 _LINE_COUNTS = ("n_lines", "n_dup_lines")
 STATISTICS = (*_CHARACTER_COUNTS, *_WORD_COUNTS, *_LINE_COUNTS)
 
@@ -33,7 +33,7 @@ def text_statistics(text: Column) -> Column:
 
     - ``word_chars``: code points in words, and among them ``n_symbols`` (``#*$%&|<>``), ``n_letters``, ``n_capitals``,
       ``n_digits``, ``n_pauses`` (``.,;:``) and ``n_exclamations`` (``!?``)
-    - ``n_words``, ``n_distinct_words``, and ``n_top_word``, the occurrences of the most frequent one
+    - ``n_words``, and ``n_top_word``, the occurrences of the most frequent one
     - ``n_stutters``: words equal to the word before
     - ``n_repeat_words``: words in three-word windows that the text has more than once
     - ``n_lines``: lines with a word, and ``n_dup_lines``, those equal to an earlier line
@@ -73,7 +73,7 @@ def _word_counts(words: Words) -> list[np.ndarray]:
     repeated = starts[np.bincount(windows)[windows] > 1]
     is_repeat = np.zeros(len(owners), bool)
     is_repeat[repeated] = is_repeat[repeated + 1] = is_repeat[repeated + 2] = True
-    return [words.counts, np.bincount(run_owners, minlength=len(top)), top, stutters, sums(is_repeat, words.offsets)]
+    return [words.counts, top, stutters, sums(is_repeat, words.offsets)]
 
 
 def _line_counts(lines: Words) -> list[np.ndarray]:

@@ -24,7 +24,7 @@ from meterflow.session import scratch_folder, stored
 # A text's terms are its words, and their beginnings of so many bytes, which inflected forms share.
 _STEM_BYTES = (4, 5, 6, 7)
 
-# A feature is a term's occurrences per hundred words, up to a level beyond which more say nothing new.
+# A term's rate is its occurrences per hundred words, up to a level beyond which more say nothing new.
 _RATE_WORDS = 100
 _RATE_LEVEL = 2.0
 
@@ -63,7 +63,7 @@ class ToxicityModel(NamedTuple):
 
         @F.arrow_udf("double")
         def toxicity(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            return (pa.array(sigmoid(_rates(texts, terms).log_odds(parameters))) for texts in text_slices(columns))
+            return (pa.array(sigmoid(_features(texts, terms).log_odds(parameters))) for texts in text_slices(columns))
 
         return toxicity(text)
 
@@ -94,7 +94,7 @@ def fit_toxicity(
         if toxic.isEmpty():
             return ToxicityModel(pa.array([], pa.large_binary()), np.log([prior / (1 - prior)]))
         terms = _telling_terms(toxic, mixed, prior, max_terms)
-        positives, unlabelled = _collect_rates(toxic, terms), _collect_rates(mixed, terms)
+        positives, unlabelled = _collect_features(toxic, terms), _collect_features(mixed, terms)
     return ToxicityModel(terms, minimise_risk(positives, unlabelled, prior, len(terms)))
 
 
@@ -139,7 +139,7 @@ def _term_usage(texts: DataFrame) -> DataFrame:
             words = split_words(rows["text"], ALPHANUMERIC)
             for forms in _term_forms(words):
                 terms = forms.dictionary_encode()
-                rates = _count_columns(words, [terms.indices])
+                rates = _term_rates(words, [terms.indices])
                 totals = {"texts": np.bincount(rates.columns), "rate": np.bincount(rates.columns, rates.values)}
                 if len(terms.dictionary):
                     yield pa.record_batch({"term": terms.dictionary.cast(pa.binary()), **totals})
@@ -158,13 +158,15 @@ def _telling_terms(toxic: DataFrame, mixed: DataFrame, prior: float, limit: int)
     return ranked.limit(limit).select("term").toArrow()["term"].combine_chunks().cast(pa.large_binary())
 
 
-def _rates(texts: pa.Array, terms: pa.Array) -> SparseRows:
+def _features(texts: pa.Array, terms: pa.Array) -> SparseRows:
+    """The square roots of the terms' rates, so that a few different insults still show in a long text."""
     words = split_words(texts, ALPHANUMERIC)
-    return _count_columns(words, [pc.index_in(forms, terms) for forms in _term_forms(words)])
+    rates = _term_rates(words, [pc.index_in(forms, terms) for forms in _term_forms(words)])
+    return rates._replace(values=np.sqrt(rates.values))
 
 
-def _count_columns(words: Words, lookups: list[pa.Array]) -> SparseRows:
-    """The texts' features, where each lookup gives a column, or null, for every vocabulary entry."""
+def _term_rates(words: Words, lookups: list[pa.Array]) -> SparseRows:
+    """The texts' rates, where each lookup gives a column, or null, for every vocabulary entry."""
     owners, cells = words.owners << 32, []
     for lookup in lookups:
         columns = lookup.fill_null(-1).to_numpy()[words.ids]
@@ -174,13 +176,13 @@ def _count_columns(words: Words, lookups: list[pa.Array]) -> SparseRows:
     return SparseRows(len(words.counts), cells >> 32, cells.astype(np.int32), np.minimum(rates, _RATE_LEVEL))
 
 
-def _collect_rates(texts: DataFrame, terms: pa.Array) -> SparseRows:
+def _collect_features(texts: DataFrame, terms: pa.Array) -> SparseRows:
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in row_slices(batches, "text"):
-            rates = _rates(rows["text"], terms)
-            offsets = np.searchsorted(rates.rows, np.arange(len(rows) + 1))
-            yield pa.record_batch({"terms": to_lists(rates.columns, offsets), "rates": to_lists(rates.values, offsets)})
+            found = _features(rows["text"], terms)
+            offsets = np.searchsorted(found.rows, np.arange(len(rows) + 1))
+            yield pa.record_batch({"terms": to_lists(found.columns, offsets), "roots": to_lists(found.values, offsets)})
 
-    table = texts.mapInArrow(measure, "terms array<int>, rates array<double>").toArrow()
-    (columns, offsets), (values, _) = from_lists(table["terms"]), from_lists(table["rates"])
+    table = texts.mapInArrow(measure, "terms array<int>, roots array<double>").toArrow()
+    (columns, offsets), (values, _) = from_lists(table["terms"]), from_lists(table["roots"])
     return SparseRows(len(table), owners_of(offsets), columns, values)

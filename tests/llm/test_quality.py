@@ -25,7 +25,6 @@ def plain_counts(text: str | None) -> dict[str, int]:
         "n_words": len(words),
         "word_chars": sum(map(len, words)),
         "n_symbols": sum(character in "#*$%&|<>" for character in text or ""),
-        "n_distinct_words": len(set(words)),
         "n_top_word": max(Counter(words).values(), default=0),
         "n_stutters": sum(map(str.__eq__, words, words[1:])),
         "n_repeat_words": len({at + step for at, it in enumerate(windows) if seen[it] > 1 for step in range(3)}),
@@ -98,6 +97,8 @@ def test_a_few_rules_separate_unseen_junk(spark):
     scores = values(docs, model.score(F.col("text")))
     assert [score > 0.5 for score in scores[300:400]] == [doc_id % 6 >= 3 for doc_id in range(300, 400)]
     assert all(0 < score < 1 for score in scores) and scores[400] == scores[401]
+    unusual = documents(spark, [f"{prose(1, 60)} for $5 & more", prose(2, 200_000)])
+    assert min(values(unusual, model.score(F.col("text")))) > 0.5
     assert 0 < len(model.weights) <= 12 and str(model).count(" if ") == len(model.weights)
 
 
