@@ -89,15 +89,19 @@ def test_the_lasso_meets_its_optimality_conditions():
 
 
 def test_a_few_rules_separate_unseen_junk(spark):
+    def lettered(seed: int, count: int) -> str:
+        return prose(seed, count).translate(str.maketrans("0123456789", "etaoinshrd"))
+
     # Deliberately corrupted text, made up for the test.
     spoil = [lambda text: text.replace(" ", " | "), str.upper, lambda text: text[:20] * 30] + [str] * 3
-    docs = with_clashes(documents(spark, [spoil[seed % 6](prose(seed, 20 + seed)) for seed in range(400)] + ODD_TEXTS))
+    texts = [spoil[seed % 6](lettered(seed, 20 + seed)) for seed in range(400)]
+    docs = with_clashes(documents(spark, texts + ODD_TEXTS))
     labels = [(doc_id, int(doc_id % 6 >= 3)) for doc_id in range(300)]
     model = fit_rule_ensemble(docs, spark.createDataFrame([*labels, *labels[:9], (None, 1), (301, None)], LABELS))
     scores = values(docs, model.score(F.col("text")))
     assert [score > 0.5 for score in scores[300:400]] == [doc_id % 6 >= 3 for doc_id in range(300, 400)]
     assert all(0 < score < 1 for score in scores) and scores[400] == scores[401]
-    unusual = documents(spark, [f"{prose(1, 60)} for $5 & more", prose(2, 200_000)])
+    unusual = documents(spark, [f"{lettered(1, 60)} for $5 & more", lettered(2, 200_000)])
     assert min(values(unusual, model.score(F.col("text")))) > 0.5
     assert 0 < len(model.weights) <= 12 and str(model).count(" if ") == len(model.weights)
 
