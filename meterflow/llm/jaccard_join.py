@@ -83,7 +83,7 @@ def _one_text_per_id(docs: DataFrame) -> DataFrame:
 
 
 def _ordered_sets(documents: DataFrame, percent: int) -> DataFrame:
-    """Order each set's shared ``tokens`` and name its ``family``. All is null for a set that shares too few to link.
+    """Each set's shared ``tokens`` in order, and its ``family``. All is null for a set that shares too few to link.
 
     Two linked sets have a token in common among the first ``prefix_length`` of each. A group of near copies has its
     common tokens at about the frequency at which the prefix ends, so the least of these tokens names the family.
@@ -94,7 +94,7 @@ def _ordered_sets(documents: DataFrame, percent: int) -> DataFrame:
         "doc_id",
         "size",
         prefix_length.alias("prefix_length"),
-        F.when(prefix_length > 0, F.sort_array("shared")).alias("ordered"),
+        F.when(prefix_length > 0, F.col("shared")).alias("ordered"),
     ).withColumn("usual", F.get("ordered", F.col("prefix_length") - 1)["frequency"])
     usual, tokens = F.col("usual"), F.col("ordered.token")
     typical = F.filter("ordered", lambda entry: (entry["frequency"] / usual).between(0.5, 2))

@@ -23,6 +23,11 @@ _TOKENS_PER_BUCKET = 2_000_000
 # Which tokens these are changes the work, and never a result.
 _HOT_TOKENS = 500_000
 _HOT_COUNT = 200
+_FIRST_HOT_NUMBER = 1 << 62
+
+# Tokens travel in parcels, one row for all that a slice of documents sends to a bucket. The first three lists have an
+# entry for each run of one document's tokens.
+_PARCELS = "bucket int, doc_ids array<long>, sizes array<int>, lengths array<int>, tokens array<long>"
 
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
 
@@ -57,11 +62,11 @@ def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def shared_shingles(docs: DataFrame, width: int) -> DataFrame:
-    """For ``docs (doc_id, text)`` with distinct ids, each set's ``size`` and its ``shared`` tokens, in no order.
+    """For ``docs (doc_id, text)`` with distinct ids, each set's ``size`` and its ``shared`` tokens, rarest first.
 
-    Those are structs ``(frequency, token)`` for the tokens that another document has too. The others are in no
-    intersection, so the size is all that a join needs of them. A token has the same frequency in every row: its
-    number of documents, or a lower bound of that for a hot token.
+    Those are structs ``(frequency, token)`` for the tokens that another document has too, under new and smaller
+    numbers. The others are in no intersection, so the size is all that a join needs of them. A token has the same
+    frequency in every row: its number of documents, or a lower bound of that for a hot token.
     """
     census = _take_census(docs, width)
     spark = docs.sparkSession
@@ -69,18 +74,22 @@ def shared_shingles(docs: DataFrame, width: int) -> DataFrame:
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in row_slices(batches, "text"):
-            yield from _deal_tokens(rows["doc_id"].to_numpy(), *shingle_sets(rows["text"], width), census, buckets)
+            yield _deal_tokens(rows["doc_id"].to_numpy(), *shingle_sets(rows["text"], width), census, buckets)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _keep_shared(list(batches), census)
+        if parcels := _unpack(batches):
+            yield _keep_shared(parcels, census, buckets)
+
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if parcels := _unpack(batches):
+            yield _order_sets(parcels)
 
     return (
-        docs.mapInArrow(deal, "bucket int, doc_id long, size long, token array<long>")
+        docs.mapInArrow(deal, _PARCELS)
+        .repartitionById(buckets, "bucket")
+        .mapInArrow(count, f"{_PARCELS}, frequencies array<int>")
         .repartitionById(buckets, "bucket")
-        .mapInArrow(count, "doc_id long, size long, token array<long>, frequency array<int>")
-        .repartition("doc_id")
-        .groupBy("doc_id", "size")
-        .agg(F.flatten(F.collect_list(F.arrays_zip("frequency", "token"))).alias("shared"))
+        .mapInArrow(gather, "doc_id long, size long, shared array<struct<frequency: int, token: long>>")
     )
 
 
@@ -109,41 +118,67 @@ def _repeated(tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def _deal_tokens(
     doc_ids: np.ndarray, tokens: np.ndarray, offsets: np.ndarray, census: _Census, buckets: int
-) -> Iterator[pa.RecordBatch]:
-    """A row for each hash range in which a document has tokens, and one, spread by its id, for its hot tokens."""
-
-    def bucket_of(hashes: np.ndarray) -> np.ndarray:
-        return ((hashes.view(np.uint64) >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int32)
+) -> pa.RecordBatch:
+    """Send each token to the bucket of its hash range. A document's hot tokens, even if none, go to its own bucket."""
+    is_hot = places_in(census.hot_tokens, tokens) >= 0
+    owners, targets = owners_of(offsets)[~is_hot], _bucket_of(tokens[~is_hot], buckets)
+    runs = run_offsets(owners, targets)
+    owners = np.concatenate([np.arange(len(doc_ids)), owners[runs[:-1]]])
+    return _pack(
+        np.concatenate([_own_bucket(doc_ids, buckets), targets[runs[:-1]]]),
+        doc_ids[owners],
+        np.diff(offsets)[owners],
+        np.concatenate([sums(is_hot, offsets), np.diff(runs)]),
+        tokens=np.concatenate([tokens[is_hot], tokens[~is_hot]]),
+    )
 
-    def rows(bucket: np.ndarray, owners: np.ndarray | slice, lists: pa.ListArray) -> pa.RecordBatch:
-        sizes = np.diff(offsets)
-        return pa.record_batch({"bucket": bucket, "doc_id": doc_ids[owners], "size": sizes[owners], "token": lists})
 
-    is_hot = places_in(census.hot_tokens, tokens) >= 0
-    hot_lists = to_lists(tokens[is_hot], offsets_of(sums(is_hot, offsets)))
-    yield rows(bucket_of(doc_ids.view(np.uint64) * _MIXER), slice(None), hot_lists)
-    tokens, owners = tokens[~is_hot], owners_of(offsets)[~is_hot]
-    bucket = bucket_of(tokens)
-    runs = run_offsets(owners, bucket)
-    yield rows(bucket[runs[:-1]], owners[runs[:-1]], to_lists(tokens, runs))
-
-
-def _keep_shared(batches: list[pa.RecordBatch], census: _Census) -> Iterator[pa.RecordBatch]:
-    """Reduce the rows of one hash range to their shared tokens. A row for hot tokens stays even if it has none."""
-    if not batches:
-        return
-    lists = [from_lists(batch["token"]) for batch in batches]
-    repeated, counts = _repeated(np.concatenate([tokens for tokens, _ in lists]))
-    # A lookup finds the first of equal entries, so a hot token has its census count in every task.
-    shared = np.concatenate([census.hot_tokens, repeated])
+def _keep_shared(parcels: dict[str, np.ndarray], census: _Census, buckets: int) -> pa.RecordBatch:
+    """Count the tokens of one bucket, and send the shared ones on to their documents' own buckets."""
+    repeated, counts = _repeated(parcels["tokens"])
+    # A lookup finds the first of equal entries, so a hot token has the same number and count in every task.
+    places = places_in(np.concatenate([census.hot_tokens, repeated]), parcels["tokens"])
+    own_numbers = np.arange(len(repeated)) * buckets + _bucket_of(repeated, buckets)
+    numbers = np.concatenate([_FIRST_HOT_NUMBER + np.argsort(np.argsort(census.hot_tokens)), own_numbers])
     frequencies = np.concatenate([census.hot_counts, counts]).astype(np.int32)
-    for batch, (tokens, offsets) in zip(batches, lists):
-        places = places_in(shared, tokens)
-        lengths, places = sums(places >= 0, offsets), places[places >= 0]
-        columns = {
-            "doc_id": batch["doc_id"],
-            "size": batch["size"],
-            "token": to_lists(shared[places], offsets_of(lengths)),
-            "frequency": to_lists(frequencies[places], offsets_of(lengths)),
-        }
-        yield pa.record_batch(columns).filter((lengths > 0) | (np.diff(offsets) == 0))
+    lengths, places = sums(places >= 0, offsets_of(parcels["lengths"])), places[places >= 0]
+    goes_on = (lengths > 0) | (parcels["lengths"] == 0)
+    runs = parcels["doc_ids"][goes_on], parcels["sizes"][goes_on], lengths[goes_on]
+    return _pack(_own_bucket(runs[0], buckets), *runs, tokens=numbers[places], frequencies=frequencies[places])
+
+
+def _order_sets(parcels: dict[str, np.ndarray]) -> pa.RecordBatch:
+    doc_ids, first_runs, run_owners = np.unique(parcels["doc_ids"], return_index=True, return_inverse=True)
+    owners = np.repeat(run_owners, parcels["lengths"])
+    order = np.lexsort([parcels["tokens"], owners << 32 | parcels["frequencies"]])
+    shared = pa.record_batch({"frequency": parcels["frequencies"], "token": parcels["tokens"]}).take(order)
+    lists = to_lists(shared.to_struct_array(), offsets_of(np.bincount(owners, minlength=len(doc_ids))))
+    return pa.record_batch({"doc_id": doc_ids, "size": parcels["sizes"][first_runs].astype(np.int64), "shared": lists})
+
+
+def _bucket_of(hashes: np.ndarray, buckets: int) -> np.ndarray:
+    return ((hashes.view(np.uint64) >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int32)
+
+
+def _own_bucket(doc_ids: np.ndarray, buckets: int) -> np.ndarray:
+    return _bucket_of(doc_ids.view(np.uint64) * _MIXER, buckets)
+
+
+def _pack(
+    targets: np.ndarray, doc_ids: np.ndarray, sizes: np.ndarray, lengths: np.ndarray, **values: np.ndarray
+) -> pa.RecordBatch:
+    """One parcel per target bucket from runs, each of which has ``lengths`` entries in every one of ``values``."""
+    order = np.argsort(targets, kind="stable")
+    parcels, entries = run_offsets(targets[order]), ranges(offsets_of(lengths)[order], lengths[order])
+    by_run = {"doc_ids": doc_ids, "sizes": sizes.astype(np.int32), "lengths": lengths.astype(np.int32)}
+    columns = {name: to_lists(column[order], parcels) for name, column in by_run.items()}
+    columns |= {name: to_lists(column[entries], offsets_of(lengths[order])[parcels]) for name, column in values.items()}
+    return pa.record_batch({"bucket": targets[order][parcels[:-1]], **columns})
+
+
+def _unpack(batches: Iterator[pa.RecordBatch]) -> dict[str, np.ndarray]:
+    """The parcels of one bucket, joined column by column. Empty if there is none."""
+    if not (received := list(batches)):
+        return {}
+    parcels = pa.Table.from_batches(received).drop_columns("bucket")
+    return {name: from_lists(parcels[name])[0] for name in parcels.column_names}
