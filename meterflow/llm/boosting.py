@@ -50,7 +50,7 @@ def fit_boosted_trees(
     rows: np.ndarray,
     labels: np.ndarray,
     *,
-    rounds: int,
+    n_trees: int,
     depth: int,
     learning_rate: float = 0.3,
     row_share: float = 0.5,
@@ -64,7 +64,7 @@ def fit_boosted_trees(
     edges = np.array([_bin_edges(column) for column in rows.T])
     binned = np.array([np.searchsorted(*pair) for pair in zip(edges, rows.T)], np.uint8)
     log_odds = model.log_odds(rows)
-    for _ in range(rounds):
+    for _ in range(n_trees):
         seen = np.flatnonzero(random.random(len(rows)) < row_share)
         features = random.permutation(len(edges))[: max(1, round(feature_share * len(edges)))]
         chances = sigmoid(log_odds[seen])

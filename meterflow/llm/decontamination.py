@@ -15,7 +15,7 @@ def contamination_report(
     Returns ``doc_id``, ``n_words``, the ``spans`` of words that occurrences of an item's windows cover, their number
     of words ``n_hit``, those items' sorted ``item_ids``, and ``contaminated``: there is a hit, and at least ``percent``
     of the words are hit. ``near_item_ids`` are the other items of which a window occurs with up to ``slop`` words
-    inserted. They are for review and decide nothing.
+    inserted. They are only reported, and decide nothing.
 
     A text without words is clean. Items that share an id count as one, and one without an id hits but isn't listed.
     """

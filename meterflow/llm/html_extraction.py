@@ -43,10 +43,10 @@ class Extractor(NamedTuple):
         return extract_main_text(html)
 
 
-def fit_extractor(examples: DataFrame, rounds: int = 60, max_nodes: int = 100_000) -> Extractor:
+def fit_extractor(examples: DataFrame, trees: int = 60, max_nodes: int = 100_000) -> Extractor:
     """Learn from pages and their main texts, ``examples (html, text)``. A block is main if it is a line of the text.
 
-    :param max_nodes: the most nodes to learn from. Only their features reach the driver.
+    :param max_nodes: the most nodes to learn from. Only their features are collected.
     """
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -69,7 +69,7 @@ def fit_extractor(examples: DataFrame, rounds: int = 60, max_nodes: int = 100_00
     if not len(table):
         raise ValueError("an extractor needs at least one example page")
     features, labels = from_lists(table["features"])[0].reshape(len(table), -1), table["label"].to_numpy().astype(float)
-    return Extractor(fit_boosted_trees(features, labels, rounds=rounds, depth=5, row_share=0.4, feature_share=0.4))
+    return Extractor(fit_boosted_trees(features, labels, n_trees=trees, depth=5, row_share=0.4, feature_share=0.4))
 
 
 def decode_tree(parents: list[int], log_odds: list[float]) -> list[bool]:

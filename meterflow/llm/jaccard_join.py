@@ -68,8 +68,8 @@ def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
     if not _has_repeated_ids(docs):
         return kept
     place = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc("text")))
-    ranked = kept.select(F.struct("*").alias("row"), place.alias("place"))
-    return ranked.where("place = 1 OR row.doc_id IS NULL").select("row.*")
+    ranked = kept.where("doc_id IS NOT NULL").select(F.struct("*").alias("row"), place.alias("place"))
+    return ranked.where("place = 1").select("row.*").union(docs.where("doc_id IS NULL"))
 
 
 def _has_repeated_ids(docs: DataFrame) -> bool:

@@ -70,19 +70,19 @@ class MaskedLanguageModel(NamedTuple):
 
 
 def fit_language_model(
-    docs: DataFrame, vocabulary_size: int = 4096, rounds: int = 4, learning_rate: float = 0.2
+    docs: DataFrame, vocabulary_size: int = 4096, parts: int = 4, learning_rate: float = 0.2
 ) -> MaskedLanguageModel:
     """Train on every token of ``docs (text)``, repeated rows included. An empty corpus gives a uniform model.
 
-    The corpus is dealt into ``rounds`` parts. For each, every task trains a copy of the network on its partition,
+    The corpus is dealt into ``parts``. For each in turn, every task trains a copy of the network on its partition,
     and the copies are averaged by their numbers of tokens. So the model depends slightly on the partitioning. Only
-    the model, whose size is set by ``vocabulary_size``, is sent to the tasks and to the driver.
+    the model, whose size is set by ``vocabulary_size``, is broadcast and collected.
     """
     texts = docs.select("text")
     lexicon, frequencies = _fit_lexicon(texts, vocabulary_size)
     network = WindowNetwork(frequencies)
-    for number in range(rounds):
-        part = texts.where(F.pmod(F.xxhash64("text"), rounds) == number)
+    for number in range(parts):
+        part = texts.where(F.pmod(F.xxhash64("text"), parts) == number)
         network = _train_and_average(part, lexicon, network, learning_rate / (number + 1))
     return MaskedLanguageModel(lexicon, network)
 

@@ -76,7 +76,7 @@ def fit_rule_ensemble(
     Null labels and labels without a document are ignored, and a document with both labels counts as 0. Repeated rows
     count once. With one class there are no rules, and with no labelled document every text scores 0.5.
 
-    :param max_rows: the most labelled documents to learn from. Only their features reach the driver.
+    :param max_rows: the most labelled documents to learn from. Only their features are collected.
     :param penalty: the lasso's price for a unit of weight, per row. A higher one leaves fewer rules.
     """
     known = labels.where("label IS NOT NULL").groupBy("doc_id").agg(F.min("label").cast("double").alias("label"))
@@ -84,7 +84,8 @@ def fit_rule_ensemble(
     table = sample.withColumns(_features(F.col("counts"))).drop("text", "counts").toArrow().sort_by("doc_id")
     features, targets = {name: table[name].to_numpy() for name in FEATURES}, table["label"].to_numpy()
 
-    forest = fit_boosted_trees(np.column_stack(list(features.values())), targets, rounds=trees, depth=3, row_share=0.8)
+    matrix = np.column_stack(list(features.values()))
+    forest = fit_boosted_trees(matrix, targets, n_trees=trees, depth=3, row_share=0.8)
     paths = sorted({path for tree in forest.trees for path in _paths(tree)}, key=lambda path: (len(path), path))
     # Of the rules that hold for the same rows, the shortest stands for all.
     by_rows = {np.packbits(_all_hold(path, features)).tobytes(): path for path in reversed(paths)}

@@ -84,7 +84,7 @@ def fit_toxicity(
 
     :param prior: the share of toxic texts in ``docs``.
     :param max_positives: the most confirmed documents to learn from, and ``max_unlabelled`` the most of all.
-    :param max_terms: the most terms in the model. Only their rates in the two samples reach the driver.
+    :param max_terms: the most terms in the model. Only their rates in the two samples are collected.
     """
     prior = min(max(prior, 1e-4), 1 - 1e-4)
     toxic = sample_documents(docs, confirmed.select("doc_id").distinct(), max_positives).select("text").distinct()
@@ -152,10 +152,10 @@ def _telling_terms(toxic: DataFrame, mixed: DataFrame, prior: float, limit: int)
     """The terms that are mostly used by toxic texts, in order of how unlikely that is to be chance."""
     usual = _term_usage(mixed).select("term", F.col("rate").alias("usual"))
     lift = F.least(F.col("rate") / F.col("usual"), F.lit(1 / prior))
-    evidence = toxic.count() * F.col("rate") * (F.log(lift) - 1 + 1 / lift)
+    evidence = F.round(toxic.count() * F.col("rate") * (F.log(lift) - 1 + 1 / lift), 6)
     usage = _term_usage(toxic).where(F.col("texts") >= _LEAST_TEXTS).join(usual, "term")
     ranked = usage.where((prior * lift >= 0.5) & (evidence >= _LEAST_EVIDENCE)).orderBy(F.desc(evidence), "term")
-    return ranked.limit(limit).select("term").toArrow()["term"].combine_chunks().cast(pa.large_binary())
+    return ranked.limit(limit).select("term").toArrow()["term"].combine_chunks().sort().cast(pa.large_binary())
 
 
 def _features(texts: pa.Array, terms: pa.Array) -> SparseRows:
@@ -177,12 +177,16 @@ def _term_rates(words: Words, lookups: list[pa.Array]) -> SparseRows:
 
 
 def _collect_features(texts: DataFrame, terms: pa.Array) -> SparseRows:
+    """The rows come in an order of their own, so that the same sample always gives the same model."""
+
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in row_slices(batches, "text"):
             found = _features(rows["text"], terms)
             offsets = np.searchsorted(found.rows, np.arange(len(rows) + 1))
-            yield pa.record_batch({"terms": to_lists(found.columns, offsets), "roots": to_lists(found.values, offsets)})
+            lists = {"columns": to_lists(found.columns, offsets), "values": to_lists(found.values, offsets)}
+            yield pa.record_batch({"place": rows["place"], **lists})
 
-    table = texts.mapInArrow(measure, "terms array<int>, roots array<double>").toArrow()
-    (columns, offsets), (values, _) = from_lists(table["terms"]), from_lists(table["roots"])
+    schema = "place long, columns array<int>, values array<double>"
+    table = texts.withColumn("place", F.xxhash64("text")).mapInArrow(measure, schema).toArrow().sort_by("place")
+    (columns, offsets), (values, _) = from_lists(table["columns"]), from_lists(table["values"])
     return SparseRows(len(table), owners_of(offsets), columns, values)

@@ -74,7 +74,7 @@ def test_hosts_of_urls(spark):
 def test_boosted_trees_learn_an_interaction():
     rows = np.random.default_rng(0).random((4000, 4))
     labels = ((rows[:, 0] > 0.3) ^ (rows[:, 2] > 0.6)).astype(float)
-    model = fit_boosted_trees(rows[:3000], labels[:3000], rounds=40, depth=3)
+    model = fit_boosted_trees(rows[:3000], labels[:3000], n_trees=40, depth=3)
     assert np.mean((model.log_odds(rows[3000:]) > 0) == labels[3000:]) > 0.97
 
 
