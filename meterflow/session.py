@@ -89,7 +89,7 @@ def stored(rows: DataFrame, folder: str | None = None) -> DataFrame:
     """Like ``checkpointed``, but as a Parquet table: compressed, read by column, and of a size that joins know.
 
     The table goes under ``folder``, or else into a workspace of its own. The shuffle files that led to it are freed
-    at once, and not when the driver next collects its garbage.
+    at once, and not at some later garbage collection.
     """
     spark = rows.sparkSession
     path = f"{folder}/{uuid.uuid4().hex}" if folder else new_workspace(spark, "table")
