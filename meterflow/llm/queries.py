@@ -76,7 +76,7 @@ def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def secret_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Where each document has credentials, as ``kind:start:end``. The span of an assignment is its value."""
+    """Where each document has credentials, as ``kind:start:end``. A span is a whole match."""
 
     def spelt(spans: Column) -> Column:
         return F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))

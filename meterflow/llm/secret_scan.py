@@ -82,9 +82,10 @@ class Ownership(NamedTuple):
 def judge_candidates(docs: DataFrame, ownership: Ownership) -> DataFrame:
     """One row per candidate in each row of ``docs (doc_id, text)``. No secret is stored or shuffled in the clear.
 
-    Returns ``document`` (its id and a hash of its text), ``kind``, ``is_base``, ``start`` and ``end`` in code points,
-    ``start_byte`` and ``end_byte``, ``secret_sha256``, its ``n_owners`` and ``n_repositories`` in the corpus, and the
-    ``verdict``: ``example``, ``live`` or ``placeholder``. Starts count from 0 and ends are exclusive.
+    Returns ``document`` (its id and a hash of its text), ``kind``, ``is_base``, the match's ``start`` and ``end`` in
+    code points, the ``secret_bytes`` from and to which the secret itself reaches, ``secret_sha256``, its ``n_owners``
+    and ``n_repositories`` in the corpus, and the ``verdict``: ``example``, ``live`` or ``placeholder``. Starts count
+    from 0 and ends are exclusive.
     """
     text = F.col("text")
     found = docs.select(
@@ -122,15 +123,16 @@ def find_secrets(docs: DataFrame, ownership: Ownership) -> DataFrame:
 
 
 def redact_secrets(docs: DataFrame, ownership: Ownership, marker: str = "[SECRET]") -> DataFrame:
-    """``docs`` with each span of ``find_secrets`` in ``text`` replaced by the marker, once for spans that overlap.
+    """``docs`` with each secret of ``find_secrets`` in ``text`` replaced by the marker, once for those that overlap.
 
-    All rows and other columns stay as they are, and so does a null text.
+    Of an assignment only the value goes. All rows and other columns stay as they are, and so does a null text.
     """
-    reported = stored(_reported_spans(docs, ownership))
-    spans, text = reported["spans"], docs["text"]
-    redacted = F.when(spans.isNotNull(), _without_spans(text, spans, marker)).otherwise(text).alias("text")
+    in_order = F.sort_array("spans.secret_bytes").alias("cuts")
+    reported = stored(_reported_spans(docs, ownership).select("document", in_order))
+    cuts, text = reported["cuts"], docs["text"]
+    redacted = F.when(cuts.isNotNull(), _cut_out(text, cuts, marker)).otherwise(text)
     joined = docs.join(reported, _document(docs) == reported["document"], "left")
-    return joined.drop(reported["document"]).withColumn("text", redacted).drop(spans)
+    return joined.drop(reported["document"]).withColumn("text", redacted).drop(cuts)
 
 
 def _document(docs: DataFrame) -> Column:
@@ -155,10 +157,9 @@ def _candidates(text: Column, kind: Kind) -> Column:
             F.lit(kind.name).alias("kind"),
             F.lit(KINDS.index(kind)).alias("kind_order"),
             F.lit(kind.is_base).alias("is_base"),
-            (end - F.length(secret)).alias("start"),
+            (end - F.length(parts["match"])).alias("start"),
             end.alias("end"),
-            (end_byte - F.octet_length(secret)).alias("start_byte"),
-            end_byte.alias("end_byte"),
+            F.struct((end_byte - F.octet_length(secret)).alias("from"), end_byte.alias("to")).alias("secret_bytes"),
             secret.alias("secret"),
         )
 
@@ -166,6 +167,7 @@ def _candidates(text: Column, kind: Kind) -> Column:
         gaps = F.slice(F.split(text, kind.pattern), 1, F.size(matches))
         stretches = F.zip_with(gaps, matches, lambda gap, match: F.concat(gap, match))
         parts = F.arrays_zip(
+            matches.alias("match"),
             (F.regexp_extract_all(text, pattern, kind.group) if kind.group else matches).alias("secret"),
             running(F.transform(stretches, F.length)).alias("end"),
             running(F.transform(stretches, F.octet_length)).alias("end_byte"),
@@ -185,16 +187,16 @@ def _looks_live(secret: Column) -> Column:
     return ~secret.rlike(_PLACEHOLDERS) & (entropy >= _LEAST_ENTROPY)
 
 
-def _without_spans(text: Column, spans: Column, marker: str) -> Column:
-    """Cutting bytes and not characters keeps this linear in the text, however many spans it has."""
+def _cut_out(text: Column, cuts: Column, marker: str) -> Column:
+    """Cutting bytes and not characters keeps this linear in the text, however many cuts it has."""
 
-    def cut(data: Column, covered: Column) -> Column:
-        def up_to(span: Column, place: Column) -> Column:
+    def rejoin(data: Column, covered: Column) -> Column:
+        def up_to(cut: Column, place: Column) -> Column:
             done = F.coalesce(F.get(covered, place - 1), F.lit(0))
-            gap = F.substr(data, done + 1, span["start_byte"] - done).cast("string")
-            return F.when(span["start_byte"] >= done, F.concat(gap, F.lit(marker)))
+            gap = F.substr(data, done + 1, cut["from"] - done).cast("string")
+            return F.when(cut["from"] >= done, F.concat(gap, F.lit(marker)))
 
-        return F.concat_ws("", F.transform(spans, up_to), F.substr(data, F.array_max(covered) + 1).cast("string"))
+        return F.concat_ws("", F.transform(cuts, up_to), F.substr(data, F.array_max(covered) + 1).cast("string"))
 
-    covered = running(spans["end_byte"], F.greatest)
-    return let(text.cast("binary"), lambda data: let(covered, lambda ends: cut(data, ends)))
+    covered = running(cuts["to"], F.greatest)
+    return let(text.cast("binary"), lambda data: let(covered, lambda ends: rejoin(data, ends)))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 ODD_TEXTS = [None, "", " \t\r\n\x0b\x0c", "one", "One", "Ünï ÜNÏ 字😀 x \x00 y", "a\nb\n\na\n \n \na\r\n", "!!! ???"]
 
 # Names that the operators use for columns of their own.
-CLASHING_NAMES = ("salt", "host", "counts", "score", "spans", "document", "size", "label", "row", "place", "n_words")
+CLASHING_NAMES = ("salt", "host", "counts", "score", "cuts", "document", "size", "label", "row", "place", "n_words")
 
 _DOCUMENTS = pa.schema({"doc_id": "int64", "text": "string", "lang": "string", "source": "string", "n_chars": "int64"})
 
