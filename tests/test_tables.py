@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from meterflow import session
 from meterflow.schemas import INPUT_SCHEMAS
 from meterflow.sources import tables
 from meterflow.sources.csv_archive import read_csv, write_csv
@@ -215,6 +216,14 @@ def test_sql_parameters_are_values_and_not_code(spark):
     assert [query_lake(lake, statement, {"serial": serial})[1] for serial in ("AN1", "' OR ''='")] == [1, 0]
 
 
+def test_stored_tables_lie_in_the_shared_folder_and_scratch_ones_are_removed(spark):
+    with session.scratch_folder(spark, "test") as folder:
+        kept = session.stored(session.stored(spark.range(5).repartition(2), folder).where("id > 2"))
+    assert not FileSystem(spark, folder).exists(folder)
+    shared = session.shared_folder(spark).removeprefix("file:")
+    assert kept.count() == 2 and all(shared in path for path in kept.inputFiles())
+
+
 def test_files_are_cut_at_the_chunk_size(spark, tmp_path):
     BatchTable(spark, str(tmp_path), "id bigint").append(spark.range(25, numPartitions=1), rows_per_file=10)
     assert sorted(pq.read_metadata(path).num_rows for path in tmp_path.glob("batch=0/*.parquet")) == [5, 10, 10]
