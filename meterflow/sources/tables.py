@@ -146,12 +146,14 @@ class BatchTable:
         key: Sequence[str] = (),
         rows_per_file: int = 0,
         verify: Callable[[DataFrame], None] | None = None,
+        note: str | None = None,
     ) -> int:
         """Add rows as one batch, wholly or not at all, unless its label is there already. Return its number.
 
         Rows that depend on the table's content are given as a function, which isn't called for a replayed label. It
         is called again if meanwhile another batch has come with one of their keys or, without a key, of their days.
-        ``verify`` sees the written rows and may raise to keep them out.
+        ``verify`` sees the written rows and may raise to keep them out. A ``note`` goes with the claim, as a hidden
+        folder, to whoever publishes it.
         """
         label, staging, seen = label or uuid.uuid4().hex, None, 0
         while True:
@@ -160,6 +162,8 @@ class BatchTable:
                 return written
             if not staging or (callable(rows) and self._collides(staging, range(seen, count), key or self.key)):
                 staging = self._stage(rows() if callable(rows) else rows, label, rows_per_file)
+                if note:
+                    self._files.make_folder(f"{staging}/_{note}")
                 if verify:
                     verify(self._load_staged(staging))
             seen = count
@@ -317,17 +321,11 @@ class KeyedTable(BatchTable):
 
         :param within: the first and last day that the rows can have. It spares the pass that finds their span.
         """
-        label, seen = label or uuid.uuid4().hex, self._publish()
-        if self.batch_of(label) is None:
-            span = within and Span([day for day in self.days() if within[0] <= day <= within[1]])
-            staging = self._stage(self._missing(rows, self.key, span), label)
-            self._files.make_folder(f"{staging}/_yields-from/{seen}")
-            count = self._publish()
-            while self.batch_of(label) is None:
-                self._files.move(staging, f"{self.path}/_claims/{count}")
-                count = self._publish()
-        self._fold_crowded_days(number := self.batch_of(label))
-        return number
+        seen = self._publish()
+        if label and (written := self.batch_of(label)) is not None:
+            return written
+        span = within and Span([day for day in self.days() if within[0] <= day <= within[1]])
+        return self.append(self._missing(rows, self.key, span), label, note=f"yields-from/{seen}")
 
     def merge(
         self, rows: DataFrame, label: str | None = None, keep: Column | None = None, span: Span | None = None
