@@ -314,7 +314,7 @@ def test_log_alarms(spark, harness):
 
 def test_dedupe(spark, harness):
     harness.send_shuffled("lake_readings")
-    harness.run_with_crashes(lambda: fleet.start_dedupe(spark, *harness.arguments))
+    harness.run_with_crashes(lambda: fleet.start_dedupe(spark, *harness.arguments), (2, 3))
     passed = fleet.unique_reading_table(spark, harness.output).read()
     harness.assert_matches(passed, f"SELECT gateway_serial, ts FROM ({fleet_sql.STREAM_DEDUPE})")
     assert passed.exceptAll(read_table(spark, harness.data_dir, "lake_readings")).isEmpty()
