@@ -29,7 +29,7 @@ DEFAULT_RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 LONGEST_RECURSIVE_WORD = 256
 
 # Bounds on a task's memory: bytes of text and ids handled at once, and words whose ids it remembers.
-_TEXT_BYTES = 3 << 20
+_TEXT_BYTES = 1 << 20
 _IDS_PER_QUERY = 250_000
 _REMEMBERED_WORDS = 1_000_000
 

@@ -91,14 +91,16 @@ def classify(data: bytes, classes: bytes) -> np.ndarray:
 def text_slices(columns: Iterable[pa.Array], limit: int = SLICE_BYTES) -> Iterator[pa.Array]:
     """Cut arrays of texts into slices of at most ``limit`` bytes, or of one longer text."""
     for texts in columns:
-        yield from (texts[part] for part in portions(_byte_lengths(texts), limit))
+        yield from (texts[part] for part in _slices(texts, limit))
 
 
 def row_slices(batches: Iterable[pa.RecordBatch], column: str, limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches into slices with at most ``limit`` bytes in a text column, or with one longer text."""
     for batch in batches:
-        yield from (batch[part] for part in portions(_byte_lengths(batch[column]), limit))
+        yield from (batch[part] for part in _slices(batch[column], limit))
 
 
-def _byte_lengths(texts: pa.Array) -> np.ndarray:
-    return pc.binary_length(texts).fill_null(0).to_numpy()
+def _slices(texts: pa.Array, limit: int) -> Iterator[slice]:
+    yield from portions(pc.binary_length(texts).fill_null(0).to_numpy(), limit)
+    # Python workers outlive their tasks, and an idle one would otherwise hold on to all that it once needed.
+    pa.default_memory_pool().release_unused()
