@@ -224,6 +224,12 @@ def test_stored_tables_lie_in_the_shared_folder_and_scratch_ones_are_removed(spa
     assert kept.count() == 2 and all(shared in path for path in kept.inputFiles())
 
 
+def test_times_can_be_skipped_by_whatever_session_wrote_them(spark, tmp_path):
+    session.configure(spark.newSession()).sql("SELECT now() AS ts").write.parquet(str(tmp_path / "times"))
+    [written] = (tmp_path / "times").glob("*.parquet")
+    assert pq.read_metadata(written).row_group(0).column(0).physical_type == "INT64"
+
+
 def test_files_are_cut_at_the_chunk_size(spark, tmp_path):
     BatchTable(spark, str(tmp_path), "id bigint").append(spark.range(25, numPartitions=1), rows_per_file=10)
     assert sorted(pq.read_metadata(path).num_rows for path in tmp_path.glob("batch=0/*.parquet")) == [5, 10, 10]
