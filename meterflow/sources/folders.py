@@ -7,6 +7,7 @@ except those in the one subfolder that the jobs keep for themselves.
 import math
 import uuid
 from collections.abc import Callable, Iterator
+from functools import partial
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 
 from meterflow.functions.payloads import utf8_text
 from meterflow.operators.columns import conform
-from meterflow.session import checkpointed, configure
+from meterflow.session import checkpointed, configure, scratch_folder
 from meterflow.sources.files import FileSystem
 from meterflow.sources.inputs import Pace
 from meterflow.sources.tables import BatchTable
@@ -25,6 +26,7 @@ from meterflow.sources.tables import BatchTable
 OWN_SUBFOLDER = ".meterflow"
 
 _ENTRIES = "file_path string, modified_at timestamp, bytes bigint, is_folder boolean"
+_PLACE = "struct<modified_micros: bigint, file_path: string>"
 
 
 def folder_uri(spark: SparkSession, folder: str) -> str:
@@ -64,7 +66,8 @@ def list_folder(spark: SparkSession, folder: str) -> DataFrame:
 
     itself = conform(spark.sql("SELECT '' AS file_path, true AS is_folder"), _ENTRIES)
     top = open_folders(itself, recursive=False).where(F.col("file_path") != OWN_SUBFOLDER)
-    files = open_folders(top.repartition(spark.sparkContext.defaultParallelism, "file_path"), recursive=True)
+    spread = top.repartition(spark.sparkContext.defaultParallelism, "file_path")
+    files = open_folders(spread, recursive=True).where("NOT is_folder")
     fetched = sync_ledger(spark, folder).read().where("action = 'copied'")
     originals = fetched.groupBy(F.col("file_name").alias("file_path")).agg(F.min("modified_at").alias("original_at"))
     modified_at = F.coalesce("original_at", "modified_at").alias("modified_at")
@@ -110,29 +113,45 @@ class FileSteps:
 
     def from_folder(self, folder: str) -> None:
         """Work off the new files of a folder."""
-        self._work_off(list_folder(self._steps.spark, folder), lambda step: read_files(step, folder), is_fixed=False)
+        read = partial(read_files, folder=folder)
+        self._repeat_unfinished(read)
+        self._work_off(checkpointed(self._new(list_folder(self._steps.spark, folder))), read)
 
     def from_rows(self, files: DataFrame) -> None:
         """Work off the new ones of the rows ``(file_path, modified_at, body)``."""
-        listed = files.select("file_path", "modified_at", F.octet_length("body").alias("bytes"))
-        self._work_off(listed, lambda step: files.join(step, "file_path", "left_semi"), is_fixed=True)
+        self._repeat_unfinished(lambda step: files.join(step, "file_path", "left_semi"))
+        self._work_off(self._new(files).withColumn("bytes", F.octet_length("body")), lambda step: step.drop("bytes"))
 
-    def _work_off(self, listed: DataFrame, read: Callable[[DataFrame], DataFrame], is_fixed: bool) -> None:
+    def _new(self, files: DataFrame) -> DataFrame:
+        return files.join(self._steps.read(), "file_path", "left_anti")
+
+    def _repeat_unfinished(self, read: Callable[[DataFrame], DataFrame]) -> None:
         if self._may_be_unfinished and (last := self._steps.read_latest().first()):
             self._work(read(self._steps.read_latest()), last["label"])
+
+    def _work_off(self, new: DataFrame, read: Callable[[DataFrame], DataFrame]) -> None:
         self._may_be_unfinished = True
-        new = listed.join(self._steps.read(), "file_path", "left_anti")
-        for files in self._cut(new if is_fixed else checkpointed(new)):
-            label = uuid.uuid4().hex
-            self._work(read(self._steps.read_batch(self._steps.append(files.withColumn("label", F.lit(label))))), label)
+        with scratch_folder(self._steps.spark, "file-steps") as scratch:
+            for files in self._cut(new, f"{scratch}/files"):
+                label = uuid.uuid4().hex
+                self._steps.append(files.withColumn("label", F.lit(label)))
+                self._work(read(files), label)
         self._may_be_unfinished = False
 
-    def _cut(self, files: DataFrame) -> list[DataFrame]:
-        """Ranges of about equally many files, enough of them to keep the pace's limit on average."""
+    def _cut(self, files: DataFrame, path: str) -> list[DataFrame]:
+        """Ranges of about equally many files, enough of them to keep the pace's limit on average.
+
+        Several ranges are dealt out to folders under ``path`` in one pass, so that no step scans the whole backlog.
+        """
         (count, size), pace = files.agg(F.count("*"), F.sum("bytes")).first(), self._pace
         load = count / pace.max_files if pace.max_files else (size or 0) / (pace.max_bytes or math.inf)
         if (steps := min(math.ceil(load), count)) <= 1:
             return [files] if count else []
-        ranged = files.repartitionByRange(steps, "modified_at", "file_path").withColumn("step", F.spark_partition_id())
-        ranged = checkpointed(ranged)
-        return [ranged.where(F.col("step") == step) for step in range(steps)]
+        place = F.struct(F.unix_micros("modified_at"), "file_path").cast(_PLACE)
+        ranged = files.select(place.alias("place")).repartitionByRange(steps, "place")
+        firsts = ranged.withColumn("range", F.spark_partition_id()).groupBy("range").agg(F.min("place")).collect()
+        starts = F.array(*(F.struct(*map(F.lit, first)).cast(_PLACE) for _, first in firsts))
+        dealt = files.withColumn("step", F.size(F.filter(starts, lambda start: start <= place)) - 1)
+        dealt.hint("rebalance", "step").write.parquet(path, partitionBy="step")
+        reader = files.sparkSession.read.schema(files.schema)
+        return [reader.parquet(f"{path}/step={step}") for step in range(len(firsts))]
