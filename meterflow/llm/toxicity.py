@@ -29,9 +29,12 @@ _RATE_WORDS = 100
 _RATE_LEVEL = 2.0
 
 # A term must stand in so many confirmed texts, and with this log-likelihood ratio against chance.
-_LEAST_TEXTS = 3
+_LEAST_TEXTS = 2
 _LEAST_EVIDENCE = 2.0
 
+# The feature that all terms share is scaled down, so that the ridge penalty still prefers a term's own weight.
+_SHARED_SCALE = 0.5
+
 
 class SparseRows(NamedTuple):
     """A matrix of ``n_rows`` rows, as the coordinates and values of its cells other than 0."""
@@ -52,7 +55,7 @@ class SparseRows(NamedTuple):
 
 
 class ToxicityModel(NamedTuple):
-    """A weight for each term, and then the intercept."""
+    """A weight for each term, then one that all terms share, and then the intercept."""
 
     terms: pa.Array
     parameters: np.ndarray
@@ -92,10 +95,10 @@ def fit_toxicity(
     with scratch_folder(docs.sparkSession, "toxicity") as folder:
         toxic, mixed = stored(toxic, folder), stored(mixed, folder)
         if toxic.isEmpty():
-            return ToxicityModel(pa.array([], pa.large_binary()), np.log([prior / (1 - prior)]))
+            return ToxicityModel(pa.array([], pa.large_binary()), np.array([0.0, np.log(prior / (1 - prior))]))
         terms = _telling_terms(toxic, mixed, prior, max_terms)
         positives, unlabelled = _collect_features(toxic, terms), _collect_features(mixed, terms)
-    return ToxicityModel(terms, minimise_risk(positives, unlabelled, prior, len(terms)))
+    return ToxicityModel(terms, minimise_risk(positives, unlabelled, prior, len(terms) + 1))
 
 
 def minimise_risk(
@@ -159,10 +162,15 @@ def _telling_terms(toxic: DataFrame, mixed: DataFrame, prior: float, limit: int)
 
 
 def _features(texts: pa.Array, terms: pa.Array) -> SparseRows:
-    """The square roots of the terms' rates, so that a few different insults still show in a long text."""
+    """The square roots of the terms' rates, so that a few different insults still show in a long text.
+
+    A last column is for the words that have any term. Through it an insult with few examples borrows from the rest.
+    """
     words = split_words(texts, ALPHANUMERIC)
-    rates = _term_rates(words, [pc.index_in(forms, terms) for forms in _term_forms(words)])
-    return rates._replace(values=np.sqrt(rates.values))
+    lookups = [pc.index_in(forms, terms) for forms in _term_forms(words)]
+    shared = pc.if_else(pc.coalesce(*lookups).is_valid(), pa.scalar(len(terms), pa.int32()), None)
+    rates = _term_rates(words, [*lookups, shared])
+    return rates._replace(values=np.sqrt(rates.values) * np.where(rates.columns == len(terms), _SHARED_SCALE, 1))
 
 
 def _term_rates(words: Words, lookups: list[pa.Array]) -> SparseRows:

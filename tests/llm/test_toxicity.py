@@ -46,6 +46,15 @@ def test_unconfirmed_and_inflected_insults_are_found(spark):
     assert [score >= 0.3 for score in scores] == [seed % 8 == 0 for seed in range(1601)] + [False] * (len(others) - 1)
 
 
+def test_an_insult_with_only_two_confirmed_examples_is_learnt(spark):
+    texts = [insulting(seed) if seed % 8 == 0 else prose(seed, 100, vocabulary=500) for seed in range(640)]
+    rarer = [f"{prose(seed, 100, vocabulary=500)} blorpish blorpish" for seed in range(1000, 1005)]
+    docs = documents(spark, texts + rarer)
+    model = fit_toxicity(docs, docs.where("doc_id % 24 = 0 OR doc_id IN (640, 641)"), 85 / 645)
+    scores = values(docs, model.score(F.col("text")))
+    assert [score >= 0.3 for score in scores] == [seed % 8 == 0 for seed in range(640)] + [True] * 5
+
+
 def test_without_confirmed_texts_every_text_scores_the_prior(spark):
     docs = documents(spark, ODD_TEXTS)
     model = fit_toxicity(docs, docs.limit(0), 0.1)
