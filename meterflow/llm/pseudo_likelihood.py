@@ -1,11 +1,11 @@
 """Scoring documents by masked pseudo-likelihood, with a language model that is trained on the whole corpus.
 
-Every token is masked in turn and predicted from both sides by a ``WindowNetwork``. The sum of these conditional
+Every symbol is masked in turn and predicted from both sides by a ``WindowNetwork``. The sum of these conditional
 log-probabilities is the document's score (Salazar, Liang, Nguyen and Kirchhoff, "Masked Language Model Scoring", 2020).
 
 Tokens are runs of letters and digits, with A-Z in lower case, and runs of ASCII punctuation. The frequent ones are
-symbols of the network. For any other it predicts the first byte, and a byte bigram model spells out the rest, so that
-gibberish can't hide behind one likely symbol for unknown words.
+symbols of the network. Any other is spelt in word pieces, down to single bytes if need be, and these are symbols too.
+So the network sees and predicts the whole of every token, and there is no symbol for unknown words.
 """
 
 from collections import defaultdict
@@ -14,18 +14,17 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterflow.llm.ragged import from_lists, sums, to_lists
+from meterflow.llm.ragged import from_lists, offsets_of, ranges, sums, to_lists
 from meterflow.llm.window_network import WindowNetwork
-from meterflow.llm.words import ALPHANUMERIC_OR_MARKS, Words, row_slices, split_words, text_bytes, text_slices
+from meterflow.llm.word_pieces import SINGLE_BYTES, count_pieces, spell
+from meterflow.llm.words import ALPHANUMERIC_OR_MARKS, Words, row_slices, split_words, text_slices
 from meterflow.session import scratch_folder, stored
 
-# In the table of byte pairs, this row counts first bytes and this column last ones.
-_EDGE = 256
-
 # The tasks' updates are summed in blocks of so many parameters, first within teams of so many tasks.
 _BLOCK_SIZE = 1024
 _TEAM_SIZE = 1024
@@ -33,22 +32,21 @@ _UPDATES = "team int, block int, tokens double, change array<double>"
 
 
 class Lexicon(NamedTuple):
-    """The frequent ``tokens``, the ``symbols`` of these and then of the 256 first bytes, and the bigram model."""
+    """The frequent ``tokens``, the ``pieces`` that spell all others, and the ``symbols`` of both in that order."""
 
     tokens: pa.Array
+    pieces: np.ndarray
     symbols: np.ndarray
-    log_bigrams: np.ndarray
 
-    def symbols_of(self, words: Words) -> np.ndarray:
-        data, offsets = _bytes_of(words.vocabulary)
+    def encode(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
+        """The symbols of some texts, and the offsets of the texts among them."""
         places = words.places_in(self.tokens)
-        return self.symbols[np.where(places < 0, len(self.tokens) + data[offsets[:-1]], places)][words.ids]
-
-    def log_spellings(self, words: Words) -> np.ndarray:
-        """The log-probability of each word, given its symbol."""
-        data, offsets = _bytes_of(words.vocabulary)
-        spelt = sums(self.log_bigrams[data, _following(data, offsets)], offsets)
-        return np.where(words.places_in(self.tokens) < 0, spelt, 0.0)[words.ids]
+        pieces, offsets = spell(words.vocabulary.filter(places < 0), self.pieces)
+        spellings = self.symbols[np.concatenate([np.arange(len(self.tokens)), len(self.tokens) + pieces])]
+        starts, lengths = places.astype(np.int64), np.ones(len(places), np.int64)
+        starts[places < 0], lengths[places < 0] = len(self.tokens) + offsets[:-1], np.diff(offsets)
+        starts, lengths = starts[words.ids], lengths[words.ids]
+        return spellings[ranges(starts, lengths)], offsets_of(lengths)[words.offsets]
 
 
 class MaskedLanguageModel(NamedTuple):
@@ -62,8 +60,8 @@ class MaskedLanguageModel(NamedTuple):
         @F.arrow_udf("struct<n_tokens: long, log_likelihood: double>")
         def pseudo_likelihood(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
             for words in map(_tokens, text_slices(columns)):
-                terms = network.log_probabilities(lexicon.symbols_of(words), words.offsets)
-                totals = sums(terms + lexicon.log_spellings(words), words.offsets)
+                symbols, offsets = lexicon.encode(words)
+                totals = sums(network.log_probabilities(symbols, offsets), offsets)
                 yield pa.StructArray.from_arrays([words.counts, totals], ["n_tokens", "log_likelihood"])
 
         return pseudo_likelihood(text)
@@ -76,7 +74,8 @@ def fit_language_model(
 
     The corpus is dealt into ``parts``. For each in turn, every task trains a copy of the network on its partition,
     and the copies are averaged by their numbers of tokens. So the model depends slightly on the partitioning. Only
-    the model, whose size is set by ``vocabulary_size``, is broadcast and collected.
+    the model is broadcast and collected. It has a symbol for up to ``vocabulary_size`` whole tokens, for as many
+    pieces of the others, and for each byte.
     """
     texts = docs.select("text")
     lexicon, frequencies = _fit_lexicon(texts, vocabulary_size)
@@ -104,17 +103,6 @@ def _tokens(texts: pa.Array) -> Words:
     return split_words(texts, ALPHANUMERIC_OR_MARKS)
 
 
-def _bytes_of(tokens: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    data, offsets = text_bytes(tokens)
-    return np.frombuffer(data, np.uint8).astype(np.int32), offsets
-
-
-def _following(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    following = np.roll(data, -1)
-    following[offsets[1:] - 1] = _EDGE
-    return following
-
-
 def _fit_lexicon(texts: DataFrame, size: int) -> tuple[Lexicon, np.ndarray]:
     """The lexicon, from exact counts of all tokens, and the frequencies of its symbols."""
 
@@ -123,36 +111,43 @@ def _fit_lexicon(texts: DataFrame, size: int) -> tuple[Lexicon, np.ndarray]:
             words = _tokens(rows["text"])
             yield pa.record_batch({"token": words.vocabulary.cast(pa.binary()), "count": np.bincount(words.ids)})
 
-    def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """First bytes count by occurrence. The others count once per distinct token, which suits rare tokens."""
-        table = np.zeros((_EDGE + 1, _EDGE + 1), np.int64)
-        for rows in batches:
-            data, offsets = _bytes_of(rows["token"])
-            np.add.at(table.ravel(), data * len(table) + _following(data, offsets), 1)
-            np.add.at(table[_EDGE], data[offsets[:-1]], rows["count"].to_numpy())
-        yield pa.record_batch({"cell": np.flatnonzero(table), "count": table[table > 0]})
+    def other_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, np.ndarray]]:
+        for rows in row_slices(batches, "token"):
+            others = rows.filter(pc.invert(pc.is_in(rows["token"], tokens)))
+            yield others["token"], others["count"].to_numpy()
+
+    def count_candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for others, occurrences in other_tokens(batches):
+            yield pa.record_batch(list(count_pieces(others, occurrences)), ["piece", "count"])
+
+    def count_uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = np.zeros(len(pieces), np.int64)
+        for others, occurrences in other_tokens(batches):
+            places, offsets = spell(others, pieces)
+            np.add.at(table, places, np.repeat(occurrences, np.diff(offsets)))
+        yield pa.record_batch({"place": np.flatnonzero(table), "count": table[table > 0]})
 
     total = F.sum("count").alias("count")
     with scratch_folder(texts.sparkSession, "token-counts") as folder:
         counts = stored(texts.mapInArrow(count_tokens, "token binary, count long").groupBy("token").agg(total), folder)
         frequent = counts.orderBy(F.desc("count"), "token").limit(size).toArrow()
-        cells = counts.mapInArrow(count_pairs, "cell long, count long").groupBy("cell").agg(total).toArrow()
-
-    pairs = np.zeros((_EDGE + 1, _EDGE + 1))
-    pairs.ravel()[cells["cell"].to_numpy()] = cells["count"].to_numpy()
-    tokens, token_counts = frequent["token"].combine_chunks(), frequent["count"].to_numpy()
-    data, offsets = _bytes_of(tokens)
-    rare_counts = pairs[_EDGE, :_EDGE] - np.bincount(data[offsets[:-1]], token_counts, _EDGE)
-    frequencies, bigrams = np.concatenate([token_counts, rare_counts]) + 0.5, pairs[:_EDGE] + 0.1
+        tokens = frequent["token"].combine_chunks()
+        candidates = counts.mapInArrow(count_candidates, "piece long, count long").groupBy("piece").agg(total)
+        common = candidates.orderBy(F.desc("count"), "piece").limit(size).toArrow()
+        pieces = np.concatenate([SINGLE_BYTES, common["piece"].to_numpy()])
+        uses = counts.mapInArrow(count_uses, "place long, count long").groupBy("place").agg(total).toArrow()
+
+    piece_counts = np.bincount(uses["place"].to_numpy(), uses["count"].to_numpy(), len(pieces))
+    frequencies = np.concatenate([frequent["count"].to_numpy(), piece_counts]) + 0.5
     order = np.argsort(-frequencies, kind="stable")
-    return Lexicon(tokens, np.argsort(order), np.log(bigrams / bigrams.sum(axis=1, keepdims=True))), frequencies[order]
+    return Lexicon(tokens, pieces, np.argsort(order)), frequencies[order]
 
 
 def _train_and_average(texts: DataFrame, lexicon: Lexicon, network: WindowNetwork, rate: float) -> WindowNetwork:
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         copy = WindowNetwork(network.frequencies, network.parameters)
         slices = (_tokens(rows["text"]) for rows in row_slices(batches, "text"))
-        if seen := copy.train(((lexicon.symbols_of(words), words.offsets) for words in slices), rate):
+        if seen := copy.train(map(lexicon.encode, slices), rate):
             change = (copy.parameters - network.parameters).astype(np.float64) * seen
             blocks = to_lists(change, [*range(0, len(change), _BLOCK_SIZE), len(change)])
             team = TaskContext.get().partitionId() // _TEAM_SIZE

@@ -3,12 +3,13 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from meterflow.llm import pseudo_likelihood
 from meterflow.llm.pseudo_likelihood import fit_language_model, score_documents
 from meterflow.llm.window_network import WindowNetwork
-from tests.llm.corpora import ODD_TEXTS, by_id, documents, with_clashes
+from tests.llm.corpora import ODD_TEXTS, by_id, documents, prose, with_clashes
 
 SYMBOLS = 80
 
@@ -64,3 +65,32 @@ def test_held_out_language_beats_shuffled_words_and_gibberish(spark, monkeypatch
     natural, mixed, noise, again, long = (scores[doc_id].pseudo_perplexity for doc_id in range(5))
     assert natural < 5 and 30 < mixed < noise and again == pytest.approx(natural) and long < 5
     assert scores[4].n_tokens == 300_000 and scores[5][1:] == scores[6][1:] == (0, 0.0, None)
+
+
+def test_words_without_a_symbol_of_their_own_are_predicted_from_both_sides(spark):
+    # The phrases are made up for the test. Only the one-letter words are frequent enough to be whole symbols.
+    phrases = ["a a stone x x", "b b sugar x x", "x x plum a a", "x x pear b b"]
+    docs = documents(spark, [" ".join(np.random.default_rng(seed).choice(phrases, 200)) for seed in range(200)])
+    model = fit_language_model(docs.coalesce(2), vocabulary_size=3)
+    texts = [
+        "a a stone x x b b sugar x x",
+        "a a sugar x x b b stone x x",
+        "x x plum a a x x pear b b",
+        "x x pear a a x x plum b b",
+    ]
+    rows = score_documents(documents(spark, texts), model).orderBy("doc_id").collect()
+    assert [row.n_tokens for row in rows] == [10] * 4
+    for usual, exchanged in (rows[:2], rows[2:]):
+        assert usual.pseudo_log_likelihood > exchanged.pseudo_log_likelihood + 1
+
+
+def test_the_symbols_keep_every_byte_of_every_token(spark):
+    docs = documents(spark, [prose(seed, 100, vocabulary=500) for seed in range(20)])
+    lexicon = fit_language_model(docs, vocabulary_size=50, parts=1).lexicon
+    spellings = [b" " + token for token in lexicon.tokens.to_pylist()]
+    spellings += [b" " * (it >> 40) + it.to_bytes(8, "little")[: it >> 32 & 255] for it in lexicon.pieces.tolist()]
+    spelling_of = dict(zip(lexicon.symbols, spellings))
+    words = pseudo_likelihood._tokens(pa.array([prose(99, 300), prose(98, 300).replace(" ", "é"), *ODD_TEXTS]))
+    symbols, offsets = lexicon.encode(words)
+    for found, ids in zip(np.split(symbols, offsets), np.split(words.ids, words.offsets), strict=True):
+        assert b"".join(map(spelling_of.get, found)).split(b" ")[1:] == words.vocabulary.take(ids).to_pylist()
