@@ -86,7 +86,8 @@ def fit_toxicity(
     counts once however often it is copied. Without any, every text scores the prior.
 
     :param prior: the share of toxic texts in ``docs``.
-    :param max_positives: the most confirmed documents to learn from, and ``max_unlabelled`` the most of all.
+    :param max_positives: the most confirmed documents to learn from.
+    :param max_unlabelled: the most documents to fit the weights against. The terms are chosen against all of ``docs``.
     :param max_terms: the most terms in the model. Only their rates in the two samples are collected.
     """
     prior = min(max(prior, 1e-4), 1 - 1e-4)
@@ -96,21 +97,28 @@ def fit_toxicity(
         toxic, mixed = stored(toxic, folder), stored(mixed, folder)
         if toxic.isEmpty():
             return ToxicityModel(pa.array([], pa.large_binary()), np.array([0.0, np.log(prior / (1 - prior))]))
-        terms = _telling_terms(toxic, mixed, prior, max_terms)
+        terms = _telling_terms(toxic, docs.select("text"), prior, max_terms, folder)
         positives, unlabelled = _collect_features(toxic, terms), _collect_features(mixed, terms)
-    return ToxicityModel(terms, minimise_risk(positives, unlabelled, prior, len(terms) + 1))
+    # A text with a term starts at about even odds. At a low prior the loss is too flat for a rare insult to be learnt.
+    start = np.append(np.zeros(len(terms)), max(np.log((1 - prior) / prior), 0) / _SHARED_SCALE)
+    return ToxicityModel(terms, minimise_risk(positives, unlabelled, prior, len(terms) + 1, start=start))
 
 
 def minimise_risk(
-    positives: SparseRows, unlabelled: SparseRows, prior: float, n_features: int, steps: int = 400
+    positives: SparseRows,
+    unlabelled: SparseRows,
+    prior: float,
+    n_features: int,
+    steps: int = 400,
+    start: np.ndarray | float = 0.0,
 ) -> np.ndarray:
     """Weights and intercept that minimise the non-negative positive-unlabelled risk, by Adam with a ridge penalty.
 
     The loss is the sigmoid, which is bounded, so a prior that is a little off does little harm. No weight is negative,
-    since padding a text with harmless words must not be learnt as a sign of innocence.
+    since padding a text with harmless words must not be learnt as a sign of innocence. They begin at ``start``.
     """
     ridge = np.append(np.full(n_features, 0.01 * prior / np.sqrt(positives.n_rows)), 0)
-    parameters = np.append(np.zeros(n_features), np.log(prior / (1 - prior)))
+    parameters = np.append(np.full(n_features, start), np.log(prior / (1 - prior)))
     size, momentum, scale = len(parameters), 0.0, 0.0
     for step in range(1, steps + 1):
         toxic, mixed = (sigmoid(rows.log_odds(parameters)) for rows in (positives, unlabelled))
@@ -151,12 +159,31 @@ def _term_usage(texts: DataFrame) -> DataFrame:
     return counts.agg(F.sum("texts").alias("texts"), (F.sum("rate") / texts.count()).alias("rate"))
 
 
-def _telling_terms(toxic: DataFrame, mixed: DataFrame, prior: float, limit: int) -> pa.Array:
-    """The terms that are mostly used by toxic texts, in order of how unlikely that is to be chance."""
-    usual = _term_usage(mixed).select("term", F.col("rate").alias("usual"))
+def _usual_rates(texts: DataFrame, terms: pa.Array) -> DataFrame:
+    """The mean rate in all texts, as ``usual``, of each ``term`` that they have. A task sends one row per term."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals, wanted = np.zeros(len(terms)), terms.cast(pa.large_binary())
+        for rows in row_slices(batches, "text"):
+            words = split_words(rows["text"], ALPHANUMERIC)
+            forms, size = list(_term_forms(words)), len(words.vocabulary)
+            # All kinds of term share one lookup, because each lookup hashes the wanted terms anew.
+            places = pc.index_in(pa.concat_arrays(forms), wanted)
+            rates = _term_rates(words, [places.slice(kind * size, size) for kind in range(len(forms))])
+            totals += np.bincount(rates.columns, rates.values, len(terms))
+        yield pa.record_batch({"term": terms.filter(totals > 0), "rate": totals[totals > 0]})
+
+    counts = texts.mapInArrow(count, "term binary, rate double").groupBy("term")
+    return counts.agg((F.sum("rate") / texts.count()).alias("usual"))
+
+
+def _telling_terms(toxic: DataFrame, corpus: DataFrame, prior: float, limit: int, folder: str) -> pa.Array:
+    """The terms that are mostly used by the corpus's toxic texts, in order of how unlikely that is to be chance."""
+    candidates = stored(_term_usage(toxic).where(F.col("texts") >= _LEAST_TEXTS), folder)
+    usual = _usual_rates(corpus, candidates.select("term").toArrow()["term"].combine_chunks())
     lift = F.least(F.col("rate") / F.col("usual"), F.lit(1 / prior))
     evidence = F.round(toxic.count() * F.col("rate") * (F.log(lift) - 1 + 1 / lift), 6)
-    usage = _term_usage(toxic).where(F.col("texts") >= _LEAST_TEXTS).join(usual, "term")
+    usage = candidates.join(usual, "term")
     ranked = usage.where((prior * lift >= 0.5) & (evidence >= _LEAST_EVIDENCE)).orderBy(F.desc(evidence), "term")
     return ranked.limit(limit).select("term").toArrow()["term"].combine_chunks().sort().cast(pa.large_binary())
 

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from meterflow.llm.boosting import sigmoid
+from meterflow.llm.spreading import sample_documents
 from meterflow.llm.toxicity import SparseRows, fit_toxicity, minimise_risk
 from tests.llm.corpora import ODD_TEXTS, documents, prose, values, with_clashes
 
@@ -55,6 +56,24 @@ def test_an_insult_with_only_two_confirmed_examples_is_learnt(spark):
     assert [score >= 0.3 for score in scores] == [seed % 8 == 0 for seed in range(640)] + [True] * 5
 
 
+def test_an_insult_that_the_unlabelled_sample_lacks_is_learnt(spark):
+    texts = [insulting(seed) if seed % 100 == 0 else prose(seed, 100, vocabulary=500) for seed in range(20_000)]
+    docs = documents(spark, texts)
+    sampled = {row.doc_id for row in sample_documents(docs, docs.select("doc_id"), 10_000).collect()}
+    for doc_id in [doc_id for doc_id in range(0, 20_000, 100) if doc_id not in sampled][:2]:
+        texts[doc_id] = f"{prose(doc_id, 100, vocabulary=500)} blorp"
+    docs = documents(spark, texts)
+    model = fit_toxicity(docs, docs.where("doc_id % 100 = 0"), 1 / 100, max_unlabelled=10_000)
+    assert b"blorp" in model.terms.to_pylist()
+    scores = values(docs, model.score(F.col("text")))
+    assert [score >= 0.3 for score in scores] == [seed % 100 == 0 for seed in range(20_000)]
+
+
+def test_confirmed_texts_that_share_no_term_give_a_model_without_terms(spark):
+    docs = documents(spark, ["blorpish", "snarfle", *ODD_TEXTS])
+    assert not len(fit_toxicity(docs, docs.where("doc_id < 2"), 0.1).terms)
+
+
 def test_without_confirmed_texts_every_text_scores_the_prior(spark):
     docs = documents(spark, ODD_TEXTS)
     model = fit_toxicity(docs, docs.limit(0), 0.1)
