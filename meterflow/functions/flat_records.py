@@ -7,13 +7,14 @@ colliding keys.
 
 import json
 import sys
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 from itertools import pairwise
 from json.decoder import WHITESPACE
 from json.encoder import encode_basestring
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -23,8 +24,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 LEAF = "struct<kind: string, text: string>"
 
-# A document may have thousands of leaves, so only this many documents are held as Python objects at a time.
+# A document may have thousands of leaves, so only this many documents, or this much text, are flattened at a time.
 _CHUNK_ROWS = 256
+_CHUNK_BYTES = 256 << 10
 
 _KINDS = {
     str: "string",
@@ -83,9 +85,10 @@ def flatten_json(
         return pa.StructArray.from_arrays([pa.array(is_json), key_count, records], ["is_json", "key_count", "leaves"])
 
     @F.arrow_udf(f"struct<is_json: boolean, key_count: int, leaves: map<string, {LEAF}>>")
-    def flatten(texts: pa.Array) -> pa.Array:
-        starts = range(0, len(texts), _CHUNK_ROWS)
-        return pa.concat_arrays([flatten_chunk(texts.slice(start, _CHUNK_ROWS).to_pylist()) for start in starts])
+    def flatten(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            yield from map(flatten_chunk, _chunks(texts))
+            pa.default_memory_pool().release_unused()
 
     return flatten(text)
 
@@ -99,12 +102,9 @@ def nest_json(leaves: Column, *, separator: str = "_") -> Column:
     :param leaves: a map of leaves, or the whole result of ``flatten_json``, in which case both run in one Python step.
     """
 
-    @F.arrow_udf("struct<document: string, leaf_count: int, array_count: int, object_count: int>")
-    def nest(records: pa.Array) -> pa.Array:
+    def nest_batch(records: pa.Array, layout_of: Callable) -> pa.Array:
         if pa.types.is_struct(records.type):
             records = records.field("leaves")
-        # Most records have the same keys as many others, so their nesting is worked out once.
-        layout_of = lru_cache(_CHUNK_ROWS)(_layout)
         columns, nested = (records.keys, *records.items.flatten()), []
         for start, end in pairwise(records.offsets.to_pylist()):
             keys, kinds, texts = (column[start:end].to_numpy(zero_copy_only=False).tolist() for column in columns)
@@ -118,9 +118,26 @@ def nest_json(leaves: Column, *, separator: str = "_") -> Column:
         absent = records.is_null().to_numpy(zero_copy_only=False)
         return pa.array(nested, pa.struct([("document", pa.string()), *sizes]), mask=absent)
 
+    @F.arrow_udf("struct<document: string, leaf_count: int, array_count: int, object_count: int>")
+    def nest(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        # Most records have the same keys as many others, so their nesting is worked out once.
+        layout_of = lru_cache(_CHUNK_ROWS)(_layout)
+        for records in batches:
+            yield nest_batch(records, layout_of)
+
     return nest(leaves)
 
 
+def _chunks(texts: pa.Array) -> Iterator[list[str | None]]:
+    """All the texts in order, in lists that end as soon as they reach either limit."""
+    start, size = 0, 0
+    for end, length in enumerate(pc.binary_length(texts).to_pylist(), 1):
+        size += length or 0
+        if size >= _CHUNK_BYTES or end - start == _CHUNK_ROWS or end == len(texts):
+            yield texts[start:end].to_pylist()
+            start, size = end, 0
+
+
 def _refuse_constant(name: str):
     raise ValueError(f"{name} is not standard JSON")
 

@@ -9,7 +9,7 @@ from meterflow.functions.clock import utc_date
 from meterflow.functions.flat_records import LEAF
 from meterflow.operators.columns import conform
 from meterflow.operators.formats import Registry
-from meterflow.operators.messages import dead_letters_of, type_messages
+from meterflow.operators.messages import dead_letters_of, rejected_of, type_messages
 from meterflow.schemas import INPUT_SCHEMAS
 from meterflow.session import cached, checkpointed
 from meterflow.sources.lake import Lake
@@ -27,8 +27,9 @@ def dead_letter_table(spark: SparkSession, path: str) -> KeyedTable:
 
 def keep_dead_letters(messages: DataFrame, registry: Registry, letters: KeyedTable) -> None:
     """Add the messages that the registry rejects to the dead letters, unless they are there already."""
-    with cached(dead_letters_of(type_messages(messages, registry))) as rejected:
-        letters.insert_new(rejected)
+    # Judging and flattening each take a Python worker. With the cache between them, no task needs both at once.
+    with cached(rejected_of(type_messages(messages, registry))) as rejected:
+        letters.insert_new(dead_letters_of(rejected))
 
 
 def replay_dead_letters(

@@ -83,12 +83,16 @@ def type_messages(messages: DataFrame, registry: Registry) -> DataFrame:
     return typed.select(*messages.columns, *verdict, *mapped).withColumns(audit)
 
 
+def rejected_of(typed: DataFrame) -> DataFrame:
+    """The rejected messages as they came, with their reasons and key counts."""
+    rejected = typed.where("reject_reason is not null")
+    return rejected.select("seq", "reject_reason", "topic", "arrived_at", "payload", "key_count")
+
+
 def dead_letters_of(typed: DataFrame) -> DataFrame:
     """The rejected messages as they came, each with its whole ``flat_record`` if it is an object."""
     record = flatten_json(utf8_text(payload_bytes(F.col("payload"))), erase=FIRST_INDEX)
-    return typed.where("reject_reason is not null").select(
-        "seq", "reject_reason", "topic", "arrived_at", "payload", "key_count", record["leaves"].alias("flat_record")
-    )
+    return rejected_of(typed).withColumn("flat_record", record["leaves"])
 
 
 def profile_keys(messages: DataFrame, registry: Registry) -> DataFrame:
