@@ -28,16 +28,18 @@ def repair_changes(stored: DataFrame, lines: DataFrame, measures: Sequence[str],
     key = list(SERVING_KEY)
     lines = lines.select(*key, F.struct(*order).alias("place"), "supplied", "values")
     others = [name for name in stored.columns if name not in key]
-    held = stored.select(*key, is_dead().alias("_dead"), F.when(is_dead(), F.struct(*others)).alias("_row"))
+    # Filters reach the scan through any join in ``stored``, so of a live row only the key is ever shuffled.
+    alive = stored.where(~is_dead()).select(*key)
+    dead = stored.where(is_dead()).select(*key, F.struct(*others).alias("_row"))
     # Most lines repeat a row that is stored alive. The rest are shuffled once, and every later step stays in place.
-    open_lines = lines.join(held, key, "left").where("_dead is not false").repartition(*key)
+    open_lines = lines.join(alive, key, "left_anti").join(dead, key, "left").repartition(*key)
 
     slots = [measures.index(name) for name in VOLTAGES]
     revives = F.expr(" or ".join(f"(supplied[{slot}] and not values[{slot}] <=> 0)" for slot in slots))
     lacks_voltage = F.expr(" or ".join(f"not supplied[{slot}]" for slot in slots))
     in_order = Window.partitionBy(*key).orderBy("place")
     # A voltage that the file lacks stays 0 in a stored row, but is null in a new one, which is then no longer dead.
-    born_alive = F.col("_dead").isNull() & F.first(lacks_voltage).over(in_order.rowsBetween(*_EARLIER))
+    born_alive = F.col("_row").isNull() & F.first(lacks_voltage).over(in_order.rowsBetween(*_EARLIER))
     comes_too_late = F.max(revives).over(in_order.rowsBetween(*_EARLIER)) | born_alive
     applied = open_lines.withColumn("_late", comes_too_late).where("_late is not true")
 

@@ -20,7 +20,7 @@ from meterflow.functions.payloads import utf8_text
 from meterflow.operators.columns import conform
 from meterflow.session import checkpointed, configure, scratch_folder
 from meterflow.sources.files import FileSystem
-from meterflow.sources.inputs import Pace
+from meterflow.sources.inputs import Pace, spread_out
 from meterflow.sources.tables import BatchTable
 
 OWN_SUBFOLDER = ".meterflow"
@@ -142,6 +142,7 @@ class FileSteps:
         """Ranges of about equally many files, enough of them to keep the pace's limit on average.
 
         Several ranges are dealt out to folders under ``path`` in one pass, so that no step scans the whole backlog.
+        Bodies pack into few Parquet files and are costly to parse, so each step is spread over the cores again.
         """
         (count, size), pace = files.agg(F.count("*"), F.sum("bytes")).first(), self._pace
         load = count / pace.max_files if pace.max_files else (size or 0) / (pace.max_bytes or math.inf)
@@ -154,4 +155,5 @@ class FileSteps:
         dealt = files.withColumn("step", F.size(F.filter(starts, lambda start: start <= place)) - 1)
         dealt.hint("rebalance", "step").write.parquet(path, partitionBy="step")
         reader = files.sparkSession.read.schema(files.schema)
-        return [reader.parquet(f"{path}/step={step}") for step in range(len(firsts))]
+        folders = (f"{path}/step={step}" for step in range(len(firsts)))
+        return [spread_out(reader.parquet(folder), folder) for folder in folders]

@@ -28,9 +28,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from meterflow.functions.clock import HOUR, floor_micros, utc_date
+from meterflow.functions.clock import HOUR, QUARTER_HOUR, floor_micros, utc_date
 from meterflow.operators.columns import as_struct, conform, quoted
 from meterflow.operators.dedupe import keep_last, require_unique
+from meterflow.operators.ranges import deal_in_order
 from meterflow.sources.files import FileSystem
 
 # A keyed table folds a day whose reading takes more folders than this.
@@ -357,7 +358,8 @@ class KeyedTable(BatchTable):
         """Rewrite the days with new batches as files of about ``file_bytes`` that hold each key once, in time order.
 
         Readers see no change and writers needn't stop. A day takes effect by one rename, once the row count and the
-        key of all have been verified. The folders that it replaces are no longer read, but stay.
+        key of all have been verified. The folders that it replaces are no longer read, but stay. Where cores would
+        otherwise be idle, files are smaller, down to a quarter of that size.
         """
         count = self.batch_count()
         live = {day: it for day, it in self._live_folders(days, count).items() if it and self._FOLDED not in it[-1]}
@@ -368,8 +370,12 @@ class KeyedTable(BatchTable):
         order = ["day", *(self.key if self._time is None else ["key_time", *self.key])]
         dated = current.withColumn("day", F.lit(0) if self._day is None else self._day)
         staging = f"{self.path}/_staging/{uuid.uuid4().hex}"
-        ordered = dated.repartitionByRange(size // file_bytes + 1, *order).sortWithinPartitions(*order)
-        ordered.write.parquet(staging, partitionBy="day", compression="snappy")
+        tasks = max(size // file_bytes + 1, min(self.spark.sparkContext.defaultParallelism, 4 * size // file_bytes))
+        if self._time is None:
+            dealt = dated.repartitionByRange(tasks, *order)
+        else:
+            dealt = deal_in_order(dated, tasks, floor_micros(F.col("key_time"), QUARTER_HOUR), self.key)
+        dealt.sortWithinPartitions(*order).write.parquet(staging, partitionBy="day", compression="snappy")
 
         written = self.spark.read.schema(current.schema).parquet(staging)
         require_unique(written, self.key)
