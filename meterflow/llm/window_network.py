@@ -4,8 +4,8 @@ The neighbours' embeddings pass through one hidden layer. The output is a softma
 symbols of similar frequency and then within the class, which is exact and costs far less than one over all symbols.
 """
 
-from collections.abc import Iterator
-from itertools import pairwise
+from collections.abc import Callable, Iterator
+from itertools import accumulate, pairwise
 
 import numpy as np
 
@@ -16,6 +16,13 @@ _NEIGHBOURS = np.array([step for step in range(-RADIUS, RADIUS + 1) if step])
 _EMBEDDING, _HIDDEN, _CLASSES = 8, 16, 32
 _BATCH = 4096
 
+# Sizes that keep the work in the processor's cache: the rows of a layer and the cells of a table of odds that are
+# computed at once, and the symbols that are sorted together for scoring.
+_ROWS, _CELLS, _SORTED = 1024, 49152, 65536
+
+# Sums of odds between this and its reciprocal stay far from the limits of single precision.
+_GREATEST_TOTAL = 1e25
+
 
 class WindowNetwork:
     """A network over symbols that are numbered by falling frequency. All its parameters lie in one flat vector.
@@ -40,35 +47,41 @@ class WindowNetwork:
 
     def log_probabilities(self, symbols: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """The log-probability of every symbol of some texts, given its neighbours in its own text."""
-        padded, places = self._pad(symbols, offsets)
-        result = np.empty(len(symbols))
-        for batch in self._batches(np.arange(len(symbols)), symbols):
-            result[batch] = self._evaluate(padded, places[batch])
+        contexts, result = self._contexts(symbols, offsets), np.empty(len(symbols))
+        for places, targets in self._batches(np.arange(len(symbols)), symbols, _SORTED):
+            for rows in _stretches(len(places), _BATCH):
+                result[places[rows]] = _in_range(self._evaluate, contexts.take(places[rows], axis=0), targets[rows])
         return result
 
     def gradient(self, symbols: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """The gradient of the negated sum of ``log_probabilities``."""
-        (padded, places), gradient = self._pad(symbols, offsets), np.zeros_like(self.parameters)
-        for batch in self._batches(np.arange(len(symbols)), symbols):
-            self._evaluate(padded, places[batch], gradient)
-        return gradient
+        contexts = self._contexts(symbols, offsets)
+        total, gradient = np.zeros_like(self.parameters), np.empty_like(self.parameters)
+        for places, targets in self._batches(np.arange(len(symbols)), symbols, _BATCH):
+            _in_range(self._differentiate, contexts.take(places, axis=0), targets, gradient)
+            total += gradient
+        return total
 
     def train(self, texts: Iterator[tuple[np.ndarray, np.ndarray]], learning_rate: float) -> int:
         """Mask each symbol of ``(symbols, offsets)`` once, in random order, and learn by Adagrad. Returns how many."""
         random, squares, seen = np.random.default_rng(0), np.ones_like(self.parameters), 0
+        gradient = np.empty_like(squares)
+        parts = [(self.parameters[part], gradient[part], squares[part]) for part in _stretches(len(squares), _CELLS)]
         for symbols, offsets in texts:
-            padded, places = self._pad(symbols, offsets)
-            for batch in self._batches(random.permutation(len(symbols)), symbols):
-                gradient = np.zeros_like(self.parameters)
-                self._evaluate(padded, places[batch], gradient)
-                squares += gradient * gradient
-                self.parameters -= learning_rate * gradient / np.sqrt(squares)
+            contexts = self._contexts(symbols, offsets)
+            for places, targets in self._batches(random.permutation(len(symbols)), symbols, _BATCH):
+                _in_range(self._differentiate, contexts.take(places, axis=0), targets, gradient)
+                for values, slopes, history in parts:
+                    history += np.square(slopes)
+                    slopes *= learning_rate
+                    slopes /= np.sqrt(history)
+                    values -= slopes
             seen += len(symbols)
         return seen
 
     def _layers(self, vector: np.ndarray) -> list[np.ndarray]:
-        ends = np.cumsum([rows * columns for rows, columns in self._shapes])
-        return [part.reshape(shape) for part, shape in zip(np.split(vector, ends), self._shapes)]
+        edges = accumulate((rows * columns for rows, columns in self._shapes), initial=0)
+        return [vector[start:stop].reshape(shape) for (start, stop), shape in zip(pairwise(edges), self._shapes)]
 
     def _initial_parameters(self) -> np.ndarray:
         parameters = np.zeros(sum(rows * columns for rows, columns in self._shapes), np.float32)
@@ -79,58 +92,134 @@ class WindowNetwork:
         symbol_weights[:, -1] = np.log(self.frequencies)
         return parameters
 
-    def _pad(self, symbols: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The symbols with a margin around each text, and their places in that array."""
-        places = np.arange(len(symbols)) + RADIUS * (owners_of(offsets) + 1)
-        padded = np.full(len(symbols) + RADIUS * len(offsets), len(self.frequencies), np.int32)
-        padded[places] = symbols
-        return padded, places
-
-    def _batches(self, order: np.ndarray, symbols: np.ndarray) -> Iterator[np.ndarray]:
-        """Cut an order of positions into batches, each sorted by class."""
-        for start in range(0, len(order), _BATCH):
-            batch = order[start : start + _BATCH]
-            yield batch[np.argsort(self._classes[symbols[batch]], kind="stable")]
-
-    def _evaluate(self, padded: np.ndarray, places: np.ndarray, gradient: np.ndarray | None = None) -> np.ndarray:
-        """The log-probabilities at the places of one batch. Their negated gradient is added to ``gradient``."""
-        embeddings, mixer, class_weights, symbol_weights = self._layers(self.parameters)
-        targets, contexts = padded[places], padded[places[:, None] + _NEIGHBOURS]
-        classes = self._classes[targets]
-        inputs = embeddings.take(contexts.ravel(), axis=0).reshape(len(places), -1)
-        hidden = np.tanh(inputs @ mixer)
+    def _contexts(self, symbols: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """A row for each symbol, with its neighbours in its own text."""
+        beyond = len(self.frequencies)
+        symbols = symbols.astype(np.min_scalar_type(beyond))
+        contexts = np.stack([np.roll(symbols, -step) for step in _NEIGHBOURS], axis=1)
+        for column, step in enumerate(_NEIGHBOURS):
+            near_edge = offsets[:, None] + np.arange(min(-step, 0), max(-step, 0))
+            contexts[near_edge[(near_edge >= 0) & (near_edge < len(symbols))], column] = beyond
+        return contexts
+
+    def _batches(self, order: np.ndarray, symbols: np.ndarray, size: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Cut an order of positions into batches, each sorted by class, and give the symbols there."""
+        for rows in _stretches(len(order), size):
+            targets = symbols.take(order[rows]).astype(np.intp, copy=False)
+            by_class = np.argsort(self._classes.take(targets), kind="stable")
+            yield order[rows].take(by_class), targets.take(by_class)
+
+    def _groups(self, classes: np.ndarray) -> Iterator[tuple[tuple[int, int], tuple[int, int]]]:
+        """For each class, the range of its examples in a sorted batch and the range of its symbols."""
+        cuts = np.searchsorted(classes, np.arange(len(self._bounds), dtype=classes.dtype))
+        return zip(pairwise(cuts.tolist()), pairwise(self._bounds.tolist()))
+
+    def _read(self, contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The input and the hidden layer with a row per example, and the latter with a column per example."""
+        embeddings, mixer, _, _ = self._layers(self.parameters)
+        inputs = embeddings.take(contexts.ravel(), axis=0).reshape(len(contexts), -1)
+        hidden = np.empty((len(contexts), _HIDDEN), np.float32)
+        for rows in _stretches(len(contexts), _ROWS):
+            np.tanh(inputs[rows] @ mixer, out=hidden[rows])
         hidden[:, -1] = 1
-
-        learning = gradient is not None
-        result, errors = _softmax(class_weights, hidden, classes, learning)
-        if learning:
-            to_embeddings, to_mixer, to_classes, to_symbols = self._layers(gradient)
-            to_classes += errors @ hidden
-            to_hidden = errors.T @ class_weights
-        cuts = np.searchsorted(classes, np.arange(len(self._bounds))).tolist()
-        for (start, stop), (low, high) in zip(pairwise(cuts), pairwise(self._bounds.tolist())):
-            within, errors = _softmax(symbol_weights[low:high], hidden[start:stop], targets[start:stop] - low, learning)
-            result[start:stop] += within
-            if learning:
-                to_symbols[low:high] += errors @ hidden[start:stop]
-                to_hidden[start:stop] += errors.T @ symbol_weights[low:high]
-        if learning:
-            to_hidden *= 1 - hidden * hidden
-            to_mixer += inputs.T @ to_hidden
-            rows = contexts.ravel().astype(np.intp)
-            for column, amounts in enumerate((to_hidden @ mixer.T).reshape(-1, _EMBEDDING).T):
-                to_embeddings[:, column] += np.bincount(rows, amounts, len(embeddings))
+        # Rows that lie a power of two apart would push each other out of the cache.
+        columns = np.empty((_HIDDEN, len(contexts) + 16), np.float32)[:, : len(contexts)]
+        columns[:] = hidden.T
+        return inputs, hidden, columns
+
+    def _evaluate(self, contexts: np.ndarray, targets: np.ndarray, shifted: bool) -> np.ndarray:
+        """The log-probabilities of one batch."""
+        _, _, class_weights, symbol_weights = self._layers(self.parameters)
+        (_, _, columns), classes = self._read(contexts), self._classes.take(targets)
+        result = _log_softmax(class_weights, columns, classes.astype(np.intp), shifted)
+        for (start, stop), (low, high) in self._groups(classes):
+            if start < stop:
+                rows = slice(start, stop)
+                result[rows] += _log_softmax(symbol_weights[low:high], columns[:, rows], targets[rows] - low, shifted)
         return result
 
-
-def _softmax(weights: np.ndarray, hidden: np.ndarray, targets: np.ndarray, with_errors: bool) -> tuple:
-    """The targets' log-probabilities and, if wanted, the probabilities less the truth, with a column per example."""
-    scores = weights @ hidden.T
-    scores -= scores.max(axis=0)
-    cells = targets.astype(np.intp) * len(targets) + np.arange(len(targets))
-    chosen = scores.ravel()[cells]
-    totals = np.exp(scores, out=scores).sum(axis=0)
-    if with_errors:
-        scores *= 1 / totals
-        scores.ravel()[cells] -= 1
-    return chosen - np.log(totals), scores if with_errors else None
+    def _differentiate(self, contexts: np.ndarray, targets: np.ndarray, gradient: np.ndarray, shifted: bool) -> None:
+        """Overwrite ``gradient`` with that of the negated log-probabilities of one batch."""
+        _, mixer, class_weights, symbol_weights = self._layers(self.parameters)
+        to_embeddings, to_mixer, to_classes, to_symbols = self._layers(gradient)
+        contexts, classes = contexts.astype(np.intp), self._classes.take(targets).astype(np.intp)
+        inputs, hidden, columns = self._read(contexts)
+
+        # The tables of odds are by far the largest arrays, so their narrow factors are divided by the totals instead.
+        sizes = np.bincount(classes, minlength=len(class_weights))
+        corners = self._bounds[:-1] * sizes + np.cumsum(sizes) - sizes
+        cells = targets * sizes.take(classes) + np.arange(len(targets)) - corners.take(classes)
+        totals, to_hidden = np.empty(len(targets), np.float32), np.empty_like(hidden)
+        ones = np.ones(len(symbol_weights), np.float32)
+        for (start, stop), (low, high) in self._groups(classes):
+            weights = symbol_weights[low:high]
+            odds = _scores(weights, columns[:, start:stop], shifted)
+            total = ones[low:high].dot(np.exp(odds, out=odds), out=totals[start:stop])
+            odds.ravel()[cells[start:stop]] -= total
+            np.matmul(odds, hidden[start:stop] / total[:, None], out=to_symbols[low:high])
+            np.matmul(odds.T, weights, out=to_hidden[start:stop])
+        to_hidden /= _checked(totals, shifted)[:, None]
+
+        errors = _scores(class_weights, columns, shifted)
+        errors /= _checked(ones[: len(errors)] @ np.exp(errors, out=errors), shifted)
+        errors.ravel()[_cells(classes)] -= 1
+        np.matmul(errors, hidden, out=to_classes)
+
+        to_embeddings[:] = to_mixer[:] = 0
+        # The inputs' gradient takes their place once they have been used.
+        unmixer, to_inputs = mixer.T.copy(), inputs
+        for rows in _stretches(len(targets), _ROWS):
+            slopes = errors[:, rows].T @ class_weights
+            slopes += to_hidden[rows]
+            slopes *= 1 - np.square(hidden[rows])
+            to_mixer += inputs[rows].T @ slopes
+            np.matmul(slopes, unmixer, out=to_inputs[rows])
+        _add_rows(to_embeddings, contexts.ravel(), to_inputs.reshape(-1, _EMBEDDING))
+
+
+def _stretches(length: int, size: int) -> list[slice]:
+    return [slice(start, start + size) for start in range(0, length, size)]
+
+
+def _in_range(compute: Callable, *arguments: np.ndarray) -> np.ndarray | None:
+    """Compute with the plain scores. Only if their odds leave the safe range, pay for shifting them and repeat."""
+    try:
+        with np.errstate(all="ignore"):
+            return compute(*arguments, shifted=False)
+    except FloatingPointError:
+        return compute(*arguments, shifted=True)
+
+
+def _checked(totals: np.ndarray, shifted: bool) -> np.ndarray:
+    if not (shifted or 1 / _GREATEST_TOTAL < totals.min() <= totals.max() < _GREATEST_TOTAL):
+        raise FloatingPointError("the odds are out of range")
+    return totals
+
+
+def _scores(weights: np.ndarray, columns: np.ndarray, shifted: bool) -> np.ndarray:
+    """A table of scores with a column per example. If ``shifted``, the greatest of each column is 0."""
+    scores = weights @ columns
+    if shifted:
+        scores -= scores.max(axis=0)
+    return scores
+
+
+def _cells(targets: np.ndarray) -> np.ndarray:
+    """Where the targets lie in a flattened table with a column per example."""
+    return targets * len(targets) + np.arange(len(targets))
+
+
+def _log_softmax(weights: np.ndarray, columns: np.ndarray, targets: np.ndarray, shifted: bool) -> np.ndarray:
+    """The log-probabilities of the targets among the rows of ``weights``."""
+    (chosen, totals), ones = np.empty((2, len(targets)), np.float32), np.ones(len(weights), np.float32)
+    for rows in _stretches(len(targets), 16 * max(_CELLS // 16 // len(weights), 1)):
+        scores = _scores(weights, columns[:, rows], shifted)
+        chosen[rows] = scores.take(_cells(targets[rows]))
+        ones.dot(np.exp(scores, out=scores), out=totals[rows])
+    return chosen - np.log(_checked(totals, shifted))
+
+
+def _add_rows(table: np.ndarray, rows: np.ndarray, amounts: np.ndarray) -> None:
+    """Add to rows of a table, which may repeat. Viewed as complex numbers, two columns are added in one step."""
+    for column, values in zip(table.view(np.complex64).T, amounts.view(np.complex64).T):
+        np.add.at(column, rows, values)

@@ -1,6 +1,7 @@
 """The window network is a proper, trainable model, and its scores tell language from noise."""
 
 import random
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +30,29 @@ def sentences(seed: int, count: int = 200) -> list[str]:
     return [f"w{word}" for word in words]
 
 
+def plain_log_probabilities(network: WindowNetwork, symbols: np.ndarray, offsets: np.ndarray) -> list[float]:
+    """The network's definition, one symbol at a time and in double precision."""
+    embeddings, mixer, class_weights, symbol_weights = network._layers(network.parameters.astype(float))
+    result, margin = [], [len(network.frequencies)] * 2
+    for text in np.split(symbols, offsets):
+        padded = np.array([*margin, *text, *margin])
+        for place, symbol in enumerate(text):
+            hidden = np.append(np.tanh(embeddings[padded[place + np.array([0, 1, 3, 4])]].ravel() @ mixer)[:-1], 1)
+            among, within, own = class_weights @ hidden, symbol_weights @ hidden, network._classes[symbol]
+            totals = np.logaddexp.reduce(among) + np.logaddexp.reduce(within[network._classes == own])
+            result.append(among[own] + within[symbol] - totals)
+    return result
+
+
+def peak_bytes(function, *arguments) -> int:
+    tracemalloc.start()
+    try:
+        function(*arguments)
+        return tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
 def test_the_chances_of_a_masked_symbol_sum_to_one_and_depend_on_both_sides(network):
     def chances(left: int, right: int) -> np.ndarray:
         texts = np.array([[3, left, symbol, right, 9] for symbol in range(SYMBOLS)])
@@ -53,6 +77,53 @@ def test_the_gradient_agrees_with_finite_differences(network):
         assert network.gradient(*text) @ step == pytest.approx(change, rel=0.01, abs=1e-4)
 
 
+@pytest.mark.parametrize("lengths", [[], [1], [0, 1, 2, 0, 3, 5000, 1, 0]])
+def test_the_scores_agree_with_the_definition(network, lengths):
+    text = np.random.default_rng(2).integers(0, SYMBOLS, sum(lengths)), np.cumsum([0, *lengths])
+    assert network.log_probabilities(*text) == pytest.approx(plain_log_probabilities(network, *text), abs=1e-5)
+
+
+@pytest.mark.filterwarnings("error")
+@pytest.mark.parametrize("layer", [2, 3])
+@pytest.mark.parametrize("shift", [-200, -100, -50, 50, 85, 200])
+def test_scores_far_from_zero_give_the_same_chances_and_gradient(network, layer, shift):
+    text = np.random.default_rng(3).integers(0, SYMBOLS, 300), np.array([0, 300])
+    shifted = WindowNetwork(network.frequencies, network.parameters)
+    shifted._layers(shifted.parameters)[layer][:, -1] += shift
+    assert shifted.log_probabilities(*text) == pytest.approx(network.log_probabilities(*text), abs=1e-4)
+    assert shifted.gradient(*text) == pytest.approx(network.gradient(*text), abs=1e-3)
+
+
+def test_the_gradient_of_many_texts_is_the_sum_of_theirs(network):
+    # The later texts lack most classes, so what an earlier batch left behind would show.
+    texts = [np.random.default_rng(seed).integers(0, SYMBOLS if seed < 8 else 3, 500) for seed in range(12)]
+    apart = sum(network.gradient(text, np.array([0, 500])) for text in texts)
+    assert network.gradient(np.concatenate(texts), np.arange(13) * 500) == pytest.approx(apart, rel=1e-4, abs=1e-2)
+
+
+def test_training_moves_every_parameter_by_adagrad():
+    text = np.random.default_rng(4).integers(0, 5000, 3000), np.array([0, 3000])
+    trained, expected, squares = WindowNetwork(np.ones(5000)), WindowNetwork(np.ones(5000)), 1
+    assert trained.train(iter([text] * 2), 0.05) == 6000
+    for _ in range(2):
+        gradient = expected.gradient(*text)
+        squares += gradient**2
+        expected.parameters -= 0.05 * gradient / np.sqrt(squares)
+    np.testing.assert_allclose(trained.parameters, expected.parameters, atol=1e-3)
+
+
+def test_scoring_rare_symbols_builds_no_large_table():
+    network = WindowNetwork(1e6 / np.arange(1, 8705) ** 2)
+    assert peak_bytes(network.log_probabilities, np.full(8192, 8703), np.array([0, 8192])) < 4 << 20
+
+
+def test_training_steps_do_not_copy_the_parameters():
+    network = WindowNetwork(np.ones(50_000))
+    text = np.random.default_rng(5).integers(0, 50_000, 8192), np.array([0, 8192])
+    # The gradient and its summed squares are each as large as the parameters.
+    assert peak_bytes(network.train, iter([text]), 0.2) < 3.5 * network.parameters.nbytes
+
+
 def test_held_out_language_beats_shuffled_words_and_gibberish(spark, monkeypatch):
     monkeypatch.setattr(pseudo_likelihood, "_TEAM_SIZE", 2)
     corpus = documents(spark, [" ".join(sentences(seed)) for seed in range(4000)] + ODD_TEXTS).repartition(3)
